@@ -117,7 +117,7 @@ def quarantine_folder(
     accepted_path, quarantine_path = f"{output_folder}/accepted", f"{output_folder}/quarantine"
     for path in (accepted_path, quarantine_path):
         _check_output(spark, data_folder, path)
-    sound, faulty = validate_records(Shards.in_folder(spark, data_folder))
+    sound, faulty = validate_records(Shards.in_folder(spark, data_folder, all_splits=False))
     return replace_table(sound, accepted_path, [SPLIT]), replace_table(faulty, quarantine_path)
 
 

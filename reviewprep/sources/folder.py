@@ -44,9 +44,12 @@ class DataFolder:
     def open(cls, spark: SparkSession, path: str) -> "DataFolder":
         return cls(path, routed_files(list_folder(spark, path)))
 
+    def having(self, *roles: str) -> list[DataFile]:
+        return [file for file in self.files if file.role in roles]
+
     def require(self, *roles: str) -> list[DataFile]:
         """The files that have one of ``roles``. Raises an error naming each role without any."""
-        found = [file for file in self.files if file.role in roles]
+        found = self.having(*roles)
         missing = [role for role in roles if all(file.role != role for file in found)]
         if missing:
             raise MissingInputError(f"{self.path} has no file for: {', '.join(missing)}")

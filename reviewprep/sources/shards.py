@@ -58,9 +58,10 @@ class Shards:
         return cls(spark, files, fetch(spark, files))
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> "Shards":
-        """All shards of a data folder. Raises an error naming each split that has none."""
-        return cls.open(spark, DataFolder.open(spark, folder).require(*SPLITS))
+    def in_folder(cls, spark: SparkSession, path: str, all_splits: bool = True) -> "Shards":
+        """A data folder's shards. With ``all_splits``, a split without any is an error."""
+        folder = DataFolder.open(spark, path)
+        return cls.open(spark, folder.require(*SPLITS) if all_splits else folder.having(*SPLITS))
 
     def read(self, schema: T.StructType = RAW_REVIEW) -> DataFrame:
         """Every record once, as ``split``, ``file_name`` and the columns of ``schema``.
