@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def named(name: str) -> Column:
     """The top-level column called ``name``; a dot is part of the name, not a field access."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.expr("`" + name.replace("`", "``") + "`")
 
 
 def all_named(names: Iterable[str]) -> list[Column]:

@@ -15,31 +15,22 @@ SPEECH_CHARACTERS = r"\p{L}\p{N}\p{Z}\x08-\x0D\x1C-\x1F\x85_'.,;()"
 
 # Java tests a class of individually listed Latin-1 characters with one table lookup, but tries
 # ranges and Unicode properties one after another. Skipping over these everyday characters, which
-# every cleaner keeps, makes cleaning about three times as fast.
-_EVERYDAY = "[" + "".join(filter(str.isalnum, map(chr, range(256)))) + " _'.,;()]"
+# every cleaner keeps, makes cleaning about four times as fast.
+_EVERYDAY = "[" + "".join(filter(str.isalnum, map(chr, range(256)))) + r" \n_'.,;()]"
 
-# Each '<' that is never closed makes the one-pass cleaner look ahead to the end of its line. Texts
-# longer than this take two passes instead, whose time is linear whatever they hold.
+# Each '<' that is never closed makes the cleaner look ahead to the end of its line. Texts longer
+# than this lose their tags in a pass of their own, whose time is linear whatever they hold.
 _ONE_PASS_BYTES = 4096
 
 _ANY = r"(?s:.)"
-_SYMBOL = f"[^{SPEECH_CHARACTERS}]"
 _SURVIVOR = f"[[{SPEECH_CHARACTERS}]&&[^{EMOJI_RANGES}]]"
 
 
-def _stretch_of(kept: str) -> str:
-    """A pattern for the longest stretch, possibly empty, of characters in the class ``kept``."""
-    return f"{_EVERYDAY}*+(?:{kept}{_EVERYDAY}*+)*+"
-
-
-def _keep_only(text: Column, kept: str, deleted: str = _ANY) -> Column:
-    """Keep the stretches of ``kept`` characters and drop each ``deleted`` match between them."""
-    return F.regexp_replace(text, f"({_stretch_of(kept)})(?:{deleted})?", "$1")
-
-
 def strip_markup(text: Column) -> Column:
     """Delete each '<' through the next '>', unless a line feed lies between them."""
-    return F.regexp_replace(text, r"([^<]*+)(?:" + TAG + r"|(<[^\n]*+))?", "$1$2")
+    rest_of_unclosed_line = r"<[^>\n]*+(?!>)"
+    untagged = _join_matches(text, f"([^<]*+(?:{rest_of_unclosed_line}[^<]*+)*+)(?:{TAG})?")
+    return F.when(text.contains(">"), untagged).otherwise(text)
 
 
 def strip_emoji(text: Column) -> Column:
@@ -52,20 +43,21 @@ def strip_symbols(text: Column, max_runs: int | None = None) -> Column:
 
     With ``max_runs``, only that many runs of adjacent symbols are deleted, from the left.
     """
+    speech = f"[{SPEECH_CHARACTERS}]"
     if max_runs is None:
-        return _keep_only(text, f"[{SPEECH_CHARACTERS}]")
+        return _keep_only(text, speech)
     if max_runs < 1:
         raise ValueError(f"max_runs must be at least 1, not {max_runs}")
-    return F.array_join(F.split(text, rf"(?![\w ]){_SYMBOL}+", max_runs + 1), "")
+    return F.array_join(F.split(text, rf"(?![\w ])[^{speech}]+", max_runs + 1), "")
 
 
 def clean_text(text: Column, max_symbol_runs: int | None = None) -> Column:
     """Delete markup, then emoji, then symbols."""
     if max_symbol_runs is not None:
         return strip_symbols(strip_emoji(strip_markup(text)), max_symbol_runs)
-    return F.when(
-        F.octet_length(text) <= _ONE_PASS_BYTES, _keep_only(text, _SURVIVOR, f"{TAG}|{_ANY}")
-    ).otherwise(_keep_only(strip_markup(text), _SURVIVOR))
+    without_brackets = F.replace(strip_markup(text), F.lit("<"))
+    prepared = F.when(F.octet_length(text) > _ONE_PASS_BYTES, without_brackets).otherwise(text)
+    return _keep_only(prepared, _SURVIVOR, deleted=f"{TAG}|{_ANY}")
 
 
 def survives_cleaning(text: Column) -> Column:
@@ -73,9 +65,10 @@ def survives_cleaning(text: Column) -> Column:
 
     The test stops at the first surviving character, so it is much cheaper than cleaning.
     """
-    unclosed = f"<(?:(?!{_SURVIVOR}){_ANY})*+"
-    pattern = f"^(?:{TAG}|{unclosed}|(?!{_SURVIVOR}){_ANY})*+{_ANY}"
-    return F.coalesce(text.rlike(pattern), F.lit(False))
+    starts_with_letter = text.between("A", "Zz") | text.between("a", "zz")
+    lost = f"(?!{_SURVIVOR}){_ANY}"
+    has_survivor = text.rlike(f"^(?:{TAG}|<(?:{lost})*+|{lost})*+{_ANY}")
+    return (starts_with_letter | has_survivor).eqNullSafe(True)
 
 
 def deleted_characters(text: Column) -> Column:
@@ -86,3 +79,18 @@ def deleted_characters(text: Column) -> Column:
 
 def is_emoji(character: Column) -> Column:
     return character.rlike(f"[{EMOJI_RANGES}]")
+
+
+def _keep_only(text: Column, kept: str, deleted: str = _ANY) -> Column:
+    """Keep the stretches of ``kept`` characters and drop each ``deleted`` match between them."""
+    return _join_matches(text, f"({_stretch_of(kept)})(?:{deleted})?")
+
+
+def _stretch_of(kept: str) -> str:
+    """A pattern for the longest stretch, possibly empty, of characters in the class ``kept``."""
+    return f"{_EVERYDAY}*+(?:{kept}{_EVERYDAY}*+)*+"
+
+
+def _join_matches(text: Column, pattern: str) -> Column:
+    """The pattern's first group from every match, joined."""
+    return F.regexp_replace(text, pattern, "$1")

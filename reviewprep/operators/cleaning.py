@@ -22,9 +22,22 @@ def clean_columns_capped(
     frame: DataFrame, columns: Sequence[str], max_symbol_runs: int
 ) -> DataFrame:
     """Clean with a cap on symbol runs; ``differs`` marks the rows in which symbols remain."""
-    cleaned = clean_columns(frame, columns, max_symbol_runs)
-    left_over = [text.strip_symbols(value) != value for value in all_named(columns)]
-    return cleaned.withColumn("differs", F.greatest(F.lit(False), *left_over))
+    uncapped = {name: f"_uncapped_{name}" for name in columns}
+
+    def capped(name: str) -> Column:
+        # Most texts lose fewer bytes than the cap allows runs, and need not be cleaned again.
+        lost = F.octet_length(named(name)) - F.octet_length(named(uncapped[name]))
+        return F.when(lost <= max_symbol_runs, named(uncapped[name])).otherwise(
+            text.clean_text(named(name), max_symbol_runs)
+        )
+
+    left_over = [named(name) != named(uncapped[name]) for name in columns]
+    return (
+        frame.withColumns({uncapped[name]: text.clean_text(named(name)) for name in columns})
+        .withColumns({name: capped(name) for name in columns})
+        .withColumn("differs", F.greatest(F.lit(False), *left_over))
+        .drop(*uncapped.values())
+    )
 
 
 def cleaning_impact(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

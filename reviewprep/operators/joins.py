@@ -66,13 +66,11 @@ def join(
     if isinstance(side, DataFrame):
         side = Sized.stored(side)
     if side.fits_broadcast:
-        joined = rows.join(F.broadcast(side.frame), list(keys), how)
-    elif rows.isStreaming:
+        return _equi_join(rows, F.broadcast(side.frame), keys, how)
+    if rows.isStreaming:
         # A stream's keys cannot be profiled in advance; its batch size bounds each shuffle.
-        joined = rows.join(side.frame, list(keys), how)
-    else:
-        joined = _salted_join(rows, side.frame, keys, how)
-    return joined.select(all_named(dict.fromkeys(rows.columns + joined.columns)))
+        return _equi_join(rows, side.frame, keys, how)
+    return _salted_join(rows, side.frame, keys, how)
 
 
 def attach(
@@ -115,6 +113,13 @@ def _row_bytes(schema: T.StructType) -> Column:
     return size
 
 
+def _equi_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Like joining on a list of names, but without moving the keys to the front."""
+    twins = {key: f"_right_{key}" for key in keys}
+    equal = [named(key) == named(twin) for key, twin in twins.items()]
+    return left.join(right.withColumnsRenamed(twins), equal, how).drop(*twins.values())
+
+
 def _salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Cut each side's hot keys into pieces and copy their partners to every piece."""
     hot_left = _hot_keys(left, keys)
@@ -126,7 +131,7 @@ def _salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     if hot_right is not None:
         salts.append("_right_piece")
         right, left = _spread(right, left, keys, hot_right, salts[-1])
-    return left.join(right, [*keys, *salts], how).drop(*salts)
+    return _equi_join(left, right, [*keys, *salts], how).drop(*salts)
 
 
 def _hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:

@@ -49,7 +49,8 @@ def frequent_items(
             F.call_function("approx_top_k_accumulate", value, tracked).alias("sketch"),
             F.count("*").alias("n_present"),
         )
-        .groupBy(groups)
+        # Without any grouping key, Spark's merge would fail on a partition that has no sketch.
+        .groupBy(*groups, F.lit(True))
         .agg(
             F.call_function("approx_top_k_estimate", merged, candidates).alias("items"),
             F.sum("n_present").alias("n_present"),

@@ -1,14 +1,12 @@
 """Read reviews from shards that come without a declared schema."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reviewprep.functions.names import named
 from reviewprep.functions.parsing import parse_as, whole_number
 from reviewprep.operators.imputation import fill_by_type
 from reviewprep.plans import steps
-from reviewprep.schemas import LABEL, RAW_COLUMNS, RAW_REVIEW, SPLIT
+from reviewprep.schemas import LABEL, RAW_COLUMNS, RAW_REVIEW, SPLIT, text_schema
 from reviewprep.scratch import stage
 from reviewprep.sources.inference import infer_shard_types, stacked_types
 from reviewprep.sources.shards import Shards
@@ -31,7 +29,7 @@ def read_inferred_reviews(shards: Shards) -> DataFrame:
     extras = [name for name in types if name not in RAW_COLUMNS]
     names = [*RAW_COLUMNS, *extras]
 
-    texts = shards.read(T.StructType([T.StructField(name, T.StringType()) for name in names]))
+    texts = shards.read(text_schema(names))
     typed = stage(
         texts.select(SPLIT, *[_typed(name, types.get(name, "string")) for name in names]),
         "inferred-reviews",

@@ -1,5 +1,7 @@
 """Declared schemas and column groups of the review data."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import types as T
 
 SPLIT = "split"
@@ -16,6 +18,10 @@ def struct_of(**types: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])
 
 
+def text_schema(names: Iterable[str]) -> T.StructType:
+    return struct_of(**dict.fromkeys(names, T.StringType()))
+
+
 # A review as exported. ``_c0`` is the row id, whose header cell is blank in the CSV shards.
 RAW_REVIEW = struct_of(
     _c0=T.LongType(),

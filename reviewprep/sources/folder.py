@@ -112,5 +112,6 @@ def literal_paths(files: Iterable[DataFile]) -> list[str]:
 
 def source_file(field: str) -> Column:
     """The ``file_name`` or ``file_path`` that a row was read from, without URI escapes."""
-    escaped = F.replace(F.col(f"_metadata.{field}"), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(escaped).alias(field)
+    escaped = F.col(f"_metadata.{field}")
+    decoded = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return F.when(escaped.contains("%"), decoded).otherwise(escaped).alias(field)

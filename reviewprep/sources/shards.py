@@ -19,10 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewprep.functions.names import named
 from reviewprep.functions.parsing import parse_as
 from reviewprep.operators.joins import Sized, join
-from reviewprep.schemas import RAW_REVIEW, SPLIT, SPLITS
+from reviewprep.schemas import RAW_REVIEW, SPLIT, SPLITS, text_schema
 from reviewprep.sources.dialect import QUOTING
 from reviewprep.sources.folder import DataFile, DataFolder, literal_paths, source_file
 from reviewprep.storage import Storage
@@ -38,6 +37,7 @@ _HEADERS = pa.schema(
         SPLIT: pa.string(),
         "header": pa.string(),
         "names": pa.list_(pa.string()),
+        "positions": pa.list_(pa.int32()),
     }
 )
 
@@ -69,23 +69,26 @@ class Shards:
         Absent columns and missing, empty or unparsable fields are null. Columns that the schema
         does not name, and surplus fields, are ignored.
         """
-        return bind_fields(self.records(), schema, carry=[SPLIT, "file_name"])
+        return bind_fields(self.records(schema.names), schema, carry=[SPLIT, "file_name"])
 
-    def headers(self) -> Sized:
-        """One row per file: ``file_name``, ``split``, its ``header`` line and column ``names``."""
-        rows = [
-            dict(zip(_HEADERS.names, (file.file_name, file.role, line, _column_names(line))))
-            for file, line in zip(self.files, self.header_lines)
-        ]
-        table = pa.Table.from_pylist(rows, _HEADERS)
+    def headers(self, columns: Sequence[str] = ()) -> Sized:
+        """One row per file: ``file_name``, ``split``, its ``header`` line and column ``names``.
+
+        ``positions`` tells where each of ``columns`` stands in the file, from 0, or -1 if nowhere.
+        """
+        names = [_column_names(line) for line in self.header_lines]
+        positions = [[own.index(name) if name in own else -1 for name in columns] for own in names]
+        _, file_names, splits = zip(*self.files)
+        table = pa.table([file_names, splits, self.header_lines, names, positions], schema=_HEADERS)
         return Sized(self.spark.createDataFrame(table), 2 * table.nbytes)
 
-    def records(self) -> DataFrame:
-        """Every record's ``fields`` as an array of texts, with the columns of ``headers``."""
-        positions = self._positions()
+    def records(self, columns: Sequence[str] = ()) -> DataFrame:
+        """Every record's ``fields`` as an array of texts, joined with its file's ``headers``."""
+        width = max(len(_column_names(line)) for line in set(self.header_lines))
+        fields = [f"field_{index}" for index in range(width)]
         # Declaring a spare column and not selecting it keeps short and long records off the
         # reader's slow path for malformed rows.
-        schema = _all_text([*positions, "spare"])
+        schema = text_schema([*fields, "spare"])
 
         # The reader skips a blank first line by itself, and must not skip the next one as well.
         by_header: dict[bool, list[DataFile]] = {}
@@ -94,34 +97,24 @@ class Shards:
         scans = [
             self.spark.read.options(header=has_header, **QUOTING)
             .csv(literal_paths(files), schema)
-            .select(source_file("file_name"), F.array(*positions).alias("fields"))
+            .select(source_file("file_name"), F.array(*fields).alias("fields"))
             for has_header, files in by_header.items()
         ]
-        return join(reduce(DataFrame.union, scans), self.headers(), ["file_name"], "left")
+        return join(reduce(DataFrame.union, scans), self.headers(columns), ["file_name"], "left")
 
-    def lines(self) -> DataFrame:
-        """Like ``records``, but for every line, blank or header, and with its ``line_text``.
+    def lines(self, columns: Sequence[str] = ()) -> DataFrame:
+        """Every ``line_text``, blank ones and headers too, joined with its file's ``headers``.
 
         ``block`` is the offset of the part of the file that one task reads, and ``sequence``
         counts up by one per line within a block.
         """
-        positions = self._positions()
         lines = self.spark.read.text(literal_paths(self.files)).select(
             source_file("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("sequence"),
             F.col("value").alias("line_text"),
         )
-        parsed = F.from_csv("line_text", _all_text(positions).simpleString(), QUOTING)
-        return (
-            join(lines, self.headers(), ["file_name"], "left")
-            .withColumn("fields", parsed)
-            .withColumn("fields", F.array(*[f"fields.{name}" for name in positions]))
-        )
-
-    def _positions(self) -> list[str]:
-        width = max(len(_column_names(line)) for line in set(self.header_lines))
-        return [f"field_{index}" for index in range(width)]
+        return join(lines, self.headers(columns), ["file_name"], "left")
 
 
 def read_shards(spark: SparkSession, folder: str, schema: T.StructType = RAW_REVIEW) -> DataFrame:
@@ -129,25 +122,18 @@ def read_shards(spark: SparkSession, folder: str, schema: T.StructType = RAW_REV
     return Shards.in_folder(spark, folder).read(schema)
 
 
-def field_text(name: str) -> Column:
-    """A record's text in the column that its own file's header calls ``name``."""
-    return F.get("fields", F.array_position("names", name).cast("int") - 1)
+def field_text(index: int) -> Column:
+    """A record's text in the column whose position is listed at ``index`` of ``positions``."""
+    return F.expr(f"get(fields, positions[{index}])")
 
 
 def bind_fields(records: DataFrame, schema: T.StructType, carry: Sequence[str]) -> DataFrame:
-    """Turn positional ``fields`` into the typed columns of ``schema``, after those in ``carry``."""
-    texts = records.select(*carry, *[field_text(name).alias(name) for name in schema.names])
-    return texts.withColumns(
-        {
-            field.name: parse_as(named(field.name), field.dataType.simpleString())
-            for field in schema
-            if field.dataType != T.StringType()
-        }
-    )
-
-
-def _all_text(names: Sequence[str]) -> T.StructType:
-    return T.StructType([T.StructField(name, T.StringType()) for name in names])
+    """The columns in ``carry``, then those of ``schema``, whose positions the records must list."""
+    typed = [
+        parse_as(field_text(index), field.dataType.simpleString()).alias(field.name)
+        for index, field in enumerate(schema)
+    ]
+    return records.select(*carry, *typed)
 
 
 def _column_names(header_line: str) -> list[str]:

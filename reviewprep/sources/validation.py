@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from reviewprep.functions.parsing import parse_as
 from reviewprep.operators.joins import attach
-from reviewprep.schemas import LABELLED_REVIEW, RAW_REVIEW, SPLIT
+from reviewprep.schemas import LABELLED_REVIEW, SPLIT
 from reviewprep.scratch import stage
 from reviewprep.sources.dialect import FIELD
 from reviewprep.sources.shards import Shards, bind_fields, field_text
@@ -22,8 +22,12 @@ def validate_records(shards: Shards) -> tuple[DataFrame, DataFrame]:
     'bad_quoting', 'field_count', 'bad_integer' or 'bad_date'. Blank lines are not records.
     """
     line, reason = F.col("line_text"), F.col("reason")
+    # Matching stops at the first malformed field, so the cells add up to the line only if it is sound.
+    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf"\G,({FIELD})"), 1)
     judged = (
-        shards.lines()
+        shards.lines(LABELLED_REVIEW.names)
+        .withColumn("cells", cells)
+        .withColumn("fields", F.transform("cells", _unquoted))
         .withColumns({"reason": _fault(), "blank": F.trim(line) == ""})
         .withColumn("line_text", F.when(reason.isNotNull(), line))
     )
@@ -38,20 +42,24 @@ def validate_records(shards: Shards) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def _unquoted(cell: Column) -> Column:
+    inside = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(~cell.isin("", '""'), F.when(cell.startswith('"'), inside).otherwise(cell))
+
+
 def _fault() -> Column:
     line = F.col("line_text")
-    separators = F.regexp_replace(line, f"{FIELD}(,?)", "$1")
     return (
         F.when(line == F.col("header"), "repeated_header")
-        .when(~line.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z"), "bad_quoting")
-        .when(F.octet_length(separators) + 1 != F.array_size("names"), "field_count")
+        .when(line != F.array_join("cells", ","), "bad_quoting")
+        .when(F.array_size("cells") != F.array_size("names"), "field_count")
         .when(_any_unparsable(T.LongType()), "bad_integer")
         .when(_any_unparsable(T.DateType()), "bad_date")
     )
 
 
 def _any_unparsable(data_type: T.DataType) -> Column:
-    texts = [field_text(field.name) for field in RAW_REVIEW if field.dataType == data_type]
+    texts = [field_text(i) for i, field in enumerate(LABELLED_REVIEW) if field.dataType == data_type]
     bad = [text.isNotNull() & parse_as(text, data_type.simpleString()).isNull() for text in texts]
     return F.greatest(F.lit(False), *bad)
 

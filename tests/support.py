@@ -3,7 +3,8 @@
 import datetime
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -14,12 +15,28 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reviewprep import schemas
+from reviewprep.sources.lookups import Lookups
 
 
 def data_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def arrow_table(schema: T.StructType, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
@@ -67,6 +84,21 @@ def write_tables(folder: Path, reviews: Iterable[Mapping], details: Iterable[Map
     return str(folder)
 
 
+def write_files(folder: Path, files: Mapping[str, str]) -> str:
+    folder.mkdir(exist_ok=True)
+    for name, text in files.items():
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def reviews_frame(spark: SparkSession, reviews: Iterable[Mapping]) -> DataFrame:
+    return frame(spark, schemas.DELIVERED_REVIEW, reviews)
+
+
+def small_lookups(spark: SparkSession) -> Lookups:
+    return Lookups.of(*[frame(spark, schemas.LOOKUP, rows) for rows in (CATEGORIES, MARKETPLACES)])
+
+
 def read_rows(table_dir: str, name: str) -> list[dict]:
     return pq.read_table(Path(table_dir) / f"{name}.parquet").to_pylist()
 
