@@ -19,6 +19,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--preprocess", action="store_true", help="write each split's features as CSV")
     add("--output", default="preprocessing_output", help="folder to replace (%(default)s)")
     add("--infer-schema", action="store_true", help="infer types, and keep further columns")
+    add("--multi-line", action="store_true", help="allow line breaks inside quoted fields")
     add("--cap-fraction", type=float, default=DEFAULTS.cap_fraction, help="percentile for lengths")
     add("--max-symbol-runs", type=int, help="runs of symbols to delete per text (all)")
     add("--verbosity", action="store_true", help="show Spark's progress messages")
@@ -49,6 +50,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             preprocess=options.preprocess,
             deliver_report=_print_report,
             infer_schema=options.infer_schema,
+            multi_line=options.multi_line,
             settings=Settings(options.cap_fraction, options.max_symbol_runs),
         )
     except (FileNotFoundError, ValueError) as error:

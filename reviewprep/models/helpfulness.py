@@ -11,7 +11,7 @@ from reviewprep.models.readable import READABLE_FEATURES
 from reviewprep.models.wording import WordModel, with_words
 from reviewprep.operators.ranking import area_under_roc
 from reviewprep.plans import steps
-from reviewprep.plans.preparation import prepare_cleaned, select_features
+from reviewprep.plans.preparation import prepare
 from reviewprep.schemas import LABEL, SPLIT, TRAIN, VALIDATION
 from reviewprep.scratch import stage
 from reviewprep.sources.lookups import Lookups
@@ -47,7 +47,8 @@ class HelpfulnessClassifier:
         # Each model learns from its own half, or the blend would trust memorised words. Copies of
         # a text fall into the same half.
         teaches_words = F.xxhash64(_text()) < 0
-        wording = WordModel.fit(with_words(labelled.where(teaches_words), _text()), LABEL, _SMOOTHING)
+        worded = with_words(labelled.where(teaches_words), _text())
+        wording = WordModel.fit(worded, LABEL, _SMOOTHING)
         features = [*READABLE_FEATURES, *_SIZE_FEATURES]
         if wording is not None and wording.classes == _BOTH_LABELS:
             labelled = labelled.where(~teaches_words)
@@ -89,7 +90,7 @@ def _with_features(prepared: DataFrame, wording: WordModel | None) -> DataFrame:
 
 
 def classify_reviews(reviews: DataFrame, lookups: Lookups, folder: str) -> DataFrame:
-    """Fit on train, save the ``model`` and write the other splits' ``predictions`` in ``folder``."""
+    """Fit on train; write the ``model`` and the other splits' ``predictions`` to ``folder``."""
     prepared = _prepare_once(reviews, lookups)
     classifier = HelpfulnessClassifier.fit(prepared)
     classifier.save(reviews.sparkSession, f"{folder}/model")
@@ -139,6 +140,4 @@ def evaluate_predictions(scored: DataFrame) -> DataFrame:
 
 
 def _prepare_once(reviews: DataFrame, lookups: Lookups) -> DataFrame:
-    """Prepared, labelled rows that can be read repeatedly without cleaning the texts again."""
-    cleaned = stage(steps.clean_reviews(reviews), "cleaned-reviews")
-    return select_features(prepare_cleaned(cleaned, lookups), keep=[LABEL, "body_chars"])
+    return prepare(reviews, lookups, keep=[LABEL, "body_chars"], read_once=True)

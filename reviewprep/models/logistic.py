@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reviewprep.functions.names import named
 from reviewprep.scratch import checkpoint_with_total
-from reviewprep.sources.folder import literal_path
+from reviewprep.storage import literal_path
 
 INTERCEPT = "intercept"
 

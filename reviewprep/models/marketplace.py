@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from reviewprep.functions.text import clean_text
 from reviewprep.models.wording import WordModel, with_words
-from reviewprep.operators.joins import Sized, join
+from reviewprep.operators.joins import JoinSide, join
 from reviewprep.plans.steps import is_train
 
 _SMOOTHING = 0.1
 
 
-def fill_marketplace_from_language(reviews: DataFrame, marketplaces: Sized) -> DataFrame:
+def fill_marketplace_from_language(reviews: DataFrame, marketplaces: JoinSide) -> DataFrame:
     """Add ``predicted_id``, and ``filled_id``: the marketplace id, or the prediction if it is null.
 
     The words of each named marketplace are learned from its cleaned train bodies. Nameless
@@ -19,12 +19,13 @@ def fill_marketplace_from_language(reviews: DataFrame, marketplaces: Sized) -> D
     letter gets no prediction.
     """
     body = clean_text(F.col("review_body"))
-    named = Sized(marketplaces.frame.where(F.col("marketplace") != ""), marketplaces.n_bytes)
-    known = with_words(join(reviews.where(is_train()), named, ["marketplace_id"], "left_semi"), body)
+    named = JoinSide(marketplaces.frame.where(F.col("marketplace") != ""), marketplaces.n_bytes)
+    known = join(reviews.where(is_train()), named, ["marketplace_id"], "left_semi")
     readable = F.col("n_words") > 0
 
     # Dropping unreadable rows by a filter would make Spark clean and split each body twice.
-    examples = known.withColumn("_marketplace", F.when(readable, F.col("marketplace_id")))
+    label = F.when(readable, F.col("marketplace_id"))
+    examples = with_words(known, body).withColumn("_marketplace", label)
     model = WordModel.fit(examples, "_marketplace", _SMOOTHING)
     if model is None:
         scored, prediction = reviews, F.lit(None)

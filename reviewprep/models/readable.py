@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewprep.models.logistic import LogisticModel, TrainingSet
-from reviewprep.plans.preparation import prepare_numbers
+from reviewprep.plans.frozen import apply_frozen, fit_on_train
+from reviewprep.plans.preparation import measure_reviews, prepare_numbers
 from reviewprep.plans.steps import is_train
 from reviewprep.schemas import FLAG_COLUMNS, LABEL, SPLIT, TRAIN, VALIDATION
+from reviewprep.scratch import checkpoint
 from reviewprep.sources.lookups import Lookups
 
 READABLE_FEATURES = (*FLAG_COLUMNS, "review_headline_length", "review_body_length")
@@ -28,10 +30,12 @@ _TRIALS = pa.schema(
 
 def fit_readable_model(
     reviews: DataFrame, lookups: Lookups, penalty: float = 0.001
-) -> LogisticModel:
-    """Prepare the train split and fit on its labelled rows."""
-    train = prepare_numbers(reviews.where(is_train()), lookups, keep=[LABEL])
-    return TrainingSet(train, READABLE_FEATURES, LABEL).fit(penalty)
+) -> tuple[LogisticModel, DataFrame]:
+    """Fit on train's labelled rows; returns the model and the statistics its features need."""
+    measures = measure_reviews(reviews.where(is_train()), keep=[LABEL])
+    statistics = checkpoint(fit_on_train(measures, lookups))
+    examples = TrainingSet(apply_frozen(measures, lookups, statistics), READABLE_FEATURES, LABEL)
+    return examples.fit(penalty), statistics
 
 
 def tune_penalty(
@@ -49,8 +53,10 @@ def tune_penalty(
     spark = reviews.sparkSession
     rows = prepare_numbers(reviews.where(F.col(SPLIT).isin(TRAIN, VALIDATION)), lookups, [LABEL])
     examples = TrainingSet(rows.where(is_train()), READABLE_FEATURES, LABEL)
+    # The fits are independent and each leaves the cluster idle between its iterations.
+    in_this_job = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(exponents)) as pool:
-        fits = [pool.submit(inheritable_thread_target(spark)(examples.fit), 10.0**e) for e in exponents]
+        fits = [pool.submit(in_this_job(examples.fit), 10.0**exponent) for exponent in exponents]
     models = {e: fit.result() for e, fit in zip(exponents, fits) if fit.result().weights}
     if not models:
         return spark.createDataFrame(_TRIALS.empty_table())

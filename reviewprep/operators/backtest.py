@@ -7,7 +7,7 @@ row of that group, and no row is ever paired with another.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewprep.functions.names import all_named, named
@@ -19,7 +19,7 @@ from reviewprep.operators.frequencies import (
     regroup,
     tally,
 )
-from reviewprep.scratch import checkpoint
+from reviewprep.scratch import stage
 
 
 def backtest_modes(
@@ -31,7 +31,7 @@ def backtest_modes(
     rows guess ``n_group_hits`` rightly. The other rows of the same ``subgroup`` offer
     ``n_subgroup_guesses``, of which ``n_subgroup_hits`` are right. A null subgroup offers none.
     """
-    fine = checkpoint(tally(frame, columns, [*by, subgroup]))
+    fine = stage(tally(frame, columns, [*by, subgroup]), "subgroup-counts")
     in_subgroup = named(subgroup).isNotNull()
     n_known = F.when(counts_a_value(columns), F.col(N_ROWS))
     keys = all_named([*by, COLUMN_NAME])
@@ -58,7 +58,7 @@ def _outcomes(counts: DataFrame, columns: Sequence[str], by: Sequence[str]) -> D
     """Per group and column: the right guesses, and 1 in ``alone`` if only one row has a value."""
     leads = F.col("place") == 1
     remaining = F.col(N_ROWS) - leads.cast("int")
-    winner: Column = F.min(F.struct(-remaining, *all_named(columns), leads.alias("_leads")))
+    winner = F.min(F.struct(-remaining, *all_named(columns), leads.alias("_leads")))
     return (
         rank_values(counts, columns, 2, by)
         .groupBy(all_named([*by, COLUMN_NAME]))

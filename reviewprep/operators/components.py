@@ -8,7 +8,7 @@ neighbours are only ever reduced to their minimum, so a hub is not gathered on o
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewprep.operators.joins import Sized, join
+from reviewprep.operators.joins import JoinSide, join
 from reviewprep.scratch import stage
 
 
@@ -27,7 +27,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
         # Written tables, unlike checkpoints, also reset the optimizer's size estimates, which
         # would otherwise be squared by every join.
         links = stage(links.distinct(), "links")
-        nodes = Sized.computed(_describe_nodes(links))
+        nodes = JoinSide.computed(_describe_nodes(links))
         if nodes.frame.where("unsettled").isEmpty():
             return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
         links = _small_star(_large_star(links, nodes))
@@ -49,7 +49,7 @@ def _describe_nodes(links: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(links: DataFrame, nodes: Sized) -> DataFrame:
+def _large_star(links: DataFrame, nodes: JoinSide) -> DataFrame:
     """Link the higher neighbours of each node to its lowest neighbour instead."""
     found = join(links.withColumnRenamed("low", "node"), nodes, ["node"], "left")
     return found.select("high", F.coalesce("lowest", "node").alias("low"))
@@ -57,7 +57,7 @@ def _large_star(links: DataFrame, nodes: Sized) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and its lower neighbours, to the lowest of them."""
-    lowest = Sized.computed(links.groupBy("high").agg(F.min("low").alias("lowest")))
+    lowest = JoinSide.computed(links.groupBy("high").agg(F.min("low").alias("lowest")))
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return join(links, lowest, ["high"], "left").select(
         moved.alias("high"), F.col("lowest").alias("low")

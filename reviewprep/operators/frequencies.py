@@ -94,11 +94,12 @@ def top_value_with_lead(frame: DataFrame, column: str, by: Sequence[str]) -> Dat
     Groups without a value have no row.
     """
     first_two = rank_values(tally(frame, [column], by), [column], 2, by)
-    return first_two.groupBy(all_named([*by, COLUMN_NAME])).agg(
+    leaders = first_two.groupBy(all_named([*by, COLUMN_NAME])).agg(
         mode_of(column).alias(column),
         F.max(N_ROWS).alias(N_ROWS),
         (F.sum(N_ROWS) - F.max(N_ROWS)).alias("n_runner_up"),
-    ).drop(COLUMN_NAME)
+    )
+    return leaders.drop(COLUMN_NAME)
 
 
 def rank_values(

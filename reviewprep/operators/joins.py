@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewprep.functions.names import all_named, named
+from reviewprep.operators.sizes import bytes_in_memory, stored_bytes
 from reviewprep.operators.sketches import frequent_items
 from reviewprep.scratch import checkpoint_with_total
 
 BROADCAST_LIMIT_SETTING = "spark.reviewprep.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
-# Allowance for the growth of compressed files when they are loaded into memory.
-_COMPRESSION_RATIO = 16
+# Files up to this size are taken at face value; even a thousandfold they would fit a broadcast.
+_TINY_TABLE = 64 * 1024
 
 # A key below this share of the rows is left to Spark's adaptive skew handling.
 _SMALLEST_HOT_SHARE = 0.001
@@ -27,22 +28,24 @@ _LEFT_SIDED = ("left", "left_semi", "left_anti")
 
 
 @dataclass(frozen=True)
-class Sized:
+class JoinSide:
     """The right side of a join, with the bytes it would take in memory."""
 
     frame: DataFrame
     n_bytes: int
 
     @classmethod
-    def stored(cls, frame: DataFrame) -> "Sized":
-        """Size a table by its files, without reading them."""
-        on_disk = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-        return cls(frame, on_disk * _COMPRESSION_RATIO)
+    def stored(cls, frame: DataFrame) -> "JoinSide":
+        """Size a table by its files, or by its rows where compression leaves the matter open."""
+        size = stored_bytes(frame)
+        if _TINY_TABLE < size <= _broadcast_limit(frame):
+            size = frame.agg(bytes_in_memory(frame.schema)).first()[0] or 0
+        return cls(frame, size)
 
     @classmethod
-    def computed(cls, frame: DataFrame) -> "Sized":
+    def computed(cls, frame: DataFrame) -> "JoinSide":
         """Size an aggregate, which no file describes, by checkpointing and measuring it."""
-        return cls(*checkpoint_with_total(frame, F.sum(_row_bytes(frame.schema))))
+        return cls(*checkpoint_with_total(frame, bytes_in_memory(frame.schema)))
 
     @property
     def is_empty(self) -> bool:
@@ -50,12 +53,11 @@ class Sized:
 
     @property
     def fits_broadcast(self) -> bool:
-        limit = self.frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
-        return self.n_bytes <= (_DEFAULT_BROADCAST_LIMIT if limit is None else int(limit))
+        return self.n_bytes <= _broadcast_limit(self.frame)
 
 
 def join(
-    rows: DataFrame, side: DataFrame | Sized, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, side: DataFrame | JoinSide, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join on equally named ``keys``: by broadcast if ``side`` is small, else by salted shuffle.
 
@@ -64,7 +66,7 @@ def join(
     if how != "inner" and how not in _LEFT_SIDED:
         raise ValueError(f"Unsupported join type {how!r}")
     if isinstance(side, DataFrame):
-        side = Sized.stored(side)
+        side = JoinSide.stored(side)
     if side.fits_broadcast:
         return _equi_join(rows, F.broadcast(side.frame), keys, how)
     if rows.isStreaming:
@@ -83,7 +85,7 @@ def attach(
     """
     if not by:
         return rows.withColumns(_as_constants(statistics))
-    side = Sized.computed(statistics)
+    side = JoinSide.computed(statistics)
     if needed is None or side.fits_broadcast:
         return join(rows, side, by, "left")
     served = join(rows.where(needed), side, by, "left")
@@ -102,15 +104,8 @@ def _as_constants(statistics: DataFrame) -> dict[str, Column]:
     return {field.name: constant(field, value) for field, value in zip(statistics.schema, row)}
 
 
-def _row_bytes(schema: T.StructType) -> Column:
-    """The size of a row in a broadcast hash table: a word per field, overhead and payloads."""
-    size = F.lit(8 * len(schema) + 32).cast("long")
-    for field in schema:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            size += F.zeroifnull(F.octet_length(named(field.name)))
-        elif isinstance(field.dataType, (T.StructType, T.ArrayType, T.MapType)):
-            size += F.zeroifnull(F.octet_length(named(field.name).cast("string")))
-    return size
+def _broadcast_limit(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
 def _equi_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

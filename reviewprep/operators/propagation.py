@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from reviewprep.functions.names import named
 from reviewprep.operators.frequencies import N_ROWS, mode_of
-from reviewprep.operators.joins import Sized, attach, join
-from reviewprep.scratch import checkpoint, checkpoint_with_total
+from reviewprep.operators.joins import JoinSide, attach, join
+from reviewprep.scratch import checkpoint_with_total, stage
 
 _KEYS = ("_first", "_second")
 _VALUE = "_value"
@@ -34,9 +34,8 @@ def fill_until_stable(
     input, the number of the repetition that filled it, or null where the gap stays.
     """
     keys = [named(first_key).alias(_KEYS[0]), named(second_key).alias(_KEYS[1])]
-    cells = checkpoint(
-        frame.groupBy(*keys, named(column).alias(_VALUE)).agg(F.count("*").alias(N_ROWS))
-    )
+    counts = frame.groupBy(*keys, named(column).alias(_VALUE)).agg(F.count("*").alias(N_ROWS))
+    cells = stage(counts, "cells")
     # A struct compares its null fields as equal, so rows that lack one key still find their cell.
     fills = _fill_cells(cells).select(F.struct(*_KEYS).alias("_cell"), _VALUE, _STEP)
     value = named(column)
@@ -71,16 +70,16 @@ def _fill_cells(cells: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, filled)
 
 
-def _vote(cells: DataFrame, key: str) -> Sized:
+def _vote(cells: DataFrame, key: str) -> JoinSide:
     """The mode of each non-null ``key``, from cells that all have a value."""
     votes = cells.where(F.col(key).isNotNull()).groupBy(key, _VALUE)
     counts = votes.agg(F.sum(N_ROWS).alias(N_ROWS))
-    return Sized.computed(counts.groupBy(key).agg(mode_of(_VALUE).alias(_VALUE)))
+    return JoinSide.computed(counts.groupBy(key).agg(mode_of(_VALUE).alias(_VALUE)))
 
 
 def _search(gaps: DataFrame, newest: DataFrame) -> dict[int, DataFrame]:
     """For each step from the third on, the groups that get their first value in it."""
-    levels: dict[int, Sized] = {}
+    levels: dict[int, JoinSide] = {}
     for step in count(3):
         key = _key_of(step)
         if step - 2 in levels:

@@ -105,7 +105,7 @@ def _stage(name: str, reached: Column, gaps: Mapping[str, str | None]) -> Column
 
 
 def usable_by_marketplace(reviews: DataFrame, lookups: Lookups) -> DataFrame:
-    """The number of prepared reviews and their mean scaled body length, by split and marketplace."""
+    """The count and mean scaled body length of the prepared reviews, by split and marketplace."""
     totals = (
         prepare_numbers(reviews, lookups)
         .groupBy(SPLIT, "marketplace_id")

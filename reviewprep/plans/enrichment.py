@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewprep.functions.gaps import empty_as_null
 from reviewprep.operators.imputation import fill_with_constants
-from reviewprep.operators.joins import Sized, join
+from reviewprep.operators.joins import JoinSide, join
 from reviewprep.schemas import KEY_COLUMNS, SPLIT
 from reviewprep.sources.lookups import Lookups
 
@@ -36,7 +36,7 @@ def mark_known_ids(reviews: DataFrame, lookups: Lookups) -> DataFrame:
     """Keep every row; add both names as stored, and each id's ``known_flag``."""
     for key, lookup in lookups.by_key().items():
         flagged = lookup.frame.withColumn(known_flag(key), F.lit(True))
-        reviews = join(reviews, Sized(flagged, lookup.n_bytes), [key], "left")
+        reviews = join(reviews, JoinSide(flagged, lookup.n_bytes), [key], "left")
     return reviews.fillna(False, [known_flag(key) for key in KEY_COLUMNS])
 
 
@@ -50,7 +50,7 @@ def orphan_ids(reviews: DataFrame, lookups: Lookups) -> DataFrame:
     used = reviews.unpivot(
         [SPLIT, "product_id", "review_date"], KEY_COLUMNS, "column_name", "unknown_id"
     ).where(F.col("unknown_id").isNotNull())
-    known = Sized(reduce(DataFrame.union, ids), n_bytes)
+    known = JoinSide(reduce(DataFrame.union, ids), n_bytes)
     return (
         join(used, known, ["column_name", "unknown_id"], "left_anti")
         .groupBy(SPLIT, "column_name", "unknown_id")

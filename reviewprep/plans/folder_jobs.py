@@ -1,19 +1,18 @@
 """The jobs that start from a data folder of CSV shards and JSON lookups."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewprep.operators.profiling import missing_report
-from reviewprep.plans import steps
 from reviewprep.plans.inferred import read_inferred_reviews
-from reviewprep.plans.preparation import prepare_cleaned, select_features
+from reviewprep.plans.preparation import prepare
 from reviewprep.plans.steps import DEFAULTS, Settings
 from reviewprep.schemas import RAW_COLUMNS, SPLIT, SPLITS
 from reviewprep.scratch import checkpoint, stage
-from reviewprep.sources.folder import ROLES, DataFolder
+from reviewprep.sources.folder import DEFAULT_ROUTES, ROLES, DataFolder
 from reviewprep.sources.lookups import Lookups
 from reviewprep.sources.shards import Shards
 from reviewprep.sources.split_csv import read_split_csv, write_split_csv
@@ -33,7 +32,7 @@ class FolderRun:
     def reconcile(self) -> DataFrame:
         """Per split: the files and records read, their gaps, and the records written and lost."""
         if self.report is None or self.features is None:
-            raise ValueError("Only a run of both the report and the preprocessing can be reconciled")
+            raise ValueError("Reconciling needs both the report and the preprocessing")
         files = self.shards.headers().frame.groupBy(SPLIT).agg(F.count("*").alias("n_files"))
         read = self.report.groupBy(SPLIT).agg(
             F.max("n_rows").alias("n_read"), F.sum("n_missing").alias("n_missing")
@@ -56,55 +55,58 @@ def run_folder(
     preprocess: bool = False,
     deliver_report: Callable[[DataFrame], object] | None = None,
     infer_schema: bool = False,
+    multi_line: bool = False,
+    routes: Mapping[str, str] = DEFAULT_ROUTES,
     settings: Settings = DEFAULTS,
 ) -> FolderRun:
     """Run the missing-value report, the preprocessing, both or neither, on the same files.
 
     All inputs are checked before any work starts. The report goes to ``deliver_report`` before the
-    preprocessing begins, so it is there to look at even if that fails.
+    preprocessing begins, so it is there to look at even if that fails. With the declared schema,
+    each shard is parsed once, whichever jobs run.
     """
     if not (report or preprocess):
         return FolderRun()
     if preprocess:
         _check_output(spark, data_folder, output_folder)
-    folder = DataFolder.open(spark, data_folder)
+    folder = DataFolder.open(spark, data_folder, routes)
     folder.require(*(ROLES if preprocess else SPLITS))
-    shards = Shards.open(spark, folder.require(*SPLITS))
+    shards = Shards.open(spark, folder.having(*SPLITS), multi_line)
 
-    counts = features = None
+    records = shards.read().drop("file_name")
+    if report and preprocess and not infer_schema:
+        records = stage(records, "records")
+
+    counts = None
     if report:
-        counts = checkpoint(missing_report(shards.read().drop("file_name"), [SPLIT]))
+        counts = checkpoint(missing_report(records, [SPLIT]))
         if deliver_report is not None:
             deliver_report(counts)
-    if preprocess:
-        lookups = Lookups.in_folder(spark, folder)
-        reviews = read_inferred_reviews(shards) if infer_schema else shards.read().drop("file_name")
-        features = _write_features(reviews, lookups, output_folder, settings)
-    return FolderRun(shards, counts, features)
+    if not preprocess:
+        return FolderRun(shards, counts)
+
+    if infer_schema:
+        records = read_inferred_reviews(shards)
+    extras = [name for name in records.columns if name not in (SPLIT, *RAW_COLUMNS)]
+    still_csv = not (report or infer_schema)
+    features = prepare(records, Lookups.in_folder(spark, folder), settings, extras, still_csv)
+    write_split_csv(features, output_folder)
+    return FolderRun(shards, counts, read_split_csv(spark, output_folder, features.schema))
 
 
-def report_missing_values(spark: SparkSession, data_folder: str) -> DataFrame:
-    """How many values each review column lacks in each raw split."""
-    return run_folder(spark, data_folder, report=True).report
+def report_missing_values(spark: SparkSession, data_folder: str, **options) -> DataFrame:
+    """How many values each review column lacks in each raw split. Options are ``run_folder``'s."""
+    return run_folder(spark, data_folder, report=True, **options).report
 
 
 def preprocess_folder(
-    spark: SparkSession,
-    data_folder: str,
-    output_folder: str,
-    *,
-    infer_schema: bool = False,
-    settings: Settings = DEFAULTS,
+    spark: SparkSession, data_folder: str, output_folder: str, **options
 ) -> DataFrame:
-    """Write each split's features as CSV, replacing earlier output; returns the written rows."""
-    return run_folder(
-        spark,
-        data_folder,
-        output_folder,
-        preprocess=True,
-        infer_schema=infer_schema,
-        settings=settings,
-    ).features
+    """Write each split's features as CSV in place of earlier output, and return the written rows.
+
+    Options are those of ``run_folder``.
+    """
+    return run_folder(spark, data_folder, output_folder, preprocess=True, **options).features
 
 
 def quarantine_folder(
@@ -121,17 +123,6 @@ def quarantine_folder(
     return replace_table(sound, accepted_path, [SPLIT]), replace_table(faulty, quarantine_path)
 
 
-def _write_features(
-    reviews: DataFrame, lookups: Lookups, output_folder: str, settings: Settings
-) -> DataFrame:
-    extras = [name for name in reviews.columns if name not in (SPLIT, *RAW_COLUMNS)]
-    # Each shard is parsed and cleaned once; the statistics then read only small staged columns.
-    cleaned = stage(steps.clean_reviews(reviews, settings), "cleaned-reviews")
-    features = select_features(prepare_cleaned(cleaned, lookups, settings), extras)
-    write_split_csv(features, output_folder)
-    return read_split_csv(reviews.sparkSession, output_folder, features.schema)
-
-
 def _check_output(spark: SparkSession, data_folder: str, output_folder: str | None) -> None:
     if not output_folder:
         raise ValueError("Preprocessing needs an output folder")

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 
 from reviewprep.functions.names import all_named
 from reviewprep.operators.cleaning import clean_columns
-from reviewprep.operators.frequencies import tally
 from reviewprep.operators.imputation import empty_to_null, fill_with_mode
 from reviewprep.operators.joins import attach
 from reviewprep.plans import steps
@@ -25,15 +24,24 @@ _BORROWED = ("product_title", "review_date", *KEY_COLUMNS, *FLAG_COLUMNS)
 
 
 def prepare(
-    reviews: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS, keep: Sequence[str] = ()
+    reviews: DataFrame,
+    lookups: Lookups,
+    settings: Settings = DEFAULTS,
+    keep: Sequence[str] = (),
+    read_once: bool = False,
 ) -> DataFrame:
     """``split`` and the twelve features, each split with its own modes and percentiles.
 
     ``keep`` names further columns to return: those of the input, such as the label, or measures and
-    statistics, such as ``body_chars`` and ``body_cap``. The statistics are fitted by this call; the
-    rows are produced lazily.
+    statistics, such as ``body_chars`` and ``body_cap``.
+
+    This call fits the statistics, and the result cleans the texts again whenever it is read. With
+    ``read_once`` the cleaned rows are staged in the shared folder instead. That pays off if the
+    input is costly to produce, as CSV is, or if the result is read several times.
     """
     cleaned = steps.clean_reviews(reviews, settings)
+    if read_once:
+        cleaned = stage(cleaned, "cleaned-reviews")
     return select_features(prepare_cleaned(cleaned, lookups, settings), keep)
 
 
@@ -52,16 +60,19 @@ def prepare_with_product_fills(reviews: DataFrame, lookups: Lookups) -> DataFram
     comparable = empty_to_null(
         clean_columns(reviews, ["product_title"]), ["product_id", *_BORROWED]
     )
-    return prepare(fill_with_mode(comparable, _BORROWED, [SPLIT, "product_id"]), lookups)
+    repaired = fill_with_mode(comparable, _BORROWED, [SPLIT, "product_id"])
+    return prepare(repaired, lookups, read_once=True)
 
 
 def prepare_numbers(reviews: DataFrame, lookups: Lookups, keep: Sequence[str] = ()) -> DataFrame:
-    """The rows of ``prepare`` without texts and row ids, but with the lengths in code points.
+    """The rows of ``prepare`` with only their numeric features, for reports and small models."""
+    return prepare_cleaned(measure_reviews(reviews, keep), lookups)
 
-    For reports and small models. The texts are read once, and only their measures are staged.
-    """
+
+def measure_reviews(reviews: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``clean_reviews`` without the texts, staged, so that they are read and cleaned only once."""
     narrow = [SPLIT, "lacks", *steps.FILLS, *steps.MEASURES, *keep]
-    return prepare_cleaned(stage(steps.clean_reviews(reviews).select(narrow), "measures"), lookups)
+    return stage(steps.clean_reviews(reviews).select(all_named(narrow)), "measures")
 
 
 def prepare_cleaned(
@@ -76,7 +87,7 @@ def prepare_cleaned(
 
 
 def apply_missing_policy(cleaned: DataFrame) -> DataFrame:
-    """Drop train's incomplete rows, and fill the other splits' ids and flags with their own modes."""
+    """Drop train's incomplete rows; fill the other splits' ids and flags with their own modes."""
     return steps.handle_gaps(attach(cleaned, steps.fit_fills(cleaned), [SPLIT]))
 
 
@@ -84,30 +95,6 @@ def select_features(prepared: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return prepared.select(SPLIT, *FEATURE_COLUMNS, *all_named(keep))
 
 
-def fit_on_train(reviews: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row of all statistics, over the train rows that the preparation keeps."""
-    cleaned = steps.clean_reviews(reviews.where(steps.is_train()), settings)
-    kept = keep_known_ids(cleaned.where(steps.passes_policy()), lookups)
-    counts = tally(kept, [*steps.FILLS, *steps.MEASURES])
-    return counts.agg(*steps.fill_statistics(), *steps.encoding_statistics(settings))
-
-
-def prepare_with(
-    reviews: DataFrame,
-    lookups: Lookups,
-    statistics: DataFrame,
-    settings: Settings = DEFAULTS,
-    keep: Sequence[str] = (),
-) -> DataFrame:
-    """Prepare a table or stream with the frozen ``statistics`` of ``fit_on_train``.
-
-    No row affects another, so a review gets the same features wherever and whenever it appears.
-    """
-    rows = attach(steps.clean_reviews(reviews, settings), statistics, by=[])
-    kept = keep_known_ids(steps.handle_gaps(rows), lookups)
-    return select_features(steps.encode_features(kept), keep)
-
-
 def publish_labelled_table(reviews: DataFrame, lookups: Lookups, path: str) -> DataFrame:
     """Write the features with their label and lookup names, partitioned by split."""
     labelled = with_names(prepare(reviews, lookups, keep=[LABEL]), lookups)

@@ -17,7 +17,7 @@ from reviewprep.operators.imputation import (
 from reviewprep.operators.joins import attach, join
 from reviewprep.operators.propagation import fill_until_stable
 from reviewprep.schemas import FLAG_COLUMNS, KEY_COLUMNS, RAW_COLUMNS, SPLIT
-from reviewprep.scratch import checkpoint
+from reviewprep.scratch import stage
 
 PRODUCT = "product_id"
 PARENT = "product_parent"
@@ -72,7 +72,7 @@ def product_families(reviews: DataFrame) -> DataFrame:
     ``family_id`` is the family's lowest product id and ``family_category_id`` the most frequent
     category of all its reviews. ``n_products`` and ``n_parents`` give its size.
     """
-    counts = checkpoint(tally(_with_product(reviews), [PARENT, CATEGORY], [PRODUCT]))
+    counts = stage(tally(_with_product(reviews), [PARENT, CATEGORY], [PRODUCT]), "product-counts")
 
     # Each product is anchored at its lowest parent. That leaves a graph of parents alone, to which
     # only the few products with several parents add edges.
@@ -82,7 +82,7 @@ def product_families(reviews: DataFrame) -> DataFrame:
 
     root = F.coalesce("root", "node")
     family = F.struct(root.alias("root"), F.when(root.isNull(), F.col(PRODUCT)).alias("loner"))
-    # Exactly one count of each product is that of its anchor, or of its null parents if it has none.
+    # Exactly one count per product is that of its anchor, or of its null parents if it has none.
     is_product = (F.col(COLUMN_NAME) == PARENT) & F.col(PARENT).eqNullSafe(F.col("node"))
     members = rooted.withColumns({"family": family, "is_product": is_product})
 

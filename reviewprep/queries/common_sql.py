@@ -26,7 +26,7 @@ def union_of(template: str, names: Iterable[str]) -> str:
 
 
 def mode_in(table: str, value: str, *same: str) -> str:
-    """A subquery: the mode of ``value`` among the rows that share the ``same`` columns with ``r``."""
+    """A subquery: the mode of ``value`` among the rows equal to ``r`` in the ``same`` columns."""
     group = for_each(" AND o.$c = r.$c", same, "")
     return f"""(
         SELECT o.{value} FROM {table} o WHERE o.{value} IS NOT NULL{group}

@@ -7,33 +7,39 @@ from reviewprep.models.marketplace import fill_marketplace_from_language
 from reviewprep.models.readable import fit_readable_model, tune_penalty
 from reviewprep.schemas import SPLIT
 from reviewprep.scratch import new_path
+from reviewprep.sources.lookups import Lookups
 from reviewprep.sources.tables import read_reviews_and_lookups
 
 
 def classify_helpfulness(spark: SparkSession, table_dir: str) -> DataFrame:
     """Learn helpfulness on train, save the model and write predictions for the other splits."""
-    reviews, lookups = read_reviews_and_lookups(spark, table_dir)
+    reviews, lookups = _inputs(spark, table_dir)
     return classify_reviews(reviews, lookups, new_path(spark, "helpfulness"))
 
 
 def evaluate_helpfulness(spark: SparkSession, table_dir: str) -> DataFrame:
     """The classifier's quality on validation, overall and per marketplace, against length alone."""
-    return evaluate_on_validation(*read_reviews_and_lookups(spark, table_dir))
+    return evaluate_on_validation(*_inputs(spark, table_dir))
 
 
 def helpfulness_feature_weights(spark: SparkSession, table_dir: str) -> DataFrame:
     """The weights of a logistic model of helpfulness on the two flags and the two lengths."""
-    return fit_readable_model(*read_reviews_and_lookups(spark, table_dir)).to_frame(spark)
+    model, _ = fit_readable_model(*_inputs(spark, table_dir))
+    return model.to_frame(spark)
 
 
 def tune_helpfulness_model(spark: SparkSession, table_dir: str) -> DataFrame:
     """That model's losses under five penalties; the best on validation is saved."""
-    reviews, lookups = read_reviews_and_lookups(spark, table_dir)
+    reviews, lookups = _inputs(spark, table_dir)
     return tune_penalty(reviews, lookups, new_path(spark, "tuned-model"))
 
 
 def marketplace_from_language(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every review's marketplace as its language suggests, and its id with gaps filled by that."""
-    reviews, lookups = read_reviews_and_lookups(spark, table_dir)
+    reviews, lookups = _inputs(spark, table_dir)
     filled = fill_marketplace_from_language(reviews, lookups.marketplaces)
     return filled.select(SPLIT, "_c0", "marketplace_id", "predicted_id", "filled_id")
+
+
+def _inputs(spark: SparkSession, table_dir: str) -> tuple[DataFrame, Lookups]:
+    return read_reviews_and_lookups(spark, table_dir, for_cleaning=True)

@@ -2,16 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewprep.plans import audit, preparation, steps
+from reviewprep.plans import audit, frozen, preparation, steps
 from reviewprep.plans.statistics import QuarterlyStatistics, split_statistics
 from reviewprep.schemas import RAW_COLUMNS, SPLIT, TEXT_COLUMNS
 from reviewprep.scratch import new_path
+from reviewprep.sources.lookups import Lookups
 from reviewprep.sources.tables import read_reviews, read_reviews_and_lookups, replace_table
 
 
 def prepare_reviews(spark: SparkSession, table_dir: str) -> DataFrame:
     """The twelve model-ready features of every usable review."""
-    return preparation.prepare(*read_reviews_and_lookups(spark, table_dir))
+    return preparation.prepare(*_inputs(spark, table_dir))
 
 
 def feature_projection(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -21,42 +22,41 @@ def feature_projection(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def split_missing_policy(spark: SparkSession, table_dir: str) -> DataFrame:
     """The cleaned reviews after train's drops and the other splits' fills, before the lookups."""
-    cleaned = steps.clean_reviews(read_reviews(spark, table_dir))
+    cleaned = steps.clean_reviews(read_reviews(spark, table_dir, for_cleaning=True))
     return preparation.apply_missing_policy(cleaned).select(SPLIT, *RAW_COLUMNS)
 
 
 def prepare_reviews_approx(spark: SparkSession, table_dir: str) -> DataFrame:
     """The features with estimated length caps, and those caps."""
-    return preparation.prepare_with_estimated_caps(*read_reviews_and_lookups(spark, table_dir))
+    return preparation.prepare_with_estimated_caps(*_inputs(spark, table_dir))
 
 
 def prepare_with_train_statistics(spark: SparkSession, table_dir: str) -> DataFrame:
     """The features of all splits with train's statistics, so that equal reviews come out equal."""
-    reviews, lookups = read_reviews_and_lookups(spark, table_dir)
-    return preparation.prepare_with(reviews, lookups, preparation.fit_on_train(reviews, lookups))
+    return frozen.prepare_with_train_statistics(*_inputs(spark, table_dir))
 
 
 def prepare_with_product_fills(spark: SparkSession, table_dir: str) -> DataFrame:
     """The features after repairing gaps from the same product, which saves more rows."""
-    return preparation.prepare_with_product_fills(*read_reviews_and_lookups(spark, table_dir))
+    return preparation.prepare_with_product_fills(*_inputs(spark, table_dir))
 
 
 def prepare_labelled_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Publish the features with their label and lookup names, and return the stored table."""
-    reviews, lookups = read_reviews_and_lookups(spark, table_dir)
-    return preparation.publish_labelled_table(reviews, lookups, new_path(spark, "labelled-features"))
+    reviews, lookups = _inputs(spark, table_dir)
+    return preparation.publish_labelled_table(reviews, lookups, new_path(spark, "labelled"))
 
 
 def fitted_split_statistics(spark: SparkSession, table_dir: str) -> DataFrame:
     """Save the modes and percentiles that each split is prepared with, and return them."""
-    statistics = split_statistics(*read_reviews_and_lookups(spark, table_dir))
+    statistics = split_statistics(*_inputs(spark, table_dir))
     return replace_table(statistics, new_path(spark, "split-statistics"))
 
 
 def refresh_split_statistics(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each split's statistics as they stood at the end of every delivery quarter."""
     statistics = QuarterlyStatistics(spark, new_path(spark, "quarterly-statistics"))
-    statistics.refresh(*read_reviews_and_lookups(spark, table_dir))
+    statistics.refresh(*_inputs(spark, table_dir))
     return statistics.read()
 
 
@@ -75,14 +75,18 @@ def missing_report_by_stage(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def usable_reviews_by_marketplace(spark: SparkSession, table_dir: str) -> DataFrame:
     """The usable reviews of each split and marketplace, and their mean scaled body length."""
-    return audit.usable_by_marketplace(*read_reviews_and_lookups(spark, table_dir))
+    return audit.usable_by_marketplace(*_inputs(spark, table_dir))
 
 
 def compare_split_features(spark: SparkSession, table_dir: str) -> DataFrame:
     """How far each split's features lie from train's: is fitting statistics per split safe?"""
-    return audit.distance_from_train(*read_reviews_and_lookups(spark, table_dir))
+    return audit.distance_from_train(*_inputs(spark, table_dir))
 
 
 def helpful_rate_by_feature(spark: SparkSession, table_dir: str) -> DataFrame:
     """How the share of helpful reviews varies with each prepared feature."""
-    return audit.helpful_rates(*read_reviews_and_lookups(spark, table_dir))
+    return audit.helpful_rates(*_inputs(spark, table_dir))
+
+
+def _inputs(spark: SparkSession, table_dir: str) -> tuple[DataFrame, Lookups]:
+    return read_reviews_and_lookups(spark, table_dir, for_cleaning=True)

@@ -20,7 +20,7 @@ _KNOWN = """marketplace_id IN (SELECT id FROM marketplaces)
 
 
 def _stages(rows: str = _CLEANED, by: tuple[str, ...] = ("split",)) -> str:
-    """A WITH clause with the stages of the preparation; without ``by``, train's statistics apply."""
+    """A WITH clause of the preparation's stages. Without ``by``, train's statistics apply."""
     voters = "true" if by else f"split = 'train' AND {_COMPLETE} AND {_KNOWN}"
     measured = "true" if by else "split = 'train'"
     same_group = for_each(" AND o.$c = r.$c", by, "")

@@ -36,13 +36,13 @@ def stream_upsert_reviews(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def stream_prepare_reviews(spark: SparkSession, table_dir: str) -> DataFrame:
     """The features of the reviews outside train, with statistics frozen on train."""
-    history, lookups = read_reviews_and_lookups(spark, table_dir)
+    history, lookups = read_reviews_and_lookups(spark, table_dir, for_cleaning=True)
     folder = new_path(spark, "arrival-features")
     return prepare_arrivals(stream_reviews(spark, table_dir), history, lookups, folder).catch_up()
 
 
 def stream_score_helpfulness(spark: SparkSession, table_dir: str) -> DataFrame:
     """The probability that each review outside train is helpful, from a saved model."""
-    history, lookups = read_reviews_and_lookups(spark, table_dir)
+    history, lookups = read_reviews_and_lookups(spark, table_dir, for_cleaning=True)
     folder = new_path(spark, "arrival-scores")
     return score_arrivals(stream_reviews(spark, table_dir), history, lookups, folder).catch_up()

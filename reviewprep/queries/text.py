@@ -55,17 +55,17 @@ def strip_symbols_capped(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def cleaning_impact(spark: SparkSession, table_dir: str) -> DataFrame:
     """How much text each cleaning step removes, and how many texts end up empty, per split."""
-    return cleaning.cleaning_impact(read_reviews(spark, table_dir), TEXT_COLUMNS, [SPLIT])
+    return cleaning.cleaning_impact(_texts(spark, table_dir), TEXT_COLUMNS, [SPLIT])
 
 
 def removed_characters(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every character that cleaning deletes from bodies, to reveal lost scripts and punctuation."""
-    removed = cleaning.removed_characters(read_reviews(spark, table_dir), "review_body")
+    removed = cleaning.removed_characters(_texts(spark, table_dir), "review_body")
     return removed.withColumnRenamed("n_texts", "n_reviews")
 
 
 def _texts(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_reviews(spark, table_dir).select(SPLIT, "_c0", *TEXT_COLUMNS)
+    return read_reviews(spark, table_dir, for_cleaning=True).select(SPLIT, "_c0", *TEXT_COLUMNS)
 
 
 def _body() -> Column:
@@ -74,4 +74,4 @@ def _body() -> Column:
 
 def _from_body(spark: SparkSession, table_dir: str, **columns: Column) -> DataFrame:
     derived = [column.alias(name) for name, column in columns.items()]
-    return read_reviews(spark, table_dir).select(SPLIT, "_c0", *derived)
+    return _texts(spark, table_dir).select(SPLIT, "_c0", *derived)

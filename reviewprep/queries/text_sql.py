@@ -41,9 +41,11 @@ STRIP_SYMBOLS_CAPPED = f"""
 SELECT split, _c0, {_without_first_runs("r.review_body")} AS review_body FROM reviews r
 """
 
+_RAW_TEXTS = "SELECT split, '$c' AS column_name, nullif($c, '') AS raw FROM reviews"
+
 CLEANING_IMPACT = f"""
 WITH texts AS (
-    {union_of("SELECT split, '$c' AS column_name, nullif($c, '') AS raw FROM reviews", TEXT_COLUMNS)}
+    {union_of(_RAW_TEXTS, TEXT_COLUMNS)}
 ), steps AS (
     SELECT *, {without("raw", TAG)} AS untagged, {without("untagged", EMOJI)} AS plain,
         {without("plain", SYMBOLS)} AS kept

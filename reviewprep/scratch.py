@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from reviewprep.storage import Storage
+from reviewprep.storage import Storage, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -48,7 +48,7 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
     spark = frame.sparkSession
     path = f"{temporary_folder(spark, label)}/table"
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(literal_path(path))
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

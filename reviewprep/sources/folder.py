@@ -1,7 +1,6 @@
 """A data folder: CSV shards and JSON lookups, told apart by their names alone."""
 
-import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -11,15 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from reviewprep.schemas import SPLITS
-from reviewprep.storage import Storage
+from reviewprep.storage import Storage, literal_path
 
 CATEGORY = "category"
 MARKETPLACE = "marketplace"
 IGNORED = "ignored"
 
-# The words that give a file its role, in order of precedence.
 ROLES = (*SPLITS, CATEGORY, MARKETPLACE)
 
+# For each role, in order of precedence, the pattern to look for in a file's stem: its own name.
+DEFAULT_ROUTES = {role: role for role in ROLES}
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -41,8 +42,10 @@ class DataFolder:
     files: Sequence[DataFile]
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "DataFolder":
-        return cls(path, routed_files(list_folder(spark, path)))
+    def open(
+        cls, spark: SparkSession, path: str, routes: Mapping[str, str] = DEFAULT_ROUTES
+    ) -> "DataFolder":
+        return cls(path, routed_files(list_folder(spark, path, routes)))
 
     def having(self, *roles: str) -> list[DataFile]:
         return [file for file in self.files if file.role in roles]
@@ -56,10 +59,13 @@ class DataFolder:
         return found
 
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+def list_folder(
+    spark: SparkSession, folder: str, routes: Mapping[str, str] = DEFAULT_ROUTES
+) -> DataFrame:
     """``route_paths`` for the files directly in ``folder``, none of which is opened."""
     paths = [entry.path for entry in Storage(spark, folder).entries(folder) if entry.is_file]
-    return route_paths(spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())})))
+    files = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    return route_paths(files, routes)
 
 
 def watch_folder(spark: SparkSession, folder: str, max_files_per_batch: int) -> DataFrame:
@@ -77,15 +83,16 @@ def file_stream(spark: SparkSession, max_files_per_batch: int) -> DataStreamRead
     return spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
 
 
-def route_paths(files: DataFrame, roles: Sequence[str] = ROLES) -> DataFrame:
+def route_paths(files: DataFrame, routes: Mapping[str, str] = DEFAULT_ROUTES) -> DataFrame:
     """Add ``file_name``, ``role`` and ``ambiguous`` to a table or stream with a ``path`` column.
 
-    The role is the first of ``roles`` that occurs in the name before its first dot, so
-    ``latest.csv`` is a test shard. Case matters. A name is ambiguous if several of them occur.
+    The role is the first of ``routes`` whose pattern occurs in the stem, the name before its first
+    dot. By default ``latest.csv`` is thus a test shard, and ``Train.csv`` is ignored. A name is
+    ambiguous if several patterns occur.
     """
     file_name = F.substring_index("path", "/", -1)
     stem = F.substring_index(file_name, ".", 1)
-    found = F.filter(F.lit(list(roles)), lambda role: stem.contains(role))
+    found = F.array_compact(F.array(*[F.when(stem.rlike(routes[role]), role) for role in routes]))
     return files.withColumns(
         {
             "file_name": file_name,
@@ -101,12 +108,11 @@ def routed_files(routed: DataFrame) -> list[DataFile]:
     return [DataFile(*row) for row in rows]
 
 
-def literal_path(path: str) -> str:
-    """Escape a path, which Spark's readers would otherwise take for a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
-def literal_paths(files: Iterable[DataFile]) -> list[str]:
+def readable_paths(files: Sequence[DataFile]) -> list[str]:
+    """The files' paths for a Spark reader. Raises an error for any that it would silently skip."""
+    hidden = [file.file_name for file in files if file.file_name.startswith("_")]
+    if hidden:
+        raise ValueError(f"Spark cannot read names that start with '_': {', '.join(hidden)}")
     return [literal_path(file.path) for file in files]
 
 

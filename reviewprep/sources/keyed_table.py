@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewprep.operators.versions import greatest_per_key
-from reviewprep.sources.folder import literal_path
-from reviewprep.storage import Storage
+from reviewprep.storage import Storage, literal_path
 
 _BATCH = "_batch"
 _CHANGES = "changes"

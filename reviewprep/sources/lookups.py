@@ -6,13 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewprep.operators.joins import Sized
+from reviewprep.operators.joins import JoinSide
 from reviewprep.sources.folder import (
     CATEGORY,
     MARKETPLACE,
     DataFile,
     DataFolder,
-    literal_paths,
+    readable_paths,
     source_file,
 )
 
@@ -25,24 +25,24 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 class Lookups:
     """Both lookups with one row per id, under the column names that reviews use."""
 
-    categories: Sized
-    marketplaces: Sized
+    categories: JoinSide
+    marketplaces: JoinSide
 
     @classmethod
     def of(cls, categories: DataFrame, marketplaces: DataFrame) -> "Lookups":
         """From two stored tables of id and name, in which no id is listed twice."""
         return cls(
-            Sized.stored(categories.toDF("product_category_id", "product_category")),
-            Sized.stored(marketplaces.toDF("marketplace_id", "marketplace")),
+            JoinSide.stored(categories.toDF("product_category_id", "product_category")),
+            JoinSide.stored(marketplaces.toDF("marketplace_id", "marketplace")),
         )
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: DataFolder) -> "Lookups":
         """From a data folder's JSON files. An id that is listed twice keeps its lowest name."""
 
-        def by_id(lookup: DataFrame, key: str, name: str) -> Sized:
+        def by_id(lookup: DataFrame, key: str, name: str) -> JoinSide:
             unique = lookup.groupBy(F.col("id").alias(key)).agg(F.min(name).alias(name))
-            return Sized.computed(unique)
+            return JoinSide.computed(unique)
 
         folder.require(CATEGORY, MARKETPLACE)
         return cls(
@@ -50,7 +50,7 @@ class Lookups:
             by_id(read_marketplaces(spark, folder), "marketplace_id", "marketplace"),
         )
 
-    def by_key(self) -> dict[str, Sized]:
+    def by_key(self) -> dict[str, JoinSide]:
         return {"product_category_id": self.categories, "marketplace_id": self.marketplaces}
 
 
@@ -61,9 +61,9 @@ def read_categories(spark: SparkSession, folder: DataFolder) -> DataFrame:
     """
     records = F.col("records")
     # Spark would also accept a lone object as an array of one.
-    is_array = F.col("text").rlike(r"\A\s*\[")
+    is_array = F.col("text").rlike(r"(?s)\A\s*\[.*\]\s*\z")
     return (
-        _documents(spark, folder.require(CATEGORY))
+        _documents(spark, folder.having(CATEGORY))
         .select(F.when(is_array, _parse(_RECORDS)).alias("records"))
         .select(F.inline(F.when(F.forall(records, lambda record: record.isNotNull()), records)))
         .withColumnRenamed("name", "product_category")
@@ -76,7 +76,7 @@ def read_marketplaces(spark: SparkSession, folder: DataFolder) -> DataFrame:
     There is one row per index under ``id``, paired with the name at the equal index, if any. A file
     that is not such an object gives no rows.
     """
-    parsed = _documents(spark, folder.require(MARKETPLACE)).withColumn("columns", _parse(_COLUMNS))
+    parsed = _documents(spark, folder.having(MARKETPLACE)).withColumn("columns", _parse(_COLUMNS))
     ids = parsed.select("file_path", F.explode("columns.id").alias("index", "id"))
     names = parsed.select("file_path", F.explode("columns.name").alias("index", "marketplace"))
     # A map lookup scans the map, so for many indexes only a join stays linear.
@@ -85,7 +85,7 @@ def read_marketplaces(spark: SparkSession, folder: DataFolder) -> DataFrame:
 
 def _documents(spark: SparkSession, files: Sequence[DataFile]) -> DataFrame:
     text = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}")).alias("text")
-    whole_files = spark.read.text(literal_paths(files), wholetext=True)
+    whole_files = spark.read.text(readable_paths(files), wholetext=True)
     return whole_files.select(source_file("file_path"), text)
 
 

@@ -12,7 +12,6 @@ import itertools
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewprep.functions.parsing import parse_as
-from reviewprep.operators.joins import Sized, join
+from reviewprep.operators.joins import JoinSide, join
 from reviewprep.schemas import RAW_REVIEW, SPLIT, SPLITS, text_schema
 from reviewprep.sources.dialect import QUOTING
-from reviewprep.sources.folder import DataFile, DataFolder, literal_paths, source_file
+from reviewprep.sources.folder import DataFile, DataFolder, readable_paths, source_file
 from reviewprep.storage import Storage
 
 ROW_ID = "_c0"
@@ -44,18 +43,23 @@ _HEADERS = pa.schema(
 
 @dataclass(frozen=True)
 class Shards:
-    """CSV files of one folder, with the first line of each."""
+    """CSV files of one folder, with the first line of each.
+
+    With ``multi_line``, a quoted field may hold line breaks. Such a file cannot be split between
+    tasks, and an unclosed quote then swallows the lines after it.
+    """
 
     spark: SparkSession
     files: Sequence[DataFile]
     header_lines: Sequence[str]
+    multi_line: bool = False
 
     @classmethod
-    def open(cls, spark: SparkSession, files: Sequence[DataFile]) -> "Shards":
-        if not files:
-            raise ValueError("There are no shards to read")
+    def open(
+        cls, spark: SparkSession, files: Sequence[DataFile], multi_line: bool = False
+    ) -> "Shards":
         fetch = _fetch_directly if len(files) <= DIRECT_HEADER_LIMIT else _fetch_on_executors
-        return cls(spark, files, fetch(spark, files))
+        return cls(spark, files, fetch(spark, files) if files else [], multi_line)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, path: str, all_splits: bool = True) -> "Shards":
@@ -71,36 +75,37 @@ class Shards:
         """
         return bind_fields(self.records(schema.names), schema, carry=[SPLIT, "file_name"])
 
-    def headers(self, columns: Sequence[str] = ()) -> Sized:
+    def headers(self, columns: Sequence[str] = ()) -> JoinSide:
         """One row per file: ``file_name``, ``split``, its ``header`` line and column ``names``.
 
         ``positions`` tells where each of ``columns`` stands in the file, from 0, or -1 if nowhere.
         """
         names = [_column_names(line) for line in self.header_lines]
         positions = [[own.index(name) if name in own else -1 for name in columns] for own in names]
-        _, file_names, splits = zip(*self.files)
+        file_names = [file.file_name for file in self.files]
+        splits = [file.role for file in self.files]
         table = pa.table([file_names, splits, self.header_lines, names, positions], schema=_HEADERS)
-        return Sized(self.spark.createDataFrame(table), 2 * table.nbytes)
+        return JoinSide(self.spark.createDataFrame(table), 2 * table.nbytes)
 
     def records(self, columns: Sequence[str] = ()) -> DataFrame:
         """Every record's ``fields`` as an array of texts, joined with its file's ``headers``."""
-        width = max(len(_column_names(line)) for line in set(self.header_lines))
+        width = max((len(_column_names(line)) for line in set(self.header_lines)), default=1)
         fields = [f"field_{index}" for index in range(width)]
         # Declaring a spare column and not selecting it keeps short and long records off the
         # reader's slow path for malformed rows.
         schema = text_schema([*fields, "spare"])
 
+        def scan(files: Sequence[DataFile], header: bool) -> DataFrame:
+            reader = self.spark.read.options(header=header, multiLine=self.multi_line, **QUOTING)
+            rows = reader.csv(readable_paths(files), schema)
+            return rows.select(source_file("file_name"), F.array(*fields).alias("fields"))
+
         # The reader skips a blank first line by itself, and must not skip the next one as well.
-        by_header: dict[bool, list[DataFile]] = {}
-        for file, line in zip(self.files, self.header_lines):
-            by_header.setdefault(max(line, default=" ") > " ", []).append(file)
-        scans = [
-            self.spark.read.options(header=has_header, **QUOTING)
-            .csv(literal_paths(files), schema)
-            .select(source_file("file_name"), F.array(*fields).alias("fields"))
-            for has_header, files in by_header.items()
-        ]
-        return join(reduce(DataFrame.union, scans), self.headers(columns), ["file_name"], "left")
+        blank = {file for file, line in zip(self.files, self.header_lines) if not line.strip(" \t")}
+        rows = scan([file for file in self.files if file not in blank], header=True)
+        if blank:
+            rows = rows.union(scan(sorted(blank), header=False))
+        return join(rows, self.headers(columns), ["file_name"], "left")
 
     def lines(self, columns: Sequence[str] = ()) -> DataFrame:
         """Every ``line_text``, blank ones and headers too, joined with its file's ``headers``.
@@ -108,7 +113,7 @@ class Shards:
         ``block`` is the offset of the part of the file that one task reads, and ``sequence``
         counts up by one per line within a block.
         """
-        lines = self.spark.read.text(literal_paths(self.files)).select(
+        lines = self.spark.read.text(readable_paths(self.files)).select(
             source_file("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("sequence"),
@@ -153,6 +158,6 @@ def _fetch_on_executors(spark: SparkSession, files: Sequence[DataFile]) -> list[
     for setting in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
         session.conf.set(setting, 1 << 42)
     session.conf.unset("spark.sql.files.maxPartitionNum")
-    lines = session.read.text(literal_paths(files)).select(source_file("file_name"), "value")
+    lines = session.read.text(readable_paths(files)).select(source_file("file_name"), "value")
     found = dict(lines.rdd.mapPartitions(lambda rows: itertools.islice(rows, 1)).collect())
     return [found.get(file.file_name, "") for file in files]

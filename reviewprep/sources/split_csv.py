@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from reviewprep.functions.names import all_named
 from reviewprep.schemas import SPLIT
 from reviewprep.sources.dialect import QUOTING
-from reviewprep.sources.folder import literal_path
+from reviewprep.storage import literal_path
 
 # Naming the line separator stops the parser from guessing one and rewriting carriage returns.
 _DIALECT = {**QUOTING, "header": True, "lineSep": "\n"}

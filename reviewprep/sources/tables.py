@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewprep import schemas
 from reviewprep.functions.names import all_named
-from reviewprep.sources.folder import file_stream, literal_path
+from reviewprep.operators.sizes import use_idle_cores
+from reviewprep.sources.folder import file_stream
 from reviewprep.sources.lookups import Lookups
+from reviewprep.storage import literal_path
 
 _SCHEMAS = {
     "reviews": schemas.DELIVERED_REVIEW,
@@ -22,8 +24,10 @@ def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     return spark.read.schema(_SCHEMAS[name]).parquet(literal_path(f"{table_dir}/{name}.parquet"))
 
 
-def read_reviews(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_table(spark, table_dir, "reviews")
+def read_reviews(spark: SparkSession, table_dir: str, for_cleaning: bool = False) -> DataFrame:
+    """The reviews table. ``for_cleaning`` lets a small one use more cores than its scan would."""
+    reviews = read_table(spark, table_dir, "reviews")
+    return use_idle_cores(reviews) if for_cleaning else reviews
 
 
 def read_lookup_tables(spark: SparkSession, table_dir: str) -> Lookups:
@@ -32,8 +36,10 @@ def read_lookup_tables(spark: SparkSession, table_dir: str) -> Lookups:
     )
 
 
-def read_reviews_and_lookups(spark: SparkSession, table_dir: str) -> tuple[DataFrame, Lookups]:
-    return read_reviews(spark, table_dir), read_lookup_tables(spark, table_dir)
+def read_reviews_and_lookups(
+    spark: SparkSession, table_dir: str, for_cleaning: bool = False
+) -> tuple[DataFrame, Lookups]:
+    return read_reviews(spark, table_dir, for_cleaning), read_lookup_tables(spark, table_dir)
 
 
 def stream_reviews(

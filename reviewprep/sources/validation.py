@@ -22,7 +22,7 @@ def validate_records(shards: Shards) -> tuple[DataFrame, DataFrame]:
     'bad_quoting', 'field_count', 'bad_integer' or 'bad_date'. Blank lines are not records.
     """
     line, reason = F.col("line_text"), F.col("reason")
-    # Matching stops at the first malformed field, so the cells add up to the line only if it is sound.
+    # Matching stops at a misplaced quote, so the cells add up to the line only if it has none.
     cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf"\G,({FIELD})"), 1)
     judged = (
         shards.lines(LABELLED_REVIEW.names)
@@ -59,7 +59,8 @@ def _fault() -> Column:
 
 
 def _any_unparsable(data_type: T.DataType) -> Column:
-    texts = [field_text(i) for i, field in enumerate(LABELLED_REVIEW) if field.dataType == data_type]
+    fields = enumerate(LABELLED_REVIEW)
+    texts = [field_text(index) for index, field in fields if field.dataType == data_type]
     bad = [text.isNotNull() & parse_as(text, data_type.simpleString()).isNull() for text in texts]
     return F.greatest(F.lit(False), *bad)
 

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewprep.models.logistic import LogisticModel
 from reviewprep.models.readable import fit_readable_model
-from reviewprep.plans.preparation import fit_on_train, prepare_with
-from reviewprep.plans.steps import is_train
+from reviewprep.plans.frozen import apply_frozen, fit_on_train
+from reviewprep.plans.preparation import select_features
+from reviewprep.plans.steps import clean_reviews, is_train
 from reviewprep.schemas import SPLIT
-from reviewprep.sources.folder import literal_path
 from reviewprep.sources.lookups import Lookups
-from reviewprep.storage import Storage
+from reviewprep.storage import Storage, literal_path
 from reviewprep.streaming.jobs import StreamJob, appending
 
 
@@ -21,7 +21,11 @@ def prepare_arrivals(
     arrivals: DataFrame, history: DataFrame, lookups: Lookups, folder: str
 ) -> StreamJob:
     """Append the features of arriving rows outside train, with the statistics of ``history``."""
-    return appending(_prepared(arrivals, history, lookups, folder), folder)
+    statistics_path = f"{folder}/statistics"
+    if not _is_saved(history.sparkSession, statistics_path):
+        statistics = fit_on_train(clean_reviews(history), lookups)
+        statistics.write.parquet(statistics_path, mode="overwrite")
+    return appending(select_features(_prepared(arrivals, lookups, statistics_path)), folder)
 
 
 def score_arrivals(
@@ -31,21 +35,20 @@ def score_arrivals(
 
     It is null if the train rows of ``history`` lack one of the two labels.
     """
-    spark, path = history.sparkSession, f"{folder}/model"
-    if not _is_saved(spark, path):
-        fit_readable_model(history, lookups).save(spark, path)
-    probability = LogisticModel.load(spark, path).probability().alias("probability")
-    features = _prepared(arrivals, history, lookups, folder)
-    return appending(features.select(SPLIT, "_c0", "product_id", probability), folder)
-
-
-def _prepared(arrivals: DataFrame, history: DataFrame, lookups: Lookups, folder: str) -> DataFrame:
-    spark, path = history.sparkSession, f"{folder}/statistics"
-    fitted = fit_on_train(history, lookups)
-    if not _is_saved(spark, path):
-        fitted.write.parquet(path, mode="overwrite")
-    statistics = spark.read.schema(fitted.schema).parquet(literal_path(path))
-    return prepare_with(arrivals.where(~is_train()), lookups, statistics)
+    spark = history.sparkSession
+    statistics_path, model_path = f"{folder}/statistics", f"{folder}/model"
+    if not _is_saved(spark, model_path):
+        model, statistics = fit_readable_model(history, lookups)
+        statistics.write.parquet(statistics_path, mode="overwrite")
+        model.save(spark, model_path)
+    probability = LogisticModel.load(spark, model_path).probability().alias("probability")
+    prepared = _prepared(arrivals, lookups, statistics_path)
+    return appending(prepared.select(SPLIT, "_c0", "product_id", probability), folder)
+
+
+def _prepared(arrivals: DataFrame, lookups: Lookups, statistics_path: str) -> DataFrame:
+    statistics = arrivals.sparkSession.read.parquet(literal_path(statistics_path))
+    return apply_frozen(clean_reviews(arrivals.where(~is_train())), lookups, statistics)
 
 
 def _is_saved(spark: SparkSession, path: str) -> bool:

@@ -7,9 +7,9 @@ from pyspark.sql import types as T
 from reviewprep.operators.cleaning import clean_columns
 from reviewprep.operators.imputation import empty_to_null
 from reviewprep.schemas import RAW_REVIEW, SPLIT, SPLITS, TEXT_COLUMNS, struct_of
-from reviewprep.sources.folder import literal_path, routed_files, watch_folder
+from reviewprep.sources.folder import routed_files, watch_folder
 from reviewprep.sources.shards import Shards
-from reviewprep.storage import Storage
+from reviewprep.storage import Storage, literal_path
 from reviewprep.streaming.jobs import StreamJob, table_path
 
 _INGESTED = T.StructType([*struct_of(split=T.StringType(), file_name=T.StringType()), *RAW_REVIEW])
@@ -39,5 +39,6 @@ def ingest_shards(
             return spark.createDataFrame([], _INGESTED)
         return spark.read.schema(_INGESTED).parquet(literal_path(path)).select(_INGESTED.names)
 
-    shards = watch_folder(spark, data_folder, max_files_per_batch).where(F.col("role").isin(*SPLITS))
+    new_files = watch_folder(spark, data_folder, max_files_per_batch)
+    shards = new_files.where(F.col("role").isin(*SPLITS))
     return StreamJob(spark, folder, shards.writeStream.foreachBatch(append), read)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reviewprep.schemas import SPLIT
-from reviewprep.sources.folder import literal_path
 from reviewprep.sources.keyed_table import KeyedTable
+from reviewprep.storage import literal_path
 
 # For state that grows with the data: keep it on disk, and checkpoint only its changes.
 LARGE_STATE = {

@@ -18,8 +18,9 @@ from reviewprep.streaming.jobs import StreamJob, table_path, upserting
 
 
 def daily_missing_report(reviews: DataFrame, folder: str) -> StreamJob:
-    """Count each raw column's nulls per split and delivery day, so a faulty export shows at once."""
-    delivered = reviews.select(SPLIT, F.col("loaded_at").cast("date").alias("load_day"), *RAW_COLUMNS)
+    """Count each raw column's nulls per split and delivery day, to expose faulty exports."""
+    load_day = F.col("loaded_at").cast("date").alias("load_day")
+    delivered = reviews.select(SPLIT, load_day, *RAW_COLUMNS)
     keys = [SPLIT, "load_day", "column_name"]
     report = missing_report(delivered, [SPLIT, "load_day"]).select(*keys, "n_rows", "n_missing")
     return upserting(report, folder, KeyedTable(reviews.sparkSession, table_path(folder), keys))

@@ -67,7 +67,8 @@ def logistic_weights(features: np.ndarray, labels: np.ndarray, penalty: float) -
     for _ in range(40):
         p = 1 / (1 + np.exp(-design @ weights))
         gradient = design.T @ (p - labels) / len(labels) + ridge @ weights
-        weights -= np.linalg.solve(design.T * (p * (1 - p)) @ design / len(labels) + ridge, gradient)
+        curvature = design.T * (p * (1 - p)) @ design / len(labels) + ridge
+        weights -= np.linalg.solve(curvature, gradient)
     return weights
 
 

@@ -44,7 +44,7 @@ def odd_tables(tmp_path_factory):
     """Small made-up tables full of nulls, ties, copies, unknown ids and degenerate splits."""
     pick = random.Random(7).choice
     texts = [None, "", " ", "!!!", "<b></b>", "日本", "null", "\\N", "a<b\nc>d", "x! " * 40, "Gut é"]
-    texts += ["lamp", "Lamp", "<i>Lamp</i>", 'say "hi",\r\nok', "Ａ", "\U0001d400", "w" * 250]
+    texts += ["lamp", "Lamp", "<i>Lamp</i>", 'say "hi",\r\nok', "\uff21", "\U0001d400", "w" * 250]
     flags = [None, "", "Y", "Y", "N", "N", "y", "Y "]
     days = [None, datetime.date(1970, 1, 1), datetime.date(2099, 12, 31)]
     days += [datetime.date(2023, 1, day) for day in range(1, 9)]
@@ -99,5 +99,5 @@ def odd_tables(tmp_path_factory):
 
 
 @pytest.fixture(params=["sample", "odd"])
-def tables(request):
-    return data_dir("sf0.01") if request.param == "sample" else request.getfixturevalue("odd_tables")
+def tables(request, odd_tables):
+    return data_dir("sf0.01") if request.param == "sample" else odd_tables

@@ -101,11 +101,12 @@ def test_a_rerun_of_the_quarantine_leaves_each_record_once(spark, data, output):
     for _ in range(2):
         accepted, quarantine = folder_jobs.quarantine_folder(spark, data, str(output))
         assert_same_rows(accepted.select("_c0"), zip([1, 2, 3]))
-        assert_same_rows(quarantine.select("line_no", "reason"), [(3, "bad_date"), (4, "bad_integer")])
+        faults = quarantine.select("line_no", "reason")
+        assert_same_rows(faults, [(3, "bad_date"), (4, "bad_integer")])
 
 
 def test_missing_inputs_are_named_before_anything_runs(spark, tmp_path, output):
-    data = write_files(tmp_path / "data", {"train.csv": HEADER, "test.csv": HEADER, "category": "[]"})
+    data = write_files(tmp_path / "data", {"train": HEADER, "test": HEADER, "category": "[]"})
     with pytest.raises(MissingInputError, match="for: validation, marketplace$"):
         folder_jobs.run_folder(
             spark, data, str(output), report=True, preprocess=True, deliver_report=pytest.fail

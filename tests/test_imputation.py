@@ -24,20 +24,21 @@ def test_null_never_wins_and_ties_go_to_the_lowest(spark):
 
 
 def test_texts_tie_in_code_point_order(spark):
-    rows = _column(spark, "string", ["\U0001d400", "Ａ"])
-    assert_same_rows(modes(rows, ["value"]), [("Ａ",)])
+    rows = _column(spark, "string", ["\U0001d400", "\uff21"])
+    assert_same_rows(modes(rows, ["value"]), [("\uff21",)])
 
 
 @pytest.mark.parametrize("values", [[], [None, None]])
 def test_a_column_without_values_stays_as_it_is(spark, values):
-    assert_same_rows(imputation.fill_with_mode(_column(spark, "int", values), ["value"]), zip(values))
+    rows = _column(spark, "int", values)
+    assert_same_rows(imputation.fill_with_mode(rows, ["value"]), zip(values))
 
 
 def test_a_zoneless_timestamp_is_not_shifted(spark):
     moment = datetime.datetime(2023, 3, 26, 2, 30)
     with session_settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
-        filled = imputation.fill_with_mode(_column(spark, "timestamp_ntz", [moment, None]), ["value"])
-        assert_same_rows(filled, zip([moment, moment]))
+        rows = _column(spark, "timestamp_ntz", [moment, None])
+        assert_same_rows(imputation.fill_with_mode(rows, ["value"]), zip([moment, moment]))
 
 
 def test_group_fills_match_brute_force_with_a_hot_group(spark, either_join):
@@ -75,7 +76,8 @@ def test_only_required_columns_drop_a_row(spark):
 
 
 def test_reports_choose_the_rule_by_type(spark):
-    rows = frame(spark, "`x.y` double, n bigint, s string", [(1.0, 1, "a"), (NAN, 2, ""), [None] * 3])
+    values = [(1.0, 1, "a"), (NAN, 2, ""), (None, None, None)]
+    rows = frame(spark, "`x.y` double, n bigint, s string", values)
     assert_same_rows(
         profiling.missing_report(rows),
         [("x.y", "numeric", 2, 3), ("n", "numeric", 1, 3), ("s", "categorical", 1, 3)],
@@ -86,7 +88,8 @@ def test_reports_choose_the_rule_by_type(spark):
 
 
 def test_rankings_break_ties_by_value_not_by_its_text(spark):
-    rows = frame(spark, "g int, value int", [(1, 10), (1, 9), (1, 200), (1, None), (2, 5), (3, None)])
+    values = [(1, 10), (1, 9), (1, 200), (1, None), (2, 5), (3, None)]
+    rows = frame(spark, "g int, value int", values)
     assert_same_rows(
         top_values(rows, ["value"], 2, ["g"]),
         [(1, "value", 1, "9", 1), (1, "value", 2, "10", 1), (2, "value", 1, "5", 1)],

@@ -5,7 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from reviewprep.operators.joins import BROADCAST_LIMIT_SETTING, Sized, attach, join
+from reviewprep.operators.joins import BROADCAST_LIMIT_SETTING, JoinSide, attach, join
+from reviewprep.operators.sizes import stored_bytes, use_idle_cores
 from tests.support import assert_same_rows, frame, physical_plan, session_settings
 
 
@@ -42,12 +43,26 @@ def test_long_values_count_towards_the_broadcast_limit(spark):
     with session_settings(spark, limits):
         for width, method in [(10, "BroadcastHashJoin"), (10_000, "SortMergeJoin")]:
             side = rows.withColumn("value", F.repeat(F.lit("x"), width))
-            joins = [line for line in physical_plan(attach(rows, side, ["key"])).splitlines()]
-            assert any(method in line and "_right_key" in line for line in joins)
+            plan = physical_plan(attach(rows, side, ["key"])).splitlines()
+            assert any(method in line and "_right_key" in line for line in plan)
+
+
+def test_a_well_compressed_table_is_measured_not_trusted(spark, tmp_path):
+    path = str(tmp_path / "table")
+    spark.range(100_000).selectExpr("id", "repeat('x', 1000) AS text").write.parquet(path)
+    table = spark.read.parquet(path)
+    assert stored_bytes(table) < 1_000_000
+    assert not JoinSide.stored(table).fits_broadcast
+
+
+def test_only_a_table_too_small_for_the_cores_is_dealt_out(spark):
+    for n_rows, shuffled in [(1_000, False), (140_000, True), (10**12, False)]:
+        plan = physical_plan(use_idle_cores(spark.range(n_rows)))
+        assert ("Exchange" in plan) == (shuffled and spark.sparkContext.defaultParallelism > 1)
 
 
 def test_an_empty_side_is_recognised(spark):
-    assert Sized.computed(spark.range(9).where("id * id = 5").groupBy("id").count()).is_empty
+    assert JoinSide.computed(spark.range(9).where("id * id = 5").groupBy("id").count()).is_empty
 
 
 def test_joins_that_keep_unmatched_right_rows_are_refused(spark):

@@ -15,7 +15,7 @@ def _folder(spark, path, role, texts):
 def test_records(spark, tmp_path):
     texts = [
         r'[{"id": 1, "name": " Décor \"x\""}, {"name": "", "more": [1], "id": 2}, {"id": 3}]',
-        '﻿ [\n{"id": 3, "name": null},\n{}]\n',
+        '\ufeff [\n{"id": 3, "name": null},\n{}]\n',
         *["[]", '{"id": 9, "name": "lone"}', "[1, 2]", "[null]", '[{"id": 9}', "[{'id': 9}]", ""],
     ]
     assert_same_rows(
@@ -26,7 +26,8 @@ def test_records(spark, tmp_path):
 
 def test_columns_pair_by_index_within_their_own_file(spark, tmp_path):
     texts = [
-        '{"id": {"0": 3, "10": 2, "11": 7, "1": 0}, "name": {"10": "b", "0": "", "1": null, "5": "x"}}',
+        '{"id": {"0": 3, "10": 2, "11": 7, "1": 0},'
+        ' "name": {"10": "b", "0": "", "1": null, "5": "x"}}',
         '{"name": {"01": "other", "11": "c"}, "id": {"1": 5, "11": 6}}',
         *['[{"id": {"0": 9}}]', '{"id": 9, "name": "flat"}', '{"id": {"0": 9}', "null"],
     ]
@@ -36,6 +37,11 @@ def test_columns_pair_by_index_within_their_own_file(spark, tmp_path):
     )
 
 
+def test_no_file_gives_no_rows(spark, tmp_path):
+    folder = _folder(spark, tmp_path, "settings", ["{}"])
+    assert read_categories(spark, folder).isEmpty() and read_marketplaces(spark, folder).isEmpty()
+
+
 def test_columns_with_very_many_indexes(spark, tmp_path):
     ids = range(50_000)
     text = json.dumps({"id": {n: n for n in ids}, "name": {n: str(n) for n in reversed(ids)}})

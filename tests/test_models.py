@@ -53,10 +53,11 @@ def test_weights_are_the_exact_minimum(spark, tables):
 def test_tuning_saves_the_model_with_the_lowest_validation_loss(spark, tables, tmp_path):
     train, validation = _labelled(tables, "train"), _labelled(tables, "validation")
     fits = {e: brute_force.logistic_weights(*train, 10.0**e) for e in range(-4, 1)}
-    best = min(fits, key=lambda exponent: _mean_loss(fits[exponent], *validation))
+    losses = {e: (_mean_loss(w, *train), _mean_loss(w, *validation)) for e, w in fits.items()}
+    best = min(losses, key=lambda exponent: losses[exponent][1])
     assert_same_rows(
         readable.tune_penalty(*read_reviews_and_lookups(spark, tables), str(tmp_path)),
-        [(e, _mean_loss(w, *train), _mean_loss(w, *validation), e == best) for e, w in fits.items()],
+        [(exponent, *losses[exponent], exponent == best) for exponent in losses],
         tolerance=1e-7,
     )
     saved = LogisticModel.load(spark, str(tmp_path))

@@ -65,8 +65,9 @@ def test_train_drops_where_test_fills(spark, reviews, either_join):
 
 
 def test_every_lost_row_has_its_reason(spark, reviews):
+    lost = audit.dropped_reviews(reviews, small_lookups(spark))
     assert_same_rows(
-        audit.dropped_reviews(reviews, small_lookups(spark)).select("split", "review_body", "reason"),
+        lost.select("split", "review_body", "reason"),
         [
             ("train", "Broke", "no_title"),
             ("train", "!!!", "no_body"),

@@ -1,24 +1,21 @@
 """Every query that has a DuckDB definition returns exactly that."""
 
-import importlib
-import pkgutil
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
-import reviewprep.queries
+from reviewprep.queries.__main__ import main
+from reviewprep.queries.catalog import TOPICS, queries_in
 from tests.support import assert_matches_sql, physical_plan, write_tables
 
-
-def _defined_queries():
-    for found in pkgutil.iter_modules(reviewprep.queries.__path__, "reviewprep.queries."):
-        if found.name.endswith("_sql") and not found.name.endswith("common_sql"):
-            queries = importlib.import_module(found.name.removesuffix("_sql"))
-            for name, sql in vars(importlib.import_module(found.name)).items():
-                if name.isupper() and callable(getattr(queries, name.lower(), None)):
-                    yield name.lower(), (getattr(queries, name.lower()), sql)
-
-
-DEFINED = dict(_defined_queries())
+DEFINED = {
+    name: (query, sql)
+    for topic in TOPICS
+    if find_spec(f"{topic.__name__}_sql")
+    for name, query in queries_in(topic).items()
+    if (sql := getattr(import_module(f"{topic.__name__}_sql"), name.upper(), None))
+}
 
 UNSCALABLE_STEPS = ("Python", "CartesianProduct", "NestedLoopJoin", "SinglePartition")
 
@@ -56,3 +53,13 @@ def test_empty_tables_give_no_rows(spark, tmp_path, name):
     query, sql = DEFINED[name]
     empty = write_tables(tmp_path, [])
     assert_matches_sql(query(spark, empty), sql, empty)
+
+
+def test_the_command_line_lists_and_runs_queries(spark, odd_tables, tmp_path, capsys):
+    main([])
+    listing = capsys.readouterr().out
+    assert all(query.__doc__ in listing for query in queries_in(*TOPICS).values())
+
+    output = str(tmp_path / "result")
+    main(["value_counts", "--tables", odd_tables, "--output", output])
+    assert_matches_sql(spark.read.parquet(output), DEFINED["value_counts"][1], odd_tables)

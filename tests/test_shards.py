@@ -46,6 +46,32 @@ def test_the_name_before_the_first_dot_decides_the_role(spark, tmp_path):
     assert_same_rows(list_folder(spark, str(tmp_path)).drop("path"), expected)
 
 
+def test_routes_can_be_made_stricter(spark, tmp_path):
+    folder = write_files(tmp_path, {"latest.csv": "", "test-1.csv": "", "dev-1.csv": ""})
+    routed = list_folder(spark, folder, {"test": "^test", "validation": "^dev"})
+    assert_same_rows(
+        routed.select("file_name", "role"),
+        [("latest.csv", "ignored"), ("test-1.csv", "test"), ("dev-1.csv", "validation")],
+    )
+
+
+def test_a_shard_that_spark_would_skip_is_an_error(spark, tmp_path):
+    with pytest.raises(ValueError, match="_train.csv"):
+        _shards(spark, tmp_path, {"_train.csv": ",vine\n1,Y\n"}).read()
+
+
+def test_a_folder_without_shards_has_nothing_to_infer_or_validate(spark, tmp_path):
+    shards = _shards(spark, tmp_path, {"notes.txt": "none yet"})
+    assert infer_shard_types(shards).isEmpty()
+    assert all(records.isEmpty() for records in validate_records(shards))
+
+
+def test_records_may_span_lines_on_request(spark, tmp_path):
+    shards = _shards(spark, tmp_path, {"train.csv": ',review_body\n1,"two\nlines"\n2,one\n'})
+    records = Shards.open(spark, shards.files, multi_line=True).read()
+    assert_same_rows(records.select("_c0", "review_body"), [(1, "two\nlines"), (2, "one")])
+
+
 def test_each_missing_split_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="for: test, validation$"):
         read_shards(spark, write_files(tmp_path, {"train.csv": ",vine\n"}))
@@ -55,7 +81,7 @@ def test_each_shard_is_read_once_by_its_own_header(spark, tmp_path, either_heade
     folder = tmp_path / "data [1] 5%"
     files = {
         "train-a.csv": ",vine,marketplace_id\n1,Y,7\n",
-        "train [b]+%20é.csv": '﻿"",marketplace_id,other,"vine"\r\n2,8,x,N\r\n3,9,y,Y\r\n',
+        "train [b]+%20é.csv": '\ufeff"",marketplace_id,other,"vine"\r\n2,8,x,N\r\n3,9,y,Y\r\n',
         "train-header-only.csv": ",vine\n",
         "train-empty.csv": "",
         "test.csv": "marketplace_id,Vine\n4,Y\n4,Y",
@@ -63,8 +89,9 @@ def test_each_shard_is_read_once_by_its_own_header(spark, tmp_path, either_heade
     }
     write_files(folder, files)
     (folder / "validation.csv.gz").write_bytes(gzip.compress(b",vine\n5,N\n"))
+    records = read_shards(spark, str(folder))
     assert_same_rows(
-        read_shards(spark, str(folder)).select("split", "file_name", "_c0", "vine", "marketplace_id"),
+        records.select("split", "file_name", "_c0", "vine", "marketplace_id"),
         [
             ("train", "train-a.csv", 1, "Y", 7),
             ("train", "train [b]+%20é.csv", 2, "N", 8),

@@ -16,7 +16,7 @@ DYNAMIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
 
 
 def test_csv_loses_nothing(spark, tmp_path):
-    characters = 'a ,"\\\n\r\t\x00﻿#N\x85😀'
+    characters = 'a ,"\\\n\r\t\x00\ufeff#N\x85😀'
     arrangements = [itertools.product(characters, repeat=length) for length in range(4)]
     texts = [None, "null", "NaN", *map("".join, itertools.chain(*arrangements))]
     rows = [(split, text, text) for text in texts for split in ("train", "007")]
@@ -38,8 +38,8 @@ def test_csv_has_headers_and_doubled_quotes_and_replaces_all_earlier_output(spar
 def test_a_replaced_table_keeps_no_old_partition(spark, tmp_path):
     with session_settings(spark, DYNAMIC_OVERWRITE):
         for rows in ([("old", 1), ("test", 2)], [("test", 3)]):
-            stored = replace_table(frame(spark, "split string, n int", rows), str(tmp_path), ["split"])
-            assert_same_rows(stored, rows)
+            table = frame(spark, "split string, n int", rows)
+            assert_same_rows(replace_table(table, str(tmp_path), ["split"]), rows)
 
 
 @pytest.fixture

@@ -112,11 +112,11 @@ def test_raw_texts_break_ties_and_rows_without_id_are_set_aside(spark, deliverie
 
 def test_a_restart_keeps_the_saved_model_and_statistics(spark, deliveries):
     first = [review(review_body="long " * 9), review(review_body="no", helpful=False)]
-    for history in (first, [review(review_body="changed since")]):
+    for rows in (first, [review(review_body="changed since")]):
         deliveries.deliver([review(split="test", review_body="middling length")])
-        scores = features.score_arrivals(
-            deliveries.stream(), reviews_frame(spark, history), small_lookups(spark), deliveries.folder
-        ).catch_up()
+        history, lookups = reviews_frame(spark, rows), small_lookups(spark)
+        job = features.score_arrivals(deliveries.stream(), history, lookups, deliveries.folder)
+        scores = job.catch_up()
     before, after = [row.probability for row in scores.collect()]
     assert 0 < before == after < 1
 
@@ -133,7 +133,8 @@ def test_each_arriving_shard_is_ingested_once(spark, tmp_path):
     write_files(data, {"train 1.csv": ",review_body\n1,<b>a</b>\n2,!!!\n"})
     catch_up()
     _forget_last_commit(tmp_path)
-    write_files(data, {"test-1.csv": "review_body,_c0\n ,3\n", "train-2.csv": ",review_body\n1,a\n"})
+    write_files(data, {"test-1.csv": "review_body,_c0\n ,3\n"})
+    write_files(data, {"train-2.csv": ",review_body\n1,a\n"})
     os.utime(data / "test-1.csv", (86_400, 86_400))
     assert_same_rows(
         catch_up(),

@@ -35,8 +35,8 @@ CASES = {
 
 # The edges of every range in the rules, and a few characters of every kind.
 ALPHABET = (
-    "<>\n\r aZ9_'!$\\\x00\x07\x08\x0e\x1b\x1c\x7f\x85\xa0é½×́ "
-    "ⓁⓂ日\U0001f251\U0001f260\U0001f300\U0001f64f\U0001f650\U0001f6ff🤔\U00020b9f"
+    "<>\n\r aZ9_'!$\\\x00\x07\x08\x0e\x1b\x1c\x7f\x85\xa0é½×\u0301\u2028"
+    "\u24c1\u24c2日\U0001f251\U0001f260\U0001f300\U0001f64f\U0001f650\U0001f6ff🤔\U00020b9f"
 )
 
 
