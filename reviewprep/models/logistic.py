@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reviewprep.functions.names import named
 from reviewprep.scratch import checkpoint_with_total
-from reviewprep.storage import literal_path
+from reviewprep.storage import literal_path, write_marked
 
 INTERCEPT = "intercept"
 
@@ -50,7 +50,7 @@ class LogisticModel:
         return spark.createDataFrame(pa.table(columns, schema=_WEIGHTS))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.to_frame(spark).coalesce(1).write.parquet(path, mode="overwrite")
+        write_marked(self.to_frame(spark).coalesce(1), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LogisticModel":

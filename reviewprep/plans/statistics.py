@@ -101,6 +101,8 @@ class QuarterlyStatistics:
             reviews = reviews.where(loaded_at >= F.add_months(F.lit(done), 3))
         if today is not None:
             reviews = reviews.where(loaded_at < _quarter_of(F.lit(today)))
+        if previous is not None and reviews.isEmpty():
+            return
         dated = reviews.withColumn(QUARTER, _quarter_of(loaded_at))
         self._summaries.upsert(summarise_reviews(dated, lookups, [SPLIT, QUARTER]), batch)
 

@@ -2,7 +2,7 @@
 
 Each batch of changes goes to a folder of its own, so an upsert costs what its changes cost, however
 large the table is, and repeating a batch replaces it. Readers merge the finished folders by key.
-``compact`` keeps their number small by writing the merged rows as a new snapshot.
+``compact`` keeps their number small.
 """
 
 import re
@@ -13,24 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewprep.operators.versions import greatest_per_key
-from reviewprep.storage import Storage, literal_path
+from reviewprep.storage import Storage, literal_path, write_marked
 
 _BATCH = "_batch"
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
-_PART_NAME = re.compile(rf"(\d+)-({_CHANGES}|{_SNAPSHOT})")
+_PART_NAME = re.compile(r"batches-(\d+)-(\d+)")
 
 
 class _Part(NamedTuple):
-    batch: int
-    kind: str
+    """A folder with one row for each key that the batches ``first`` to ``last`` changed."""
+
+    first: int
+    last: int
     path: str
 
+    def replaces(self, other: "_Part") -> bool:
+        return self != other and self.first <= other.first and other.last <= self.last
+
 
 class KeyedTable:
     """One current row per key, kept by a single writer.
 
-    By default the row of the latest batch wins. A ``merge`` function may instead reduce all stored
+    By default the row of the latest batch wins. A ``merge`` function may instead reduce the stored
     rows to one per key; merging its own result with further rows must give the same answer.
     """
 
@@ -48,57 +51,59 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Store ``changes``, which has one row per key, as the batch with this rising number."""
-        self._write(changes, batch, _CHANGES)
+        self._write(changes, batch, batch)
 
     def read(self) -> DataFrame:
         """The current rows. A batch that is still being written, or was stopped, is not seen."""
         parts = self._current_parts()
         if not parts:
             raise FileNotFoundError(f"No batch has been written to {self._folder}")
-        rows = self._spark.read.parquet(*[literal_path(part.path) for part in parts])
-        return (rows if len(parts) == 1 else self._merge(rows)).drop(_BATCH)
+        return self._read(parts)
 
     def last_batch(self) -> int | None:
-        return max((part.batch for part in self._current_parts()), default=None)
+        return max((part.last for part in self._current_parts()), default=None)
 
     def compact(self, min_parts: int = 8) -> None:
-        """Write a snapshot once the changes outweigh what they are merged into.
+        """Merge the newest folders, back to the oldest one that the later ones outweigh.
 
-        The table thereby doubles between snapshots at the latest, which keeps the total written
-        proportional to the total of all changes.
+        A row is thus rewritten only when the data around it has doubled, and both the number of
+        folders and the rewrites per row grow with the logarithm of the table's size.
         """
         parts = self._current_parts()
-        if len(parts) >= max(min_parts, 2):
-            oldest, *later = [self._storage.size(part.path) for part in parts]
-            if sum(later) >= oldest:
-                self._write(self.read(), parts[-1].batch, _SNAPSHOT)
+        sizes = [self._storage.size(part.path) for part in parts]
+        for start in range(len(parts) - max(min_parts, 2) + 1):
+            if sizes[start] <= sum(sizes[start + 1 :]):
+                self._write(self._read(parts[start:]), parts[start].first, parts[-1].last)
+                return
 
     def superseded(self) -> list[str]:
-        """The folders that a snapshot has replaced.
+        """The folders that compaction has replaced.
 
         They are left in place, since a reader may still be using them; a retention job can expire
         them.
         """
         current = self._current_parts()
-        return [part.path for part in self._parts() if current and part < current[0]]
+        return [old.path for old in self._parts() if any(new.replaces(old) for new in current)]
+
+    def _read(self, parts: Sequence[_Part]) -> DataFrame:
+        rows = self._spark.read.parquet(*[literal_path(part.path) for part in parts])
+        return (rows if len(parts) == 1 else self._merge(rows)).drop(_BATCH)
 
-    def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
-        writer = rows.withColumn(_BATCH, F.lit(batch).cast("long")).write
-        marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        marked.parquet(f"{self._folder}/{batch:010d}-{kind}", mode="overwrite")
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        stamped = rows.withColumn(_BATCH, F.lit(last).cast("long"))
+        write_marked(stamped, f"{self._folder}/batches-{first:010d}-{last:010d}")
 
     def _parts(self) -> list[_Part]:
-        """All folders, oldest first. A snapshot follows the changes of the same batch."""
+        """All folders, the latest first, and the widest first among those that end alike."""
         entries = self._storage.entries(self._folder) if self._storage.exists(self._folder) else []
         named = [(_PART_NAME.fullmatch(entry.name), entry.path) for entry in entries]
-        return sorted(_Part(int(match[1]), match[2], path) for match, path in named if match)
+        parts = [_Part(int(match[1]), int(match[2]), path) for match, path in named if match]
+        return sorted(parts, key=lambda part: (-part.last, part.first))
 
     def _current_parts(self) -> list[_Part]:
-        """The latest finished snapshot, if any, and the finished changes after it."""
-        current = []
-        for part in reversed(self._parts()):
-            if self._storage.exists(f"{part.path}/_SUCCESS"):
+        """The finished folders that no other finished folder covers, the oldest first."""
+        current: list[_Part] = []
+        for part in self._parts():
+            if (not current or part.last < current[0].first) and self._storage.is_marked(part.path):
                 current.insert(0, part)
-                if part.kind == _SNAPSHOT:
-                    break
         return current

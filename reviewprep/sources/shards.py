@@ -158,6 +158,8 @@ def _fetch_on_executors(spark: SparkSession, files: Sequence[DataFile]) -> list[
     for setting in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
         session.conf.set(setting, 1 << 42)
     session.conf.unset("spark.sql.files.maxPartitionNum")
-    lines = session.read.text(readable_paths(files)).select(source_file("file_name"), "value")
+    access = {key: value for key, value in spark.conf.getAll.items() if key.startswith("fs.")}
+    texts = session.read.options(**access).text(readable_paths(files))
+    lines = texts.select(source_file("file_name"), "value")
     found = dict(lines.rdd.mapPartitions(lambda rows: itertools.islice(rows, 1)).collect())
     return [found.get(file.file_name, "") for file in files]

@@ -4,7 +4,7 @@ import re
 from contextlib import closing
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def literal_path(path: str) -> str:
@@ -12,6 +12,12 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def write_marked(frame: DataFrame, path: str) -> None:
+    """Write Parquet in place of any earlier attempt, and mark the folder once it is complete."""
+    writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.parquet(path, mode="overwrite")
+
+
 class Entry(NamedTuple):
     """A file or folder, with its fully qualified path."""
 
@@ -39,6 +45,10 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def is_marked(self, folder: str) -> bool:
+        """Whether ``write_marked`` has finished with ``folder``."""
+        return self.exists(f"{folder}/_SUCCESS")
+
     def size(self, path: str) -> int:
         """The bytes stored in or under ``path``."""
         return self._files.getContentSummary(self._path(path)).getLength()

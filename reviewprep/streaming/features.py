@@ -4,7 +4,7 @@ Whatever is fitted is saved before the stream starts. A restart loads it instead
 so rows before and after the restart are treated alike even if the training data has changed.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from reviewprep.models.logistic import LogisticModel
 from reviewprep.models.readable import fit_readable_model
@@ -13,7 +13,7 @@ from reviewprep.plans.preparation import select_features
 from reviewprep.plans.steps import clean_reviews, is_train
 from reviewprep.schemas import SPLIT
 from reviewprep.sources.lookups import Lookups
-from reviewprep.storage import Storage, literal_path
+from reviewprep.storage import Storage, literal_path, write_marked
 from reviewprep.streaming.jobs import StreamJob, appending
 
 
@@ -22,9 +22,8 @@ def prepare_arrivals(
 ) -> StreamJob:
     """Append the features of arriving rows outside train, with the statistics of ``history``."""
     statistics_path = f"{folder}/statistics"
-    if not _is_saved(history.sparkSession, statistics_path):
-        statistics = fit_on_train(clean_reviews(history), lookups)
-        statistics.write.parquet(statistics_path, mode="overwrite")
+    if not Storage(history.sparkSession, folder).is_marked(statistics_path):
+        write_marked(fit_on_train(clean_reviews(history), lookups), statistics_path)
     return appending(select_features(_prepared(arrivals, lookups, statistics_path)), folder)
 
 
@@ -37,9 +36,9 @@ def score_arrivals(
     """
     spark = history.sparkSession
     statistics_path, model_path = f"{folder}/statistics", f"{folder}/model"
-    if not _is_saved(spark, model_path):
+    if not Storage(spark, folder).is_marked(model_path):
         model, statistics = fit_readable_model(history, lookups)
-        statistics.write.parquet(statistics_path, mode="overwrite")
+        write_marked(statistics, statistics_path)
         model.save(spark, model_path)
     probability = LogisticModel.load(spark, model_path).probability().alias("probability")
     prepared = _prepared(arrivals, lookups, statistics_path)
@@ -49,7 +48,3 @@ def score_arrivals(
 def _prepared(arrivals: DataFrame, lookups: Lookups, statistics_path: str) -> DataFrame:
     statistics = arrivals.sparkSession.read.parquet(literal_path(statistics_path))
     return apply_frozen(clean_reviews(arrivals.where(~is_train())), lookups, statistics)
-
-
-def _is_saved(spark: SparkSession, path: str) -> bool:
-    return Storage(spark, path).exists(f"{path}/_SUCCESS")

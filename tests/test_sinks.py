@@ -81,6 +81,16 @@ def test_compaction_changes_no_row_and_deletes_nothing(keyed):
     assert len(superseded) == 3 and all(path.exists() for path in superseded)
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(keyed):
+    table, upsert = keyed
+    upsert(0, *[(key, str(key)) for key in range(20_000)])
+    for batch in (1, 2, 3):
+        upsert(batch, (0, f"batch {batch}"))
+    table.compact(min_parts=3)
+    assert sorted(path[-1] for path in table.superseded()) == ["1", "2", "3"]
+    assert_same_rows(table.read().where("key < 2"), [(0, "batch 3"), (1, "1")])
+
+
 def test_staged_tables_lie_in_the_shared_folder(spark):
     shared = scratch.shared_folder(spark).removeprefix("file:")
     assert all(shared in file for file in scratch.stage(spark.range(3), "test").inputFiles())

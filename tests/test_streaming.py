@@ -98,7 +98,7 @@ def test_a_running_job_compacts_its_table_as_the_leader_changes(deliveries, tmp_
         query.processAllAvailable()
     finally:
         query.stop()
-    assert list(tmp_path.glob("job/table/*-snapshot"))
+    assert list(tmp_path.glob("job/table/batches-*0-*7"))
     assert_same_rows(job.read(), [("A", 9, 10, "b", 1)])
 
 
