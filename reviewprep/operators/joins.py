@@ -6,12 +6,13 @@ Null keys match nothing, as in SQL. The left side's columns come first, in their
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewprep.functions.names import all_named, named
-from reviewprep.operators.sizes import bytes_in_memory, stored_bytes
+from reviewprep.functions.names import named
+from reviewprep.operators.sizes import bytes_in_memory, row_overhead, stored_bytes
 from reviewprep.operators.sketches import frequent_items
 from reviewprep.scratch import checkpoint_with_total
 
@@ -47,6 +48,12 @@ class JoinSide:
         """Size an aggregate, which no file describes, by checkpointing and measuring it."""
         return cls(*checkpoint_with_total(frame, bytes_in_memory(frame.schema)))
 
+    @classmethod
+    def local(cls, spark: SparkSession, table: pa.Table) -> "JoinSide":
+        """Size a table that is at hand, such as a list of files."""
+        overhead = table.num_rows * row_overhead(table.num_columns)
+        return cls(spark.createDataFrame(table), table.nbytes + overhead)
+
     @property
     def is_empty(self) -> bool:
         return self.n_bytes == 0
@@ -67,6 +74,8 @@ def join(
         raise ValueError(f"Unsupported join type {how!r}")
     if isinstance(side, DataFrame):
         side = JoinSide.stored(side)
+    if _key_types(rows, keys) != _key_types(side.frame, keys):
+        raise ValueError(f"The keys {', '.join(keys)} have different types on the two sides")
     if side.fits_broadcast:
         return _equi_join(rows, F.broadcast(side.frame), keys, how)
     if rows.isStreaming:
@@ -108,6 +117,16 @@ def _broadcast_limit(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
+def _key_types(frame: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The types in which keys are hashed. Equal keys must hash alike, whatever their width."""
+    types = [frame.schema[key].dataType for key in keys]
+    return ["bigint" if isinstance(own, T.IntegralType) else own.simpleString() for own in types]
+
+
+def _key_hash(frame: DataFrame, keys: Sequence[str]) -> Column:
+    return F.xxhash64(*[named(key).cast(to) for key, to in zip(keys, _key_types(frame, keys))])
+
+
 def _equi_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Like joining on a list of names, but without moving the keys to the front."""
     twins = {key: f"_right_{key}" for key in keys}
@@ -136,7 +155,7 @@ def _hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     is checkpointed, so both sides and every retried task see the same numbers.
     """
     piece_share = 0.25 / int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hashes = frame.select(F.xxhash64(*all_named(keys)).alias("_key_hash"))
+    hashes = frame.select(_key_hash(frame, keys).alias("_key_hash"))
     pieces = F.ceil(F.col("approx_count") / F.col("n_present") / piece_share).cast("int")
     hot = frequent_items(hashes, "_key_hash", max(2 * piece_share, _SMALLEST_HOT_SHARE))
     hot, n_hot = checkpoint_with_total(
@@ -157,7 +176,7 @@ def _spread(
 
     def salted(frame: DataFrame, value: Column) -> DataFrame:
         # ``hot`` has fewer than 2 / _SMALLEST_HOT_SHARE rows, however large the data is.
-        hashed = frame.withColumn("_key_hash", F.xxhash64(*all_named(keys)))
+        hashed = frame.withColumn("_key_hash", _key_hash(frame, keys))
         marked = hashed.join(F.broadcast(hot), "_key_hash", "left")
         return marked.withColumn(salt, value).drop("_key_hash", "_pieces")
 

@@ -17,9 +17,14 @@ def stored_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def row_overhead(n_fields: int) -> int:
+    """The bytes of a row in a hash table, apart from its texts: a word per field, and its entry."""
+    return 8 * n_fields + 32
+
+
 def bytes_in_memory(schema: T.StructType) -> Column:
-    """Aggregate: the size of the rows in a hash table, at a word per field plus their payloads."""
-    size = F.lit(8 * len(schema) + 32).cast("long")
+    """Aggregate: the size of the rows in a hash table."""
+    size = F.lit(row_overhead(len(schema))).cast("long")
     for field in schema:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
             size += F.zeroifnull(F.octet_length(named(field.name)))

@@ -33,7 +33,7 @@ class FolderRun:
         """Per split: the files and records read, their gaps, and the records written and lost."""
         if self.report is None or self.features is None:
             raise ValueError("Reconciling needs both the report and the preprocessing")
-        files = self.shards.headers().frame.groupBy(SPLIT).agg(F.count("*").alias("n_files"))
+        files = self.shards.headers().groupBy(SPLIT).agg(F.count("*").alias("n_files"))
         read = self.report.groupBy(SPLIT).agg(
             F.max("n_rows").alias("n_read"), F.sum("n_missing").alias("n_missing")
         )
@@ -88,8 +88,9 @@ def run_folder(
     if infer_schema:
         records = read_inferred_reviews(shards)
     extras = [name for name in records.columns if name not in (SPLIT, *RAW_COLUMNS)]
-    still_csv = not (report or infer_schema)
-    features = prepare(records, Lookups.in_folder(spark, folder), settings, extras, still_csv)
+    already_staged = report or infer_schema
+    lookups = Lookups.in_folder(spark, folder)
+    features = prepare(records, lookups, settings, keep=extras, read_once=not already_staged)
     write_split_csv(features, output_folder)
     return FolderRun(shards, counts, read_split_csv(spark, output_folder, features.schema))
 

@@ -1,5 +1,7 @@
 """Read reviews from shards that come without a declared schema."""
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 
 from reviewprep.functions.names import named
@@ -15,19 +17,21 @@ from reviewprep.sources.shards import Shards
 def read_inferred_reviews(shards: Shards) -> DataFrame:
     """Stack the shards with inferred types, and fill gaps outside train by those types.
 
-    Types are inferred per file and widened across files. Fractional columns are filled with the
-    split's mean and all others with its mode. That applies to the ids and flags, and to any columns
-    beyond the usual ones, which are kept; the label is never filled.
+    Types are inferred per file and widened across files. Columns beyond the usual ones are kept
+    with that type. Outside train, their gaps take the split's mean if the type is fractional and
+    its mode otherwise; only the label is never filled.
 
-    The usual columns are then converted to what the features need, so that one stray value costs
-    that value and not its whole column.
+    The usual columns must end up with the types that the features need. An id column that was
+    widened keeps every value that denotes a whole number, such as '12.0', so that one stray value
+    costs that value and not the column. Ids and flags are therefore always filled with a mode.
     """
     types = stacked_types(infer_shard_types(shards))
-    clashes = {name for name in types if name.lower() in steps.RESERVED_NAMES}
-    if clashes:
-        raise ValueError(f"The shards use reserved column names: {', '.join(sorted(clashes))}")
     extras = [name for name in types if name not in RAW_COLUMNS]
     names = [*RAW_COLUMNS, *extras]
+    uses = Counter(name.lower() for name in (*names, *steps.RESERVED_NAMES))
+    clashes = [name for name in extras if uses[name.lower()] > 1]
+    if clashes:
+        raise ValueError(f"These column names of the shards are taken: {', '.join(clashes)}")
 
     texts = shards.read(text_schema(names))
     typed = stage(

@@ -31,7 +31,7 @@ def infer_shard_types(shards: Shards) -> DataFrame:
             F.bool_or("has_fractions").alias("has_fractions"),
         )
     )
-    cells = shards.headers().frame.select(
+    cells = shards.headers().select(
         "file_name", SPLIT, F.posexplode("names").alias("index", "column_name")
     )
     return cells.join(found, ["file_name", "index"], "left").select(

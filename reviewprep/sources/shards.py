@@ -30,9 +30,10 @@ ROW_ID = "_c0"
 # Up to this many headers are fetched directly, which is quicker than starting a job for them.
 DIRECT_HEADER_LIMIT = 256
 
-_HEADERS = pa.schema(
+_FILES = pa.schema({"file_name": pa.string(), "layout": pa.int32()})
+_LAYOUTS = pa.schema(
     {
-        "file_name": pa.string(),
+        "layout": pa.int32(),
         SPLIT: pa.string(),
         "header": pa.string(),
         "names": pa.list_(pa.string()),
@@ -75,20 +76,16 @@ class Shards:
         """
         return bind_fields(self.records(schema.names), schema, carry=[SPLIT, "file_name"])
 
-    def headers(self, columns: Sequence[str] = ()) -> JoinSide:
-        """One row per file: ``file_name``, ``split``, its ``header`` line and column ``names``.
+    def headers(self) -> DataFrame:
+        """One row per file: ``file_name``, ``split``, its ``header`` line and column ``names``."""
+        files, layouts = self._layouts(())
+        return join(files.frame, layouts, ["layout"]).drop("layout", "positions")
+
+    def records(self, columns: Sequence[str] = ()) -> DataFrame:
+        """Every record's ``fields`` as an array of texts, with its file's row of ``headers``.
 
         ``positions`` tells where each of ``columns`` stands in the file, from 0, or -1 if nowhere.
         """
-        names = [_column_names(line) for line in self.header_lines]
-        positions = [[own.index(name) if name in own else -1 for name in columns] for own in names]
-        file_names = [file.file_name for file in self.files]
-        splits = [file.role for file in self.files]
-        table = pa.table([file_names, splits, self.header_lines, names, positions], schema=_HEADERS)
-        return JoinSide(self.spark.createDataFrame(table), 2 * table.nbytes)
-
-    def records(self, columns: Sequence[str] = ()) -> DataFrame:
-        """Every record's ``fields`` as an array of texts, joined with its file's ``headers``."""
         width = max((len(_column_names(line)) for line in set(self.header_lines)), default=1)
         fields = [f"field_{index}" for index in range(width)]
         # Declaring a spare column and not selecting it keeps short and long records off the
@@ -105,10 +102,10 @@ class Shards:
         rows = scan([file for file in self.files if file not in blank], header=True)
         if blank:
             rows = rows.union(scan(sorted(blank), header=False))
-        return join(rows, self.headers(columns), ["file_name"], "left")
+        return self._with_headers(rows, columns)
 
     def lines(self, columns: Sequence[str] = ()) -> DataFrame:
-        """Every ``line_text``, blank ones and headers too, joined with its file's ``headers``.
+        """Like ``records``, but with each unparsed ``line_text``, blank ones and headers too.
 
         ``block`` is the offset of the part of the file that one task reads, and ``sequence``
         counts up by one per line within a block.
@@ -119,7 +116,32 @@ class Shards:
             F.monotonically_increasing_id().alias("sequence"),
             F.col("value").alias("line_text"),
         )
-        return join(lines, self.headers(columns), ["file_name"], "left")
+        return self._with_headers(lines, columns)
+
+    def _with_headers(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        files, layouts = self._layouts(columns)
+        return join(join(rows, files, ["file_name"], "left"), layouts, ["layout"], "left")
+
+    def _layouts(self, columns: Sequence[str]) -> tuple[JoinSide, JoinSide]:
+        """Each file's layout number, and the distinct layouts.
+
+        Keeping the two apart lets the first be broadcast for hundreds of thousands of files.
+        """
+        numbers: dict[tuple[str, str], int] = {}
+        files = [
+            (file.file_name, numbers.setdefault((file.role, line), len(numbers)))
+            for file, line in zip(self.files, self.header_lines)
+        ]
+        layouts = []
+        for (split, line), number in numbers.items():
+            names = _column_names(line)
+            positions = [names.index(name) if name in names else -1 for name in columns]
+            layouts.append((number, split, line, names, positions))
+        return self._side(files, _FILES), self._side(layouts, _LAYOUTS)
+
+    def _side(self, rows: Sequence[tuple], schema: pa.Schema) -> JoinSide:
+        records = [dict(zip(schema.names, row)) for row in rows]
+        return JoinSide.local(self.spark, pa.Table.from_pylist(records, schema))
 
 
 def read_shards(spark: SparkSession, folder: str, schema: T.StructType = RAW_REVIEW) -> DataFrame:

@@ -1,6 +1,7 @@
 """The jobs from a data folder to an output folder, and their command line."""
 
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -97,6 +98,12 @@ def test_inference_keeps_further_columns_and_fills_them_by_type(spark, data, out
     )
 
 
+def test_inference_refuses_columns_that_would_be_overwritten(spark, data, output):
+    write_files(Path(data), {"train-3.csv": ",Vine,weekday,free\n"})
+    with pytest.raises(ValueError, match="taken: Vine, weekday$"):
+        folder_jobs.preprocess_folder(spark, data, str(output), infer_schema=True)
+
+
 def test_a_rerun_of_the_quarantine_leaves_each_record_once(spark, data, output):
     for _ in range(2):
         accepted, quarantine = folder_jobs.quarantine_folder(spark, data, str(output))

@@ -22,7 +22,7 @@ def test_keys_may_be_hot_null_or_repeated_on_either_side(spark, either_join, how
         "left_semi": [row for row, found in partners if found],
         "left_anti": [row for row, found in partners if not found],
     }
-    sides = frame(spark, "a int, key int", left), frame(spark, "key int, b int", right)
+    sides = frame(spark, "a int, key int", left), frame(spark, "key bigint, b int", right)
     assert_same_rows(join(*sides, ["key"], how), expected[how])
 
 
@@ -65,6 +65,8 @@ def test_an_empty_side_is_recognised(spark):
     assert JoinSide.computed(spark.range(9).where("id * id = 5").groupBy("id").count()).is_empty
 
 
-def test_joins_that_keep_unmatched_right_rows_are_refused(spark):
+def test_joins_that_salting_would_get_wrong_are_refused(spark):
+    with pytest.raises(ValueError, match="different types"):
+        join(spark.range(1), spark.range(1).selectExpr("string(id) AS id"), ["id"])
     with pytest.raises(ValueError, match="Unsupported"):
         join(spark.range(1), spark.range(1), ["id"], "full")
