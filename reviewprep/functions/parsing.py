@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 _DIGITS = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
-# How each type is spelt, in the order in which inference tries them.
+# How each type must be spelt.
 _SPELLINGS = {
     "int": _DIGITS,
     "bigint": _DIGITS,
@@ -38,9 +38,13 @@ def whole_number(text: Column) -> Column:
 
 def narrowest_type(text: Column) -> Column:
     """The first of int, bigint, double, date and boolean that ``text`` fits, else 'string'."""
-    fits = [F.when(parse_as(text, name).isNotNull(), name) for name in _SPELLINGS]
-    any_spelling = _spelt(text, "|".join(_SPELLINGS.values()))
-    return F.coalesce(F.when(any_spelling, F.coalesce(*fits)), F.lit("string"))
+    integer = parse_as(text, "bigint")
+    # Comparing is far cheaper than a failing cast to int, which throws an exception inside.
+    width = F.when(integer.between(-(2**31), 2**31 - 1), "int").when(integer.isNotNull(), "bigint")
+    others = [F.when(parse_as(text, n).isNotNull(), n) for n in ("double", "date", "boolean")]
+    # Numbers and dates sort before ':', and booleans are short. Prose is neither.
+    worth_trying = (text < ":") | (F.octet_length(text) <= len("false"))
+    return F.coalesce(F.when(worth_trying, F.coalesce(width, *others)), F.lit("string"))
 
 
 def widest_type(type_names: Column) -> Column:

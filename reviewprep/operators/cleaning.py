@@ -50,22 +50,24 @@ def cleaning_impact(frame: DataFrame, columns: Sequence[str], by: Sequence[str]
         return F.coalesce(F.sum(characters), F.lit(0))
 
     groups = all_named(by)
+    forms = ("raw", "untagged", "deleted", "symbols")
     lengths = (
         frame.unpivot(groups, all_named(columns), "column_name", "raw")
         .withColumn("untagged", text.strip_markup(F.col("raw")))
-        .withColumn("plain", text.strip_emoji(F.col("untagged")))
-        .withColumn("kept", text.strip_symbols(F.col("plain")))
-        .withColumns({step: F.length(step) for step in ("raw", "untagged", "plain", "kept")})
+        .withColumn("deleted", text.deleted_characters(F.col("untagged")))
+        .withColumn("symbols", text.strip_emoji(F.col("deleted")))
+        .withColumns({form: F.length(form) for form in forms})
     )
-    raw, untagged, plain, kept = all_named(["raw", "untagged", "plain", "kept"])
+    raw, untagged, deleted, symbols = all_named(forms)
+    kept = untagged - deleted
     return lengths.groupBy(*groups, "column_name").agg(
         F.count_if(raw > 0).alias("n_texts"),
         F.count_if(kept < raw).alias("n_changed"),
         F.count_if((raw > 0) & (kept == 0)).alias("n_emptied"),
         total(raw).alias("chars_raw"),
         total(raw - untagged).alias("chars_markup"),
-        total(untagged - plain).alias("chars_emoji"),
-        total(plain - kept).alias("chars_symbols"),
+        total(deleted - symbols).alias("chars_emoji"),
+        total(symbols).alias("chars_symbols"),
         total(kept).alias("chars_kept"),
     )
 
@@ -73,16 +75,16 @@ def cleaning_impact(frame: DataFrame, columns: Sequence[str], by: Sequence[str]
 def removed_characters(frame: DataFrame, column: str) -> DataFrame:
     """Each ``code_point`` that the emoji or symbol ``step`` deletes from the column.
 
-    ``n_occurrences`` counts the deletions and ``n_texts`` the texts with at least one.
+    ``n_occurrences`` counts the deletions and ``n_texts`` the texts with at least one. Characters
+    inside tags do not count.
     """
+    deleted = text.deleted_characters(text.strip_markup(named(column)))
     # A text lists its distinct characters and then all of them. Both counts thus come from one
     # pass, without row ids or a distinct aggregate.
     listed = (
-        frame.select(text.deleted_characters(named(column)).alias("every"))
+        frame.select(F.split(deleted, "").alias("every"))
         .select("every", F.array_distinct("every").alias("unique"))
-        .select(
-            F.array_size("unique").alias("n_unique"), F.concat("unique", "every").alias("both")
-        )
+        .select(F.array_size("unique").alias("n_unique"), F.concat("unique", "every").alias("both"))
         .select("n_unique", F.posexplode_outer("both").alias("position", "character"))
     )
     first_mention = F.col("position") < F.col("n_unique")
@@ -92,7 +94,7 @@ def removed_characters(frame: DataFrame, column: str) -> DataFrame:
             F.count_if(~first_mention).alias("n_occurrences"),
             F.count_if(first_mention).alias("n_texts"),
         )
-        .where(F.col("n_texts") > 0)
+        .where(F.col("character") != "")
         .select(
             F.ascii("character").alias("code_point"),
             F.when(text.is_emoji(F.col("character")), "emoji").otherwise("symbols").alias("step"),

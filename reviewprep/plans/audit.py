@@ -11,6 +11,7 @@ from reviewprep.operators.imputation import fill_with_constants
 from reviewprep.operators.joins import attach, join
 from reviewprep.plans import steps
 from reviewprep.plans.enrichment import UNNAMED_MARKETPLACE, known_flag, mark_known_ids
+from reviewprep.plans.frozen import kept_train_rows
 from reviewprep.plans.preparation import prepare_numbers
 from reviewprep.schemas import (
     FLAG_COLUMNS,
@@ -129,10 +130,16 @@ def distance_from_train(reviews: DataFrame, lookups: Lookups) -> DataFrame:
 
 def helpful_rates(reviews: DataFrame, lookups: Lookups) -> DataFrame:
     """The share of helpful reviews among the labelled train rows, per ``feature`` and ``value``."""
+    # Train is not filled and its kept rows all have a date, so no statistic has to be fitted.
+    features = {
+        **steps.encoded_flags(),
+        "review_date_day_of_week": F.col("weekday"),
+        "body_hundreds": F.floor(F.col("body_chars") / 100),
+    }
     return (
-        prepare_numbers(reviews.where(steps.is_train()), lookups, keep=[LABEL])
+        kept_train_rows(steps.clean_reviews(reviews), lookups)
         .where(F.col(LABEL).isNotNull())
-        .withColumn("body_hundreds", F.floor(F.col("body_chars") / 100))
+        .withColumns(features)
         .unpivot(LABEL, [*_CODED_FEATURES, "body_hundreds"], "feature", "value")
         .groupBy("feature", "value")
         .agg(F.count("*").alias("n_reviews"), F.count_if(LABEL).alias("n_helpful"))

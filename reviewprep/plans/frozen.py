@@ -24,10 +24,14 @@ def prepare_with_train_statistics(
     return select_features(apply_frozen(cleaned, lookups, statistics))
 
 
+def kept_train_rows(cleaned: DataFrame, lookups: Lookups) -> DataFrame:
+    """The train rows that the preparation keeps, which depends on no statistic."""
+    return keep_known_ids(cleaned.where(steps.is_train() & steps.passes_policy()), lookups)
+
+
 def fit_on_train(cleaned: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row of all statistics, over the cleaned train rows that the preparation keeps."""
-    kept = keep_known_ids(cleaned.where(steps.is_train() & steps.passes_policy()), lookups)
-    counts = tally(kept, [*steps.FILLS, *steps.MEASURES])
+    """One row of all statistics, over the ``kept_train_rows``."""
+    counts = tally(kept_train_rows(cleaned, lookups), [*steps.FILLS, *steps.MEASURES])
     return counts.agg(*steps.fill_statistics(), *steps.encoding_statistics(settings))
 
 

@@ -154,11 +154,15 @@ def estimate_encoding(
     )
 
 
+def encoded_flags() -> dict[str, Column]:
+    return {flag: yes_flag(F.col(flag)) for flag in FLAG_COLUMNS}
+
+
 def encode_features(rows: DataFrame) -> DataFrame:
     """Derive the features, from the encoding statistics that are attached to the rows."""
     return rows.withColumns(
         {
-            **{flag: yes_flag(F.col(flag)) for flag in FLAG_COLUMNS},
+            **encoded_flags(),
             "review_date_day_of_week": F.coalesce("weekday", "weekday_fill"),
             "review_headline_length": capped_ratio(F.col("headline_chars"), F.col("headline_cap")),
             "review_body_length": capped_ratio(F.col("body_chars"), F.col("body_cap")),
