@@ -1,51 +1,23 @@
 """Read reviews from shards that come without a declared schema."""
 
-from collections import Counter
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-
-from reviewprep.functions.names import named
-from reviewprep.functions.parsing import parse_as, whole_number
 from reviewprep.operators.imputation import fill_by_type
 from reviewprep.plans import steps
-from reviewprep.schemas import LABEL, RAW_COLUMNS, RAW_REVIEW, SPLIT, text_schema
+from reviewprep.schemas import LABEL, RAW_COLUMNS, RAW_REVIEW, SPLIT
 from reviewprep.scratch import stage
-from reviewprep.sources.inference import infer_shard_types, stacked_types
+from reviewprep.sources.inference import read_inferred
 from reviewprep.sources.shards import Shards
 
 
 def read_inferred_reviews(shards: Shards) -> DataFrame:
     """Stack the shards with inferred types, and fill gaps outside train by those types.
 
-    Types are inferred per file and widened across files. Columns beyond the usual ones are kept
-    with that type. Outside train, their gaps take the split's mean if the type is fractional and
-    its mode otherwise; only the label is never filled.
-
-    The usual columns must end up with the types that the features need. An id column that was
-    widened keeps every value that denotes a whole number, such as '12.0', so that one stray value
-    costs that value and not the column. Ids and flags are therefore always filled with a mode.
+    Columns beyond the usual ones are kept. Like the ids and flags, they take the split's mean if
+    their type is fractional and its mode otherwise; only the label is never filled. Ids are read as
+    whole numbers however they are spelt, because the mean of two ids is no id.
     """
-    types = stacked_types(infer_shard_types(shards))
-    extras = [name for name in types if name not in RAW_COLUMNS]
-    names = [*RAW_COLUMNS, *extras]
-    uses = Counter(name.lower() for name in (*names, *steps.RESERVED_NAMES))
-    clashes = [name for name in extras if uses[name.lower()] > 1]
-    if clashes:
-        raise ValueError(f"These column names of the shards are taken: {', '.join(clashes)}")
-
-    texts = shards.read(text_schema(names))
-    typed = stage(
-        texts.select(SPLIT, *[_typed(name, types.get(name, "string")) for name in names]),
-        "inferred-reviews",
-    )
-    fillable = [name for name in (*steps.FILLS, *extras) if name != LABEL]
-    filled = fill_by_type(typed.where(~steps.is_train()), fillable, [SPLIT])
-    return typed.where(steps.is_train()).unionByName(filled)
-
-
-def _typed(name: str, inferred_type: str) -> Column:
-    text = named(name)
-    needed = RAW_REVIEW[name].dataType.simpleString() if name in RAW_COLUMNS else inferred_type
-    if needed == "whole" or (needed == "bigint" and inferred_type not in ("int", "bigint")):
-        return whole_number(text).alias(name)
-    return parse_as(text, needed).alias(name)
+    reviews = stage(read_inferred(shards, RAW_REVIEW, steps.RESERVED_NAMES), "inferred-reviews")
+    further = [name for name in reviews.columns if name not in (SPLIT, LABEL, *RAW_COLUMNS)]
+    filled = fill_by_type(reviews.where(~steps.is_train()), [*steps.FILLS, *further], [SPLIT])
+    return reviews.where(steps.is_train()).unionByName(filled)

@@ -42,10 +42,14 @@ FILLS = {
 # What ``clean_reviews`` measures for ``fit_encoding``.
 MEASURES = ("weekday", "headline_chars", "body_chars")
 
-# The columns that reading and preparing add, and that an export must therefore not bring along.
-RESERVED_NAMES = frozenset(
-    [SPLIT, "file_name", "lacks", "n_kept", "weekday_fill", "headline_cap", "body_cap"]
-).union(MEASURES, FILLS.values(), set(FEATURE_COLUMNS) - set(RAW_COLUMNS))
+# The columns that the steps add, and that the input must therefore not bring along.
+RESERVED_NAMES = (
+    "lacks",
+    *MEASURES,
+    *FILLS.values(),
+    *("n_kept", "weekday_fill", "headline_cap", "body_cap"),
+    *(name for name in FEATURE_COLUMNS if name not in RAW_COLUMNS),
+)
 
 
 @dataclass(frozen=True)

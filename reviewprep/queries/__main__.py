@@ -7,11 +7,12 @@ from reviewprep.queries.catalog import TOPICS, queries_in
 from reviewprep.session import build_session
 
 
-def _list_queries() -> None:
+def _listing() -> str:
+    lines = []
     for topic in TOPICS:
-        print(f"\n{topic.__doc__}")
-        for name, query in queries_in(topic).items():
-            print(f"  {name}\n      {query.__doc__}")
+        lines.append(f"\n{topic.__doc__}")
+        lines += [f"  {name}\n      {query.__doc__}" for name, query in queries_in(topic).items()]
+    return "\n".join(lines)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -22,7 +23,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--output", help="new folder for the result; without it, rows are shown")
     options = parser.parse_args(argv)
     if options.query is None:
-        _list_queries()
+        print(_listing())
         return
     if options.query not in queries:
         parser.error(f"there is no query {options.query}; leave the name out to list them")

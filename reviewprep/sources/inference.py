@@ -1,13 +1,45 @@
 """Infer column types from the shards' own values, for exports without a declared schema."""
 
-from pyspark.sql import DataFrame
+from collections import Counter
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from reviewprep.functions.parsing import narrowest_type, whole_number, widest_type
-from reviewprep.schemas import SPLIT
+from reviewprep.functions.names import named
+from reviewprep.functions.parsing import narrowest_type, parse_as, whole_number, widest_type
+from reviewprep.schemas import SPLIT, text_schema
 from reviewprep.sources.shards import Shards
 
 
+def read_inferred(
+    shards: Shards, required: T.StructType | None = None, reserved: Collection[str] = ()
+) -> DataFrame:
+    """``split`` and every column that any shard has, in its ``stacked_types``.
+
+    The ``required`` columns come first and have the types given there. A widened column that must
+    be a bigint keeps every value that denotes a whole number, such as '12.0', so one stray value
+    costs that value and not the column. No other column may have a ``reserved`` name.
+    """
+    inferred = stacked_types(infer_shard_types(shards))
+    wanted = {field.name: field.dataType.simpleString() for field in required or ()}
+    further = {name: own for name, own in inferred.items() if name not in wanted}
+    uses = Counter(name.lower() for name in (SPLIT, "file_name", *reserved, *wanted, *further))
+    if clashes := [name for name in further if uses[name.lower()] > 1]:
+        raise ValueError(f"These column names of the shards are taken: {', '.join(clashes)}")
+
+    def typed(name: str, type_name: str) -> Column:
+        widened = type_name == "bigint" and inferred.get(name) not in ("int", "bigint")
+        if widened or type_name == "whole":
+            return whole_number(named(name)).alias(name)
+        return parse_as(named(name), type_name).alias(name)
+
+    types = wanted | further
+    texts = shards.read(text_schema(types))
+    return texts.select(SPLIT, *[typed(name, type_name) for name, type_name in types.items()])
+
+
 def infer_shard_types(shards: Shards) -> DataFrame:
     """One row per file and header cell, with the narrowest type that fits all its values.
 

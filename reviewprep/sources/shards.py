@@ -27,8 +27,9 @@ from reviewprep.storage import Storage
 
 ROW_ID = "_c0"
 
-# Up to this many headers are fetched directly, which is quicker than starting a job for them.
-DIRECT_HEADER_LIMIT = 256
+# A header takes about a millisecond to fetch directly and a hundred in a task of its own, so only
+# a folder with more files than this is worth a job.
+DIRECT_HEADER_LIMIT = 10_000
 
 _FILES = pa.schema({"file_name": pa.string(), "layout": pa.int32()})
 _LAYOUTS = pa.schema(
@@ -170,7 +171,7 @@ def _column_names(header_line: str) -> list[str]:
 
 def _fetch_directly(spark: SparkSession, files: Sequence[DataFile]) -> list[str]:
     storage = Storage(spark, files[0].path)
-    with ThreadPoolExecutor(max_workers=8) as pool:
+    with ThreadPoolExecutor(max_workers=min(32, 1 + len(files) // 16)) as pool:
         return list(pool.map(storage.first_line, [file.path for file in files]))
 
 

@@ -11,7 +11,7 @@ import pytest
 from reviewprep.schemas import RAW_COLUMNS, text_schema
 from reviewprep.sources import shards as shards_module
 from reviewprep.sources.folder import MissingInputError, list_folder
-from reviewprep.sources.inference import infer_shard_types, stacked_types
+from reviewprep.sources.inference import infer_shard_types, read_inferred, stacked_types
 from reviewprep.sources.shards import Shards, read_shards
 from reviewprep.sources.validation import validate_records
 from tests.support import assert_same_rows, session_settings, write_files
@@ -166,7 +166,16 @@ def test_types_are_inferred_per_file_and_widened_across_files(spark, tmp_path):
         "train.csv": ",id,price,day,flag,none\n1,3000000000,1,2023-01-01,True,\n2,1,.5,,FALSE,\n",
         "test.csv": ",id,day,flag\n1,12.0,2023-02-30,\n",
     }
-    types = infer_shard_types(_shards(spark, tmp_path, files))
+    shards = _shards(spark, tmp_path, files)
+    assert_same_rows(
+        read_inferred(shards).select("id", "price", "day", "flag"),
+        [
+            (3_000_000_000, 1.0, "2023-01-01", True),
+            (1, 0.5, None, False),
+            (12, None, "2023-02-30", None),
+        ],
+    )
+    types = infer_shard_types(shards)
     assert_same_rows(
         types.select("split", "position", "column_name", "inferred_type", "n_values"),
         [
