@@ -3,6 +3,7 @@
 Spark's CSV reader binds by position, and would silently mix up a shard whose columns are in
 another order. So the header lines are fetched first. All shards then go through one splittable
 scan as positional text, and a small table of headers tells each record where its columns are.
+Spark may warn that a header does not match the positional names, which is harmless.
 
 A record is one line. Blank lines are skipped; every other line after the header gives a row.
 """

@@ -1,16 +1,20 @@
 """Connect a stream to the table that it appends to or keeps current."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reviewprep.schemas import SPLIT
+from reviewprep.session import session_settings
 from reviewprep.sources.keyed_table import KeyedTable
 from reviewprep.storage import literal_path
 
+# For state that the calendar bounds: every batch would otherwise commit one near-empty state store
+# per shuffle partition of the cluster.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 # For state that grows with the data: keep it on disk, and checkpoint only its changes.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,13 +27,16 @@ LARGE_STATE = {
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream that is ready to run; ``read`` gives its table as it stands."""
+    """A stream that is ready to run; ``read`` gives its table as it stands.
+
+    ``settings`` override those of the session for this stream alone.
+    """
 
     spark: SparkSession
     folder: str
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
-    defaults: Mapping[str, str] = field(default_factory=dict)
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Run until stopped, looking for new input at this interval."""
@@ -42,7 +49,7 @@ class StreamJob:
 
     def _start(self, **trigger: object) -> StreamingQuery:
         # A stream copies the session's settings when it starts.
-        with _session_defaults(self.spark, self.defaults):
+        with session_settings(self.spark, self.settings):
             writer = self.writer.trigger(**trigger)
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
@@ -66,8 +73,8 @@ def upserting(
     rows: DataFrame,
     folder: str,
     table: KeyedTable,
+    settings: Mapping[str, str],
     to_changes: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-    defaults: Mapping[str, str] | None = None,
 ) -> StreamJob:
     """Upsert the rows that each batch changes. A batch that is replayed replaces itself."""
 
@@ -76,17 +83,4 @@ def upserting(
         table.compact()
 
     writer = rows.writeStream.outputMode("update").foreachBatch(write)
-    return StreamJob(rows.sparkSession, folder, writer, table.read, defaults or {})
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a moment, those of the settings that the user has not chosen themselves."""
-    open_keys = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in open_keys:
-            spark.conf.unset(key)
+    return StreamJob(rows.sparkSession, folder, writer, table.read, settings)

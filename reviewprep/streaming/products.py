@@ -30,7 +30,7 @@ def product_modes(reviews: DataFrame, folder: str) -> StreamJob:
     def read() -> DataFrame:
         return table.read().withColumns({name: F.col(name)["value"] for name in _TRACKED})
 
-    job = upserting(counts.where(counts_a_value(_COUNTED)), folder, table, _leaders, LARGE_STATE)
+    job = upserting(counts.where(counts_a_value(_COUNTED)), folder, table, LARGE_STATE, _leaders)
     return replace(job, read=read)
 
 

@@ -14,7 +14,7 @@ from reviewprep.plans.steps import clean_reviews
 from reviewprep.schemas import KEY_COLUMNS, RAW_COLUMNS, SPLIT
 from reviewprep.sources.keyed_table import KeyedTable
 from reviewprep.sources.lookups import Lookups
-from reviewprep.streaming.jobs import StreamJob, table_path, upserting
+from reviewprep.streaming.jobs import SMALL_STATE, StreamJob, table_path, upserting
 
 
 def daily_missing_report(reviews: DataFrame, folder: str) -> StreamJob:
@@ -23,7 +23,8 @@ def daily_missing_report(reviews: DataFrame, folder: str) -> StreamJob:
     delivered = reviews.select(SPLIT, load_day, *RAW_COLUMNS)
     keys = [SPLIT, "load_day", "column_name"]
     report = missing_report(delivered, [SPLIT, "load_day"]).select(*keys, "n_rows", "n_missing")
-    return upserting(report, folder, KeyedTable(reviews.sparkSession, table_path(folder), keys))
+    table = KeyedTable(reviews.sparkSession, table_path(folder), keys)
+    return upserting(report, folder, table, SMALL_STATE)
 
 
 def weekly_usable_reviews(
@@ -49,4 +50,4 @@ def weekly_usable_reviews(
         )
     )
     table = KeyedTable(reviews.sparkSession, table_path(folder), [SPLIT, "week_start"])
-    return upserting(weeks, folder, table)
+    return upserting(weeks, folder, table, SMALL_STATE)

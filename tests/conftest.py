@@ -5,8 +5,8 @@ import random
 import pytest
 
 from reviewprep.operators.joins import BROADCAST_LIMIT_SETTING
-from reviewprep.session import build_session
-from tests.support import data_dir, review, session_settings, write_tables
+from reviewprep.session import build_session, session_settings
+from tests.support import data_dir, review, write_tables
 
 
 @pytest.fixture(scope="session")

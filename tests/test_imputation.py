@@ -8,8 +8,9 @@ import pytest
 from reviewprep.operators import imputation, profiling
 from reviewprep.operators.backtest import backtest_modes
 from reviewprep.operators.frequencies import modes, top_value_with_lead, top_values
+from reviewprep.session import session_settings
 from tests import brute_force
-from tests.support import assert_same_rows, frame, session_settings
+from tests.support import assert_same_rows, frame
 
 NAN = float("nan")
 

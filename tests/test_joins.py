@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from reviewprep.operators.joins import BROADCAST_LIMIT_SETTING, JoinSide, attach, join
 from reviewprep.operators.sizes import stored_bytes, use_idle_cores
-from tests.support import assert_same_rows, frame, physical_plan, session_settings
+from reviewprep.session import session_settings
+from tests.support import assert_same_rows, frame, physical_plan
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -11,6 +11,7 @@ from reviewprep.models.marketplace import fill_marketplace_from_language
 from reviewprep.models.readable import READABLE_FEATURES
 from reviewprep.plans.preparation import prepare
 from reviewprep.queries import models, preparation_sql, streams, streams_sql
+from reviewprep.session import session_settings
 from reviewprep.sources.tables import read_reviews_and_lookups
 from tests import brute_force
 from tests.support import (
@@ -20,7 +21,6 @@ from tests.support import (
     review,
     reviews_frame,
     run_sql,
-    session_settings,
     small_lookups,
     tuples,
 )

@@ -9,12 +9,13 @@ import itertools
 import pytest
 
 from reviewprep.schemas import RAW_COLUMNS, text_schema
+from reviewprep.session import session_settings
 from reviewprep.sources import shards as shards_module
 from reviewprep.sources.folder import MissingInputError, list_folder
 from reviewprep.sources.inference import infer_shard_types, read_inferred, stacked_types
 from reviewprep.sources.shards import Shards, read_shards
 from reviewprep.sources.validation import validate_records
-from tests.support import assert_same_rows, session_settings, write_files
+from tests.support import assert_same_rows, write_files
 
 SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
 

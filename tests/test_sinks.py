@@ -7,10 +7,11 @@ from types import SimpleNamespace
 import pytest
 
 from reviewprep import scratch
+from reviewprep.session import session_settings
 from reviewprep.sources.keyed_table import KeyedTable
 from reviewprep.sources.split_csv import read_split_csv, write_split_csv
 from reviewprep.sources.tables import replace_table
-from tests.support import assert_same_rows, frame, session_settings
+from tests.support import assert_same_rows, frame
 
 DYNAMIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
 

@@ -76,6 +76,7 @@ JOBS = {
 @pytest.mark.parametrize("name", JOBS)
 def test_shuffled_batches_with_a_replay(spark, odd_tables, deliveries, tmp_path, name):
     build, sql = JOBS[name]
+    settings_before = spark.conf.getAll
     history, lookups = read_reviews_and_lookups(spark, odd_tables)
     rows = read_rows(odd_tables, "reviews")
     random.Random(8).shuffle(rows)
@@ -87,6 +88,7 @@ def test_shuffled_batches_with_a_replay(spark, odd_tables, deliveries, tmp_path,
     deliveries.deliver(rows[250:])
     table = build(deliveries.stream(), history, lookups, deliveries.folder).catch_up()
     assert_matches_sql(table, sql, odd_tables)
+    assert spark.conf.getAll == settings_before
 
 
 def test_a_running_job_compacts_its_table_as_the_leader_changes(deliveries, tmp_path):
