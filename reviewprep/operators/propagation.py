@@ -50,31 +50,39 @@ def fill_until_stable(
 def _fill_cells(cells: DataFrame) -> DataFrame:
     """The value that each pair of keys with gaps receives, and the step that supplies it."""
     first, second = _KEYS
-    has_value = F.col(_VALUE).isNotNull()
-    known, gaps = cells.where(has_value), cells.where(~has_value).drop(_VALUE)
+    known, gaps = _with_and_without_value(cells)
 
-    after_first = join(gaps, _vote(known, first), [first], "left")
-    from_first = after_first.where(has_value)
-    reached = _vote(known.unionByName(from_first), second)
+    after_first = join(gaps, _vote(cells, first, only_with_gaps=True), [first], "left")
+    from_first, gaps = _with_and_without_value(after_first)
+
+    reached = _vote(known.unionByName(after_first), second, only_with_gaps=True)
     after_second, n_cells = checkpoint_with_total(
-        join(after_first.where(~has_value).drop(_VALUE), reached, [second], "left"), F.count("*")
+        join(gaps, reached, [second], "left"), F.count("*")
     )
     # What is left is usually tiny, and each further step is then a single task without a shuffle.
-    after_second = after_second.coalesce(1 + n_cells // _GAPS_PER_TASK)
-    newest, gaps = after_second.where(has_value), after_second.where(~has_value).drop(_VALUE)
-    filled = [from_first.withColumn(_STEP, F.lit(1)), newest.withColumn(_STEP, F.lit(2))]
+    n_tasks = 1 + n_cells // _GAPS_PER_TASK
+    from_second, gaps = _with_and_without_value(after_second.coalesce(n_tasks))
 
-    levels = _search(gaps, newest)
-    if levels:
+    filled = [from_first.withColumn(_STEP, F.lit(1)), from_second.withColumn(_STEP, F.lit(2))]
+    if levels := _search(gaps, from_second):
         filled.append(_take_earliest(gaps, levels))
     return reduce(DataFrame.unionByName, filled)
 
 
-def _vote(cells: DataFrame, key: str) -> JoinSide:
-    """The mode of each non-null ``key``, from cells that all have a value."""
-    votes = cells.where(F.col(key).isNotNull()).groupBy(key, _VALUE)
-    counts = votes.agg(F.sum(N_ROWS).alias(N_ROWS))
-    return JoinSide.computed(counts.groupBy(key).agg(mode_of(_VALUE).alias(_VALUE)))
+def _with_and_without_value(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return cells.where(F.isnotnull(_VALUE)), cells.where(F.isnull(_VALUE)).drop(_VALUE)
+
+
+def _vote(cells: DataFrame, key: str, only_with_gaps: bool = False) -> JoinSide:
+    """The mode of each non-null ``key``, or only of those that have a cell without a value."""
+    modes = (
+        cells.where(F.isnotnull(key))
+        .groupBy(key, _VALUE)
+        .agg(F.sum(N_ROWS).alias(N_ROWS))
+        .groupBy(key)
+        .agg(mode_of(_VALUE).alias(_VALUE), F.bool_or(F.isnull(_VALUE)).alias("has_gap"))
+    )
+    return JoinSide.computed((modes.where("has_gap") if only_with_gaps else modes).drop("has_gap"))
 
 
 def _search(gaps: DataFrame, newest: DataFrame) -> dict[int, DataFrame]:
