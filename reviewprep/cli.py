@@ -1,6 +1,7 @@
 """Command line for the two folder jobs: the missing-value report and the preprocessing."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--multi-line", action="store_true", help="allow line breaks inside quoted fields")
     add("--cap-fraction", type=float, default=DEFAULTS.cap_fraction, help="percentile for lengths")
     add("--max-symbol-runs", type=int, help="runs of symbols to delete per text (all)")
-    add("--verbosity", action="store_true", help="show Spark's progress messages")
+    add("--verbosity", action="store_true", help="log each step as it starts")
     return parser
 
 
@@ -33,14 +34,17 @@ def _print_report(report: DataFrame) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the jobs that the switches ask for. Faulty input ends the run with a one-line error."""
     parser = _parser()
     options = parser.parse_args(argv)
     if not (options.missing_val_report or options.preprocess):
         print("Nothing to do: pass --missing-val-report, --preprocess or both.")
         return
 
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("reviewprep").setLevel(logging.INFO if options.verbosity else logging.WARNING)
     spark = build_session()
-    spark.sparkContext.setLogLevel("INFO" if options.verbosity else "ERROR")
+    spark.sparkContext.setLogLevel("ERROR")
     try:
         run = run_folder(
             spark,

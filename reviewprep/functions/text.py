@@ -77,6 +77,7 @@ def deleted_characters(untagged: Column) -> Column:
 
 
 def is_emoji(character: Column) -> Column:
+    """Whether the character lies in ``EMOJI_RANGES``."""
     return character.rlike(f"[{EMOJI_RANGES}]")
 
 
@@ -92,6 +93,6 @@ def _stretch_of(kept: str) -> str:
 
 def _join_matches(text: Column, pattern: str) -> Column:
     """The pattern's first group from every match, joined."""
-    # Inside a lambda, the loop over the matches runs in Spark's own, long since compiled code.
-    # Fused into a stage's generated method it is slow to be optimised, and jobs take 40% longer.
+    # Inside a lambda, the loop over the matches runs in Spark's own code, which the JVM optimises
+    # once. Inlined into each stage's large generated method, it made the preparation 40% slower.
     return F.transform(F.array(text), lambda only: F.regexp_replace(only, pattern, "$1"))[0]

@@ -65,6 +65,7 @@ class HelpfulnessClassifier:
         return scored.withColumn("predicted", F.col("probability") >= 0.5)
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Write both parts to ``folder``, in place of an earlier model."""
         if self.wording is not None:
             self.wording.bayes.write().overwrite().save(f"{folder}/wording")
         self.blend.save(spark, f"{folder}/blend")

@@ -46,6 +46,7 @@ class LogisticModel:
         return (against + F.abs(against)) / 2 + F.log1p(F.exp(-F.abs(against)))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per ``term`` with its ``weight``."""
         columns = [list(self.weights), list(self.weights.values())]
         return spark.createDataFrame(pa.table(columns, schema=_WEIGHTS))
 

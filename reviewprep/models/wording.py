@@ -16,8 +16,8 @@ from reviewprep.scratch import checkpoint
 
 _WORD_BUCKETS = 1 << 16
 
-# The model holds a weight per class and bucket, and is sent to every task.
-_MAX_CLASSES = 256
+# The model holds a weight per class and bucket, and is sent to every task: at most 64 MiB.
+_MAX_CLASSES = 128
 
 
 def with_words(rows: DataFrame, text: Column) -> DataFrame:

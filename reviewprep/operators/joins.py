@@ -3,6 +3,7 @@
 Null keys match nothing, as in SQL. The left side's columns come first, in their own order.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ from reviewprep.operators.sizes import bytes_in_memory, row_overhead, stored_byt
 from reviewprep.operators.sketches import frequent_items
 from reviewprep.scratch import checkpoint_with_total
 
+_log = logging.getLogger(__name__)
+
 BROADCAST_LIMIT_SETTING = "spark.reviewprep.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
@@ -78,6 +81,7 @@ def join(
         raise ValueError(f"The keys {', '.join(keys)} have different types on the two sides")
     if side.fits_broadcast:
         return _equi_join(rows, F.broadcast(side.frame), keys, how)
+    _log.info("Shuffling the join on %s: %d bytes are too many to broadcast", keys, side.n_bytes)
     if rows.isStreaming:
         # A stream's keys cannot be profiled in advance; its batch size bounds each shuffle.
         return _equi_join(rows, side.frame, keys, how)

@@ -6,6 +6,7 @@ over groups, along the rows that lack a value. Each step therefore touches only
 gaps and the groups reached last, and the table itself is joined once, at the end.
 """
 
+import logging
 from functools import reduce
 from itertools import count
 
@@ -17,6 +18,8 @@ from reviewprep.operators.frequencies import N_ROWS, mode_of
 from reviewprep.operators.joins import JoinSide, attach, join
 from reviewprep.scratch import checkpoint_with_total, stage
 
+_log = logging.getLogger(__name__)
+
 _KEYS = ("_first", "_second")
 _VALUE = "_value"
 _STEP = "_step"
@@ -96,6 +99,7 @@ def _search(gaps: DataFrame, newest: DataFrame) -> dict[int, DataFrame]:
         reached = _vote(newest, key)
         if reached.is_empty:
             return {number: level.frame for number, level in levels.items()}
+        _log.info("Step %d reached further groups", step)
         levels[step] = reached
         newest = join(gaps, reached, [key])
 

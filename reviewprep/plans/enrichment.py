@@ -29,6 +29,7 @@ def with_names(reviews: DataFrame, lookups: Lookups) -> DataFrame:
 
 
 def known_flag(key: str) -> str:
+    """The name of the column that tells whether the id in ``key`` occurs in its lookup."""
     return f"{key}_known"
 
 

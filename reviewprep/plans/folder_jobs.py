@@ -1,5 +1,6 @@
 """The jobs that start from a data folder of CSV shards and JSON lookups."""
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -20,6 +21,8 @@ from reviewprep.sources.tables import replace_table
 from reviewprep.sources.validation import validate_records
 from reviewprep.storage import Storage
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class FolderRun:
@@ -72,6 +75,7 @@ def run_folder(
     folder = DataFolder.open(spark, data_folder, routes)
     folder.require(*(ROLES if preprocess else SPLITS))
     shards = Shards.open(spark, folder.having(*SPLITS), multi_line)
+    _log.info("Reading %d shards from %s", len(shards.files), data_folder)
 
     records = shards.read().drop("file_name")
     if report and preprocess and not infer_schema:
@@ -91,6 +95,7 @@ def run_folder(
     already_staged = report or infer_schema
     lookups = Lookups.in_folder(spark, folder)
     features = prepare(records, lookups, settings, keep=extras, read_once=not already_staged)
+    _log.info("Statistics are fitted; writing features to %s", output_folder)
     write_split_csv(features, output_folder)
     return FolderRun(shards, counts, read_split_csv(spark, output_folder, features.schema))
 

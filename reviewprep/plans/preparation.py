@@ -92,6 +92,7 @@ def apply_missing_policy(cleaned: DataFrame) -> DataFrame:
 
 
 def select_features(prepared: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``split``, the twelve features in output order, and the columns in ``keep``."""
     return prepared.select(SPLIT, *FEATURE_COLUMNS, *all_named(keep))
 
 

@@ -82,6 +82,7 @@ class QuarterlyStatistics:
         self._statistics = KeyedTable(spark, f"{folder}/statistics", [SPLIT, QUARTER])
 
     def read(self) -> DataFrame:
+        """One row per split and processed quarter in which that split received reviews."""
         return self._statistics.read()
 
     def refresh(

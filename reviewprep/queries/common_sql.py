@@ -22,6 +22,7 @@ def for_each(template: str, names: Iterable[str], separator: str = ", ") -> str:
 
 
 def union_of(template: str, names: Iterable[str]) -> str:
+    """The rows of the query ``template`` for every name."""
     return for_each(f"({template})", names, "\nUNION ALL\n")
 
 
@@ -39,4 +40,5 @@ def mode_filled(table: str, columns: Iterable[str], *same: str) -> str:
 
 
 def scaled(length: str, cap: str) -> str:
+    """The length divided by the cap: 1 above it, and null for 0 / 0."""
     return f"CASE WHEN {length} > {cap} THEN 1.0 ELSE {length} / nullif({cap}, 0) END::DOUBLE"

@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import logging
 import tempfile
 import uuid
 
@@ -7,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from reviewprep.storage import Storage, literal_path
 
+_log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -47,6 +50,7 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = f"{temporary_folder(spark, label)}/table"
+    _log.info("Staging %s in %s", label, path)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(literal_path(path))
 

@@ -45,6 +45,7 @@ class DataFolder:
     def open(
         cls, spark: SparkSession, path: str, routes: Mapping[str, str] = DEFAULT_ROUTES
     ) -> "DataFolder":
+        """List and route the files directly in ``path``."""
         return cls(path, routed_files(list_folder(spark, path, routes)))
 
     def having(self, *roles: str) -> list[DataFile]:

@@ -61,6 +61,7 @@ class KeyedTable:
         return self._read(parts)
 
     def last_batch(self) -> int | None:
+        """The number of the latest finished batch, if any."""
         return max((part.last for part in self._current_parts()), default=None)
 
     def compact(self, min_parts: int = 8) -> None:

@@ -1,5 +1,6 @@
 """The category and marketplace lookups, and their two JSON layouts."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ from reviewprep.sources.folder import (
     source_file,
 )
 
+_log = logging.getLogger(__name__)
+
 _RECORDS = "array<struct<id: bigint, name: string>>"
 _COLUMNS = "struct<id: map<string, bigint>, name: map<string, string>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -42,7 +45,10 @@ class Lookups:
 
         def by_id(lookup: DataFrame, key: str, name: str) -> JoinSide:
             unique = lookup.groupBy(F.col("id").alias(key)).agg(F.min(name).alias(name))
-            return JoinSide.computed(unique)
+            side = JoinSide.computed(unique)
+            if side.is_empty:
+                _log.warning("No %s could be read in %s; no review will match", name, folder.path)
+            return side
 
         folder.require(CATEGORY, MARKETPLACE)
         return cls(
@@ -51,6 +57,7 @@ class Lookups:
         )
 
     def by_key(self) -> dict[str, JoinSide]:
+        """Each lookup under the name of the review column that refers to it."""
         return {"product_category_id": self.categories, "marketplace_id": self.marketplaces}
 
 

@@ -61,6 +61,7 @@ class Shards:
     def open(
         cls, spark: SparkSession, files: Sequence[DataFile], multi_line: bool = False
     ) -> "Shards":
+        """Fetch the header lines of ``files``; nothing else is read yet."""
         fetch = _fetch_directly if len(files) <= DIRECT_HEADER_LIMIT else _fetch_on_executors
         return cls(spark, files, fetch(spark, files) if files else [], multi_line)
 

@@ -17,8 +17,8 @@ _PLACE = ("file_name", "block", "sequence")
 def validate_records(shards: Shards) -> tuple[DataFrame, DataFrame]:
     """Sort the records into sound and faulty ones, reading each shard once.
 
-    Both results have ``file_name``, ``line_no`` and ``split``. Sound records are typed. Faulty ones
-    keep their ``line_text`` and get the first ``reason`` that applies: 'repeated_header',
+    Both results have ``file_name`` and ``split``. Sound records are typed. Faulty ones keep their
+    ``line_no`` and ``line_text`` and get the first ``reason`` that applies: 'repeated_header',
     'bad_quoting', 'field_count', 'bad_integer' or 'bad_date'. Blank lines are not records.
     """
     line, reason = F.col("line_text"), F.col("reason")
@@ -34,12 +34,15 @@ def validate_records(shards: Shards) -> tuple[DataFrame, DataFrame]:
     carried = [*_PLACE, SPLIT, "blank", "reason", "line_text"]
     lines = stage(bind_fields(judged, LABELLED_REVIEW, carried), "judged-lines")
 
-    records = _with_line_numbers(lines).where((F.col("line_no") > 1) & ~F.col("blank"))
-    origin = ("file_name", "line_no", SPLIT)
-    return (
-        records.where(reason.isNull()).select(*origin, *LABELLED_REVIEW.names),
-        records.where(reason.isNotNull()).select(*origin, "reason", "line_text"),
+    records = lines.where(~F.col("blank"))
+    sound = records.where(reason.isNull()).select("file_name", SPLIT, *LABELLED_REVIEW.names)
+    faulty = (
+        attach(records.where(reason.isNotNull()), _block_offsets(lines), ["file_name", "block"])
+        .withColumn("line_no", F.col("sequence") + F.col("offset"))
+        .where(F.col("line_no") > 1)  # The header itself looks like a repeated one.
+        .select("file_name", "line_no", SPLIT, "reason", "line_text")
     )
+    return sound, faulty
 
 
 def _unquoted(cell: Column) -> Column:
@@ -65,14 +68,12 @@ def _any_unparsable(data_type: T.DataType) -> Column:
     return F.greatest(F.lit(False), *bad)
 
 
-def _with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Number each file's lines from 1. Only one row per block is sorted, never the lines."""
+def _block_offsets(lines: DataFrame) -> DataFrame:
+    """What turns each block's ``sequence`` into line numbers. Only blocks are sorted, not lines."""
     earlier_blocks = Window.partitionBy("file_name").orderBy("block")
     lines_before = F.sum("n_lines").over(earlier_blocks) - F.col("n_lines")
-    offsets = (
+    return (
         lines.groupBy("file_name", "block")
         .agg(F.min("sequence").alias("first"), F.count("*").alias("n_lines"))
         .select("file_name", "block", (lines_before + 1 - F.col("first")).alias("offset"))
     )
-    numbered = attach(lines, offsets, ["file_name", "block"])
-    return numbered.withColumn("line_no", F.col("sequence") + F.col("offset"))

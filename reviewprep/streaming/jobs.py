@@ -55,6 +55,7 @@ class StreamJob:
 
 
 def table_path(folder: str) -> str:
+    """Where in a job's folder its table lies."""
     return f"{folder}/table"
 
 

@@ -3,7 +3,7 @@
 import json
 
 from reviewprep.sources.folder import DataFolder
-from reviewprep.sources.lookups import read_categories, read_marketplaces
+from reviewprep.sources.lookups import Lookups, read_categories, read_marketplaces
 from tests.support import assert_same_rows, write_files
 
 
@@ -42,6 +42,12 @@ def test_no_file_gives_no_rows(spark, tmp_path):
     assert read_categories(spark, folder).isEmpty() and read_marketplaces(spark, folder).isEmpty()
 
 
+def test_a_lookup_that_yields_nothing_is_warned_about(spark, tmp_path, caplog):
+    write_files(tmp_path, {"category.json": '[{"id": 1}]'})
+    Lookups.in_folder(spark, _folder(spark, tmp_path, "marketplace", ["not JSON"]))
+    assert [message.split()[1] for message in caplog.messages] == ["marketplace"]
+
+
 def test_columns_with_very_many_indexes(spark, tmp_path):
     ids = range(50_000)
     text = json.dumps({"id": {n: n for n in ids}, "name": {n: str(n) for n in reversed(ids)}})

@@ -133,7 +133,7 @@ def test_a_large_shard_is_split_between_tasks(spark, tmp_path, either_header_fet
         assert_same_rows(shards.read().select("_c0"), zip([2, 2, *range(2, 1000)]))
         sound, faulty = validate_records(shards)
         assert_same_rows(faulty.select("line_no"), zip(range(97, 1000, 97)))
-        assert sound.where("line_no = _c0").count() == 990
+        assert_same_rows(sound.select("_c0"), zip([2, 2, *(n for n in range(2, 1000) if n % 97)]))
 
 
 def test_each_fault_gets_its_first_reason(spark, tmp_path):
@@ -157,8 +157,8 @@ def test_each_fault_gets_its_first_reason(spark, tmp_path):
     )
     assert set(RAW_COLUMNS) < set(sound.columns)
     assert_same_rows(
-        sound.select("line_no", "_c0", "review_date", "vine"),
-        [(4, None, None, None), (5, 7, datetime.date(2023, 1, 1), 'a,"b"')],
+        sound.select("_c0", "review_date", "vine"),
+        [(None, None, None), (7, datetime.date(2023, 1, 1), 'a,"b"')],
     )
 
 
