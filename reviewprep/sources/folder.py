@@ -72,15 +72,16 @@ def list_folder(
 def watch_folder(spark: SparkSession, folder: str, max_files_per_batch: int) -> DataFrame:
     """``list_folder`` as a stream, with a row for each file once it has arrived."""
     root = Storage(spark, folder).qualified(folder)
-    arrivals = file_stream(spark, max_files_per_batch).load(
-        literal_path(root), format="binaryFile", schema=_FILE_SCHEMA
-    )
-    routed = route_paths(arrivals.select("path"))
+    arrivals = file_stream(spark, root, max_files_per_batch).schema(_FILE_SCHEMA)
+    routed = route_paths(arrivals.load(root, format="binaryFile").select("path"))
     return routed.where(F.col("path") == F.concat(F.lit(f"{root}/"), "file_name"))
 
 
-def file_stream(spark: SparkSession, max_files_per_batch: int) -> DataStreamReader:
-    """A reader that takes every new file; by default Spark skips those with old timestamps."""
+def file_stream(spark: SparkSession, folder: str, max_files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every new file of ``folder``, even one with an old timestamp."""
+    # For each path that looks like a pattern, Spark's file stream reads the whole batch again.
+    if literal_path(folder) != folder:
+        raise ValueError(f"Cannot stream from a folder with brackets or wildcards: {folder}")
     return spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
 
 
@@ -104,9 +105,9 @@ def route_paths(files: DataFrame, routes: Mapping[str, str] = DEFAULT_ROUTES) ->
 
 
 def routed_files(routed: DataFrame) -> list[DataFile]:
-    """The files of a listing that have a role, as the list that Spark's readers take."""
+    """The files of a listing that have a role, each once even if a stream repeats it."""
     rows = routed.where(F.col("role") != IGNORED).select(*DataFile._fields).collect()
-    return [DataFile(*row) for row in rows]
+    return sorted({DataFile(*row) for row in rows})
 
 
 def readable_paths(files: Sequence[DataFile]) -> list[str]:

@@ -46,9 +46,9 @@ def stream_reviews(
     spark: SparkSession, table_dir: str, max_files_per_batch: int = 10_000
 ) -> DataFrame:
     """Follow the reviews table as a stream of the files that are added to it."""
+    reader = file_stream(spark, table_dir, max_files_per_batch).schema(schemas.DELIVERED_REVIEW)
     # A file stream accepts a single file only when it is spelt as a pattern.
-    pattern = literal_path(table_dir) + "/{reviews.parquet}"
-    return file_stream(spark, max_files_per_batch).schema(schemas.DELIVERED_REVIEW).parquet(pattern)
+    return reader.parquet(table_dir + "/{reviews.parquet}")
 
 
 def replace_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

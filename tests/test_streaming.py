@@ -123,6 +123,11 @@ def test_a_restart_keeps_the_saved_model_and_statistics(spark, deliveries):
     assert 0 < before == after < 1
 
 
+def test_a_folder_that_spark_would_read_repeatedly_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="brackets"):
+        stream_reviews(spark, str(tmp_path / "tables[1]"))
+
+
 def test_each_arriving_shard_is_ingested_once(spark, tmp_path):
     data = tmp_path / "data"
 
@@ -136,14 +141,14 @@ def test_each_arriving_shard_is_ingested_once(spark, tmp_path):
     catch_up()
     _forget_last_commit(tmp_path)
     write_files(data, {"test-1.csv": "review_body,_c0\n ,3\n"})
-    write_files(data, {"train-2.csv": ",review_body\n1,a\n"})
+    write_files(data, {"train[2].csv": ",review_body\n1,a\n"})
     os.utime(data / "test-1.csv", (86_400, 86_400))
     assert_same_rows(
         catch_up(),
         [
             ("train", "train 1.csv", 1, "a"),
             ("train", "train 1.csv", 2, None),
-            ("train", "train-2.csv", 1, "a"),
+            ("train", "train[2].csv", 1, "a"),
             ("test", "test-1.csv", 3, " "),
         ],
     )
