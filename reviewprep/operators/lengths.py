@@ -13,6 +13,7 @@ from reviewprep.functions.features import capped_ratio
 from reviewprep.functions.names import all_named, named
 from reviewprep.operators.frequencies import COLUMN_NAME, N_ROWS, percentile_of, tally
 from reviewprep.operators.joins import attach
+from reviewprep.operators.sketches import merge_lane, merged_quantile, quantile_sketch
 
 
 def length_percentiles(
@@ -38,18 +39,18 @@ def approx_length_percentiles(
     column: str,
     percents: Sequence[int],
     by: Sequence[str] = (),
-    accuracy: int = 5000,
+    rank_error: float = 0.001,
 ) -> DataFrame:
-    """One ``approx_length`` per group and ``percent``, its rank off by ``n_texts / accuracy``."""
+    """One ``approx_length`` per group and ``percent``, at most ``rank_error`` of the rows off."""
     groups = all_named(by)
-    fractions = [percent / 100 for percent in percents]
+    found = merged_quantile("_sketch", [percent / 100 for percent in percents])
     return (
         frame.where(named(column).isNotNull())
+        .select(*groups, merge_lane(), F.length(named(column)).alias("_length"))
+        .groupBy(*groups, "_lane")
+        .agg(F.count("*").alias("n_texts"), quantile_sketch("_length", rank_error).alias("_sketch"))
         .groupBy(groups)
-        .agg(
-            F.count("*").alias("n_texts"),
-            F.percentile_approx(F.length(named(column)), fractions, accuracy).alias("_found"),
-        )
+        .agg(F.sum("n_texts").alias("n_texts"), found.cast("array<int>").alias("_found"))
         .select(*groups, "n_texts", F.posexplode("_found").alias("_index", "approx_length"))
         .withColumn("percent", F.lit(list(percents))[F.col("_index")])
         .select(*groups, "percent", "n_texts", "approx_length")

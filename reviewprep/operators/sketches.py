@@ -15,6 +15,9 @@ _LOG_REGISTERS = 14
 # A frequent-items sketch that tracks m items miscounts each by at most this many times rows / m.
 _ERROR_PER_TRACKED_ITEM = 3.5
 
+# A KLL sketch of size k misplaces a rank with a standard error of about rows / k.
+_STANDARD_ERRORS_OF_MARGIN = 8
+
 _MERGE_LANES = 1024
 
 
@@ -26,6 +29,17 @@ def merge_lane() -> Column:
     return F.pmod(F.spark_partition_id(), F.lit(_MERGE_LANES)).alias("_lane")
 
 
+def quantile_sketch(column: str, rank_error: float) -> Column:
+    """Aggregate: a sketch of an integer column whose ranks are off by at most that share."""
+    return F.kll_sketch_agg_bigint(named(column), int(_STANDARD_ERRORS_OF_MARGIN / rank_error))
+
+
+def merged_quantile(sketches: str, fraction: float | list[float]) -> Column:
+    """Aggregate over a column of ``quantile_sketch``: the value at each fraction, or null."""
+    quantile = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint(sketches), F.lit(fraction))
+    return F.when(F.count(sketches) > 0, quantile)
+
+
 def frequent_items(
     frame: DataFrame, column: str, min_share: float, by: Sequence[str] = ()
 ) -> DataFrame:

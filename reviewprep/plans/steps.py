@@ -22,6 +22,7 @@ from reviewprep.functions.text import survives_cleaning
 from reviewprep.operators.cleaning import clean_columns
 from reviewprep.operators.frequencies import mode_of, percentile_of, tally, total_of
 from reviewprep.operators.imputation import empty_to_null
+from reviewprep.operators.sketches import merge_lane, merged_quantile, quantile_sketch
 from reviewprep.schemas import (
     FEATURE_COLUMNS,
     FLAG_COLUMNS,
@@ -143,19 +144,26 @@ def fit_encoding(
 
 
 def estimate_encoding(
-    kept: DataFrame, settings: Settings = DEFAULTS, accuracy: int = 1000
+    kept: DataFrame, settings: Settings = DEFAULTS, rank_error: float = 0.005
 ) -> DataFrame:
-    """Like ``fit_encoding``, with caps from a sketch whose ranks are off by rows / ``accuracy``."""
-
-    def cap(measure: str) -> Column:
-        return F.percentile_approx(measure, settings.cap_fraction, accuracy).cast("double")
-
-    return kept.groupBy(SPLIT).agg(
-        F.count("*").alias("n_kept"),
-        F.mode("weekday", deterministic=True).alias("weekday_fill"),
-        cap("headline_chars").alias("headline_cap"),
-        cap("body_chars").alias("body_cap"),
+    """Like ``fit_encoding``, with caps from sketches, at most ``rank_error`` of the rows off."""
+    caps = {"headline_chars": "headline_cap", "body_chars": "body_cap"}
+    days = [f"n_weekday_{day}" for day in range(7)]
+    lanes = (
+        kept.select(SPLIT, merge_lane(), *MEASURES)
+        .groupBy(SPLIT, "_lane")
+        .agg(
+            *[F.count_if(F.col("weekday") == day).alias(name) for day, name in enumerate(days)],
+            *[quantile_sketch(length, rank_error).alias(length) for length in caps],
+        )
     )
+    per_day = F.array(*map(F.sum, days))
+    busiest = F.when(F.array_max(per_day) > 0, F.array_position(per_day, F.array_max(per_day)) - 1)
+    estimates = [
+        merged_quantile(length, settings.cap_fraction).cast("double").alias(cap)
+        for length, cap in caps.items()
+    ]
+    return lanes.groupBy(SPLIT).agg(busiest.cast("int").alias("weekday_fill"), *estimates)
 
 
 def encoded_flags() -> dict[str, Column]:

@@ -2,7 +2,13 @@
 
 from collections import Counter, defaultdict
 
-from reviewprep.operators.sketches import distinct_profile, frequent_items
+from reviewprep.operators.sketches import (
+    distinct_profile,
+    frequent_items,
+    merge_lane,
+    merged_quantile,
+    quantile_sketch,
+)
 from reviewprep.queries import features, preparation, preparation_sql, profiles
 from reviewprep.schemas import RAW_COLUMNS
 from tests.support import assert_same_rows, read_rows, run_sql, tuples
@@ -68,6 +74,15 @@ def test_frequent_values(spark, tables):
             assert abs(estimate - exact[value]) <= 0.0025 * n_present
 
 
+def test_merged_quantiles_keep_the_accuracy_of_their_parts(spark):
+    fractions, n_rows = [percent / 100 for percent in range(1, 100)], 2_000_000
+    rows = spark.range(0, n_rows, numPartitions=40).select("id", merge_lane())
+    lanes = rows.groupBy("_lane").agg(quantile_sketch("id", 0.001).alias("sketch"))
+    (found,) = lanes.agg(merged_quantile("sketch", fractions)).first()
+    assert max(abs(value / n_rows - wanted) for value, wanted in zip(found, fractions)) < 0.001
+    assert tuples(lanes.where("_lane < 0").agg(merged_quantile("sketch", 0.5))) == [(None,)]
+
+
 def test_bounds_hold_when_many_overfull_sketches_are_merged(spark):
     rows = spark.range(0, 1_000_000, numPartitions=40).selectExpr(
         "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 ELSE id END AS value"
