@@ -17,6 +17,7 @@ DYNAMIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
 
 
 def test_csv_loses_nothing(spark, tmp_path):
+    # Made-up texts from every character that a CSV reader or writer might treat specially.
     characters = 'a ,"\\\n\r\t\x00\ufeff#N\x85😀'
     arrangements = [itertools.product(characters, repeat=length) for length in range(4)]
     texts = [None, "null", "NaN", *map("".join, itertools.chain(*arrangements))]
