@@ -1,5 +1,6 @@
 """Every query that has a DuckDB definition returns exactly that."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -7,7 +8,7 @@ import pytest
 
 from reviewprep.queries.__main__ import main
 from reviewprep.queries.catalog import TOPICS, queries_in
-from tests.support import assert_matches_sql, physical_plan, write_tables
+from tests.support import assert_matches_sql, data_dir, physical_plan, write_tables
 
 DEFINED = {
     name: (query, sql)
@@ -20,8 +21,7 @@ DEFINED = {
 UNSCALABLE_STEPS = ("Python", "CartesianProduct", "NestedLoopJoin", "SinglePartition")
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition_with_a_scalable_plan(spark, tables, name):
+def _check(spark, name, tables):
     query, sql = DEFINED[name]
     result = query(spark, tables)
     assert_matches_sql(result, sql, tables)
@@ -29,6 +29,29 @@ def test_query_matches_its_definition_with_a_scalable_plan(spark, tables, name):
     assert [step for step in UNSCALABLE_STEPS if step in plan] == []
 
 
+@pytest.fixture(scope="module")
+def checks(request, spark, odd_tables):
+    """The selected comparisons, started side by side because each keeps barely one core busy."""
+    folders = {"sample": data_dir("sf0.01"), "odd": odd_tables}
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["data"])
+        for item in request.session.items
+        if "checks" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, data): pool.submit(_check, spark.newSession(), name, folders[data])
+        for name, data in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample", "odd"])
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_matches_its_definition_with_a_scalable_plan(checks, name, data):
+    checks[name, data].result()
+
+
 @pytest.mark.parametrize(
     "name",
     ["prepare_with_product_fills", "product_families", "join_review_details", "orphan_keys"],
