@@ -96,7 +96,7 @@ def run_folder(
     lookups = Lookups.in_folder(spark, folder)
     features = prepare(records, lookups, settings, keep=extras, read_once=not already_staged)
     _log.info("Statistics are fitted; writing features to %s", output_folder)
-    write_split_csv(features, output_folder)
+    write_split_csv(features, output_folder, expected=SPLITS)
     return FolderRun(shards, counts, read_split_csv(spark, output_folder, features.schema))
 
 

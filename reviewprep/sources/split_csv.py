@@ -5,14 +5,16 @@ kept, and a record may span several lines inside quotes.
 """
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewprep.functions.names import all_named
 from reviewprep.schemas import SPLIT
 from reviewprep.sources.dialect import QUOTING
-from reviewprep.storage import literal_path
+from reviewprep.storage import Storage, literal_path
 
 # Naming the line separator stops the parser from guessing one and rewriting carriage returns.
 _DIALECT = {**QUOTING, "header": True, "lineSep": "\n"}
@@ -21,8 +23,11 @@ _DIALECT = {**QUOTING, "header": True, "lineSep": "\n"}
 _RECORDS_PER_FILE = 1_000_000
 
 
-def write_split_csv(frame: DataFrame, folder: str) -> None:
-    """Write each row under ``folder/split=<name>``, in place of any earlier output."""
+def write_split_csv(frame: DataFrame, folder: str, expected: Sequence[str] = ()) -> None:
+    """Write each row under ``folder/split=<name>``, in place of any earlier output.
+
+    An ``expected`` split without rows gets a file with just the header, so its readers find one.
+    """
     frame.write.options(
         **_DIALECT,
         ignoreLeadingWhiteSpace=False,
@@ -31,6 +36,11 @@ def write_split_csv(frame: DataFrame, folder: str) -> None:
         partitionOverwriteMode="static",
     ).partitionBy(SPLIT).csv(folder, mode="overwrite")
 
+    storage = Storage(frame.sparkSession, folder)
+    for path in (f"{folder}/{SPLIT}={split}" for split in expected):
+        if not storage.exists(path):
+            frame.drop(SPLIT).where(F.lit(False)).write.options(**_DIALECT).csv(path)
+
 
 def read_split_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Read what ``write_split_csv`` wrote: ``split``, then the other columns of ``schema``."""

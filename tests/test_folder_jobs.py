@@ -53,6 +53,8 @@ def test_the_report_comes_first_and_all_records_are_accounted_for(spark, data, o
         deliver_report=lambda report: written_at_delivery.append(output.exists()),
     )
     assert written_at_delivery == [False]
+    (header_only,) = output.glob("split=validation/*.csv")
+    assert header_only.read_text() == ",".join(FEATURE_COLUMNS) + "\n"
     assert_same_rows(
         run.features,
         [
