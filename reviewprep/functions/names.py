@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,3 +13,11 @@ def named(name: str) -> Column:
 
 def all_named(names: Iterable[str]) -> list[Column]:
     return [named(name) for name in names]
+
+
+def unused_name(frame: DataFrame, name: str) -> str:
+    """``name``, lengthened until it clashes with no column of ``frame``."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -6,12 +6,16 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from reviewprep.session import session_settings
 from reviewprep.storage import Storage, literal_path
 
 _log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, the shuffles behind it need not wait for a garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -51,7 +55,8 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
     spark = frame.sparkSession
     path = f"{temporary_folder(spark, label)}/table"
     _log.info("Staging %s in %s", label, path)
-    frame.write.parquet(path)
+    with session_settings(spark, _RELEASE_SHUFFLES):
+        frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(literal_path(path))
 
 
