@@ -6,7 +6,7 @@ are treated as the library treats them by default.
 
 import json
 import os
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 from typing import NamedTuple
@@ -16,10 +16,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
+from pyspark.sql import SparkSession
 
 _IDS = pa.list_(pa.int32())
-_WORDS_PER_CALL = 2048
-_REMEMBERED_WORDS = 1_000_000
+_WORDS_PER_CALL = 256
+_REMEMBERED_WORDS = 1_500_000
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 # Steps of a tokenizer file that never look across white space, and splitters that drop it.
@@ -58,7 +59,7 @@ class JsonEncoder:
         settings = json.loads(content)
         self.longest_special = max((len(t["content"]) for t in settings["added_tokens"]), default=0)
         self.is_wordwise = _is_wordwise(settings)
-        self._forget_words()
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self.is_wordwise:
@@ -74,28 +75,31 @@ class JsonEncoder:
         units = np.flatnonzero(np.diff(encoding.word_ids, prepend=-1))
         return Tokens(np.array(encoding.ids, np.int32), starts, units)
 
-    def _encoding(self, text: str | Sequence[str]) -> tokenizers.Encoding:
-        is_split = not isinstance(text, str)
-        return self._tokenizer.encode(text, is_pretokenized=is_split, add_special_tokens=False)
-
-    def _forget_words(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _IDS)
+    def _encoding(self, text: str) -> tokenizers.Encoding:
+        return self._tokenizer.encode(text, add_special_tokens=False)
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, of which only those not seen before are encoded."""
         if len(self._words) > _REMEMBERED_WORDS:
-            self._forget_words()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new, learnt = words.filter(places < 0), [self._word_ids]
+            # The frequent words were met first, so the older half is the one worth keeping.
+            older = slice(_REMEMBERED_WORDS // 2)
+            self._words, self._word_ids = self._words[older], self._word_ids[older]
+        asked, places = pc.index_in(self._words, words), np.full(len(words), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
+        new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            some = new.slice(first, _WORDS_PER_CALL).to_pylist()
-            encoding = self._encoding(some)
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            learnt.append(pa.ListArray.from_arrays(offsets, pa.array(encoding.ids, pa.int32())))
-        self._words, self._word_ids = pa.concat_arrays([self._words, new]), pa.concat_arrays(learnt)
+        groups = (new.slice(n, _WORDS_PER_CALL) for n in range(0, len(new), _WORDS_PER_CALL))
+        self._word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, groups)])
+        self._words = pa.concat_arrays([self._words, new])
         return self._word_ids.take(places)
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Encode words in one call, and hand the tokens back to them by their offsets."""
+        line = " ".join(words.to_numpy(zero_copy_only=False))
+        tokens = self.encode_range(line, 0, len(line))
+        edges = np.append(0, np.cumsum(pc.utf8_length(words).to_numpy() + 1))
+        return pa.ListArray.from_arrays(np.searchsorted(tokens.starts, edges), tokens.ids)
+
 
 class PieceEncoder:
     """A SentencePiece model whose pieces, as by default, do not run from one word into the next."""
@@ -121,7 +125,7 @@ Encoder = JsonEncoder | PieceEncoder
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The content of a tokenizer file, which is sent along with a job and opened in its tasks."""
+    """The content of a tokenizer file, a few megabytes that jobs broadcast to their tasks."""
 
     suffix: str
     content: bytes
@@ -137,6 +141,17 @@ class Vocabulary:
     def open(self) -> Encoder:
         return JsonEncoder(self.content) if self.suffix == ".json" else PieceEncoder(self.content)
 
+    def share(self, spark: SparkSession) -> Callable[[], Encoder]:
+        """A function for tasks that opens one encoder per worker, which thus keeps its words."""
+        shared, suffix = spark.sparkContext.broadcast({"content": self.content}), self.suffix
+
+        def worker_encoder() -> Encoder:
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = Vocabulary(suffix, shared.value["content"]).open()
+            return shared.value["encoder"]
+
+        return worker_encoder
+
 
 def _is_wordwise(settings: dict) -> bool:
     """Whether a text's ids are certain to be those of its words, one after another."""

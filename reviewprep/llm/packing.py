@@ -55,9 +55,10 @@ def cut_into_pieces(
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
+    worker_encoder = vocabulary.share(documents.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = vocabulary.open(), np.array([end_id])
+        encoder, end = worker_encoder(), np.array([end_id])
         pieces = (
             (doc_id, number, number * capacity, len(ids) // 4, ids)
             for batch in batches

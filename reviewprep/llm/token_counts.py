@@ -78,12 +78,12 @@ def count_tokens(
     Null and empty texts have none, and bytes that are not UTF-8 count as replacement characters.
     All rows and columns are kept, but a column called ``output_column`` is replaced.
     """
+    worker_encoder = vocabulary.share(documents.sparkSession)
 
     @F.arrow_udf("long")
     def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = vocabulary.open()
         for texts in batches:
-            counts = [sum(map(len, parts)) for parts in chunking.encode(encoder, texts)]
+            counts = [sum(map(len, parts)) for parts in chunking.encode(worker_encoder(), texts)]
             yield pa.array(counts, pa.int64())
 
     return documents.withColumn(output_column, token_count(encodable(named(text_column))))
