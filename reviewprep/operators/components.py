@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewprep.operators.joins import JoinSide, join
-from reviewprep.scratch import stage
+from reviewprep.scratch import Relay
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -23,10 +23,11 @@ def component_roots(edges: DataFrame) -> DataFrame:
         .where(one != other)
         .select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     )
+    relay = Relay("links")
     while True:
         # Written tables, unlike checkpoints, also reset the optimizer's size estimates, which
         # would otherwise be squared by every join.
-        links = stage(links.distinct(), "links")
+        links = relay.stage(links.distinct())
         nodes = JoinSide.computed(_describe_nodes(links))
         if nodes.frame.where("unsettled").isEmpty():
             return links.select(F.col("high").alias("node"), F.col("low").alias("root"))

@@ -1,8 +1,8 @@
 """Ready-made runs of the library over a folder of Parquet tables.
 
 Every query takes ``(spark, table_dir)`` and returns a DataFrame. Those that write tables, models or
-checkpoints use a new folder under ``spark.checkpoint.dir``; call the job behind a query to choose
-the place yourself.
+streams keep them in the folder that ``spark.reviewprep.workFolder`` names, and resume there.
+Without that setting, each run uses a new folder under ``spark.checkpoint.dir``.
 
 Beside each module, a ``*_sql`` module states the same results in plain DuckDB SQL. It is an
 independent definition for the tests, and no job runs it.

@@ -4,7 +4,8 @@ import argparse
 from collections.abc import Sequence
 
 from reviewprep.queries.catalog import TOPICS, queries_in
-from reviewprep.session import build_session
+from reviewprep.scratch import WORK_FOLDER_SETTING
+from reviewprep.session import build_session, session_settings
 
 
 def _listing() -> str:
@@ -21,6 +22,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("query", nargs="?", help="leave out to list the queries")
     parser.add_argument("--tables", help="folder with reviews.parquet and the other tables")
     parser.add_argument("--output", help="new folder for the result; without it, rows are shown")
+    parser.add_argument("--work", help="folder for saved models, tables and streams to resume")
     options = parser.parse_args(argv)
     if options.query is None:
         print(_listing())
@@ -32,7 +34,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     spark = build_session(f"reviewprep {options.query}")
     spark.sparkContext.setLogLevel("ERROR")
-    result = queries[options.query](spark, options.tables)
+    with session_settings(spark, {WORK_FOLDER_SETTING: options.work} if options.work else {}):
+        result = queries[options.query](spark, options.tables)
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -6,7 +6,7 @@ from reviewprep.models.helpfulness import classify_reviews, evaluate_on_validati
 from reviewprep.models.marketplace import fill_marketplace_from_language
 from reviewprep.models.readable import fit_readable_model, tune_penalty
 from reviewprep.schemas import SPLIT
-from reviewprep.scratch import new_path
+from reviewprep.scratch import result_path
 from reviewprep.sources.lookups import Lookups
 from reviewprep.sources.tables import read_reviews_and_lookups
 
@@ -14,7 +14,7 @@ from reviewprep.sources.tables import read_reviews_and_lookups
 def classify_helpfulness(spark: SparkSession, table_dir: str) -> DataFrame:
     """Learn helpfulness on train, save the model and write predictions for the other splits."""
     reviews, lookups = _inputs(spark, table_dir)
-    return classify_reviews(reviews, lookups, new_path(spark, "helpfulness"))
+    return classify_reviews(reviews, lookups, result_path(spark, "helpfulness"))
 
 
 def evaluate_helpfulness(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def helpfulness_feature_weights(spark: SparkSession, table_dir: str) -> DataFram
 def tune_helpfulness_model(spark: SparkSession, table_dir: str) -> DataFrame:
     """That model's losses under five penalties; the best on validation is saved."""
     reviews, lookups = _inputs(spark, table_dir)
-    return tune_penalty(reviews, lookups, new_path(spark, "tuned-model"))
+    return tune_penalty(reviews, lookups, result_path(spark, "tuned-model"))
 
 
 def marketplace_from_language(spark: SparkSession, table_dir: str) -> DataFrame:

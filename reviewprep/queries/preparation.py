@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewprep.plans import audit, frozen, preparation, steps
 from reviewprep.plans.statistics import QuarterlyStatistics, split_statistics
 from reviewprep.schemas import RAW_COLUMNS, SPLIT, TEXT_COLUMNS
-from reviewprep.scratch import new_path
+from reviewprep.scratch import result_path
 from reviewprep.sources.lookups import Lookups
 from reviewprep.sources.tables import read_reviews, read_reviews_and_lookups, replace_table
 
@@ -44,18 +44,18 @@ def prepare_with_product_fills(spark: SparkSession, table_dir: str) -> DataFrame
 def prepare_labelled_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Publish the features with their label and lookup names, and return the stored table."""
     reviews, lookups = _inputs(spark, table_dir)
-    return preparation.publish_labelled_table(reviews, lookups, new_path(spark, "labelled"))
+    return preparation.publish_labelled_table(reviews, lookups, result_path(spark, "labelled"))
 
 
 def fitted_split_statistics(spark: SparkSession, table_dir: str) -> DataFrame:
     """Save the modes and percentiles that each split is prepared with, and return them."""
     statistics = split_statistics(*_inputs(spark, table_dir))
-    return replace_table(statistics, new_path(spark, "split-statistics"))
+    return replace_table(statistics, result_path(spark, "split-statistics"))
 
 
 def refresh_split_statistics(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each split's statistics as they stood at the end of every delivery quarter."""
-    statistics = QuarterlyStatistics(spark, new_path(spark, "quarterly-statistics"))
+    statistics = QuarterlyStatistics(spark, result_path(spark, "quarterly-statistics"))
     statistics.refresh(*_inputs(spark, table_dir))
     return statistics.read()
 
@@ -63,7 +63,7 @@ def refresh_split_statistics(spark: SparkSession, table_dir: str) -> DataFrame:
 def dropped_reviews(spark: SparkSession, table_dir: str) -> DataFrame:
     """Quarantine the reviews that the preparation loses; returns their ids and reasons."""
     lost = audit.dropped_reviews(*read_reviews_and_lookups(spark, table_dir))
-    return replace_table(lost, new_path(spark, "dropped-reviews")).select(
+    return replace_table(lost, result_path(spark, "dropped-reviews")).select(
         SPLIT, "_c0", "product_id", "marketplace_id", "product_category_id", "reason"
     )
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewprep.scratch import new_path
+from reviewprep.scratch import result_path
 from reviewprep.sources.tables import read_lookup_tables, read_reviews_and_lookups, stream_reviews
 from reviewprep.streaming.current import current_reviews
 from reviewprep.streaming.features import prepare_arrivals, score_arrivals
@@ -13,36 +13,37 @@ from reviewprep.streaming.reports import daily_missing_report, weekly_usable_rev
 def stream_missing_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """The missing-value report per split and delivery day."""
     arrivals = stream_reviews(spark, table_dir)
-    return daily_missing_report(arrivals, new_path(spark, "daily-missing")).catch_up()
+    return daily_missing_report(arrivals, result_path(spark, "daily-missing")).catch_up()
 
 
 def stream_weekly_usable(spark: SparkSession, table_dir: str) -> DataFrame:
     """The reviews written, usable and delivered late in each week."""
     arrivals, lookups = stream_reviews(spark, table_dir), read_lookup_tables(spark, table_dir)
-    return weekly_usable_reviews(arrivals, lookups, new_path(spark, "weekly-usable")).catch_up()
+    folder = result_path(spark, "weekly-usable")
+    return weekly_usable_reviews(arrivals, lookups, folder).catch_up()
 
 
 def stream_product_modes(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each product's most frequent parent, title and category, as a source for filling gaps."""
     arrivals = stream_reviews(spark, table_dir)
-    return product_modes(arrivals, new_path(spark, "product-modes")).catch_up()
+    return product_modes(arrivals, result_path(spark, "product-modes")).catch_up()
 
 
 def stream_upsert_reviews(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current, cleaned version of every review."""
     arrivals = stream_reviews(spark, table_dir)
-    return current_reviews(arrivals, new_path(spark, "current-reviews")).catch_up()
+    return current_reviews(arrivals, result_path(spark, "current-reviews")).catch_up()
 
 
 def stream_prepare_reviews(spark: SparkSession, table_dir: str) -> DataFrame:
     """The features of the reviews outside train, with statistics frozen on train."""
     history, lookups = read_reviews_and_lookups(spark, table_dir, for_cleaning=True)
-    folder = new_path(spark, "arrival-features")
+    folder = result_path(spark, "arrival-features")
     return prepare_arrivals(stream_reviews(spark, table_dir), history, lookups, folder).catch_up()
 
 
 def stream_score_helpfulness(spark: SparkSession, table_dir: str) -> DataFrame:
     """The probability that each review outside train is helpful, from a saved model."""
     history, lookups = read_reviews_and_lookups(spark, table_dir, for_cleaning=True)
-    folder = new_path(spark, "arrival-scores")
+    folder = result_path(spark, "arrival-scores")
     return score_arrivals(stream_reviews(spark, table_dir), history, lookups, folder).catch_up()

@@ -12,6 +12,7 @@ from reviewprep.storage import Storage, literal_path
 _log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WORK_FOLDER_SETTING = "spark.reviewprep.workFolder"
 
 # Once a table is written, the shuffles behind it need not wait for a garbage collection.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -20,8 +21,8 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a temporary folder. A cluster must name one, since
-    no machine's own disk is visible to the others.
+    A local session without the setting gets a temporary folder, which goes when the application
+    ends. A cluster must name one, since no machine's own disk is visible to the others.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
@@ -32,7 +33,9 @@ def shared_folder(spark: SparkSession) -> str:
 def _local_folder(spark: SparkSession) -> str:
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    return tempfile.mkdtemp(prefix="reviewprep-")
+    folder = tempfile.mkdtemp(prefix="reviewprep-")
+    Storage(spark, folder).remove_on_exit(folder)
+    return folder
 
 
 def new_path(spark: SparkSession, label: str) -> str:
@@ -40,6 +43,18 @@ def new_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def result_path(spark: SparkSession, label: str) -> str:
+    """Where a query keeps a table, a model or a stream.
+
+    In the folder that ``spark.reviewprep.workFolder`` names, that is the same place on every run,
+    so streams and refreshes resume. Without the setting it is a new path each time.
+    """
+    work = spark.conf.get(WORK_FOLDER_SETTING, None)
+    path = f"{work}/{label}" if work else new_path(spark, label)
+    _log.info("Keeping %s in %s", label, path)
+    return path
+
+
 def temporary_folder(spark: SparkSession, label: str) -> str:
     """A new folder in the shared folder, removed when the application ends."""
     folder = new_path(spark, label)
@@ -52,18 +67,42 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
 
     Suits large results that are read again a few columns at a time.
     """
-    spark = frame.sparkSession
-    path = f"{temporary_folder(spark, label)}/table"
-    _log.info("Staging %s in %s", label, path)
+    return _stage_in(temporary_folder(frame.sparkSession, label), frame)
+
+
+class Relay:
+    """Stages the successive states of a loop, and keeps only the latest on disk."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._folder: str | None = None
+
+    def stage(self, frame: DataFrame) -> DataFrame:
+        """Like ``stage``. The table that the call before returned can no longer be read."""
+        before, self._folder = self._folder, temporary_folder(frame.sparkSession, self._label)
+        staged = _stage_in(self._folder, frame)
+        if before is not None:
+            Storage(frame.sparkSession, before).remove_early(before)
+        return staged
+
+
+def _stage_in(folder: str, frame: DataFrame) -> DataFrame:
+    spark, path = frame.sparkSession, f"{folder}/table"
+    _log.info("Staging %s", path)
     with session_settings(spark, _RELEASE_SHUFFLES):
         frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(literal_path(path))
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and cut its lineage. Suits aggregates that are read again whole."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute ``frame`` once and cut its lineage. Suits aggregates that are read again whole.
+
+    Its files are removed when the application ends, if Spark has not removed them before.
+    """
+    spark = frame.sparkSession
+    storage, stored = Storage(spark, shared_folder(spark)), frame.checkpoint()
+    storage.remove_on_exit(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored
 
 
 def checkpoint_with_total(frame: DataFrame, total: Column) -> tuple[DataFrame, int]:

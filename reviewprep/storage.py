@@ -1,6 +1,7 @@
 """File metadata through Hadoop, so that any path Spark can read works here too."""
 
 import re
+from collections.abc import Sequence
 from contextlib import closing
 from typing import NamedTuple
 
@@ -60,6 +61,12 @@ class Storage:
         statuses = self._files.listStatus(self._path(folder))
         return sorted(Entry(status.getPath().toString(), status.isFile()) for status in statuses)
 
+    def files_matching(self, folder: str, patterns: Sequence[str]) -> list[str]:
+        """The files directly in ``folder`` whose names match a pattern. The JVM does the search."""
+        matcher = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(f"{{{','.join(patterns)}}}")
+        statuses = self._files.listStatus(self._path(folder), matcher)
+        return [status.getPath().toString() for status in statuses if status.isFile()]
+
     def first_line(self, path: str) -> str:
         """The first line of a UTF-8 file, possibly compressed; '' for an empty file."""
         file = self._path(path)
@@ -76,4 +83,13 @@ class Storage:
         if self.exists(folder):
             raise FileExistsError(folder)
         self._files.mkdirs(self._path(folder))
+        self.remove_on_exit(folder)
+
+    def remove_on_exit(self, folder: str) -> None:
+        """Remove a folder that this application has made, once the application ends."""
         self._files.deleteOnExit(self._path(folder))
+
+    def remove_early(self, folder: str) -> None:
+        """Remove a folder now that was to go on exit. Any other path is left alone."""
+        if self._files.cancelDeleteOnExit(self._path(folder)):
+            self._files.delete(self._path(folder), True)
