@@ -1,7 +1,32 @@
 """The CSV dialect of shards and outputs: commas, and double quotes that are doubled inside."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # Backslashes are ordinary. Without the last option the parser would swallow NUL inside quotes.
 QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-# A well-formed field, as a regular expression.
-FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+# A doubled quote ends one quoted run and begins the next. The last run may stay open.
+_ANY_CELL = r'\G,((?:"[^"]*+"?+)*+[^,]*+)'
+_WELL_QUOTED_CELLS = r'\A(?:,(?:(?:"[^"]*+")++|[^",]*+))++\z'
+
+
+def split_fields(line: Column) -> Column:
+    """The fields of one line without their quotes, null where empty.
+
+    Any line has fields, however many: an unclosed quote runs to the line's end, and a quote inside
+    an unquoted field is an ordinary character.
+    """
+
+    def unquoted(cell: Column) -> Column:
+        inside = F.regexp_replace(F.substr(cell, F.lit(2)), '"("?)', "$1")
+        text = F.when(cell.startswith('"'), inside).otherwise(cell)
+        return F.when(~cell.isin("", '"', '""'), text)
+
+    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_ANY_CELL), 1)
+    return F.transform(cells, unquoted)
+
+
+def is_well_quoted(line: Column) -> Column:
+    """Whether no quote of the line is unclosed or misplaced."""
+    return F.concat(F.lit(","), line).rlike(_WELL_QUOTED_CELLS)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,6 +22,9 @@ ROLES = (*SPLITS, CATEGORY, MARKETPLACE)
 # For each role, in order of precedence, the pattern to look for in a file's stem: its own name.
 DEFAULT_ROUTES = {role: role for role in ROLES}
 
+# Spark's file index hides the first three kinds of name, and Hadoop takes the last for a URI.
+_UNREADABLE_NAMES = ("_*", ".*", "*._COPYING_", "*:*")
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -65,8 +69,7 @@ def list_folder(
 ) -> DataFrame:
     """``route_paths`` for the files directly in ``folder``, none of which is opened."""
     paths = [entry.path for entry in Storage(spark, folder).entries(folder) if entry.is_file]
-    files = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    return route_paths(files, routes)
+    return route_paths(_path_table(spark, paths), routes)
 
 
 def watch_folder(spark: SparkSession, folder: str, max_files_per_batch: int) -> DataFrame:
@@ -110,11 +113,24 @@ def routed_files(routed: DataFrame) -> list[DataFile]:
     return sorted({DataFile(*row) for row in rows})
 
 
+def hidden_files(spark: SparkSession, folder: str) -> list[DataFile]:
+    """The files directly in ``folder`` that have a role, but that no stream would ever see."""
+    paths = Storage(spark, folder).files_matching(folder, _UNREADABLE_NAMES)
+    return routed_files(route_paths(_path_table(spark, paths))) if paths else []
+
+
+def require_readable(files: Sequence[DataFile]) -> None:
+    """Raise an error that names every file that Spark would silently skip or could not open."""
+    names = [file.file_name for file in files]
+    faulty = [name for name in names if any(fnmatchcase(name, one) for one in _UNREADABLE_NAMES)]
+    if faulty:
+        patterns = " ".join(_UNREADABLE_NAMES)
+        raise ValueError(f"Spark cannot read names like {patterns}; rename {', '.join(faulty)}")
+
+
 def readable_paths(files: Sequence[DataFile]) -> list[str]:
-    """The files' paths for a Spark reader. Raises an error for any that it would silently skip."""
-    hidden = [file.file_name for file in files if file.file_name.startswith("_")]
-    if hidden:
-        raise ValueError(f"Spark cannot read names that start with '_': {', '.join(hidden)}")
+    """The files' paths for a Spark reader, once ``require_readable`` has passed them."""
+    require_readable(files)
     return [literal_path(file.path) for file in files]
 
 
@@ -123,3 +139,7 @@ def source_file(field: str) -> Column:
     escaped = F.col(f"_metadata.{field}")
     decoded = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
     return F.when(escaped.contains("%"), decoded).otherwise(escaped).alias(field)
+
+
+def _path_table(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))

@@ -1,15 +1,16 @@
 """Stack CSV shards into one table, binding each file's fields by its own header.
 
 Spark's CSV reader binds by position, and would silently mix up a shard whose columns are in
-another order. So the header lines are fetched first. All shards then go through one splittable
-scan as positional text, and a small table of headers tells each record where its columns are.
-Spark may warn that a header does not match the positional names, which is harmless.
+another order; it also drops some lines and caps the number of fields. So the header lines are
+fetched first. All shards then go through one splittable scan of lines, which are split into fields
+in the JVM, and a small table of headers tells each record where its columns are.
 
-A record is one line. Blank lines are skipped; every other line after the header gives a row.
+A record is one line. Every line after the header gives a row, unless it is empty or all spaces.
 """
 
 import csv
 import itertools
+import sys
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -21,9 +22,16 @@ from pyspark.sql import types as T
 
 from reviewprep.functions.parsing import parse_as
 from reviewprep.operators.joins import JoinSide, join
+from reviewprep.operators.sizes import stored_bytes
 from reviewprep.schemas import RAW_REVIEW, SPLIT, SPLITS, text_schema
-from reviewprep.sources.dialect import QUOTING
-from reviewprep.sources.folder import DataFile, DataFolder, readable_paths, source_file
+from reviewprep.sources.dialect import QUOTING, split_fields
+from reviewprep.sources.folder import (
+    DataFile,
+    DataFolder,
+    readable_paths,
+    require_readable,
+    source_file,
+)
 from reviewprep.storage import Storage
 
 ROW_ID = "_c0"
@@ -32,6 +40,9 @@ ROW_ID = "_c0"
 # a folder with more files than this is worth a job.
 DIRECT_HEADER_LIMIT = 10_000
 
+# The low bits of ``monotonically_increasing_id`` count the rows of a task.
+_ROWS_PER_TASK = 1 << 33
+
 _FILES = pa.schema({"file_name": pa.string(), "layout": pa.int32()})
 _LAYOUTS = pa.schema(
     {
@@ -62,6 +73,7 @@ class Shards:
         cls, spark: SparkSession, files: Sequence[DataFile], multi_line: bool = False
     ) -> "Shards":
         """Fetch the header lines of ``files``; nothing else is read yet."""
+        require_readable(files)
         fetch = _fetch_directly if len(files) <= DIRECT_HEADER_LIMIT else _fetch_on_executors
         return cls(spark, files, fetch(spark, files) if files else [], multi_line)
 
@@ -89,6 +101,36 @@ class Shards:
 
         ``positions`` tells where each of ``columns`` stands in the file, from 0, or -1 if nowhere.
         """
+        if self.multi_line:
+            return self._with_headers(self._multi_line_records(), columns)
+        records = self._scan().where("is_record")
+        fields = split_fields(F.col("line_text")).alias("fields")
+        return self._with_headers(records.select("file_name", fields), columns)
+
+    def lines(self, columns: Sequence[str] = ()) -> DataFrame:
+        """Like ``records``, but with every ``line_text``; ``is_record`` marks those of records.
+
+        ``block`` is the offset of the part of the file that one task reads, and ``sequence``
+        counts that task's lines from 0.
+        """
+        lines = self._scan().withColumn("fields", split_fields(F.col("line_text")))
+        return self._with_headers(lines, columns)
+
+    def _scan(self) -> DataFrame:
+        lines = _text_blocks(self.spark, self.files).select(
+            source_file("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("sequence"),
+            F.col("value").alias("line_text"),
+        )
+        # A union belongs to the session of its first part, so all later steps use the caller's.
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in lines.schema]
+        lines = self.spark.range(1).select(nulls).limit(0).union(lines)
+        is_header = (F.col("block") == 0) & (F.col("sequence") == 0)
+        return lines.withColumn("is_record", ~is_header & (F.ltrim("line_text") != ""))
+
+    def _multi_line_records(self) -> DataFrame:
+        """Only Spark's CSV reader can follow a quoted field from one line to the next."""
         width = max((len(_column_names(line)) for line in set(self.header_lines)), default=1)
         fields = [f"field_{index}" for index in range(width)]
         # Declaring a spare column and not selecting it keeps short and long records off the
@@ -96,30 +138,14 @@ class Shards:
         schema = text_schema([*fields, "spare"])
 
         def scan(files: Sequence[DataFile], header: bool) -> DataFrame:
-            reader = self.spark.read.options(header=header, multiLine=self.multi_line, **QUOTING)
+            reader = self.spark.read.options(header=header, multiLine=True, **QUOTING)
             rows = reader.csv(readable_paths(files), schema)
             return rows.select(source_file("file_name"), F.array(*fields).alias("fields"))
 
         # The reader skips a blank first line by itself, and must not skip the next one as well.
         blank = {file for file, line in zip(self.files, self.header_lines) if not line.strip(" \t")}
         rows = scan([file for file in self.files if file not in blank], header=True)
-        if blank:
-            rows = rows.union(scan(sorted(blank), header=False))
-        return self._with_headers(rows, columns)
-
-    def lines(self, columns: Sequence[str] = ()) -> DataFrame:
-        """Like ``records``, but with each unparsed ``line_text``, blank ones and headers too.
-
-        ``block`` is the offset of the part of the file that one task reads, and ``sequence``
-        counts up by one per line within a block.
-        """
-        lines = self.spark.read.text(readable_paths(self.files)).select(
-            source_file("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("sequence"),
-            F.col("value").alias("line_text"),
-        )
-        return self._with_headers(lines, columns)
+        return rows.union(scan(sorted(blank), header=False)) if blank else rows
 
     def _with_headers(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         files, layouts = self._layouts(columns)
@@ -174,17 +200,37 @@ def _column_names(header_line: str) -> list[str]:
 def _fetch_directly(spark: SparkSession, files: Sequence[DataFile]) -> list[str]:
     storage = Storage(spark, files[0].path)
     with ThreadPoolExecutor(max_workers=min(32, 1 + len(files) // 16)) as pool:
-        return list(pool.map(storage.first_line, [file.path for file in files]))
+        return list(pool.map(lambda file: sys.intern(storage.first_line(file.path)), files))
 
 
 def _fetch_on_executors(spark: SparkSession, files: Sequence[DataFile]) -> list[str]:
-    """One task per file, which stops reading as soon as it has a line."""
-    session = spark.newSession()
+    """One task per file, which stops at its first line. Each distinct header comes back once."""
+    lines = _text_blocks(spark, files, 1 << 42).select("value", source_file("file_name"))
+    layouts = lines.rdd.mapPartitions(lambda rows: itertools.islice(rows, 1))
+    layouts = layouts.groupByKey(spark.sparkContext.defaultParallelism).mapValues(list).collect()
+    found = {name: header for header, names in layouts for name in names}
+    return [found.get(file.file_name, "") for file in files]
+
+
+def _text_blocks(
+    spark: SparkSession, files: Sequence[DataFile], block_bytes: int | None = None
+) -> DataFrame:
+    """A scan of lines in which each task reads a single block of a single file.
+
+    Spark stops packing blocks together when opening a file counts for a whole block. Those settings
+    stay with the scan because it has a session of its own. By default blocks are as large as Spark
+    would have made them.
+    """
+    session, caller = spark.newSession(), spark._jsparkSession.sessionState().conf()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith(("fs.", "spark.sql.files.")):
+            session.conf.set(key, value)
+    lines = session.read.text(readable_paths(files))
+    if block_bytes is None:
+        per_core = stored_bytes(lines) // spark.sparkContext.defaultParallelism
+        smallest, largest = caller.filesOpenCostInBytes(), caller.filesMaxPartitionBytes()
+        block_bytes = min(max(per_core, smallest), largest)
     for setting in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
-        session.conf.set(setting, 1 << 42)
+        session.conf.set(setting, block_bytes)
     session.conf.unset("spark.sql.files.maxPartitionNum")
-    access = {key: value for key, value in spark.conf.getAll.items() if key.startswith("fs.")}
-    texts = session.read.options(**access).text(readable_paths(files))
-    lines = texts.select(source_file("file_name"), "value")
-    found = dict(lines.rdd.mapPartitions(lambda rows: itertools.islice(rows, 1)).collect())
-    return [found.get(file.file_name, "") for file in files]
+    return lines

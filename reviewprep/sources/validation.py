@@ -8,7 +8,7 @@ from reviewprep.functions.parsing import parse_as
 from reviewprep.operators.joins import attach
 from reviewprep.schemas import LABELLED_REVIEW, SPLIT
 from reviewprep.scratch import stage
-from reviewprep.sources.dialect import FIELD
+from reviewprep.sources.dialect import is_well_quoted
 from reviewprep.sources.shards import Shards, bind_fields, field_text
 
 _PLACE = ("file_name", "block", "sequence")
@@ -21,41 +21,31 @@ def validate_records(shards: Shards) -> tuple[DataFrame, DataFrame]:
     ``line_no`` and ``line_text`` and get the first ``reason`` that applies: 'repeated_header',
     'bad_quoting', 'field_count', 'bad_integer' or 'bad_date'. Blank lines are not records.
     """
-    line, reason = F.col("line_text"), F.col("reason")
-    # Matching stops at a misplaced quote, so the cells add up to the line only if it has none.
-    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf"\G,({FIELD})"), 1)
+    reason = F.col("reason")
     judged = (
         shards.lines(LABELLED_REVIEW.names)
-        .withColumn("cells", cells)
-        .withColumn("fields", F.transform("cells", _unquoted))
-        .withColumns({"reason": _fault(), "blank": F.trim(line) == ""})
-        .withColumn("line_text", F.when(reason.isNotNull(), line))
+        .withColumn("reason", _fault())
+        .withColumn("line_text", F.when(reason.isNotNull(), F.col("line_text")))
     )
-    carried = [*_PLACE, SPLIT, "blank", "reason", "line_text"]
+    carried = [*_PLACE, SPLIT, "is_record", "reason", "line_text"]
     lines = stage(bind_fields(judged, LABELLED_REVIEW, carried), "judged-lines")
 
-    records = lines.where(~F.col("blank"))
+    records = lines.where("is_record")
     sound = records.where(reason.isNull()).select("file_name", SPLIT, *LABELLED_REVIEW.names)
     faulty = (
         attach(records.where(reason.isNotNull()), _block_offsets(lines), ["file_name", "block"])
         .withColumn("line_no", F.col("sequence") + F.col("offset"))
-        .where(F.col("line_no") > 1)  # The header itself looks like a repeated one.
         .select("file_name", "line_no", SPLIT, "reason", "line_text")
     )
     return sound, faulty
 
 
-def _unquoted(cell: Column) -> Column:
-    inside = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~cell.isin("", '""'), F.when(cell.startswith('"'), inside).otherwise(cell))
-
-
 def _fault() -> Column:
     line = F.col("line_text")
     return (
         F.when(line == F.col("header"), "repeated_header")
-        .when(line != F.array_join("cells", ","), "bad_quoting")
-        .when(F.array_size("cells") != F.array_size("names"), "field_count")
+        .when(~is_well_quoted(line), "bad_quoting")
+        .when(F.array_size("fields") != F.array_size("names"), "field_count")
         .when(_any_unparsable(T.LongType()), "bad_integer")
         .when(_any_unparsable(T.DateType()), "bad_date")
     )
@@ -74,6 +64,6 @@ def _block_offsets(lines: DataFrame) -> DataFrame:
     lines_before = F.sum("n_lines").over(earlier_blocks) - F.col("n_lines")
     return (
         lines.groupBy("file_name", "block")
-        .agg(F.min("sequence").alias("first"), F.count("*").alias("n_lines"))
-        .select("file_name", "block", (lines_before + 1 - F.col("first")).alias("offset"))
+        .agg(F.count("*").alias("n_lines"))
+        .select("file_name", "block", (lines_before + 1).alias("offset"))
     )

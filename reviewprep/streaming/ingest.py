@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from reviewprep.operators.cleaning import clean_columns
 from reviewprep.operators.imputation import empty_to_null
 from reviewprep.schemas import RAW_REVIEW, SPLIT, SPLITS, TEXT_COLUMNS, struct_of
-from reviewprep.sources.folder import routed_files, watch_folder
+from reviewprep.sources.folder import hidden_files, require_readable, routed_files, watch_folder
 from reviewprep.sources.shards import Shards
 from reviewprep.storage import Storage, literal_path
 from reviewprep.streaming.jobs import StreamJob, table_path
@@ -21,11 +21,16 @@ def ingest_shards(
     """Append every shard's records, typed and cleaned, with null for a text that cleans to nothing.
 
     The stream is one of file names, so that each batch can be read like any other set of shards,
-    by each file's own header. Files must be moved into the folder whole.
+    by each file's own header. Files must be moved into the folder whole. A shard under a name
+    that Spark hides stops the job, at its start or its next batch, with an error that names it.
     """
     path = table_path(folder)
 
+    def check_names() -> None:
+        require_readable([file for file in hidden_files(spark, data_folder) if file.role in SPLITS])
+
     def append(arrivals: DataFrame, number: int) -> None:
+        check_names()
         files = routed_files(arrivals)
         if files:
             records = clean_columns(Shards.open(spark, files).read(), TEXT_COLUMNS)
@@ -41,4 +46,5 @@ def ingest_shards(
 
     new_files = watch_folder(spark, data_folder, max_files_per_batch)
     shards = new_files.where(F.col("role").isin(*SPLITS))
-    return StreamJob(spark, folder, shards.writeStream.foreachBatch(append), read)
+    writer = shards.writeStream.foreachBatch(append)
+    return StreamJob(spark, folder, writer, read, check_input=check_names)

@@ -29,7 +29,8 @@ LARGE_STATE = {
 class StreamJob:
     """A stream that is ready to run; ``read`` gives its table as it stands.
 
-    ``settings`` override those of the session for this stream alone.
+    ``settings`` override those of the session for this stream alone, and ``check_input`` may
+    refuse to let it start.
     """
 
     spark: SparkSession
@@ -37,6 +38,7 @@ class StreamJob:
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
     settings: Mapping[str, str] = field(default_factory=dict)
+    check_input: Callable[[], None] | None = None
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Run until stopped, looking for new input at this interval."""
@@ -48,6 +50,8 @@ class StreamJob:
         return self.read()
 
     def _start(self, **trigger: object) -> StreamingQuery:
+        if self.check_input is not None:
+            self.check_input()
         # A stream copies the session's settings when it starts.
         with session_settings(self.spark, self.settings):
             writer = self.writer.trigger(**trigger)

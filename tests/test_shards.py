@@ -15,7 +15,7 @@ from reviewprep.sources.folder import MissingInputError, list_folder
 from reviewprep.sources.inference import infer_shard_types, read_inferred, stacked_types
 from reviewprep.sources.shards import Shards, read_shards
 from reviewprep.sources.validation import validate_records
-from tests.support import assert_same_rows, write_files
+from tests.support import assert_same_rows, physical_plan, write_files
 
 SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
 
@@ -56,9 +56,21 @@ def test_routes_can_be_made_stricter(spark, tmp_path):
     )
 
 
-def test_a_shard_that_spark_would_skip_is_an_error(spark, tmp_path):
-    with pytest.raises(ValueError, match="_train.csv"):
-        _shards(spark, tmp_path, {"_train.csv": ",vine\n1,Y\n"}).read()
+@pytest.mark.parametrize("name", ["_train.csv", "train2.csv._COPYING_", "train:2.csv"])
+def test_a_shard_that_spark_would_skip_is_an_error(spark, tmp_path, name):
+    with pytest.raises(ValueError, match=f"rename {name}$"):
+        _shards(spark, tmp_path, {"train.csv": ",vine\n1,Y\n", name: ",vine\n1,Y\n"}).read()
+
+
+def test_ingest_and_validation_agree_on_what_a_record_is(spark, tmp_path):
+    lines = [",a,b", "\t", "\x01", '2,a,"', "3,a,b" + ",x" * 21_000, '4,"' + '""' * 50_000, "5,,"]
+    shards = _shards(spark, tmp_path, {"train.csv": "\n".join(lines), "test.csv": "\t\n6\n"})
+    expected = [("\t", None, None), ("\x01", None, None), ("2", "a", None), ("3", "a", "b")]
+    expected += [("4", '"' * 50_000, None), ("5", None, None), (None, None, None)]
+    records = shards.read(text_schema(["_c0", "a", "b"]))
+    assert_same_rows(records.select("_c0", "a", "b"), expected)
+    assert sum(part.count() for part in validate_records(shards)) == len(expected)
+    assert records.sparkSession is spark and physical_plan(records).count("FileScan") == 1
 
 
 def test_a_folder_without_shards_has_nothing_to_infer_or_validate(spark, tmp_path):

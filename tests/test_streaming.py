@@ -152,3 +152,10 @@ def test_each_arriving_shard_is_ingested_once(spark, tmp_path):
             ("test", "test-1.csv", 3, " "),
         ],
     )
+
+
+@pytest.mark.parametrize("name", ["_train2.csv", "train2.csv._COPYING_", "train:2.csv"])
+def test_a_shard_that_the_stream_would_never_see_is_an_error(spark, tmp_path, name):
+    data = write_files(tmp_path / "data", {"_SUCCESS": "", name: ",vine\n1,Y\n"})
+    with pytest.raises(ValueError, match=f"rename {name}$"):
+        ingest.ingest_shards(spark, data, str(tmp_path / "job")).catch_up()
