@@ -19,8 +19,9 @@ from reviewprep.sources.folder import (
 
 _log = logging.getLogger(__name__)
 
-_RECORDS = "array<struct<id: bigint, name: string>>"
-_COLUMNS = "struct<id: map<string, bigint>, name: map<string, string>>"
+# Members are read as variants, since Spark would turn any value into a string on request.
+_RECORDS = "array<struct<id: variant, name: variant>>"
+_COLUMNS = "struct<id: map<string, variant>, name: map<string, variant>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -64,7 +65,8 @@ class Lookups:
 def read_categories(spark: SparkSession, folder: DataFolder) -> DataFrame:
     """``id`` and ``product_category`` from arrays of records: ``[{"id": 4, "name": "a"}]``.
 
-    A file that is not an array of objects gives no rows.
+    A file that is not exactly one array of objects gives no rows. An id that is no integer, or a
+    name that is no string, counts as absent.
     """
     records = F.col("records")
     # Spark would also accept a lone object as an array of one.
@@ -73,7 +75,7 @@ def read_categories(spark: SparkSession, folder: DataFolder) -> DataFrame:
         _documents(spark, folder.having(CATEGORY))
         .select(F.when(is_array, _parse(_RECORDS)).alias("records"))
         .select(F.inline(F.when(F.forall(records, lambda record: record.isNotNull()), records)))
-        .withColumnRenamed("name", "product_category")
+        .select(_only("id", "bigint"), _only("name", "string").alias("product_category"))
     )
 
 
@@ -81,13 +83,16 @@ def read_marketplaces(spark: SparkSession, folder: DataFolder) -> DataFrame:
     """``id`` and ``marketplace`` from objects of columns: ``{"id": {"0": 3}, "name": {"0": "b"}}``.
 
     There is one row per index under ``id``, paired with the name at the equal index, if any. A file
-    that is not such an object gives no rows.
+    that is not exactly one object, with an object under each of the two names, gives no rows. An id
+    that is no integer, or a name that is no string, becomes null.
     """
     parsed = _documents(spark, folder.having(MARKETPLACE)).withColumn("columns", _parse(_COLUMNS))
-    ids = parsed.select("file_path", F.explode("columns.id").alias("index", "id"))
+    paired = F.when(F.col("columns.name").isNotNull(), F.col("columns.id"))
+    ids = parsed.select("file_path", F.explode(paired).alias("index", "id"))
     names = parsed.select("file_path", F.explode("columns.name").alias("index", "marketplace"))
     # A map lookup scans the map, so for many indexes only a join stays linear.
-    return ids.join(names, ["file_path", "index"], "left").select("id", "marketplace")
+    rows = ids.join(names, ["file_path", "index"], "left")
+    return rows.select(_only("id", "bigint"), _only("marketplace", "string"))
 
 
 def _documents(spark: SparkSession, files: Sequence[DataFile]) -> DataFrame:
@@ -97,4 +102,18 @@ def _documents(spark: SparkSession, files: Sequence[DataFile]) -> DataFrame:
 
 
 def _parse(schema: str) -> Column:
-    return F.from_json("text", schema, _STRICT_JSON)
+    """The document, or null unless the whole text is one JSON value.
+
+    Spark stops reading after the first value. Inside brackets it has to read on, and only a text
+    that is one value makes an array of one by itself and an array of two with a further element.
+    """
+    alone, followed = (
+        F.json_array_length(F.concat(F.lit("["), "text", F.lit(end))) for end in ("]", ",0]")
+    )
+    return F.when((alone == 1) & (followed == 2), F.from_json("text", schema, _STRICT_JSON))
+
+
+def _only(member: str, sql_type: str) -> Column:
+    """A variant as a 'bigint' or 'string', or null if the file holds another type there."""
+    has_type = F.schema_of_variant(member) == sql_type.upper()
+    return F.when(has_type, F.col(member).cast(sql_type)).alias(member)

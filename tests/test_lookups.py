@@ -37,6 +37,35 @@ def test_columns_pair_by_index_within_their_own_file(spark, tmp_path):
     )
 
 
+def test_only_a_single_whole_value_is_read(spark, tmp_path):
+    tails = [" junk", " junk {0}", "{0}", ",{0}", "]", ",0]", "] [{0}"]
+    layouts = [
+        ("category", '[{"id":1,"name":"a"}]', read_categories),
+        ("marketplace", '{"id":{"0":1},"name":{"0":"a"}}', read_marketplaces),
+    ]
+    for role, text, read in layouts:
+        texts = [f" {text}\r\n", *(text + tail.format(text) for tail in tails)]
+        assert_same_rows(read(spark, _folder(spark, tmp_path, role, texts)), [(1, "a")])
+
+
+def test_both_columns_must_be_objects(spark, tmp_path):
+    names = ["", ',"name":null', ',"name":["a"]', ',"name":[]', ',"name":""', ',"name":{}']
+    texts = [f'{{"id":{{"0":{number}}}{name}}}' for number, name in enumerate(names)]
+    folder = _folder(spark, tmp_path, "marketplace", [*texts, '{"name":{"0":"a"}}'])
+    assert_same_rows(read_marketplaces(spark, folder), [(5, None)])
+
+
+def test_members_of_another_type_are_null(spark, tmp_path):
+    members = [(1, 5), (2, {"a": 1}), ("3", "5"), (4.5, True), (2**63, ["a"]), (-(2**63), "é")]
+    expected = [(1, None), (2, None), (None, "5"), (None, None), (None, None), (-(2**63), "é")]
+    records = json.dumps([{"id": key, "name": name} for key, name in members])
+    ids, names = (dict(enumerate(column)) for column in zip(*members))
+    write_files(tmp_path, {"category.json": records})
+    folder = _folder(spark, tmp_path, "marketplace", [json.dumps({"id": ids, "name": names})])
+    assert_same_rows(read_categories(spark, folder), expected)
+    assert_same_rows(read_marketplaces(spark, folder), expected)
+
+
 def test_no_file_gives_no_rows(spark, tmp_path):
     folder = _folder(spark, tmp_path, "settings", ["{}"])
     assert read_categories(spark, folder).isEmpty() and read_marketplaces(spark, folder).isEmpty()
