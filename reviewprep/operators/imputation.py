@@ -6,14 +6,16 @@ is null, or whose group has no value, stays unfilled.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewprep.functions.gaps import empty_as_null, is_floating, is_text, nan_as_null
 from reviewprep.functions.names import all_named, named
-from reviewprep.operators.frequencies import counts_a_value, mode_of, tally
+from reviewprep.operators.frequencies import N_ROWS, counts_a_value, mode_of, tally
 from reviewprep.operators.joins import attach
 
+_N_GAPS = "_n_gaps"
+
 
 def empty_to_null(frame: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Turn '' into null in the text columns among ``columns``, by default in all of them."""
@@ -55,7 +57,8 @@ def fill_with_mean(frame: DataFrame, columns: Sequence[str], by: Sequence[str] =
         {n: nan_as_null(named(n), frame.schema[n].dataType).cast("double") for n in columns}
     )
     means = [F.avg(named(name)).alias(_fill_name(name)) for name in columns]
-    return _fill(frame, frame.groupBy(all_named(by)).agg(*means), columns, by)
+    gaps = F.count_if(_has_gap(columns)).alias(_N_GAPS)
+    return _fill(frame, frame.groupBy(all_named(by)).agg(gaps, *means), columns, by)
 
 
 def fill_by_type(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -69,25 +72,26 @@ def _fill_name(column: str) -> str:
     return f"_fill_{column}"
 
 
+def _has_gap(columns: Sequence[str]) -> Column:
+    return F.greatest(F.lit(False), *[value.isNull() for value in all_named(columns)])
+
+
 def _mode_fills(frame: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """The modes of the groups that have a gap; the others would only enlarge the join."""
+    gaps = F.sum(F.when(~counts_a_value(columns), F.col(N_ROWS)))
     fills = (
         tally(frame, columns, by)
         .groupBy(all_named(by))
-        .agg(
-            F.every(counts_a_value(columns)).alias("_complete"),
-            *[mode_of(name).alias(_fill_name(name)) for name in columns],
-        )
+        .agg(gaps.alias(_N_GAPS), *[mode_of(name).alias(_fill_name(name)) for name in columns])
     )
-    return (fills.where(~F.col("_complete")) if by else fills).drop("_complete")
+    return fills.where(F.col(_N_GAPS) > 0) if by else fills
 
 
 def _fill(
     frame: DataFrame, fills: DataFrame, columns: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
-    has_gap = F.greatest(F.lit(False), *[value.isNull() for value in all_named(columns)])
     return (
-        attach(frame, fills, by, needed=has_gap)
+        attach(frame, fills, by, needed=_has_gap(columns), n_needed=_N_GAPS)
         .withColumns({name: F.coalesce(named(name), named(_fill_name(name))) for name in columns})
         .drop(*map(_fill_name, columns))
     )

@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewprep.functions.names import named
+from reviewprep.functions.names import all_named, named
 from reviewprep.operators.sizes import bytes_in_memory, row_overhead, stored_bytes
-from reviewprep.operators.sketches import frequent_items
 from reviewprep.scratch import checkpoint_with_total
 
 _log = logging.getLogger(__name__)
@@ -22,11 +21,14 @@ _log = logging.getLogger(__name__)
 BROADCAST_LIMIT_SETTING = "spark.reviewprep.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
-# Files up to this size are taken at face value; even a thousandfold they would fit a broadcast.
-_TINY_TABLE = 64 * 1024
+# Measuring gives each task this much of a table, so that a small one needs no shuffle.
+_MEASURED_BYTES_PER_TASK = 4 * 1024 * 1024
 
-# A key below this share of the rows is left to Spark's adaptive skew handling.
-_SMALLEST_HOT_SHARE = 0.001
+# A hot key is cut into pieces so small that this many make up an even shuffle partition.
+_PIECES_PER_PARTITION = 8
+
+# A key that takes in and puts out no more rows than this is never worth cutting.
+_LIGHT_LOAD = 32
 
 _LEFT_SIDED = ("left", "left_semi", "left_anti")
 
@@ -40,10 +42,11 @@ class JoinSide:
 
     @classmethod
     def stored(cls, frame: DataFrame) -> "JoinSide":
-        """Size a table by its files, or by its rows where compression leaves the matter open."""
+        """Size a table by its rows. The optimizer's estimate can only rule a broadcast out."""
         size = stored_bytes(frame)
-        if _TINY_TABLE < size <= _broadcast_limit(frame):
-            size = frame.agg(bytes_in_memory(frame.schema)).first()[0] or 0
+        if size <= _broadcast_limit(frame):
+            few = frame.coalesce(1 + size // _MEASURED_BYTES_PER_TASK)
+            size = few.agg(bytes_in_memory(frame.schema)).collect()[0][0] or 0
         return cls(frame, size)
 
     @classmethod
@@ -67,11 +70,16 @@ class JoinSide:
 
 
 def join(
-    rows: DataFrame, side: DataFrame | JoinSide, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    side: DataFrame | JoinSide,
+    keys: Sequence[str],
+    how: str = "inner",
+    row_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join on equally named ``keys``: by broadcast if ``side`` is small, else by salted shuffle.
 
-    ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. Keys may repeat on both sides.
+    ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. Keys may repeat on both sides. A shuffle
+    first counts the rows per key, unless ``row_counts`` already has the keys and then that number.
     """
     if how != "inner" and how not in _LEFT_SIDED:
         raise ValueError(f"Unsupported join type {how!r}")
@@ -85,23 +93,36 @@ def join(
     if rows.isStreaming:
         # A stream's keys cannot be profiled in advance; its batch size bounds each shuffle.
         return _equi_join(rows, side.frame, keys, how)
-    return _salted_join(rows, side.frame, keys, how)
+    right = side.frame
+    if how in ("left_semi", "left_anti"):
+        right = right.select(all_named(keys)).distinct()
+    if row_counts is None:
+        row_counts = rows.select(*all_named(keys), F.lit(1))
+    return _salted_join(rows, right, keys, how, _hot_keys(row_counts, right, keys, how))
 
 
 def attach(
-    rows: DataFrame, statistics: DataFrame, by: Sequence[str], needed: Column | None = None
+    rows: DataFrame,
+    statistics: DataFrame,
+    by: Sequence[str],
+    needed: Column | None = None,
+    n_needed: str | None = None,
 ) -> DataFrame:
     """Add the columns of ``statistics``, an aggregate with one row per group, to each row.
 
     Rows whose group has no statistics get nulls. If the statistics are too large to broadcast,
-    only the rows for which ``needed`` holds are shuffled, and the others get nulls too.
+    only the rows for which ``needed`` holds are shuffled, and the others get nulls too. A statistic
+    ``n_needed`` that roughly counts those rows saves a pass over them; it is not attached.
     """
+    counts = [] if n_needed is None else [n_needed]
     if not by:
-        return rows.withColumns(_as_constants(statistics))
-    side = JoinSide.computed(statistics)
+        return rows.withColumns(_as_constants(statistics.drop(*counts)))
+    stored = JoinSide.computed(statistics)
+    side = JoinSide(stored.frame.drop(*counts), stored.n_bytes)
+    row_counts = stored.frame.select(all_named([*by, *counts])) if counts else None
     if needed is None or side.fits_broadcast:
-        return join(rows, side, by, "left")
-    served = join(rows.where(needed), side, by, "left")
+        return join(rows, side, by, "left", row_counts)
+    served = join(rows.where(needed), side, by, "left", row_counts)
     return served.unionByName(rows.where(~needed.eqNullSafe(True)), allowMissingColumns=True)
 
 
@@ -127,64 +148,107 @@ def _key_types(frame: DataFrame, keys: Sequence[str]) -> list[str]:
     return ["bigint" if isinstance(own, T.IntegralType) else own.simpleString() for own in types]
 
 
+def _typed_keys(frame: DataFrame, keys: Sequence[str]) -> list[Column]:
+    types = _key_types(frame, keys)
+    return [key.cast(to) if to == "bigint" else key for key, to in zip(all_named(keys), types)]
+
+
 def _key_hash(frame: DataFrame, keys: Sequence[str]) -> Column:
-    return F.xxhash64(*[named(key).cast(to) for key, to in zip(keys, _key_types(frame, keys))])
+    return F.xxhash64(*_typed_keys(frame, keys))
 
 
-def _equi_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _equi_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, tasks: int | None = None
+) -> DataFrame:
     """Like joining on a list of names, but without moving the keys to the front."""
     twins = {key: f"_right_{key}" for key in keys}
-    equal = [named(key) == named(twin) for key, twin in twins.items()]
-    return left.join(right.withColumnsRenamed(twins), equal, how).drop(*twins.values())
+    right = right.withColumnsRenamed(twins)
+    ours, theirs = _typed_keys(left, keys), _typed_keys(right, list(twins.values()))
+    if tasks is not None:
+        left, right = left.repartition(tasks, *ours), right.repartition(tasks, *theirs)
+    equal = [one == other for one, other in zip(ours, theirs)]
+    return left.join(right, equal, how).drop(*twins.values())
 
 
-def _salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Cut each side's hot keys into pieces and copy their partners to every piece."""
-    hot_left = _hot_keys(left, keys)
-    hot_right = None if how in _LEFT_SIDED else _hot_keys(right, keys)
-    salts = []
-    if hot_left is not None:
-        salts.append("_left_piece")
-        left, right = _spread(left, right, keys, hot_left, salts[-1])
-    if hot_right is not None:
-        salts.append("_right_piece")
-        right, left = _spread(right, left, keys, hot_right, salts[-1])
-    return _equi_join(left, right, [*keys, *salts], how).drop(*salts)
+def _shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The number of ``_pieces`` for each ``_key_hash`` that would overload a task, if any does.
+def _hot_keys(row_counts: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Each ``_key_hash`` that would overload a task, with its ``_left_cuts`` and ``_right_cuts``.
 
-    A piece is a quarter of an even shuffle partition. The null key can be hot as well. The result
-    is checkpointed, so both sides and every retried task see the same numbers.
+    A key's load is the rows that it takes in and puts out, so two moderate sides can make it hot
+    together. The null key can be hot as well. There are a few hot keys per shuffle partition at
+    most, however large the data is, and every retried task sees the same ones.
     """
-    piece_share = 0.25 / int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hashes = frame.select(_key_hash(frame, keys).alias("_key_hash"))
-    pieces = F.ceil(F.col("approx_count") / F.col("n_present") / piece_share).cast("int")
-    hot = frequent_items(hashes, "_key_hash", max(2 * piece_share, _SMALLEST_HOT_SHARE))
-    hot, n_hot = checkpoint_with_total(
-        hot.select("_key_hash", pieces.alias("_pieces")), F.count("*")
+    ours, theirs, load = F.col("ours"), F.col("theirs"), F.col("load")
+    matchable = right.where(F.least(F.lit(True), *[key.isNotNull() for key in all_named(keys)]))
+    loads = (
+        row_counts.select(_key_hash(row_counts, keys), row_counts[len(keys)], F.lit(0))
+        .union(matchable.select(_key_hash(right, keys), F.lit(0), F.lit(1)))
+        .toDF("_key_hash", "ours", "theirs")
+        .groupBy("_key_hash")
+        .agg(F.sum(ours).alias("ours"), F.sum(theirs).alias("theirs"))
+        .withColumn("load", ours.cast("double") * theirs + ours + theirs)
+        # Light keys matter only for the total, so they are lumped together.
+        .groupBy(F.when(load > _LIGHT_LOAD, F.col("_key_hash")).alias("_key_hash"))
+        .agg(*[F.sum(name).alias(name) for name in ("ours", "theirs", "load")])
+    )
+    loads, total = checkpoint_with_total(loads, F.sum(load))
+    pieces = F.ceil(load * _shuffle_partitions(right) * _PIECES_PER_PARTITION / max(total, 1))
+    # Cutting the sides in proportion copies the fewest rows. Only an inner join can cut the right.
+    left_cuts, right_cuts = F.least(pieces, ours), F.lit(1)
+    if how == "inner":
+        left_cuts = F.least(left_cuts, F.ceil(F.sqrt(F.try_divide(pieces * ours, theirs))))
+        right_cuts = F.least(F.ceil(pieces / F.greatest(left_cuts, F.lit(1))), theirs)
+    return loads.where(F.isnotnull("_key_hash") & (pieces > 2)).select(
+        "_key_hash",
+        left_cuts.alias("_left_cuts"),
+        right_cuts.alias("_right_cuts"),
+        (F.least(ours, theirs) > 1).alias("_multiplies"),
     )
-    return hot if n_hot else None
-
-
-def _spread(
-    skewed: DataFrame, partners: DataFrame, keys: Sequence[str], hot: DataFrame, salt: str
-) -> tuple[DataFrame, DataFrame]:
-    """Give each skewed row one ``salt`` and each of its partners all of them.
-
-    The salt is the row's input partition. Unlike a hash of its content, that separates exact
-    copies; unlike a random number, it is the same when a lost task runs again.
-    """
-    pieces = F.coalesce(F.col("_pieces"), F.lit(1))
 
-    def salted(frame: DataFrame, value: Column) -> DataFrame:
-        # ``hot`` has fewer than 2 / _SMALLEST_HOT_SHARE rows, however large the data is.
-        hashed = frame.withColumn("_key_hash", _key_hash(frame, keys))
-        marked = hashed.join(F.broadcast(hot), "_key_hash", "left")
-        return marked.withColumn(salt, value).drop("_key_hash", "_pieces")
 
-    return (
-        salted(skewed, F.pmod(F.spark_partition_id(), pieces)),
-        salted(partners, F.explode(F.sequence(F.lit(0), pieces - 1))),
-    )
+def _salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot: DataFrame
+) -> DataFrame:
+    """Cut each side's hot keys into pieces and copy each piece to all pieces of the other side."""
+    multiplies = hot.agg(F.max("_multiplies")).first()[0]
+    if multiplies is None:
+        return _equi_join(left, right, keys, how)
+
+    def salted(frame: DataFrame, own: str, other: str) -> DataFrame:
+        cuts, other_cuts = (F.greatest(f"{side}_cuts", F.lit(1)) for side in (own, other))
+        marked = (
+            frame.withColumn("_key_hash", _key_hash(frame, keys))
+            .join(F.broadcast(hot), "_key_hash", "left")
+            .withColumn("_content", F.when(cuts > 1, _content_hash(frame)).otherwise(0))
+        )
+        # Both salts are the same when a lost task runs again. The first leaves the exact copies in
+        # one input partition together, which is harmless unless they multiply. Then rows take
+        # turns instead, in an order that does not depend on how they arrived.
+        salt = F.xxhash64("_content", F.spark_partition_id())
+        if multiplies:
+            marked = marked.sortWithinPartitions("_key_hash", "_content")
+            salt = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+        return (
+            marked.withColumn(f"{own}_piece", F.pmod(salt, cuts))
+            .withColumn(f"{other}_piece", F.explode(F.sequence(F.lit(0), other_cuts - 1)))
+            .drop("_content", *hot.columns)
+        )
+
+    salts = ["_left_piece", "_right_piece"]
+    left, right = salted(left, "_left", "_right"), salted(right, "_right", "_left")
+    # Adaptive execution sizes tasks by their input, and would merge pieces that put out far more.
+    tasks = _shuffle_partitions(left) if multiplies else None
+    return _equi_join(left, right, [*keys, *salts], how, tasks).drop(*salts)
+
+
+def _content_hash(frame: DataFrame) -> Column:
+    """A hash of the whole row. Spark's own skips nulls and refuses maps, so both are spelt out."""
+    nested = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
+    values = [
+        F.to_json(named(field.name)) if isinstance(field.dataType, nested) else named(field.name)
+        for field in frame.schema
+    ]
+    return F.xxhash64(*values, *[value.isNull() for value in values])

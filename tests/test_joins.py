@@ -38,6 +38,38 @@ def test_exact_copies_of_a_hot_key_are_spread_over_tasks(spark, no_broadcast, ho
     assert max(load["count"] for load in loads) < 3 * 60_000 / 32
 
 
+@pytest.mark.parametrize("content", ["id", "if(id < 2000, 0, id)"])
+def test_a_key_hot_on_both_sides_is_spread_from_a_single_partition(spark, no_broadcast, content):
+    rows = spark.range(0, 32_000, numPartitions=16)
+    left, right = (rows.selectExpr("if(id < 2000, 0, id) key", f"{content} {name}") for name in "ab")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        loads = join(left, right, ["key"]).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(load["count"] for load in loads) == 4_030_000
+    assert max(load["count"] for load in loads) < 3 * 4_030_000 / 32
+
+
+def test_rows_meet_in_the_same_task_in_whatever_order_they_arrive(spark, no_broadcast):
+    def meetings(order):
+        rows = spark.range(0, 60, numPartitions=1).select(order.alias("id"))
+        left, right = (rows.selectExpr("0 key", f"map(id % 25, 1) {name}") for name in "ab")
+        return join(left, right, ["key"]).withColumn("task", F.spark_partition_id())
+
+    assert_same_rows(meetings(F.col("id")), meetings(59 - F.col("id")))
+
+
+def test_known_counts_spare_the_pass_that_looks_for_hot_keys(spark, no_broadcast):
+    unreadable = spark.range(9).select(F.raise_error("read too early").cast("long").alias("key"))
+    statistics = spark.range(3).selectExpr("id AS key", "1000 AS n", "id AS value")
+    attached = attach(unreadable, statistics, ["key"], n_needed="n")
+    assert attached.columns == ["key", "value"] and "_left_piece" in physical_plan(attached)
+
+
+def test_a_side_that_outgrows_its_estimate_is_not_broadcast(spark):
+    side = spark.range(1).selectExpr("explode(sequence(1, 100000)) key", "repeat('x', 1000) text")
+    assert stored_bytes(side) < 1000
+    assert not JoinSide.stored(side).fits_broadcast
+
+
 def test_long_values_count_towards_the_broadcast_limit(spark):
     rows = spark.range(10).toDF("key")
     limits = {BROADCAST_LIMIT_SETTING: "10000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
