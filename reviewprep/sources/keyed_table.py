@@ -12,10 +12,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewprep.functions.names import all_named
+from reviewprep.operators.joins import JoinSide, join
 from reviewprep.operators.versions import greatest_per_key
 from reviewprep.storage import Storage, literal_path, write_marked
 
 _BATCH = "_batch"
+_KEY = "_key"
 _PART_NAME = re.compile(r"batches-(\d+)-(\d+)")
 
 
@@ -47,6 +50,8 @@ class KeyedTable:
         self._spark = spark
         self._storage = Storage(spark, folder)
         self._folder = folder
+        # Inside a struct, null keys are equal like any others.
+        self._key = F.struct(all_named(keys))
         self._merge = merge or (lambda rows: greatest_per_key(rows, keys, [_BATCH]))
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
@@ -87,8 +92,25 @@ class KeyedTable:
         return [old.path for old in self._parts() if any(new.replaces(old) for new in current)]
 
     def _read(self, parts: Sequence[_Part]) -> DataFrame:
-        rows = self._spark.read.parquet(*[literal_path(part.path) for part in parts])
-        return (rows if len(parts) == 1 else self._merge(rows)).drop(_BATCH)
+        """Merge parts. Rows of the largest whose key no other part has pass without a shuffle.
+
+        That takes a broadcast of the other parts' keys; with too many, all rows are merged.
+        """
+        *others, largest = sorted(parts, key=lambda part: self._storage.size(part.path))
+        if not others:
+            return self._scan(parts).drop(_BATCH)
+        changed = JoinSide.stored(self._scan(others).select(self._key.alias(_KEY)))
+        if not changed.fits_broadcast:
+            return self._merge(self._scan(parts)).drop(_BATCH)
+        keyed = self._scan([largest]).withColumn(_KEY, self._key)
+        untouched, contested = (
+            join(keyed, changed, [_KEY], how).drop(_KEY) for how in ("left_anti", "left_semi")
+        )
+        merged = self._merge(contested.unionByName(self._scan(others)))
+        return untouched.drop(_BATCH).unionByName(merged.drop(_BATCH))
+
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        return self._spark.read.parquet(*[literal_path(part.path) for part in parts])
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         stamped = rows.withColumn(_BATCH, F.lit(last).cast("long"))

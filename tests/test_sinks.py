@@ -1,17 +1,21 @@
 """The CSV sink, the keyed table and the shared scratch folder."""
 
 import itertools
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from reviewprep import scratch
+from reviewprep.operators.joins import BROADCAST_LIMIT_SETTING
 from reviewprep.session import session_settings
 from reviewprep.sources.keyed_table import KeyedTable
 from reviewprep.sources.split_csv import read_split_csv, write_split_csv
 from reviewprep.sources.tables import replace_table
-from tests.support import assert_same_rows, frame
+from reviewprep.storage import Storage
+from tests.support import assert_same_rows, frame, physical_plan
 
 DYNAMIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
 
@@ -105,3 +109,41 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     )
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_only_changed_keys_of_a_large_table_are_merged(spark, tmp_path):
+    merged = []
+
+    def latest(rows):
+        merged.append(rows.count())
+        return rows.groupBy("key").max("value").toDF("key", "value")
+
+    table = KeyedTable(spark, str(tmp_path), ["key"], latest)
+    table.upsert(spark.range(50_000).selectExpr("nullif(id, 0) AS key", "0 AS value"), 0)
+    table.upsert(frame(spark, "key long, value int", [(None, 1), (7, 1), (-1, 1)]), 1)
+    current = table.read()
+    assert merged == [5]
+    untouched = physical_plan(current).partition("HashAggregate")[0]
+    assert "LeftAnti" in untouched and "hashpartitioning" not in untouched
+    assert_same_rows(current.groupBy("value").count(), [(0, 49_998), (1, 3)])
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "-1"}):
+        assert_same_rows(table.read().groupBy("value").count(), [(0, 49_998), (1, 3)])
+
+
+def test_a_finished_application_leaves_no_intermediate_results(tmp_path):
+    settings = {"spark.master": "local[1]", "spark.ui.enabled": "false"}
+    settings[scratch.CHECKPOINT_SETTING] = str(tmp_path)
+    program = f"""if True:
+        from reviewprep import scratch, session
+        rows = session.build_session(settings={settings!r}).range(3)
+        kept = scratch.checkpoint(scratch.stage(rows, "rows"))
+    """
+    root = Path(scratch.__file__).parents[1]
+    # Capturing the output also waits for the JVM, which shares it.
+    subprocess.run([sys.executable, "-c", program], cwd=root, check=True, capture_output=True)
+    assert list(tmp_path.glob("*")) and not list(tmp_path.glob("*/*"))
+
+
+def test_only_folders_made_by_this_application_can_be_removed(spark, tmp_path):
+    Storage(spark, str(tmp_path)).remove_early(str(tmp_path))
+    assert tmp_path.exists()
