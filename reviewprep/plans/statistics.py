@@ -1,6 +1,7 @@
 """The statistics that the preparation fits, as tables: for audit, and refreshed by quarter."""
 
 import datetime
+from itertools import dropwhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,8 +73,9 @@ def split_statistics(
 class QuarterlyStatistics:
     """A table of each split's statistics as they stood at the end of each delivery quarter.
 
-    Each quarter's reviews are read once and kept as a summary. A refresh is numbered after the
-    last one that finished, so one that stopped half-way is overwritten, not added to.
+    A quarter's reviews are kept as a summary, and never read again once the quarter is closed. A
+    refresh is numbered after the last one that finished, so one that stopped half-way is
+    overwritten, not added to.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -83,23 +85,24 @@ class QuarterlyStatistics:
 
     def read(self) -> DataFrame:
         """One row per split and processed quarter in which that split received reviews."""
-        return self._statistics.read()
+        return self._statistics.read().drop("is_closed")
 
     def refresh(
         self, reviews: DataFrame, lookups: Lookups, today: datetime.date | None = None
     ) -> None:
-        """Take in the quarters of ``loaded_at`` after the last one processed.
+        """Take in all quarters of ``loaded_at`` that are not closed, however old they are.
 
-        A processed quarter is never read again. While deliveries go on, pass ``today`` to leave
-        the running quarter for a later refresh.
+        The latest quarter may still be receiving reviews. It gets provisional rows, and the next
+        refresh reads it again; all earlier ones are closed. Pass ``today`` to decide by the
+        calendar instead: its own quarter is left for later, and every one before it is closed.
         """
         previous = self._statistics.last_batch()
         batch = 0 if previous is None else previous + 1
-        done = None if previous is None else self.read().agg(F.max(QUARTER)).first()[0]
+        closed = [] if previous is None else _quarters(self._statistics.read().where("is_closed"))
 
         loaded_at = F.col("loaded_at")
-        if done is not None:
-            reviews = reviews.where(loaded_at >= F.add_months(F.lit(done), 3))
+        for quarter in map(F.lit, closed):
+            reviews = reviews.where((loaded_at < quarter) | (loaded_at >= F.add_months(quarter, 3)))
         if today is not None:
             reviews = reviews.where(loaded_at < _quarter_of(F.lit(today)))
         if previous is not None and reviews.isEmpty():
@@ -107,18 +110,29 @@ class QuarterlyStatistics:
         dated = reviews.withColumn(QUARTER, _quarter_of(loaded_at))
         self._summaries.upsert(summarise_reviews(dated, lookups, [SPLIT, QUARTER]), batch)
 
-        cumulative = _carry_forward(self._summaries.read(), done)
+        summaries = checkpoint(self._summaries.read())
+        quarters = _quarters(summaries)
+        # A quarter that comes late also changes the running totals of those after it.
+        changed = list(dropwhile(lambda quarter: quarter in closed, quarters))
+        running = _quarter_of(F.lit(today or max(quarters, default=None)))
+        is_closed = F.col(QUARTER).isin(closed) | (F.col(QUARTER) < running)
+        cumulative = _carry_forward(summaries, changed)
         statistics = statistics_from_summary(cumulative, lookups, [SPLIT, QUARTER])
-        self._statistics.upsert(statistics.drop(*FILLS.values()), batch)
+        statistics = statistics.drop(*FILLS.values()).withColumn("is_closed", is_closed)
+        self._statistics.upsert(statistics, batch)
 
 
 def _quarter_of(moment: Column) -> Column:
     return F.trunc(moment.cast("date"), "quarter")
 
 
-def _carry_forward(summaries: DataFrame, done: datetime.date | None) -> DataFrame:
-    """Repeat each quarter's counts under every quarter after ``done`` that includes it."""
-    new = summaries if done is None else summaries.where(F.col(QUARTER) > done)
+def _quarters(table: DataFrame) -> list[datetime.date]:
+    return sorted(table.agg(F.collect_set(QUARTER)).first()[0])
+
+
+def _carry_forward(summaries: DataFrame, changed: list[datetime.date]) -> DataFrame:
+    """Repeat each quarter's counts under every ``changed`` quarter that includes it."""
+    new = summaries.where(F.col(QUARTER).isin(changed))
     quarters = new.groupBy(SPLIT).agg(F.collect_set(QUARTER).alias("quarters"))
     including = F.filter("quarters", lambda quarter: quarter >= F.col(QUARTER))
     carried = attach(summaries, quarters, [SPLIT]).withColumn(QUARTER, F.explode(including))

@@ -121,3 +121,16 @@ def test_refreshes_survive_a_stop_and_never_need_old_reviews(spark, odd_tables,
     assert_matches_sql(statistics.read(), REFRESH_SPLIT_STATISTICS, odd_tables)
     statistics.refresh(reviews, lookups)
     assert_matches_sql(statistics.read(), REFRESH_SPLIT_STATISTICS, odd_tables)
+
+
+def test_a_refresh_loses_neither_the_running_quarter_nor_a_late_one(spark, tmp_path):
+    statistics, delivered = QuarterlyStatistics(spark, str(tmp_path)), []
+
+    def loaded_after(*months):
+        delivered.extend(review(loaded_at=datetime.datetime(*month, 15)) for month in months)
+        statistics.refresh(reviews_frame(spark, delivered), small_lookups(spark))
+        return [row.n_loaded for row in statistics.read().orderBy("quarter_start").collect()]
+
+    assert loaded_after((2023, 1)) == [1]
+    assert loaded_after((2023, 2), (2023, 4)) == [2, 3]
+    assert loaded_after((2022, 8)) == [1, 3, 4]
