@@ -21,16 +21,17 @@ def fill_marketplace_from_language(reviews: DataFrame, marketplaces: JoinSide) -
     body = clean_text(F.col("review_body"))
     named = JoinSide(marketplaces.frame.where(F.col("marketplace") != ""), marketplaces.n_bytes)
     known = join(reviews.where(is_train()), named, ["marketplace_id"], "left_semi")
+    n_classes = known.select("marketplace_id").distinct().count()
     readable = F.col("n_words") > 0
 
     # Dropping unreadable rows by a filter would make Spark clean and split each body twice.
     label = F.when(readable, F.col("marketplace_id"))
-    examples = with_words(known, body).withColumn("_marketplace", label)
+    examples = with_words(known, body, n_classes).withColumn("_marketplace", label)
     model = WordModel.fit(examples, "_marketplace", _SMOOTHING)
     if model is None:
         scored, prediction = reviews, F.lit(None)
     else:
-        scored = model.with_scores(with_words(reviews, body))
+        scored = model.with_scores(with_words(reviews, body, n_classes))
         prediction = F.when(readable, model.best_class())
     predicted = scored.select(*reviews.columns, prediction.cast("long").alias("predicted_id"))
     return predicted.withColumn("filled_id", F.coalesce("marketplace_id", "predicted_id"))

@@ -17,13 +17,17 @@ from reviewprep.scratch import checkpoint
 _WORD_BUCKETS = 1 << 16
 
 # The model holds a weight per class and bucket, and is sent to every task: at most 64 MiB.
-_MAX_CLASSES = 128
+_MOST_WEIGHTS = 1 << 23
 
 
-def with_words(rows: DataFrame, text: Column) -> DataFrame:
-    """Add ``words``, the hashed set of the text's lower-cased runs of letters, and ``n_words``."""
+def with_words(rows: DataFrame, text: Column, n_classes: int = 2) -> DataFrame:
+    """Add ``words``, the hashed set of the text's lower-cased runs of letters, and ``n_words``.
+
+    For a model of very many classes, words are hashed into fewer buckets to keep it in bounds.
+    """
+    buckets = max(1, min(_WORD_BUCKETS, _MOST_WEIGHTS // max(n_classes, 1)))
     tokenizer = RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"\p{L}+", gaps=False)
-    hashing = HashingTF(inputCol="_tokens", outputCol="words", numFeatures=_WORD_BUCKETS)
+    hashing = HashingTF(inputCol="_tokens", outputCol="words", numFeatures=buckets)
     tokens = tokenizer.transform(rows.withColumn("_text", F.coalesce(text, F.lit(""))))
     hashed = hashing.setBinary(True).transform(tokens)
     return hashed.withColumn("n_words", F.array_size("_tokens")).drop("_text", "_tokens")
@@ -48,8 +52,6 @@ class WordModel:
         classes = summaries.agg(F.sort_array(F.collect_set("class"))).first()[0]
         if not classes:
             return None
-        if len(classes) > _MAX_CLASSES:
-            raise ValueError(f"{label} has {len(classes)} classes; at most {_MAX_CLASSES} fit")
         bayes = NaiveBayes(
             smoothing=smoothing,
             featuresCol="words",

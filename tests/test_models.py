@@ -1,5 +1,6 @@
 """The models, judged on held-out rows or against a plain NumPy fit."""
 
+import itertools
 import random
 
 import numpy as np
@@ -9,6 +10,7 @@ from reviewprep.models import helpfulness, readable
 from reviewprep.models.logistic import LogisticModel
 from reviewprep.models.marketplace import fill_marketplace_from_language
 from reviewprep.models.readable import READABLE_FEATURES
+from reviewprep.operators.joins import JoinSide
 from reviewprep.plans.preparation import prepare
 from reviewprep.queries import models, preparation_sql, streams, streams_sql
 from reviewprep.session import session_settings
@@ -173,3 +175,11 @@ def test_only_named_marketplaces_are_predicted_and_only_gaps_filled(spark):
     assert_same_rows(fill_marketplace_from_language(rows, marketplaces).select(columns), cases)
     untrained = fill_marketplace_from_language(rows.where("split = 'test'"), marketplaces)
     assert_same_rows(untrained.select("predicted_id"), [(None,)] * 4)
+
+
+def test_two_hundred_marketplaces_are_told_apart(spark):
+    words = ["".join(letters) for letters in itertools.product("abcdef", repeat=3)][:200]
+    rows = [review(marketplace_id=n, review_body=f"{w} x{w} y{w}") for n, w in enumerate(words)]
+    names = JoinSide.stored(frame(spark, "marketplace_id long, marketplace string", enumerate(words)))
+    filled = fill_marketplace_from_language(reviews_frame(spark, rows), names)
+    assert_same_rows(filled.select("marketplace_id", "predicted_id"), [(n, n) for n in range(200)])
