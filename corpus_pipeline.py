@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewprep.llm import recipe
+from reviewprep.llm.packing import pack
 from reviewprep.llm.repeats import remove_repeats
 from reviewprep.llm.simhash import drop_near_copies
 from reviewprep.scratch import stage
@@ -22,11 +23,11 @@ from reviewprep.session import build_session
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, learnt from the table ``labels``, rejects.
 
-    Null texts are scored as empty ones. If no document has a label, nothing can be learnt and
-    nothing is dropped.
+    Null texts are scored as empty ones. Unless the documents have both labels, nothing can be
+    learnt and nothing is dropped.
     """
     model = recipe.quality_model(docs, sf_dir)
-    if not model.n_examples:
+    if not model.is_trained:
         return docs
     return docs.where(model.score(F.col("text")) >= recipe.MIN_QUALITY)
 
@@ -53,8 +54,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, repeats included, in a training sequence."""
-    return recipe.placements(docs)
+    """Place the token ids of every row, repeats included, piece by piece in training sequences.
+
+    ``reviewprep.llm.packing.assemble_sequences`` joins the pieces into one row per sequence.
+    """
+    packed = pack(recipe.token_pieces(docs), recipe.SEQUENCE_LENGTH)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [

@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reviewprep.functions.names import named, unused_name
@@ -83,31 +82,33 @@ def pack(
     """Add to each piece a ``sequence_id`` and its ``offset`` there, gapless from zero.
 
     No sequence exceeds ``capacity``. Large pieces are rounded to at most ``groups`` sizes, and a
-    task packs about ``shard_size`` pieces. The other columns travel along, so leave out the ids if
-    only the placement is wanted.
+    task packs about ``shard_size`` pieces by their lengths alone. The other columns are
+    shuffled once to meet their places, so leave out the ids if only the placement is wanted.
 
     Repeated rows are placed separately. A piece whose length is null, negative or above
     ``capacity`` gets nulls. Columns called ``sequence_id`` or ``offset`` are replaced.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    serial, shard = unused_name(pieces, "serial"), unused_name(pieces, "shard")
+    serial = unused_name(pieces, "serial")
     # Once written, the serial numbers part exact copies and stay the same when a task is retried.
-    pieces = stage(pieces.withColumn(serial, F.monotonically_increasing_id()), "pieces")
-    shards = max(1, math.ceil(pieces.count() / shard_size))
-    pieces = pieces.withColumn(shard, F.pmod(F.xxhash64(serial), F.lit(shards)))
+    pieces = pieces.withColumn(serial, F.monotonically_increasing_id())
+    pieces = stage(pieces.drop("sequence_id", "offset"), "pieces")
+    shards, length = max(1, math.ceil(pieces.count() / shard_size)), named(length_column)
+    lengths = (
+        pieces.where(length.between(0, capacity))
+        .select(serial, length.cast("long"), F.pmod(F.xxhash64(serial), F.lit(shards)))
+        .toDF("serial", "length", "shard")
+    )
 
     def pack_shard(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by(serial)
-        lengths = rows[length_column].cast(pa.int64()).fill_null(-1).to_numpy()
-        fits = (lengths >= 0) & (lengths <= capacity)
-        bins, offsets = np.zeros((2, len(rows)), np.int64)
-        bins[fits], offsets[fits] = assign_bins(lengths[fits], capacity, groups)
-        sequences = bins * shards + rows[shard].to_numpy()
-        rows = rows.append_column("sequence_id", pa.array(sequences, mask=~fits))
-        return rows.append_column("offset", pa.array(offsets, mask=~fits))
-
-    placed = T.StructType([*pieces.schema, *T.StructType.fromDDL("sequence_id long, offset long")])
-    return pieces.groupBy(shard).applyInArrow(pack_shard, placed).drop(serial, shard)
+        rows = rows.sort_by("serial")
+        bins, offsets = assign_bins(rows["length"].to_numpy(), capacity, groups)
+        sequences = bins * shards + rows["shard"].to_numpy()
+        return pa.table({serial: rows["serial"], "sequence_id": sequences, "offset": offsets})
+
+    places = lengths.groupBy("shard").applyInArrow(
+        pack_shard, f"{serial} long, sequence_id long, offset long"
+    )
+    return pieces.join(places, serial, "left").drop(serial)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

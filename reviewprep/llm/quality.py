@@ -27,6 +27,11 @@ class QualityModel:
     network: ByteNetwork
     n_examples: int
 
+    @property
+    def is_trained(self) -> bool:
+        """Whether there were differing labels to learn from. If not, all texts score alike."""
+        return bool(self.network.output.any())
+
     def score(self, text: Column) -> Column:
         """The probability of label 1. Null and empty texts share the score of mere padding."""
         network = self.network

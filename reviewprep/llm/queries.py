@@ -3,20 +3,20 @@
 Each takes a session and the folder of those Parquet tables, and uses the settings in ``recipe``.
 """
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewprep.llm import recipe
 from reviewprep.llm.columns import utf8
 from reviewprep.llm.encoders import Vocabulary
+from reviewprep.llm.packing import pack
 from reviewprep.llm.range_join import near_duplicate_vectors
 from reviewprep.llm.recipe import read_corpus_table
 from reviewprep.llm.repeats import bytes_outside, mark_repeats
 from reviewprep.llm.simhash import near_copy_groups
 from reviewprep.llm.token_counts import count_tokens
 from reviewprep.llm.top_k import top_inner_products
-from reviewprep.llm.url_filter import judge_urls
+from reviewprep.llm.url_filter import judge_urls, rules_table
 from reviewprep.llm.web_archives import read_packages, resolve_revisits, write_packages
 from reviewprep.operators.sizes import use_idle_cores
 from reviewprep.scratch import temporary_folder
@@ -76,7 +76,7 @@ def embedding_groups(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, table_dir: str) -> DataFrame:
     """Where each piece of each document lies among tightly packed training sequences."""
-    return recipe.placements(_texts(spark, table_dir))
+    return pack(recipe.token_pieces(_texts(spark, table_dir)).drop("ids"), recipe.SEQUENCE_LENGTH)
 
 
 def mixed_sources(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -88,8 +88,7 @@ def mixed_sources(spark: SparkSession, table_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which rule."""
     pages = read_corpus_table(spark, table_dir, "pages").select("page_id", "url")
-    rules = spark.createDataFrame(pa.Table.from_pylist(recipe.URL_RULES))
-    return judge_urls(pages, rules).drop("url")
+    return judge_urls(pages, rules_table(spark, recipe.URL_RULES)).drop("url")
 
 
 def nearest_embeddings(spark: SparkSession, table_dir: str) -> DataFrame:

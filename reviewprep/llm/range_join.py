@@ -126,7 +126,8 @@ def _draw_pivots(nodes: DataFrame, cell_size: int) -> dict[int, np.ndarray]:
     """Unit pivots by space, in proportion to its size. A space that gets none is a single cell."""
     count, length = nodes.agg(F.count("*"), F.max("length")).first()
     wanted = min(max(_MIN_PIVOTS, count // cell_size), _MAX_PIVOT_BYTES // (8 * (length or 1)))
-    drawn = nodes.orderBy(F.xxhash64("vector")).limit(wanted).select("space_hash", "vector")
+    lot = F.pmod(F.xxhash64("label", "vector"), F.lit(max(count, 1)))
+    drawn = nodes.where(lot < wanted).orderBy(lot).limit(wanted).select("space_hash", "vector")
     drawn, rows = drawn.toArrow(), defaultdict(list)
     for row, space in enumerate(drawn["space_hash"].to_pylist()):
         rows[space].append(row)

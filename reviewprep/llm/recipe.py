@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reviewprep.llm.encoders import Vocabulary
 from reviewprep.llm.mixing import Mix, plan_mix, repeating_weights
-from reviewprep.llm.packing import cut_into_pieces, pack
+from reviewprep.llm.packing import cut_into_pieces
 from reviewprep.llm.quality import QualityModel, fit_quality_model
 from reviewprep.storage import literal_path
 
@@ -17,11 +17,11 @@ TOKENIZER_FILE, SEQUENCE_LENGTH, END_ID = "word_bpe_49k.json", 2048, 0
 MIN_COSINE = 0.93
 NEIGHBOURS, QUERY_EVERY, QUANTISATION = 5, 50, 256
 URL_RULES = (
-    {"verdict": "allow", "host": "com", "path": "/"},
-    {"verdict": "block", "host": "example.com", "path": "/en/"},
-    {"verdict": "allow", "host": "www.example.com", "path": "/en/"},
-    {"verdict": "block", "host": "net", "path": "/es/"},
-    {"verdict": "block", "host": "net", "path": "/fr/"},
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
 )
 
 
@@ -46,7 +46,7 @@ def source_mix(documents: DataFrame) -> Mix:
     return plan_mix(documents, repeating_weights(SOURCE_WEIGHTS), [MIX_SHARE], MAX_REPEATS)
 
 
-def placements(documents: DataFrame) -> DataFrame:
-    """Where each piece of each document lies among the sequences, with a checksum of its ids."""
+def token_pieces(documents: DataFrame) -> DataFrame:
+    """The documents' token ids in pieces that fit a sequence, each with a checksum."""
     pieces = cut_into_pieces(documents, Vocabulary.read(TOKENIZER_FILE), SEQUENCE_LENGTH, END_ID)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))

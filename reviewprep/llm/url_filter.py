@@ -6,8 +6,9 @@ join, which removes the false ones, so a list too large to broadcast costs no sh
 """
 
 import string
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewprep.functions.names import named, unused_name
@@ -48,6 +49,12 @@ def canonical_url(url: Column) -> Column:
     return F.concat(host, F.concat_ws("?", path, query))
 
 
+def rules_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """One or more rules, each a host, a path and a verdict, as the table for ``judge_urls``."""
+    rows = F.array([F.struct(*map(F.lit, rule)) for rule in rules])
+    return spark.tvf.inline(rows).toDF("host", "path", "verdict")
+
+
 def judge_urls(
     pages: DataFrame,
     rules: DataFrame,

@@ -34,7 +34,8 @@ def _assert_mixed(report, rows):
     targets, found = _targets(sizes), report.collect()
     assert_same_rows([(row.doc_id, row.size, row.source) for row in found], measured)
     for row in found:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken in (0, row.size, 2 * row.size)
         taken[row.source] += row.taken
     assert all(abs(taken[name] - targets[name]) <= largest[name] / 2 + 0.5 for name in sizes)

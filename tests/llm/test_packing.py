@@ -52,13 +52,15 @@ def test_sequences_hold_exactly_the_ids_of_all_rows(spark):
     found = []
     for _, ids, doc_ids, lengths in tuples(assemble_sequences(packed)):
         assert len(ids) == sum(lengths) <= 64
-        found += zip(doc_ids, (part.tolist() for part in np.split(np.array(ids), np.cumsum(lengths))))
+        parts = np.split(np.array(ids), np.cumsum(lengths))
+        found += zip(doc_ids, (part.tolist() for part in parts))
     assert_same_rows(found, [(doc_id, ids) for doc_id, text in rows for ids in _pieces(text, 64)])
 
 
 def test_copies_are_spread_over_shards_and_unusable_lengths_get_no_place(spark):
     rows = [(5, "kept", "old")] * 900 + [(length, "kept", "old") for length in (None, -1, 11)]
-    packed = pack(frame(spark, "length int, serial string, offset string", rows), 10, shard_size=301)
+    pieces = frame(spark, "length int, serial string, offset string", rows)
+    packed = pack(pieces, 10, shard_size=301)
     assert packed.columns == ["length", "serial", "sequence_id", "offset"]
     placed = tuples(packed.select("sequence_id", "offset", "length"))
     assert {row for row in placed if row[2] != 5} == {(None, None, n) for n in (None, -1, 11)}

@@ -8,11 +8,12 @@ from tests.llm.support import WORD, assert_gapless, library_encoder, prose
 from tests.support import arrow_table, tuples
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score int, doc int"
+LABELS = "doc_id long, quality int"
 
 
 def _write(folder, documents, labels):
     rows = [(n, text, None, source, len(text or ""), 1, 2) for n, text, source in documents]
-    for name, schema, own in [("documents", SCHEMA, rows), ("labels", "doc_id long, quality int", labels)]:
+    for name, schema, own in [("documents", SCHEMA, rows), ("labels", LABELS, labels)]:
         pq.write_table(arrow_table(T.StructType.fromDDL(schema), own), folder / f"{name}.parquet")
     return str(folder)
 
@@ -46,6 +47,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert abs(words[1] - 1.5 * words[0]) <= 3200
     encode = library_encoder("word_bpe_49k.json")
     assert sum(row.length for row in packed) == sum(len(encode(r.text or "")) + 1 for r in mixed)
+    assert all(len(row.ids) == 4 * row.length for row in packed)
     assert_gapless([(row.sequence_id, row.offset, row.length) for row in packed], 2048)
 
 

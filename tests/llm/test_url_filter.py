@@ -3,13 +3,20 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from reviewprep.llm import queries, recipe
+from reviewprep.llm import queries, queries_sql, recipe
 from reviewprep.llm.bloom import BlockedBloomFilter
 from reviewprep.llm.url_filter import canonical_url, judge_urls
-from tests.support import assert_same_rows, data_dir, frame, physical_plan, read_rows, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    data_dir,
+    frame,
+    physical_plan,
+    read_rows,
+    tuples,
+)
 
 RULES = "host string, path string, verdict string"
-PRODUCTION_RULES = [(rule["host"], rule["path"], rule["verdict"]) for rule in recipe.URL_RULES]
 
 
 def _judged(url, rules):
@@ -32,7 +39,7 @@ def test_the_filter_passes_all_members_and_few_strangers(spark):
 
 
 def test_odd_urls_are_judged_by_the_longest_rule(spark, either_join):
-    rules = [*PRODUCTION_RULES, ("org", "/ab", "allow"), ("org", "/ab", "block")]
+    rules = [*recipe.URL_RULES, ("org", "/ab", "allow"), ("org", "/ab", "block")]
     rules += [("a.org", "/", "allow"), ("io", "", "block")]
     hosts = ["com", "Example.COM", "www.example.com", "x.www.example.com", "badexample.com", ""]
     hosts += ["example.com:80", "example.com.", "É.net", ".net", "a.org", "b.org", "io", "a\n.net"]
@@ -40,7 +47,8 @@ def test_odd_urls_are_judged_by_the_longest_rule(spark, either_join):
     urls = [f"https://{host}{rest}" for host in hosts for rest in rests]
     urls += [None, None, "", "example.com/en/", "://a.net/fr/", f"x://{'a.' * 90_000}net/es/"]
     pages = frame(spark, "url string, rule int, _best int", [(url, 1, 2) for url in urls])
-    judged = judge_urls(pages, frame(spark, RULES, [*rules, (None, "/", "block"), ("io", "/", None)]))
+    incomplete = [(None, "/", "block"), ("io", "/", None)]
+    judged = judge_urls(pages, frame(spark, RULES, rules + incomplete))
     expected = [(url, 2, *_judged(url, rules)) for url in urls]
     assert_same_rows(judged.select("url", "_best", "host", "path", "rule", "verdict"), expected)
 
@@ -57,7 +65,7 @@ def test_canonical_urls_drop_only_what_does_not_change_the_page(spark):
 
 
 @pytest.mark.parametrize("bits_per_key", [12, 0.01])
-def test_exactly_the_listed_urls_are_blocked_however_poor_the_filter(spark, either_join, bits_per_key):
+def test_only_listed_urls_are_blocked_however_poor_the_filter(spark, either_join, bits_per_key):
     pages = spark.range(3000).selectExpr("id", "concat('https://A.org/', id, '#top') AS url")
     listed = spark.range(0, 9000, 3).selectExpr("concat('http://a.org/', id) AS url")
     rules = frame(spark, RULES, [("a.org", "/9", "allow")])
@@ -70,12 +78,13 @@ def test_no_rules_allow_everything_and_no_pages_give_no_rows(spark):
     pages = frame(spark, "url string", [("http://a.net/fr/",)])
     judged = judge_urls(pages, frame(spark, RULES, []), pages.limit(0))
     assert tuples(judged) == [("http://a.net/fr/", "a.net", "/fr/", None, "allow")]
-    assert judge_urls(pages.limit(0), frame(spark, RULES, PRODUCTION_RULES)).count() == 0
+    assert judge_urls(pages.limit(0), frame(spark, RULES, recipe.URL_RULES)).count() == 0
 
 
 def test_query_matches_brute_force_without_python(spark):
     tables = data_dir("sf0.01")
     pages, verdicts = read_rows(tables, "pages"), queries.url_verdicts(spark, tables)
-    expected = [(page["page_id"], *_judged(page["url"], PRODUCTION_RULES)) for page in pages]
+    expected = [(page["page_id"], *_judged(page["url"], recipe.URL_RULES)) for page in pages]
     assert_same_rows(verdicts, expected)
+    assert_matches_sql(verdicts, queries_sql.URL_VERDICTS, tables)
     assert "Python" not in physical_plan(verdicts)

@@ -3,11 +3,11 @@ import math
 import numpy as np
 import pytest
 
-from reviewprep.llm import queries, range_join
+from reviewprep.llm import queries, queries_sql, range_join
 from reviewprep.llm.range_join import near_duplicate_vectors
 from reviewprep.llm.top_k import Columns, branch_and_bound, top_inner_products
 from tests.llm.support import smallest_reachable
-from tests.support import assert_same_rows, data_dir, frame, read_rows
+from tests.support import assert_matches_sql, assert_same_rows, data_dir, frame, read_rows
 
 EMBEDDINGS = "vec_id long, embedding array<float>, label int"
 UNUSABLE = [None, [1.0, None, 0.0], [1.0, math.nan, 0.0], [math.inf, 0.0, 0.0], [-math.inf] * 3]
@@ -106,7 +106,8 @@ def test_bounds_drop_candidates_before_their_last_dimensions_are_read():
 def test_repeated_and_null_ids_in_a_search(spark):
     rows = [(1, [1.0], 0), (1, [1.0], 0), (2, [2.0], 0), (2, [2.0], 0), (None, [9.0], 0)]
     embeddings = frame(spark, "vec_id long, embedding array<float>, score int", rows)
-    found = top_inner_products(embeddings.where("vec_id IS DISTINCT FROM 2"), embeddings, 5, scale=1)
+    asking = embeddings.where("vec_id IS DISTINCT FROM 2")
+    found = top_inner_products(asking, embeddings, 5, scale=1)
     assert_same_rows(found, [(1, 1, 2, 2), (1, 2, 2, 2)])
 
 
@@ -120,5 +121,6 @@ def test_queries_match_brute_force(spark):
     tables = data_dir("sf0.01")
     rows = [tuple(row.values()) for row in read_rows(tables, "embeddings")]
     assert_same_rows(queries.embedding_groups(spark, tables), _groups(rows, 0.93))
-    asking = [row for row in rows if row[0] % 50 == 0]
-    assert_same_rows(queries.nearest_embeddings(spark, tables), _best(asking, rows, 5))
+    asking, nearest = [r for r in rows if r[0] % 50 == 0], queries.nearest_embeddings(spark, tables)
+    assert_same_rows(nearest, _best(asking, rows, 5))
+    assert_matches_sql(nearest, queries_sql.NEAREST_EMBEDDINGS, tables)

@@ -56,7 +56,8 @@ def test_members_are_located_through_plain_and_zip64_directories(monkeypatch, zi
         whole[locator + 32 : locator + 40] = b"\xff" * 8
     assert (locator >= 0) == (zip64_limit == 10)
     file = pa.BufferReader(bytes(whole))
-    assert {m.name: file.read_at(m.size, m.data_offset(file)) for m in read_members(file)} == contents
+    found = {one.name: file.read_at(one.size, one.data_offset(file)) for one in read_members(file)}
+    assert found == contents
 
 
 @pytest.mark.parametrize("index_bytes", [1, 97, 1 << 20])
@@ -135,6 +136,8 @@ def test_query_describes_every_page(spark):
     first, expected = {}, []
     for page in sorted(read_rows(data_dir("sf0.01"), "pages"), key=lambda page: page["page_id"]):
         own, data = page["page_id"], page["html"].encode()
-        role = ("response", None) if first.setdefault(data, own) == own else ("revisit", first[data])
-        expected.append((own, len(data), base64.b32encode(hashlib.sha1(data).digest()).decode(), *role))
+        original = first.setdefault(data, own)
+        role = ("response", None) if original == own else ("revisit", original)
+        digest = base64.b32encode(hashlib.sha1(data).digest()).decode()
+        expected.append((own, len(data), digest, *role))
     assert_same_rows(queries.archived_pages(spark, data_dir("sf0.01")), expected)
