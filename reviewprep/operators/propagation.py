@@ -2,21 +2,21 @@
 
 Once a group has had its turn, it has either no gaps or no values. So after the first two steps a
 group can only take values that the step before supplied: the process is a breadth-first search
-over groups, along the rows that lack a value. Each step therefore touches only the counts of open
-gaps and the groups reached last, and the table itself is joined once, at the end.
+over groups, along the rows that lack a value. Each step therefore touches only the counts of the
+gaps still open and of those filled last, and the table itself is joined once, at the end.
 """
 
 import logging
 from functools import reduce
-from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewprep.functions.names import named
 from reviewprep.operators.frequencies import N_ROWS, mode_of
 from reviewprep.operators.joins import JoinSide, attach, join
-from reviewprep.scratch import checkpoint_with_total, stage
+from reviewprep.scratch import Relay, stage, temporary_folder
+from reviewprep.storage import literal_path
 
 _log = logging.getLogger(__name__)
 
@@ -24,7 +24,9 @@ _KEYS = ("_first", "_second")
 _VALUE = "_value"
 _STEP = "_step"
 
-_GAPS_PER_TASK = 1_000_000
+# Once the open gaps fit one task, a step needs no shuffle and a job can take several.
+_GAPS_PER_TASK = 200_000
+_MOST_STEPS_PER_JOB = 16
 
 
 def fill_until_stable(
@@ -53,71 +55,65 @@ def fill_until_stable(
 def _fill_cells(cells: DataFrame) -> DataFrame:
     """The value that each pair of keys with gaps receives, and the step that supplies it."""
     first, second = _KEYS
-    known, gaps = _with_and_without_value(cells)
-
-    after_first = join(gaps, _vote(cells, first, only_with_gaps=True), [first], "left")
-    from_first, gaps = _with_and_without_value(after_first)
-
-    reached = _vote(known.unionByName(after_first), second, only_with_gaps=True)
-    after_second, n_cells = checkpoint_with_total(
-        join(gaps, reached, [second], "left"), F.count("*")
-    )
-    # What is left is usually tiny, and each further step is then a single task without a shuffle.
-    n_tasks = 1 + n_cells // _GAPS_PER_TASK
-    from_second, gaps = _with_and_without_value(after_second.coalesce(n_tasks))
-
-    filled = [from_first.withColumn(_STEP, F.lit(1)), from_second.withColumn(_STEP, F.lit(2))]
-    if levels := _search(gaps, from_second):
-        filled.append(_take_earliest(gaps, levels))
-    return reduce(DataFrame.unionByName, filled)
-
-
-def _with_and_without_value(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return cells.where(F.isnotnull(_VALUE)), cells.where(F.isnull(_VALUE)).drop(_VALUE)
-
-
-def _vote(cells: DataFrame, key: str, only_with_gaps: bool = False) -> JoinSide:
-    """The mode of each non-null ``key``, or only of those that have a cell without a value."""
+    known, gaps = cells.where(F.isnotnull(_VALUE)), cells.where(F.isnull(_VALUE))
+    gaps = gaps.withColumn(_STEP, F.lit(None).cast("int"))
+    gaps = _step_by_join(gaps, _vote(cells, first), 1)
+    gaps = _step_by_join(gaps, _vote(known.unionByName(gaps.drop(_STEP)), second), 2)
+
+    spark, relay = cells.sparkSession, Relay("gaps")
+    filled_path, saved, done = f"{temporary_folder(spark, 'fills')}/table", 0, 2
+    while True:
+        gaps = relay.stage(gaps)
+        gaps.where(F.col(_STEP) > saved).write.parquet(filled_path, mode="append")
+        gaps = gaps.where(F.isnull(_STEP) | (F.col(_STEP) == done))
+        n_cells, n_newest = gaps.agg(F.count("*"), F.count(_STEP)).first()
+        _log.info("After step %d, %d pairs of keys still have gaps", done, n_cells - n_newest)
+        if n_newest in (0, n_cells):
+            return spark.read.schema(gaps.schema).parquet(literal_path(filled_path))
+        saved = done
+        if n_cells > _GAPS_PER_TASK:
+            done += 1
+            gaps = _step_by_join(gaps, _vote(gaps, _key_of(done)), done)
+        else:
+            done += min(done, _MOST_STEPS_PER_JOB)
+            gaps = reduce(_step_in_one_task, range(saved + 1, done + 1), gaps.coalesce(1))
+
+
+def _vote(cells: DataFrame, key: str) -> JoinSide:
+    """The ``_mode`` of each non-null ``key`` that has both a value and a gap."""
     modes = (
         cells.where(F.isnotnull(key))
         .groupBy(key, _VALUE)
         .agg(F.sum(N_ROWS).alias(N_ROWS))
         .groupBy(key)
-        .agg(mode_of(_VALUE).alias(_VALUE), F.bool_or(F.isnull(_VALUE)).alias("has_gap"))
+        .agg(F.when(F.bool_or(F.isnull(_VALUE)), mode_of(_VALUE)).alias("_mode"))
     )
-    return JoinSide.computed((modes.where("has_gap") if only_with_gaps else modes).drop("has_gap"))
-
-
-def _search(gaps: DataFrame, newest: DataFrame) -> dict[int, DataFrame]:
-    """For each step from the third on, the groups that get their first value in it."""
-    levels: dict[int, JoinSide] = {}
-    for step in count(3):
-        key = _key_of(step)
-        if step - 2 in levels:
-            # Neighbours of one level lie in the level before it or the one after it.
-            newest = join(newest, levels[step - 2], [key], "left_anti")
-        reached = _vote(newest, key)
-        if reached.is_empty:
-            return {number: level.frame for number, level in levels.items()}
-        _log.info("Step %d reached further groups", step)
-        levels[step] = reached
-        newest = join(gaps, reached, [key])
-
-
-def _take_earliest(gaps: DataFrame, levels: dict[int, DataFrame]) -> DataFrame:
-    """Fill each gap from whichever of its two groups was reached first."""
-    offers = []
-    for key in _KEYS:
-        reached = [
-            level.select(key, F.struct(F.lit(step).alias(_STEP), _VALUE).alias(f"{key}_offer"))
-            for step, level in levels.items()
-            if _key_of(step) == key
-        ]
-        if reached:
-            gaps = attach(gaps, reduce(DataFrame.union, reached), [key])
-            offers.append(f"{key}_offer")
-    earliest = gaps.withColumn("_offer", F.array_min(F.array(*offers)))
-    return earliest.where(F.col("_offer").isNotNull()).select(*_KEYS, N_ROWS, "_offer.*")
+    return JoinSide.computed(modes.where(F.isnotnull("_mode")))
+
+
+def _step_by_join(cells: DataFrame, modes: JoinSide, step: int) -> DataFrame:
+    mode = F.col("_mode")
+    offered = join(cells, modes, [_key_of(step)], "left")
+    return _accept(offered, mode, F.when(mode.isNotNull(), step))
+
+
+def _step_in_one_task(cells: DataFrame, step: int) -> DataFrame:
+    """``_vote`` and ``_step_by_join`` as windows, which chain without repeating their input.
+
+    Counting on from the voters' step keeps constants out, so all jobs share their compiled code.
+    """
+    key, value = F.col(_key_of(step)), F.col(_VALUE)
+    votes = F.sum(N_ROWS).over(Window.partitionBy(key, value))
+    standing = F.when(key.isNotNull() & value.isNotNull(), F.struct(-votes, _VALUE, _STEP))
+    leader = F.min("_standing").over(Window.partitionBy(key))
+    offered = cells.withColumn("_standing", standing).withColumn("_leader", leader)
+    return _accept(offered, F.col("_leader")[_VALUE], F.col("_leader")[_STEP] + 1)
+
+
+def _accept(cells: DataFrame, value: Column, step: Column) -> DataFrame:
+    """Fill the gaps that are offered a value."""
+    filled = cells.withColumns({_VALUE: F.coalesce(_VALUE, value), _STEP: F.coalesce(_STEP, step)})
+    return filled.select(*_KEYS, _VALUE, N_ROWS, _STEP)
 
 
 def _key_of(step: int) -> str:

@@ -1,14 +1,17 @@
 """Connected components and the fill that repeats until it is stable."""
 
 import random
+from pathlib import Path
 
 import pytest
 
+from reviewprep.operators import propagation
 from reviewprep.operators.components import component_roots
 from reviewprep.operators.propagation import fill_until_stable
 from reviewprep.queries.products import impute_until_stable
+from reviewprep.scratch import shared_folder
 from tests import brute_force
-from tests.support import assert_same_rows, frame, read_rows
+from tests.support import assert_same_rows, frame, physical_plan, read_rows
 
 
 def test_components_of_long_chains_hubs_and_cycles(spark):
@@ -25,10 +28,10 @@ def test_components_of_long_chains_hubs_and_cycles(spark):
 
 def _assert_fills_like_brute_force(spark, rows):
     table = frame(spark, "a int, b int, value int", rows)
-    assert_same_rows(
-        fill_until_stable(table, "value", "a", "b", "marker"),
-        [(*row[:2], *end) for row, end in zip(rows, brute_force.fill_until_stable(rows))],
-    )
+    filled = fill_until_stable(table, "value", "a", "b", "marker")
+    ends = brute_force.fill_until_stable(rows)
+    assert_same_rows(filled, [(*row[:2], *end) for row, end in zip(rows, ends)])
+    return filled
 
 
 def test_two_values_meet_in_the_middle_of_a_chain(spark):
@@ -36,6 +39,21 @@ def test_two_values_meet_in_the_middle_of_a_chain(spark):
     _assert_fills_like_brute_force(spark, [(0, None, 7), *chain, (None, 23, 3)])
 
 
+def test_a_long_chain_leaves_a_short_plan_and_one_table_of_gaps(spark):
+    rows = [(0, None, 7), *[(link + step, link, None) for link in range(120) for step in (0, 1)]]
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.glob("gaps-*"))
+    filled = _assert_fills_like_brute_force(spark, rows)
+    assert "Union" not in physical_plan(filled)
+    assert len(set(folder.glob("gaps-*")) - before) == 1
+
+
+def test_steps_too_large_for_one_task_give_the_same_fills(spark, monkeypatch):
+    monkeypatch.setattr(propagation, "_GAPS_PER_TASK", 0)
+    chain = [(link + step, link, None) for link in range(5) for step in (0, 1)]
+    _assert_fills_like_brute_force(spark, [(0, None, 7), *chain, *chain[:4], (None, 4, 3)])
+
+
 def test_earlier_fills_vote_in_later_steps(spark, either_join):
     rows = [(1, None, 9), (1, 5, None), (1, 5, None), (2, 5, 4), (3, 5, None), (3, 6, None)]
     _assert_fills_like_brute_force(spark, [*rows, (None, 6, None), (None, None, None)])
