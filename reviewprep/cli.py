@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from reviewprep.plans.folder_jobs import run_folder
 from reviewprep.plans.steps import DEFAULTS, Settings
-from reviewprep.schemas import RAW_COLUMNS, SPLIT, SPLITS
+from reviewprep.schemas import SPLIT, SPLITS
 from reviewprep.session import build_session
 
 
@@ -19,7 +19,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--missing-val-report", action="store_true", help="print each split's missing values")
     add("--preprocess", action="store_true", help="write each split's features as CSV")
     add("--output", default="preprocessing_output", help="folder to replace (%(default)s)")
-    add("--infer-schema", action="store_true", help="infer types, and keep further columns")
+    add("--infer-schema", action="store_true", help="infer types, and cover every column")
     add("--multi-line", action="store_true", help="allow line breaks inside quoted fields")
     add("--cap-fraction", type=float, default=DEFAULTS.cap_fraction, help="percentile for lengths")
     add("--max-symbol-runs", type=int, help="runs of symbols to delete per text (all)")
@@ -28,9 +28,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _print_report(report: DataFrame) -> None:
-    by_split = report.groupBy("kind", "column_name").pivot(SPLIT, list(SPLITS)).sum("n_missing")
+    labels = [name for name in ("kind", "column_name", "inferred_type") if name in report.columns]
+    by_split = report.groupBy(labels).pivot(SPLIT, list(SPLITS)).sum("n_missing")
     print("Missing values")
-    by_split.orderBy("kind", "column_name").show(len(RAW_COLUMNS), truncate=False)
+    by_split.orderBy(labels).show(report.count(), truncate=False)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewprep.operators.profiling import missing_report
-from reviewprep.plans.inferred import read_inferred_reviews
-from reviewprep.plans.preparation import prepare
-from reviewprep.plans.steps import DEFAULTS, Settings
-from reviewprep.schemas import RAW_COLUMNS, SPLIT, SPLITS
+from reviewprep.plans.inferred import clean_inferred_reviews
+from reviewprep.plans.preparation import prepare_cleaned, select_features
+from reviewprep.plans.steps import DEFAULTS, RESERVED_NAMES, Settings, clean_reviews
+from reviewprep.schemas import FEATURE_COLUMNS, RAW_COLUMNS, SPLIT, SPLITS, TEXT_COLUMNS
 from reviewprep.scratch import checkpoint, stage
 from reviewprep.sources.folder import DEFAULT_ROUTES, ROLES, DataFolder
+from reviewprep.sources.inference import infer_shard_types, inferred_missing_report
 from reviewprep.sources.lookups import Lookups
 from reviewprep.sources.shards import Shards
 from reviewprep.sources.split_csv import read_split_csv, write_split_csv
@@ -49,6 +50,47 @@ class FolderRun:
         )
 
 
+class _DeclaredReading:
+    """The shards under the review schema. Each is parsed once and each text cleaned once."""
+
+    def __init__(self, shards: Shards, settings: Settings, both_jobs: bool):
+        self._settings = settings
+        self._raw = shards.read().drop("file_name")
+        self._cleaned = None
+        if both_jobs:
+            # The report needs only to know which raw values are there.
+            stubs = [F.left(c, F.lit(0)).alias(c) if c in TEXT_COLUMNS else c for c in RAW_COLUMNS]
+            self._cleaned = self._clean(self._raw.withColumn("raw", F.struct(stubs)))
+            self._raw = self._cleaned.select(SPLIT, "raw.*")
+
+    def report(self) -> DataFrame:
+        return missing_report(self._raw, [SPLIT])
+
+    def features(self, lookups: Lookups) -> DataFrame:
+        cleaned = self._clean(self._raw) if self._cleaned is None else self._cleaned
+        return select_features(prepare_cleaned(cleaned, lookups, self._settings))
+
+    def _clean(self, records: DataFrame) -> DataFrame:
+        return stage(clean_reviews(records, self._settings), "cleaned-reviews")
+
+
+class _InferredReading:
+    """The shards with the columns and types they really have. One scan infers and reports."""
+
+    def __init__(self, shards: Shards, settings: Settings):
+        self._shards, self._settings = shards, settings
+        self._types = checkpoint(infer_shard_types(shards))
+
+    def report(self) -> DataFrame:
+        return inferred_missing_report(self._types)
+
+    def features(self, lookups: Lookups) -> DataFrame:
+        cleaned = clean_inferred_reviews(self._shards, self._types, self._settings)
+        usual = (SPLIT, "review_date", *FEATURE_COLUMNS, *RESERVED_NAMES)
+        further = [name for name in cleaned.columns if name not in usual]
+        return select_features(prepare_cleaned(cleaned, lookups, self._settings), further)
+
+
 def run_folder(
     spark: SparkSession,
     data_folder: str,
@@ -66,7 +108,8 @@ def run_folder(
 
     All inputs are checked before any work starts. The report goes to ``deliver_report`` before the
     preprocessing begins, so it is there to look at even if that fails. With the declared schema,
-    each shard is parsed once, whichever jobs run.
+    each shard is parsed once, whichever jobs run. With ``infer_schema``, both jobs cover every
+    column that the files have.
     """
     if not (report or preprocess):
         return FolderRun()
@@ -77,24 +120,20 @@ def run_folder(
     shards = Shards.open(spark, folder.having(*SPLITS), multi_line)
     _log.info("Reading %d shards from %s", len(shards.files), data_folder)
 
-    records = shards.read().drop("file_name")
-    if report and preprocess and not infer_schema:
-        records = stage(records, "records")
+    if infer_schema:
+        reading = _InferredReading(shards, settings)
+    else:
+        reading = _DeclaredReading(shards, settings, both_jobs=report and preprocess)
 
     counts = None
     if report:
-        counts = checkpoint(missing_report(records, [SPLIT]))
+        counts = checkpoint(reading.report())
         if deliver_report is not None:
             deliver_report(counts)
     if not preprocess:
         return FolderRun(shards, counts)
 
-    if infer_schema:
-        records = read_inferred_reviews(shards)
-    extras = [name for name in records.columns if name not in (SPLIT, *RAW_COLUMNS)]
-    already_staged = report or infer_schema
-    lookups = Lookups.in_folder(spark, folder)
-    features = prepare(records, lookups, settings, keep=extras, read_once=not already_staged)
+    features = reading.features(Lookups.in_folder(spark, folder))
     _log.info("Statistics are fitted; writing features to %s", output_folder)
     write_split_csv(features, output_folder, expected=SPLITS)
     return FolderRun(shards, counts, read_split_csv(spark, output_folder, features.schema))

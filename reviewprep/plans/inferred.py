@@ -1,23 +1,44 @@
-"""Read reviews from shards that come without a declared schema."""
+"""Clean and fill reviews from shards that come without a declared schema."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewprep.operators.imputation import fill_by_type
 from reviewprep.plans import steps
-from reviewprep.schemas import LABEL, RAW_COLUMNS, RAW_REVIEW, SPLIT
+from reviewprep.schemas import FLAG_COLUMNS, KEY_COLUMNS, LABEL, RAW_REVIEW, SPLIT, TEXT_COLUMNS
 from reviewprep.scratch import stage
 from reviewprep.sources.inference import read_inferred
 from reviewprep.sources.shards import Shards
 
+# What identifies a review, or is cleaned or encoded by the preparation, which has its own rules for
+# their gaps. Together with the join keys, these are the only columns whose types are imposed.
+_OWN_RULES = ("_c0", "product_id", *TEXT_COLUMNS, "review_date")
+_IMPOSED = {name: RAW_REVIEW[name].dataType.simpleString() for name in (*_OWN_RULES, *KEY_COLUMNS)}
 
-def read_inferred_reviews(shards: Shards) -> DataFrame:
-    """Stack the shards with inferred types, and fill gaps outside train by those types.
 
-    Columns beyond the usual ones are kept. Like the ids and flags, they take the split's mean if
-    their type is fractional and its mode otherwise; only the label is never filled. Ids are read as
-    whole numbers however they are spelt, because the mean of two ids is no id.
+def clean_inferred_reviews(
+    shards: Shards, shard_types: DataFrame, settings: steps.Settings = steps.DEFAULTS
+) -> DataFrame:
+    """``clean_reviews`` of the shards in their inferred types, with gaps outside train filled.
+
+    The parent, the flags and all further columns keep the type that their values suggest. They take
+    the split's mean if that type is fractional and its mode otherwise; only the label is never
+    filled. Join keys are whole numbers however they are spelt, since the mean of two ids is no id.
     """
-    reviews = stage(read_inferred(shards, RAW_REVIEW, steps.RESERVED_NAMES), "inferred-reviews")
-    further = [name for name in reviews.columns if name not in (SPLIT, LABEL, *RAW_COLUMNS)]
-    filled = fill_by_type(reviews.where(~steps.is_train()), [*steps.FILLS, *further], [SPLIT])
-    return reviews.where(steps.is_train()).unionByName(filled)
+    required = _IMPOSED | dict.fromkeys(FLAG_COLUMNS)
+    reviews = read_inferred(shards, required, steps.RESERVED_NAMES, shard_types)
+    reviews = stage(steps.clean_reviews(reviews, settings), "inferred-reviews")
+    unfilled = (SPLIT, LABEL, *_OWN_RULES, *steps.RESERVED_NAMES)
+    by_type = [name for name in reviews.columns if name not in unfilled]
+    filled = fill_by_type(reviews.where(~steps.is_train()), by_type, [SPLIT])
+    flags = {flag: _as_letter(reviews.schema[flag]) for flag in FLAG_COLUMNS}
+    return reviews.where(steps.is_train()).unionByName(filled).withColumns(flags)
+
+
+def _as_letter(flag: T.StructField) -> Column:
+    """A flag as the text that the encoding expects, in which true is 'Y'."""
+    value = F.col(flag.name)
+    if flag.dataType == T.BooleanType():
+        return F.when(value, "Y").when(~value, "N")
+    return value.cast("string")

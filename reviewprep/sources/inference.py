@@ -1,29 +1,33 @@
 """Infer column types from the shards' own values, for exports without a declared schema."""
 
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reviewprep.functions.names import named
 from reviewprep.functions.parsing import narrowest_type, parse_as, whole_number, widest_type
+from reviewprep.operators.profiling import CATEGORICAL, NUMERIC
 from reviewprep.schemas import SPLIT, text_schema
 from reviewprep.sources.shards import Shards
 
 
 def read_inferred(
-    shards: Shards, required: T.StructType | None = None, reserved: Collection[str] = ()
+    shards: Shards,
+    required: Mapping[str, str | None] | None = None,
+    reserved: Collection[str] = (),
+    shard_types: DataFrame | None = None,
 ) -> DataFrame:
     """``split`` and every column that any shard has, in its ``stacked_types``.
 
-    The ``required`` columns come first and have the types given there. A widened column that must
-    be a bigint keeps every value that denotes a whole number, such as '12.0', so one stray value
-    costs that value and not the column. No other column may have a ``reserved`` name.
+    The ``required`` columns come first, even if absent, in the SQL type given or else in their
+    own. A widened column that must be a bigint keeps every value that denotes a whole number, such
+    as '12.0', so one stray value costs that value and not the column. No other column may have a
+    ``reserved`` name. Passing the result of ``infer_shard_types`` saves a scan.
     """
-    inferred = stacked_types(infer_shard_types(shards))
-    wanted = {field.name: field.dataType.simpleString() for field in required or ()}
+    inferred = stacked_types(infer_shard_types(shards) if shard_types is None else shard_types)
+    wanted = {name: own or inferred.get(name, "string") for name, own in (required or {}).items()}
     further = {name: own for name, own in inferred.items() if name not in wanted}
     uses = Counter(name.lower() for name in (SPLIT, "file_name", *reserved, *wanted, *further))
     if clashes := [name for name in further if uses[name.lower()] > 1]:
@@ -45,21 +49,22 @@ def infer_shard_types(shards: Shards) -> DataFrame:
 
     ``position`` counts from 1 and ``n_values`` counts the non-empty fields there; without any, the
     type is 'string'. ``has_fractions`` tells real fractions from whole numbers spelt like '12.0'.
-    One scan serves all files, and only counts per type are shuffled.
+    ``n_records`` counts a file's records, in the row of its first column; elsewhere it is 0. One
+    scan serves all files, and only counts per type are shuffled.
     """
     text = F.col("text")
     fraction = (F.col("type") == "double") & whole_number(text).isNull()
     found = (
         shards.records()
         .select("file_name", F.posexplode("fields").alias("index", "text"))
-        .where(text.isNotNull())
-        .withColumn("type", narrowest_type(text))
+        .withColumn("type", F.when(text.isNotNull(), narrowest_type(text)))
         .groupBy("file_name", "index", "type")
-        .agg(F.count("*").alias("n_values"), F.bool_or(fraction).alias("has_fractions"))
+        .agg(F.count("*").alias("n_fields"), F.bool_or(fraction).alias("has_fractions"))
         .groupBy("file_name", "index")
         .agg(
             F.collect_set("type").alias("types"),
-            F.sum("n_values").alias("n_values"),
+            F.sum(F.when(F.isnotnull("type"), F.col("n_fields"))).alias("n_values"),
+            F.sum(F.when(F.col("index") == 0, F.col("n_fields"))).alias("n_records"),
             F.bool_or("has_fractions").alias("has_fractions"),
         )
     )
@@ -74,6 +79,39 @@ def infer_shard_types(shards: Shards) -> DataFrame:
         widest_type(F.col("types")).alias("inferred_type"),
         F.coalesce("n_values", F.lit(0)).alias("n_values"),
         F.coalesce("has_fractions", F.lit(False)).alias("has_fractions"),
+        F.coalesce("n_records", F.lit(0)).alias("n_records"),
+    )
+
+
+def inferred_missing_report(shard_types: DataFrame) -> DataFrame:
+    """Per split that has records, every column of its headers with its type and its gaps.
+
+    ``inferred_type`` is the widest among the split's files that have a value there, and decides the
+    ``kind``. ``n_missing`` counts the ``n_rows`` whose field is empty or missing, or whose file
+    lacks the column. Of two columns with one name the first counts, and nameless ones are left out.
+    """
+    first_of_name = F.min(F.struct("position", "inferred_type", "n_values", "n_records"))
+    n_rows = F.sum("n_records").over(Window.partitionBy(SPLIT))
+    is_numeric = F.col("inferred_type").isin("int", "bigint", "double")
+    return (
+        shard_types.where(F.col("column_name") != "")
+        .groupBy(SPLIT, "file_name", "column_name")
+        .agg(first_of_name.alias("own"))
+        .select(SPLIT, "column_name", "own.*")
+        .groupBy(SPLIT, "column_name")
+        .agg(
+            _widest_of_files().alias("inferred_type"),
+            *[F.sum(name).alias(name) for name in ("n_values", "n_records")],
+        )
+        .select(
+            SPLIT,
+            "column_name",
+            "inferred_type",
+            F.when(is_numeric, NUMERIC).otherwise(CATEGORICAL).alias("kind"),
+            n_rows.alias("n_rows"),
+            (n_rows - F.col("n_values")).alias("n_missing"),
+        )
+        .where(F.col("n_rows") > 0)
     )
 
 
@@ -83,7 +121,7 @@ def stacked_types(shard_types: DataFrame) -> dict[str, str]:
     Files without a value in the column have no say. A floating-point column without any fraction
     is reported as 'whole': exporters spell integer columns that way as soon as they have a gap.
     """
-    widest = widest_type(F.collect_set(F.when(F.col("n_values") > 0, F.col("inferred_type"))))
+    widest = _widest_of_files()
     stacked = F.when((widest == "double") & ~F.bool_or("has_fractions"), "whole").otherwise(widest)
     columns = (
         shard_types.where(F.col("column_name") != "")
@@ -92,3 +130,7 @@ def stacked_types(shard_types: DataFrame) -> dict[str, str]:
     )
     rows = sorted(columns.collect(), key=lambda row: (row.position, row.column_name))
     return {row.column_name: row.type for row in rows}
+
+
+def _widest_of_files() -> Column:
+    return widest_type(F.collect_set(F.when(F.col("n_values") > 0, F.col("inferred_type"))))

@@ -100,6 +100,37 @@ def test_inference_keeps_further_columns_and_fills_them_by_type(spark, data, out
     )
 
 
+def test_review_columns_keep_their_inferred_type_and_are_filled_by_it(spark, output, tmp_path):
+    header = ",product_parent,vine,marketplace_id,product_category_id\n"
+    files = {name: text for name, text in FILES.items() if name.endswith(".json")}
+    files |= {"train": header, "validation": header}
+    files["test"] = f"{header}1,1.5,True,1,1\n2,,,1,1\n3,2.5,true,1,1\n4,2,False,1,1\n"
+    folder = write_files(tmp_path / "typed", files)
+    written = folder_jobs.preprocess_folder(spark, folder, str(output), infer_schema=True)
+    assert_same_rows(
+        written.select("_c0", "product_parent", "vine", "verified_purchase"),
+        [(1, 1.5, 1, 0), (2, 2.0, 1, 0), (3, 2.5, 1, 0), (4, 2.0, 0, 0)],
+    )
+
+
+def test_the_inferred_report_covers_every_column_that_the_files_have(spark, data, capsys):
+    write_files(Path(data), {"test-2.csv": ",stars,stars,\n6,3000000000,x,y\n"})
+    report = folder_jobs.report_missing_values(spark, data, infer_schema=True)
+    assert report.count() == 12 + 13
+    assert_same_rows(
+        report.where("column_name IN ('helpful', 'price', 'stars', 'review_date')"),
+        [
+            ("train", "helpful", "boolean", "categorical", 2, 0),
+            ("train", "review_date", "date", "categorical", 2, 0),
+            ("test", "review_date", "string", "categorical", 4, 1),
+            ("test", "price", "double", "numeric", 4, 2),
+            ("test", "stars", "bigint", "numeric", 4, 1),
+        ],
+    )
+    cli.main(["--path-to-data", data, "--missing-val-report", "--infer-schema"])
+    assert "price" in capsys.readouterr().out
+
+
 def test_inference_refuses_columns_that_would_be_overwritten(spark, data, output):
     write_files(Path(data), {"train-3.csv": ",Vine,weekday,free\n"})
     with pytest.raises(ValueError, match="taken: Vine, weekday$"):
