@@ -18,6 +18,8 @@ from reviewprep.sources.lookups import Lookups
 
 
 def data_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds the sample tables {name}")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

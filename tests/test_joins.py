@@ -41,7 +41,7 @@ def test_exact_copies_of_a_hot_key_are_spread_over_tasks(spark, no_broadcast, ho
 @pytest.mark.parametrize("content", ["id", "if(id < 2000, 0, id)"])
 def test_a_key_hot_on_both_sides_is_spread_from_a_single_partition(spark, no_broadcast, content):
     rows = spark.range(0, 32_000, numPartitions=16)
-    left, right = (rows.selectExpr("if(id < 2000, 0, id) key", f"{content} {name}") for name in "ab")
+    left, right = (rows.selectExpr("if(id < 2000, 0, id) key", f"{content} {c}") for c in "ab")
     with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
         loads = join(left, right, ["key"]).groupBy(F.spark_partition_id()).count().collect()
     assert sum(load["count"] for load in loads) == 4_030_000

@@ -180,6 +180,6 @@ def test_only_named_marketplaces_are_predicted_and_only_gaps_filled(spark):
 def test_two_hundred_marketplaces_are_told_apart(spark):
     words = ["".join(letters) for letters in itertools.product("abcdef", repeat=3)][:200]
     rows = [review(marketplace_id=n, review_body=f"{w} x{w} y{w}") for n, w in enumerate(words)]
-    names = JoinSide.stored(frame(spark, "marketplace_id long, marketplace string", enumerate(words)))
-    filled = fill_marketplace_from_language(reviews_frame(spark, rows), names)
+    names = frame(spark, "marketplace_id long, marketplace string", enumerate(words))
+    filled = fill_marketplace_from_language(reviews_frame(spark, rows), JoinSide.stored(names))
     assert_same_rows(filled.select("marketplace_id", "predicted_id"), [(n, n) for n in range(200)])

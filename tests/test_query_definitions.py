@@ -1,13 +1,16 @@
 """Every query that has a DuckDB definition returns exactly that."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from reviewprep.queries.__main__ import main
 from reviewprep.queries.catalog import TOPICS, queries_in
+from reviewprep.scratch import stage
 from tests.support import assert_matches_sql, data_dir, physical_plan, write_tables
 
 DEFINED = {
@@ -18,21 +21,50 @@ DEFINED = {
     if (sql := getattr(import_module(f"{topic.__name__}_sql"), name.upper(), None))
 }
 
-UNSCALABLE_STEPS = ("Python", "CartesianProduct", "NestedLoopJoin", "SinglePartition")
+# A single partition is harmless only where it gathers the tasks' partial aggregates.
+UNSCALABLE_STEP = re.compile(
+    r"Python|CartesianProduct|NestedLoopJoin|Exchange SinglePartition(?!.*\n.*(partial_|keys=\[\]))"
+)
+
+
+def _assert_scalable(result):
+    plan = physical_plan(result)
+    assert not UNSCALABLE_STEP.search(plan), plan
 
 
 def _check(spark, name, tables):
     query, sql = DEFINED[name]
+    tables = tables or data_dir("sf0.01")
     result = query(spark, tables)
+    _assert_scalable(result)
     assert_matches_sql(result, sql, tables)
-    plan = physical_plan(result)
-    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+
+
+@pytest.fixture(scope="module", autouse=True)
+def intermediate_plans_are_checked_too(spark):
+    """Look at the plan of everything that a query checkpoints, collects or writes on its way."""
+
+    def guard(patch, owner, action, frame_of):
+        original = getattr(owner, action)
+
+        def guarded(self, *args, **options):
+            _assert_scalable(frame_of(self))
+            return original(self, *args, **options)
+
+        patch.setattr(owner, action, guarded)
+
+    with pytest.MonkeyPatch.context() as patch:
+        for action in ("checkpoint", "collect"):
+            guard(patch, type(spark.range(0)), action, lambda frame: frame)
+        for action in ("parquet", "csv"):
+            guard(patch, DataFrameWriter, action, lambda writer: writer._df)
+        yield
 
 
 @pytest.fixture(scope="module")
 def checks(request, spark, odd_tables):
     """The selected comparisons, started side by side because each keeps barely one core busy."""
-    folders = {"sample": data_dir("sf0.01"), "odd": odd_tables}
+    folders = {"sample": None, "odd": odd_tables}
     selected = [
         (item.callspec.params["name"], item.callspec.params["data"])
         for item in request.session.items
@@ -46,6 +78,11 @@ def checks(request, spark, odd_tables):
     pool.shutdown(cancel_futures=True)
 
 
+def test_an_unscalable_step_is_noticed_before_it_is_staged(spark):
+    with pytest.raises(AssertionError, match="SinglePartition"):
+        stage(spark.range(9).selectExpr("rank() OVER (ORDER BY id) AS place"), "ranks")
+
+
 @pytest.mark.parametrize("data", ["sample", "odd"])
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_matches_its_definition_with_a_scalable_plan(checks, name, data):
@@ -54,7 +91,14 @@ def test_query_matches_its_definition_with_a_scalable_plan(checks, name, data):
 
 @pytest.mark.parametrize(
     "name",
-    ["prepare_with_product_fills", "product_families", "join_review_details", "orphan_keys"],
+    [
+        "prepare_with_product_fills",
+        "product_families",
+        "join_review_details",
+        "orphan_keys",
+        "impute_group_mode",
+        "product_fill_rules",
+    ],
 )
 def test_result_is_the_same_when_nothing_can_be_broadcast(spark, odd_tables, no_broadcast, name):
     query, sql = DEFINED[name]
@@ -86,3 +130,15 @@ def test_the_command_line_lists_and_runs_queries(spark, odd_tables, tmp_path, ca
     output = str(tmp_path / "result")
     main(["value_counts", "--tables", odd_tables, "--output", output])
     assert_matches_sql(spark.read.parquet(output), DEFINED["value_counts"][1], odd_tables)
+
+
+def test_a_second_run_resumes_in_the_work_folder(spark, odd_tables, tmp_path):
+    for output in ("first", "second"):
+        folders = ["--work", str(tmp_path / "work"), "--output", str(tmp_path / output)]
+        main(["stream_upsert_reviews", "--tables", odd_tables, *folders])
+        (batch,) = tmp_path.glob("work/current-reviews/table/*")
+        if output == "first":
+            written = set(batch.iterdir())
+    assert set(batch.iterdir()) == written
+    resumed = spark.read.parquet(str(tmp_path / "second"))
+    assert_matches_sql(resumed, DEFINED["stream_upsert_reviews"][1], odd_tables)
