@@ -17,11 +17,15 @@ FILTER_WIDTH = 5
 CHUNK_STRIDE = 128
 # Neighbouring chunks overlap by just enough for the filters to see every place in a text.
 CHUNK_LENGTH = CHUNK_STRIDE + FILTER_WIDTH - 1
-PADDING = 256
+
+# A narrow filter cannot see that a text repeats itself. So a byte has a second symbol, for where
+# the four bytes from it on occurred a short way before.
+ECHO, PADDING = 256, 512
+_ECHO_REACH = 32
 
 _EMBEDDING_SIZE, _FILTERS, _HIDDEN_UNITS = 8, 32, 16
-_CHUNKS_AT_ONCE = 24
-_TEXTS_PER_STEP, _CHUNKS_PER_STEP = 32, 4
+_CHUNKS_PER_READ, _CHUNKS_AT_ONCE = 384, 24
+_TEXTS_PER_STEP, _CHUNKS_PER_STEP, _SHORTENED_TEXTS = 32, 4, 4
 _LEARNING_RATE = 0.02
 
 
@@ -38,15 +42,19 @@ def chunk_starts(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def read_chunks(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One row of symbols for each start, padded from its text's end on."""
-    places = starts[:, None] + np.arange(CHUNK_LENGTH)
-    inside = places < ends[:, None]
-    chunks = np.full(places.shape, PADDING, np.int16)
-    chunks[inside] = data[places[inside]]
-    return chunks
+    places = starts + np.arange(CHUNK_LENGTH)[:, None]
+    inside = places < ends
+    spelt = np.zeros((CHUNK_LENGTH + 3, len(starts)), np.uint32)
+    spelt[:CHUNK_LENGTH][inside] = data[places[inside]]
+    fours = spelt[:-3] | spelt[1:-2] << 8 | spelt[2:-1] << 16 | spelt[3:] << 24
+    echoes = np.zeros(fours.shape, bool)
+    for distance in range(1, _ECHO_REACH + 1):
+        echoes[distance:] |= fours[distance:] == fours[:-distance]
+    return np.where(inside, spelt[:-3] + ECHO * echoes, PADDING).astype(np.int16).T
 
 
 class ByteNetwork(NamedTuple):
-    """The weights, about four thousand in all."""
+    """The weights, about six thousand in all."""
 
     embedding: np.ndarray
     filters: np.ndarray
@@ -61,7 +69,7 @@ class ByteNetwork(NamedTuple):
         inputs = FILTER_WIDTH * _EMBEDDING_SIZE
         hidden = random.normal(0, _FILTERS**-0.5, (_FILTERS, _HIDDEN_UNITS))
         weights = (
-            random.normal(0, 1, (PADDING + 1, _EMBEDDING_SIZE)),
+            random.normal(0, 0.3, (PADDING + 1, _EMBEDDING_SIZE)),
             random.normal(0, inputs**-0.5, (inputs, _FILTERS)),
             # All maxima are positive, so weights that sum to zero keep the units from dying.
             hidden - hidden.mean(axis=0),
@@ -75,11 +83,16 @@ class ByteNetwork(NamedTuple):
         """The probability for each of the texts that ``offsets`` delimit in ``data``."""
         text, starts = chunk_starts(np.diff(offsets))
         starts, ends, votes = starts + offsets[text], offsets[text + 1], np.zeros(len(text))
-        for first in range(0, len(text), _CHUNKS_AT_ONCE):
-            some = slice(first, first + _CHUNKS_AT_ONCE)
-            responses = self._respond(read_chunks(data, starts[some], ends[some]))
-            votes[some] = self._judge(responses.max(axis=0)) @ self.output
-        return _sigmoid(np.bincount(text, votes) / np.bincount(text) + self.output_bias)
+        for first in range(0, len(text), _CHUNKS_PER_READ):
+            some = slice(first, first + _CHUNKS_PER_READ)
+            votes[some] = self.votes(read_chunks(data, starts[some], ends[some]))
+        return _sigmoid(np.bincount(text, votes) / np.bincount(text))
+
+    def votes(self, chunks: np.ndarray) -> np.ndarray:
+        """The log odds that each chunk gives. Few are convolved at once, to stay in the cache."""
+        parts = np.split(chunks, range(_CHUNKS_AT_ONCE, len(chunks), _CHUNKS_AT_ONCE))
+        pooled = np.concatenate([self._respond(part).max(axis=0) for part in parts])
+        return self._judge(pooled) @ self.output + self.output_bias
 
     def gradient(self, chunks: np.ndarray, labels: np.ndarray) -> "ByteNetwork":
         """Of the mean log loss. ``chunks`` holds equally many consecutive rows for each label."""
@@ -121,8 +134,9 @@ def train(
 ) -> ByteNetwork:
     """Fit with Adam. Text n owns the next ``counts[n]`` rows of ``chunks``.
 
-    Each step draws a few texts and a few chunks of each. Without two different labels there is
-    nothing to learn, and the network gives every text the smoothed share of label 1.
+    Each step draws a few texts and a few chunks of each. Some are cut short, or the network would
+    take the sameness of a short text's padding for that of junk. Without two different labels there
+    is nothing to learn, and the network gives every text the smoothed share of label 1.
     """
     random = np.random.default_rng(seed)
     network = ByteNetwork.untrained((labels.sum() + 1) / (len(labels) + 2), random)
@@ -134,6 +148,8 @@ def train(
         texts = random.integers(len(labels), size=_TEXTS_PER_STEP)
         owners = np.repeat(texts, _CHUNKS_PER_STEP)
         drawn = chunks[firsts[owners] + random.integers(counts[owners])]
+        for row in range(0, _SHORTENED_TEXTS * _CHUNKS_PER_STEP, _CHUNKS_PER_STEP):
+            drawn[row : row + _CHUNKS_PER_STEP, random.integers(CHUNK_LENGTH) :] = PADDING
         rate = _LEARNING_RATE * min(1, 2 * (1 - step / (steps + 1)))
         rate *= (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         slopes = network.gradient(drawn, labels[texts])

@@ -36,6 +36,13 @@ def test_chunks_hold_every_window_of_a_text(length):
     assert seen >= set(range(max(1, length - FILTER_WIDTH + 1)))
 
 
+def test_bytes_that_repeat_what_came_just_before_have_symbols_of_their_own():
+    data = np.frombuffer(b"abcd abcd!", np.uint8)
+    (chunk,) = byte_network.read_chunks(data, np.array([0]), np.array([len(data)]))
+    assert (chunk[:10] - data).tolist() == [0] * 5 + [byte_network.ECHO] + [0] * 4
+    assert set(chunk[10:]) == {byte_network.PADDING}
+
+
 def test_the_gradient_matches_finite_differences():
     random = np.random.default_rng(0)
     shapes = [part.shape for part in ByteNetwork.untrained(0.5, random)]
@@ -43,7 +50,7 @@ def test_the_gradient_matches_finite_differences():
     chunks, labels = random.integers(0, 256, (4, CHUNK_LENGTH)), np.array([0, 1, 1, 0])
 
     def loss(weights):
-        scores = weights.score(chunks.ravel(), np.arange(5) * CHUNK_LENGTH)
+        scores = 1 / (1 + np.exp(-weights.votes(chunks)))
         return -np.log(np.where(labels, scores, 1 - scores)).mean()
 
     for name, slope in network.gradient(chunks, labels)._asdict().items():
