@@ -2,30 +2,31 @@
 
 import argparse
 from collections.abc import Sequence
+from types import ModuleType
 
 from reviewprep.queries.catalog import TOPICS, queries_in
 from reviewprep.scratch import WORK_FOLDER_SETTING
 from reviewprep.session import build_session, session_settings
 
 
-def _listing() -> str:
+def _listing(topics: Sequence[ModuleType]) -> str:
     lines = []
-    for topic in TOPICS:
+    for topic in topics:
         lines.append(f"\n{topic.__doc__}")
         lines += [f"  {name}\n      {query.__doc__}" for name, query in queries_in(topic).items()]
     return "\n".join(lines)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    queries = queries_in(*TOPICS)
-    parser = argparse.ArgumentParser(prog="python -m reviewprep.queries", description=__doc__)
+def main(argv: Sequence[str] | None = None, topics: Sequence[ModuleType] = TOPICS) -> None:
+    queries = queries_in(*topics)
+    parser = argparse.ArgumentParser(prog=f"python -m {topics[0].__package__}", description=__doc__)
     parser.add_argument("query", nargs="?", help="leave out to list the queries")
-    parser.add_argument("--tables", help="folder with reviews.parquet and the other tables")
+    parser.add_argument("--tables", help="folder with each table as <name>.parquet")
     parser.add_argument("--output", help="new folder for the result; without it, rows are shown")
     parser.add_argument("--work", help="folder for saved models, tables and streams to resume")
     options = parser.parse_args(argv)
     if options.query is None:
-        print(_listing())
+        print(_listing(topics))
         return
     if options.query not in queries:
         parser.error(f"there is no query {options.query}; leave the name out to list them")
