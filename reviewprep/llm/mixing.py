@@ -97,6 +97,8 @@ def plan_mix(
     """Plan one mix for each budget in ``shares``, given as fractions of the corpus's size.
 
     ``weight`` is an expression over a table with one row per ``source`` and its ``source_size``.
+    That table is the only one that passes through a single task.
+
     Sources share a budget by weight, but none is taken more than ``max_repeats`` times; the excess
     is shared among the others. What is taken of a source misses its target by half a document at
     most. Sizes are word counts, unless ``size_column`` holds others, such as token counts.
