@@ -1,4 +1,4 @@
-"""What a task does with one ZIP package: write it, cut up its indexes, or fetch records from it.
+"""What a task does with one ZIP package: write it, read its indexes, or fetch records from it.
 
 A package has the layout of WACZ. WARC files lie under ``archive/``, stored without ZIP compression
 so that each record has a byte range, and CDXJ indexes under ``indexes/``. Packages are reached
@@ -13,13 +13,12 @@ import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
 
-from reviewprep.llm.warc_records import Record, index_line, indexed_range
+from reviewprep.llm.warc_records import Record, index_fields, index_line
 from reviewprep.llm.zip_directory import DEFLATED, STORED, read_members
 
 _WARC_NAME, _INDEX_PATH = "pages.warc.gz", "indexes/index.cdxj"
@@ -29,8 +28,7 @@ _RAW_DEFLATE, _GZIP = -zlib.MAX_WBITS, 16 + zlib.MAX_WBITS
 
 _REQUEST_BYTES = 4 * 1024 * 1024
 _INDEX_REQUEST_BYTES = 256 * 1024
-_LARGEST_GAP = 16 * 1024
-_LINES_AT_ONCE = 65_536
+_LARGEST_GAP = 64 * 1024
 
 
 class IndexRange(NamedTuple):
@@ -108,20 +106,38 @@ def index_ranges(file: pa.NativeFile, max_bytes: int) -> Iterator[IndexRange]:
             yield IndexRange(first, last, start, min(start + step, last), layers, archives)
 
 
-def fetch_records(file: pa.NativeFile, part: IndexRange) -> Iterator[tuple[int, Record]]:
-    """The offset in the package and the content of each record that an index range names."""
+def index_entries(file: pa.NativeFile, part: IndexRange) -> Iterator[dict]:
+    """What an index range says of each record, with its ``offset`` counted in the package."""
     archives = dict(part.archives)
-
-    def place(line: bytes) -> tuple[int, int]:
-        name, offset, length = indexed_range(line)
-        first, size = archives[name.removeprefix("archive/")]
+    for fields in map(index_fields, filter(bytes.strip, _index_lines(file, part))):
+        first, size = archives[fields["filename"].removeprefix("archive/")]
+        offset, length = int(fields["offset"]), int(fields["length"])
         if not 0 <= offset <= offset + length <= size:
-            raise ValueError(f"The index points outside {name}")
-        return first + offset, first + offset + length
+            raise ValueError(f"The index points outside {fields['filename']}")
+        texts = {name: str(value) for name, value in fields.items() if value is not None}
+        yield texts | {"offset": first + offset, "length": length}
 
-    places = map(place, filter(bytes.strip, _index_lines(file, part)))
-    while wanted := sorted(islice(places, _LINES_AT_ONCE)):
-        yield from ((start, Record.parse(data)) for start, data in _read_ranges(file, wanted))
+
+def read_ranges(
+    file: pa.NativeFile, ranges: Iterable[tuple[int, int]]
+) -> Iterator[tuple[int, bytes]]:
+    """The start and bytes of each sorted range. Close neighbours are fetched in one request."""
+    run = []
+    for start, stop in ranges:
+        if run and (start - run[-1][1] > _LARGEST_GAP or stop - run[0][0] > _REQUEST_BYTES):
+            yield from _read_together(file, run)
+            run = []
+        run.append((start, stop))
+    if run:
+        yield from _read_together(file, run)
+
+
+def _read_together(
+    file: pa.NativeFile, run: Sequence[tuple[int, int]]
+) -> Iterator[tuple[int, bytes]]:
+    first = run[0][0]
+    data = file.read_at(max(stop for _, stop in run) - first, first)
+    return ((start, data[start - first : stop - first]) for start, stop in run)
 
 
 def _file_system(path: str) -> tuple[fs.FileSystem, str]:
@@ -177,19 +193,3 @@ def _lines(blocks: Iterable[bytes]) -> Iterator[bytes]:
         whole, line_end, rest = (rest + block).rpartition(b"\n")
         yield from io.BytesIO(whole + line_end)
     yield rest
-
-
-def _read_ranges(
-    file: pa.NativeFile, ranges: Sequence[tuple[int, int]]
-) -> Iterator[tuple[int, bytes]]:
-    """The start and bytes of each sorted range. Close neighbours are fetched in one request."""
-    requests = [[ranges[0]]]
-    for start, stop in ranges[1:]:
-        run = requests[-1]
-        if start - run[-1][1] > _LARGEST_GAP or stop - run[0][0] > _REQUEST_BYTES:
-            requests.append(run := [])
-        run.append((start, stop))
-    for run in requests:
-        first = run[0][0]
-        data = file.read_at(max(stop for _, stop in run) - first, first)
-        yield from ((start, data[start - first : stop - first]) for start, stop in run)

@@ -133,7 +133,6 @@ def index_line(record: Record, filename: str, offset: int, length: int) -> bytes
     return f"{key} {timestamp} {json.dumps(fields)}\n".encode()
 
 
-def indexed_range(line: bytes) -> tuple[str, int, int]:
-    """The file name, offset and length in a CDXJ line."""
-    fields = json.loads(line.split(b" ", 2)[-1])
-    return fields["filename"], int(fields["offset"]), int(fields["length"])
+def index_fields(line: bytes) -> dict:
+    """The JSON part of a CDXJ line."""
+    return json.loads(line.split(b" ", 2)[-1])

@@ -1,23 +1,32 @@
 """Write and read WARC archives that are packaged as ZIP files (see ``packages``).
 
-To read a package, a task parses its ZIP directory and cuts its indexes into ranges. Spark deals
-those out, and each task fetches just the byte ranges of the records that its index lines name.
-Nothing is extracted, and one large package keeps many tasks busy.
+Reading has three steps. Tasks parse the ZIP directories and cut the indexes into ranges. Others
+turn those ranges into a table of records and their places, which can be filtered like any table.
+Spark then deals its rows out by position, and each task fetches just those byte ranges. Nothing is
+extracted, and one large package keeps many tasks busy.
 """
 
 import datetime
 import uuid
-from collections.abc import Iterator, Sequence
-from itertools import chain
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reviewprep.functions.names import all_named, named
 from reviewprep.llm.columns import utf8
-from reviewprep.llm.packages import IndexRange, fetch_records, index_ranges, opened, write_package
+from reviewprep.llm.packages import (
+    IndexRange,
+    index_entries,
+    index_ranges,
+    opened,
+    read_ranges,
+    write_package,
+)
 from reviewprep.llm.warc_records import REVISIT, Capture, Record, describe
 from reviewprep.operators.joins import attach
 from reviewprep.scratch import stage
@@ -35,6 +44,13 @@ _INDEX_RANGES = pa.schema(
         "archives": pa.map_(pa.string(), pa.list_(pa.int64())),
     }
 )
+_ENTRIES = pa.schema(
+    {
+        "path": pa.string(),
+        **dict.fromkeys(["offset", "length"], pa.int64()),
+        **dict.fromkeys(["url", "mime", "status", "digest"], pa.string()),
+    }
+)
 _RECORDS = pa.schema(
     {
         "path": pa.string(),
@@ -117,42 +133,55 @@ def list_packages(spark: SparkSession, folder: str) -> DataFrame:
     return reader.load(literal_path(folder)).select("path")
 
 
-def read_packages(packages: DataFrame, index_bytes_per_task: int = 1 << 22) -> DataFrame:
-    """One row for each indexed record of the packages in the column ``path``.
+def read_index(packages: DataFrame, bytes_per_task: int = 1 << 24) -> DataFrame:
+    """One row for each indexed record of the packages in the column ``path``. None is read yet.
 
-    A row has the package's ``path`` and the ``offset`` in it, ``record_type``, ``record_id``,
-    ``date``, ``url``, ``page_id``, ``refers_to``, ``refers_to_page_id``, ``payload_digest`` and
-    ``payload``, as it was sent. The digest is computed from the payload as read. A revisit has no
-    payload and the digest that it states; see ``resolve_revisits``. Absent headers give nulls.
+    A row has the package's ``path``, the record's ``offset`` and ``length`` in it, and the ``url``,
+    ``mime``, ``status`` and ``digest`` that the index states. A compressed index cannot be cut, and
+    is read by one task.
 
-    Records may be gzipped or plain. A compressed index cannot be cut, and is read by one task. Null
-    paths are ignored and repeated ones read once. A package that is damaged, lacks an index or
+    Null paths are ignored and repeated ones read once. A package that is damaged, lacks an index or
     holds a ZIP-compressed WARC file fails the job with an error that names it.
     """
 
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            with opened(path) as file:
-                parts = [(path, *part) for part in index_ranges(file, index_bytes_per_task)]
-            yield pa.RecordBatch.from_struct_array(pa.array(parts, pa.struct(_INDEX_RANGES)))
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for row in _rows(batches):
+            with opened(row["path"]) as file:
+                yield from (row | part._asdict() for part in index_ranges(file, bytes_per_task))
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, n_bytes = [], 0
-        for part in (part for batch in batches for part in batch.to_pylist()):
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for part in _rows(batches):
             with opened(path := part.pop("path")) as file:
-                for offset, record in fetch_records(file, IndexRange(**part)):
-                    rows.append({"path": path, "offset": offset} | describe(record))
-                    n_bytes += len(record.block) + _ROW_OVERHEAD
-                    if n_bytes >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, _RECORDS)
-                        rows, n_bytes = [], 0
-        yield pa.RecordBatch.from_pylist(rows, _RECORDS)
+                yield from (one | {"path": path} for one in index_entries(file, IndexRange(**part)))
 
-    # An index range is a tiny row that stands for much work, so the number of tasks is fixed.
-    tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    paths = packages.select("path").dropna().repartition(tasks, "path").distinct()
-    parts = paths.mapInArrow(locate, from_arrow_schema(_INDEX_RANGES))
-    return parts.repartition(tasks, "path", "start").mapInArrow(fetch, from_arrow_schema(_RECORDS))
+    parts = _map_rows(_dealt(packages.select("path").dropna()).distinct(), locate, _INDEX_RANGES)
+    return _map_rows(_dealt(parts, "start"), entries, _ENTRIES)
+
+
+def fetch_records(index: DataFrame, bytes_per_task: int = 1 << 23) -> DataFrame:
+    """The record, gzipped or plain, that each row of ``read_index`` points to.
+
+    A row has ``path``, ``offset``, ``record_type``, ``record_id``, ``date``, ``url``, ``page_id``,
+    ``refers_to``, ``refers_to_page_id``, ``payload_digest`` and ``payload``, as it was sent. The
+    digest is computed from the payload as read. A revisit has no payload and the digest that it
+    states; see ``resolve_revisits``. Absent headers give nulls, and rows without a place nothing.
+    """
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for path, rows in groupby(_rows(batches), itemgetter("path")):
+            ranges = ((row["offset"], row["offset"] + row["length"]) for row in rows)
+            with opened(path) as file:
+                for offset, data in read_ranges(file, ranges):
+                    yield {"path": path, "offset": offset} | describe(Record.parse(data))
+
+    places = index.select("path", "offset", "length").dropna()
+    stretches = _dealt(places, F.floor(F.col("offset") / bytes_per_task))
+    return _map_rows(stretches.sortWithinPartitions("path", "offset"), fetch, _RECORDS)
+
+
+def read_packages(packages: DataFrame) -> DataFrame:
+    """All indexed records of the packages in the column ``path``; see ``fetch_records``."""
+    return fetch_records(read_index(packages))
 
 
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
@@ -169,3 +198,31 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
         .dropDuplicates(["refers_to"])
     )
     return others.unionByName(attach(revisits, originals, ["refers_to"]))
+
+
+def _dealt(places: DataFrame, *within_package: Column | str) -> DataFrame:
+    """Places are tiny rows that stand for much work, so their number of tasks is fixed."""
+    tasks = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return places.repartition(tasks, "path", *within_package)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _map_rows(
+    frame: DataFrame, read: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: pa.Schema
+) -> DataFrame:
+    """Run ``read`` on each partition, and send its rows back in batches of bounded size."""
+
+    def batched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, n_bytes = [], 0
+        for row in read(batches):
+            rows.append(row)
+            n_bytes += _ROW_OVERHEAD + len(row.get("payload") or b"")
+            if n_bytes >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, n_bytes = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+    return frame.mapInArrow(batched, from_arrow_schema(schema))

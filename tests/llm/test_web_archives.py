@@ -9,10 +9,12 @@ import pyarrow as pa
 import pytest
 
 from reviewprep.llm import queries
-from reviewprep.llm.packages import fetch_records, index_ranges, opened, write_package
+from reviewprep.llm.packages import index_entries, index_ranges, opened, read_ranges, write_package
 from reviewprep.llm.warc_records import Capture, Record, describe
 from reviewprep.llm.web_archives import (
+    fetch_records,
     list_packages,
+    read_index,
     read_packages,
     resolve_revisits,
     write_packages,
@@ -28,8 +30,9 @@ PLAIN_RECORD += b"Content-Length: 5\r\n\r\nhello\r\n\r\n"
 
 def _payloads(path, index_bytes=1 << 20):
     with opened(str(path)) as file:
-        parts = index_ranges(file, index_bytes)
-        return [describe(one)["payload"] for part in parts for _, one in fetch_records(file, part)]
+        found = [e for part in index_ranges(file, index_bytes) for e in index_entries(file, part)]
+        ranges = sorted((one["offset"], one["offset"] + one["length"]) for one in found)
+        return [describe(Record.parse(data))["payload"] for _, data in read_ranges(file, ranges)]
 
 
 def _foreign_package(path, index="i.cdx", warc_method=zipfile.ZIP_STORED, offset=0):
@@ -102,7 +105,7 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path, either_join):
     pages = frame(spark, f"{PAGES}, payload int", [(*row, 1) for row in rows])
     manifest = write_packages(pages, str(tmp_path), package_bytes=30_000)
     (tmp_path / "left-by-a-lost-task.wacz").write_bytes(b"PK")
-    records = resolve_revisits(read_packages(manifest.union(manifest), 500))
+    records = resolve_revisits(fetch_records(read_index(manifest.union(manifest), 500), 1000))
     expected = [
         (3, "http://a.org/x%20y%0D%0A", "revisit", 2, tricky.encode()),
         (2, "about:blank", "response", None, tricky.encode()),
@@ -121,6 +124,18 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path, either_join):
         assert archive.count(b"WARC-Record-ID") == n_records < len(rows)
 
 
+def test_only_the_records_chosen_from_the_index_are_read(spark, tmp_path):
+    pages = frame(spark, PAGES, [(n, f"http://a.org/{n}", f"page {n}") for n in range(3)])
+    index = read_index(write_packages(pages.coalesce(1), str(tmp_path)))
+    for entry in index.where("url != 'http://a.org/1'").collect():
+        # The other records are destroyed on purpose.
+        with open(entry.path.removeprefix("file:"), "r+b") as package:
+            package.seek(entry.offset)
+            package.write(bytes(entry.length))
+    chosen = index.where("url = 'http://a.org/1' AND mime = 'text/html' AND status = '200'")
+    assert tuples(fetch_records(chosen).select("payload")) == [(b"page 1",)]
+
+
 def test_small_payloads_can_be_kept_as_responses(spark, tmp_path):
     pages = frame(spark, PAGES, [(n, "u", "x" * (n // 2)) for n in range(4)])
     records = read_packages(write_packages(pages, str(tmp_path), min_revisit_bytes=1))
