@@ -161,7 +161,7 @@ def _equi_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, tasks: int | None = None
 ) -> DataFrame:
     """Like joining on a list of names, but without moving the keys to the front."""
-    twins = {key: f"_right_{key}" for key in keys}
+    twins = {key: f"{_unused_prefix(left, right)}right_{key}" for key in keys}
     right = right.withColumnsRenamed(twins)
     ours, theirs = _typed_keys(left, keys), _typed_keys(right, list(twins.values()))
     if tasks is not None:
@@ -170,6 +170,12 @@ def _equi_join(
     return left.join(right, equal, how).drop(*twins.values())
 
 
+def _unused_prefix(*frames: DataFrame) -> str:
+    """More underscores than any column begins with, for the names of working columns."""
+    names = [name for frame in frames for name in frame.columns]
+    return "_" * (1 + max(len(name) - len(name.lstrip("_")) for name in names))
+
+
 def _shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -217,28 +223,33 @@ def _salted_join(
     if multiplies is None:
         return _equi_join(left, right, keys, how)
 
+    prefix = _unused_prefix(left, right)
+    hot = hot.toDF(*[prefix + name for name in hot.columns])
+    key_hash, content = f"{prefix}_key_hash", f"{prefix}_content"
+
     def salted(frame: DataFrame, own: str, other: str) -> DataFrame:
         cuts, other_cuts = (F.greatest(f"{side}_cuts", F.lit(1)) for side in (own, other))
         marked = (
-            frame.withColumn("_key_hash", _key_hash(frame, keys))
-            .join(F.broadcast(hot), "_key_hash", "left")
-            .withColumn("_content", F.when(cuts > 1, _content_hash(frame)).otherwise(0))
+            frame.withColumn(key_hash, _key_hash(frame, keys))
+            .join(F.broadcast(hot), key_hash, "left")
+            .withColumn(content, F.when(cuts > 1, _content_hash(frame)).otherwise(0))
         )
         # Both salts are the same when a lost task runs again. The first leaves the exact copies in
         # one input partition together, which is harmless unless they multiply. Then rows take
         # turns instead, in an order that does not depend on how they arrived.
-        salt = F.xxhash64("_content", F.spark_partition_id())
+        salt = F.xxhash64(content, F.spark_partition_id())
         if multiplies:
-            marked = marked.sortWithinPartitions("_key_hash", "_content")
+            marked = marked.sortWithinPartitions(key_hash, content)
             salt = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
         return (
             marked.withColumn(f"{own}_piece", F.pmod(salt, cuts))
             .withColumn(f"{other}_piece", F.explode(F.sequence(F.lit(0), other_cuts - 1)))
-            .drop("_content", *hot.columns)
+            .drop(content, *hot.columns)
         )
 
-    salts = ["_left_piece", "_right_piece"]
-    left, right = salted(left, "_left", "_right"), salted(right, "_right", "_left")
+    sides = [f"{prefix}_left", f"{prefix}_right"]
+    left, right = salted(left, *sides), salted(right, *reversed(sides))
+    salts = [f"{side}_piece" for side in sides]
     # Adaptive execution sizes tasks by their input, and would merge pieces that put out far more.
     tasks = _shuffle_partitions(left) if multiplies else None
     return _equi_join(left, right, [*keys, *salts], how, tasks).drop(*salts)

@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import logging
+import re
 import tempfile
 import uuid
 
@@ -70,6 +71,12 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
     return _stage_in(temporary_folder(frame.sparkSession, label), frame)
 
 
+def in_fixed_order(frame: DataFrame, label: str) -> DataFrame:
+    """``frame`` with rows that a retried task sees in the same order; staged if it was shuffled."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return stage(frame, label) if re.search(r"\bExchange\b", plan) else frame
+
+
 class Relay:
     """Stages the successive states of a loop, and keeps only the latest on disk."""
 

@@ -57,6 +57,13 @@ def test_rows_meet_in_the_same_task_in_whatever_order_they_arrive(spark, no_broa
     assert_same_rows(meetings(F.col("id")), meetings(59 - F.col("id")))
 
 
+def test_no_column_name_clashes_with_the_working_columns(spark, either_join):
+    names = ["_right_key", "_key_hash", "_content", "_left_piece", "__left_cuts"]
+    rows = spark.range(200).selectExpr("0 AS key", *[f"id AS {name}" for name in names])
+    joined = join(rows, spark.range(1).toDF("key"), ["key"])
+    assert_same_rows(joined, [(0, *[n] * len(names)) for n in range(200)])
+
+
 def test_known_counts_spare_the_pass_that_looks_for_hot_keys(spark, no_broadcast):
     unreadable = spark.range(9).select(F.raise_error("read too early").cast("long").alias("key"))
     statistics = spark.range(3).selectExpr("id AS key", "1000 AS n", "id AS value")

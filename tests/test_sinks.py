@@ -144,6 +144,12 @@ def test_a_finished_application_leaves_no_intermediate_results(tmp_path):
     assert list(tmp_path.glob("*")) and not list(tmp_path.glob("*/*"))
 
 
+def test_only_shuffled_rows_are_staged_to_fix_their_order(spark):
+    rows = spark.range(50).where("id > 5")
+    assert scratch.in_fixed_order(rows, "rows") is rows
+    assert "Exchange" not in physical_plan(scratch.in_fixed_order(rows.repartition(3), "rows"))
+
+
 def test_only_folders_made_by_this_application_can_be_removed(spark, tmp_path):
     Storage(spark, str(tmp_path)).remove_early(str(tmp_path))
     assert tmp_path.exists()
