@@ -1,6 +1,7 @@
 """Column expressions that the corpus operators share."""
 
 import math
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,7 +16,9 @@ def utf8(text: Column) -> Column:
 
 def word_count(text: Column) -> Column:
     """The number of runs between ASCII white space; null counts as empty."""
-    return F.zeroifnull(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))).cast("long")
+    # One letter for each word. ``regexp_count`` would build a list of them all, however long.
+    letters = F.regexp_replace(F.ltrim(text, F.lit(string.whitespace)), r"\S++\s*+", "w")
+    return F.zeroifnull(F.octet_length(letters)).cast("long")
 
 
 def is_finite_vector(vector: Column) -> Column:

@@ -53,7 +53,7 @@ class Mix:
         The columns are ``doc_id``, ``size``, ``source_size``, the source's ``target``, the size
         ``taken`` of the document, its number of ``copies``, ``source`` and the budget's ``share``.
         """
-        copies = _copies(F.col("draw"), F.col("rounds"), F.col("threshold"))
+        copies = _copies(F.col("draw"), F.col("epochs"), F.col("threshold"))
         return attach(self.measured, self.thresholds, ["origin"]).select(
             "doc_id",
             "size",
@@ -71,15 +71,15 @@ class Mix:
         if share not in self.shares:
             raise ValueError(f"The mix was planned for the shares {self.shares}, not {share}")
         rules = self.thresholds.where(F.col("share") == share)
-        rules = rules.select("origin", "rounds", "threshold")
-        origin, rounds, threshold, copy = (
+        rules = rules.select("origin", "epochs", "threshold")
+        origin, epochs, threshold, copy = (
             unused_name(documents, name) for name in [*rules.columns, "copy"]
         )
         keyed = documents.withColumn(origin, self.origin)
-        ruled = attach(keyed, rules.toDF(origin, rounds, threshold), [origin])
-        copies = _copies(self.draw, F.col(rounds), F.col(threshold)).cast("int")
+        ruled = attach(keyed, rules.toDF(origin, epochs, threshold), [origin])
+        copies = _copies(self.draw, F.col(epochs), F.col(threshold)).cast("int")
         repeated = ruled.withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies)))
-        return repeated.drop(origin, rounds, threshold, copy)
+        return repeated.drop(origin, epochs, threshold, copy)
 
 
 def plan_mix(
@@ -125,14 +125,14 @@ def plan_mix(
     return Mix(shares, measured, thresholds.fillna({"threshold": 0}), origin, draw)
 
 
-def _copies(draw: Column, rounds: Column, threshold: Column) -> Column:
-    return rounds + (draw < threshold).cast("long")
+def _copies(draw: Column, epochs: Column, threshold: Column) -> Column:
+    return epochs + (draw < threshold).cast("long")
 
 
 def _targets(
     sources: DataFrame, weight: Column, shares: Sequence[float], max_repeats: int
 ) -> DataFrame:
-    """Each source's ``target`` per ``share``: whole ``rounds``, and a ``need`` beyond them.
+    """Each source's ``target`` per ``share``: whole ``epochs``, and a ``need`` beyond them.
 
     A target is the weight times a common level, or the cap if that is less. Sources reach their
     caps in order of cap per weight. Supposing any number of the first to be capped gives a level
@@ -153,12 +153,12 @@ def _targets(
         F.sum(own).over(budget) - F.zeroifnull(F.sum(own).over(earlier)),
     )
     target = F.least(cap.cast("double"), own * F.zeroifnull(F.max("level").over(budget)))
-    rounds = F.expr("cast(round(target) AS long) div greatest(source_size, 1)")
+    epochs = F.expr("cast(round(target) AS long) div greatest(source_size, 1)")
     return (
         weighted.withColumn("level", F.when(own > 0, level))
         .select("origin", "share", "source_size", target.alias("target"))
-        .withColumn("rounds", rounds)
-        .withColumn("need", F.round("target").cast("long") - rounds * F.col("source_size"))
+        .withColumn("epochs", epochs)
+        .withColumn("need", F.round("target").cast("long") - epochs * F.col("source_size"))
     )
 
 

@@ -22,7 +22,7 @@ from reviewprep.llm.arrays import binary_column, byte_buffer
 from reviewprep.llm.columns import document_key, utf8
 from reviewprep.llm.phrases import Parsing, Phrases, Spans, hash_rows
 from reviewprep.llm.suffix_order import repeated_windows
-from reviewprep.scratch import stage
+from reviewprep.scratch import in_fixed_order, stage
 
 _SPANS = "doc long, variant long, start long, stop long"
 # A row without a context is a span that its task already knows to be repeated.
@@ -53,7 +53,7 @@ def mark_repeats(
     earlier: in a document with a smaller integer id, or earlier in the same one. Occurrences may
     overlap, but never cross documents.
 
-    The shuffle is about three times the text. It is made in ``passes`` parts, each with its own
+    Sorting shuffles about three times the text. It is done in ``passes`` parts, each with its own
     scan, so that only one part is on disk at a time. A task sorts about ``bucket_size`` phrases at
     once. Neither number changes the result.
 
@@ -65,6 +65,8 @@ def mark_repeats(
         raise ValueError("min_length must be at least 2, and passes and bucket_size at least 1")
     key = document_key(named(id_column), named(text_column))
     texts = documents.select(*key.values(), utf8(named(text_column))).toDF(*key, "text")
+    # Which copies a task drops before the shuffle depends on the order of its rows.
+    texts = in_fixed_order(texts, "texts")
     layout = _plan_layout(texts, Parsing.for_depth(min_length), passes, bucket_size)
     found = [stage(_search(texts, layout, turn), "repeats") for turn in range(passes)]
     lists = stage(_merged_per_document(reduce(DataFrame.union, found)), "repeat-lists")

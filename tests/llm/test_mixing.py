@@ -44,7 +44,8 @@ def _assert_mixed(report, rows):
 def test_odd_sources_reach_their_capped_targets(spark, either_join):
     sources = ["hot"] * 20 + ["", "Z", "a", "a", "é", "\uffee", "\U0001f600", None, None, None]
     rows = [(n, "w\xa0x\t" * (n % 11), sources[n % len(sources)]) for n in range(9000)]
-    rows += [(None, "no id", "a"), (1, None, "mute"), (2, "word " * 200_000, "long")]
+    rows += [(None, " \x0b\x0cno\x1c\x85id\x0bhere\r\n", "a"), (1, None, "mute")]
+    rows += [(2, "word " * 200_000, "long")]
     mix = plan_mix(frame(spark, SOURCED, rows), repeating_weights([3, 1, 2]), [1.5], 2)
     _assert_mixed(mix.report(), rows)
 
