@@ -35,19 +35,27 @@ _LEFT_SIDED = ("left", "left_semi", "left_anti")
 
 @dataclass(frozen=True)
 class JoinSide:
-    """The right side of a join, with the bytes it would take in memory."""
+    """The right side of a join, with the bytes it would take in memory.
+
+    ``most_per_key`` is the largest number of rows that share a key, where that has been counted.
+    """
 
     frame: DataFrame
     n_bytes: int
+    most_per_key: int = 1
 
     @classmethod
-    def stored(cls, frame: DataFrame) -> "JoinSide":
+    def stored(cls, frame: DataFrame, keys: Sequence[str] = ()) -> "JoinSide":
         """Size a table by its rows. The optimizer's estimate can only rule a broadcast out."""
         size = stored_bytes(frame)
-        if size <= _broadcast_limit(frame):
-            few = frame.coalesce(1 + size // _MEASURED_BYTES_PER_TASK)
-            size = few.agg(bytes_in_memory(frame.schema)).collect()[0][0] or 0
-        return cls(frame, size)
+        if size > _broadcast_limit(frame):
+            return cls(frame, size)
+        few = frame.coalesce(1 + size // _MEASURED_BYTES_PER_TASK)
+        groups = few.groupBy(_key_hash(frame, keys)) if keys else few.groupBy()
+        n_rows = F.count_if(_can_match(keys)) if keys else F.lit(1)
+        per_key = groups.agg(bytes_in_memory(frame.schema).alias("bytes"), n_rows.alias("rows"))
+        ((size, most),) = per_key.agg(F.sum("bytes"), F.max("rows")).collect()
+        return cls(frame, size or 0, most or 0)
 
     @classmethod
     def computed(cls, frame: DataFrame) -> "JoinSide":
@@ -78,27 +86,32 @@ def join(
 ) -> DataFrame:
     """Join on equally named ``keys``: by broadcast if ``side`` is small, else by salted shuffle.
 
-    ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. Keys may repeat on both sides. A shuffle
-    first counts the rows per key, unless ``row_counts`` already has the keys and then that number.
+    ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. Keys may repeat on both sides; if that
+    makes one of them hot, even a small side is shuffled. A shuffle first counts the rows per key,
+    unless ``row_counts`` already has the keys and then that number.
     """
     if how != "inner" and how not in _LEFT_SIDED:
         raise ValueError(f"Unsupported join type {how!r}")
+    is_filter = how in ("left_semi", "left_anti")
     if isinstance(side, DataFrame):
-        side = JoinSide.stored(side)
+        side = JoinSide.stored(side, () if is_filter else keys)
     if _key_types(rows, keys) != _key_types(side.frame, keys):
         raise ValueError(f"The keys {', '.join(keys)} have different types on the two sides")
-    if side.fits_broadcast:
-        return _equi_join(rows, F.broadcast(side.frame), keys, how)
-    _log.info("Shuffling the join on %s: %d bytes are too many to broadcast", keys, side.n_bytes)
-    if rows.isStreaming:
-        # A stream's keys cannot be profiled in advance; its batch size bounds each shuffle.
-        return _equi_join(rows, side.frame, keys, how)
-    right = side.frame
-    if how in ("left_semi", "left_anti"):
-        right = right.select(all_named(keys)).distinct()
+    # Without a hint, Spark would still broadcast a large side that it underestimates.
+    right = side.frame.hint("broadcast" if side.fits_broadcast else "merge")
+    # A stream's keys cannot be profiled in advance; its batch size bounds each shuffle.
+    if rows.isStreaming or (side.fits_broadcast and side.most_per_key <= _LIGHT_LOAD):
+        return _equi_join(rows, right, keys, how)
+
+    _log.info("Looking for hot keys in the join on %s with %d bytes", keys, side.n_bytes)
+    partners = side.frame.select(all_named(keys)).distinct() if is_filter else side.frame
     if row_counts is None:
         row_counts = rows.select(*all_named(keys), F.lit(1))
-    return _salted_join(rows, right, keys, how, _hot_keys(row_counts, right, keys, how))
+    hot = _hot_keys(row_counts, partners, keys, how)
+    multiplies = hot.agg(F.max("_multiplies")).first()[0]
+    if multiplies is None or (side.fits_broadcast and not multiplies):
+        return _equi_join(rows, right, keys, how)
+    return _salted_join(rows, partners, keys, how, hot, multiplies)
 
 
 def attach(
@@ -157,6 +170,10 @@ def _key_hash(frame: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*_typed_keys(frame, keys))
 
 
+def _can_match(keys: Sequence[str]) -> Column:
+    return F.least(F.lit(True), *[key.isNotNull() for key in all_named(keys)])
+
+
 def _equi_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, tasks: int | None = None
 ) -> DataFrame:
@@ -188,7 +205,7 @@ def _hot_keys(row_counts: DataFrame, right: DataFrame, keys: Sequence[str], how:
     most, however large the data is, and every retried task sees the same ones.
     """
     ours, theirs, load = F.col("ours"), F.col("theirs"), F.col("load")
-    matchable = right.where(F.least(F.lit(True), *[key.isNotNull() for key in all_named(keys)]))
+    matchable = right.where(_can_match(keys))
     loads = (
         row_counts.select(_key_hash(row_counts, keys), row_counts[len(keys)], F.lit(0))
         .union(matchable.select(_key_hash(right, keys), F.lit(0), F.lit(1)))
@@ -216,13 +233,14 @@ def _hot_keys(row_counts: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def _salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot: DataFrame
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hot: DataFrame,
+    multiplies: bool,
 ) -> DataFrame:
     """Cut each side's hot keys into pieces and copy each piece to all pieces of the other side."""
-    multiplies = hot.agg(F.max("_multiplies")).first()[0]
-    if multiplies is None:
-        return _equi_join(left, right, keys, how)
-
     prefix = _unused_prefix(left, right)
     hot = hot.toDF(*[prefix + name for name in hot.columns])
     key_hash, content = f"{prefix}_key_hash", f"{prefix}_content"
@@ -252,7 +270,7 @@ def _salted_join(
     salts = [f"{side}_piece" for side in sides]
     # Adaptive execution sizes tasks by their input, and would merge pieces that put out far more.
     tasks = _shuffle_partitions(left) if multiplies else None
-    return _equi_join(left, right, [*keys, *salts], how, tasks).drop(*salts)
+    return _equi_join(left, right.hint("merge"), [*keys, *salts], how, tasks).drop(*salts)
 
 
 def _content_hash(frame: DataFrame) -> Column:

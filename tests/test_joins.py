@@ -39,7 +39,7 @@ def test_exact_copies_of_a_hot_key_are_spread_over_tasks(spark, no_broadcast, ho
 
 
 @pytest.mark.parametrize("content", ["id", "if(id < 2000, 0, id)"])
-def test_a_key_hot_on_both_sides_is_spread_from_a_single_partition(spark, no_broadcast, content):
+def test_a_key_hot_on_both_sides_is_spread_from_a_single_partition(spark, either_join, content):
     rows = spark.range(0, 32_000, numPartitions=16)
     left, right = (rows.selectExpr("if(id < 2000, 0, id) key", f"{content} {c}") for c in "ab")
     with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
@@ -75,6 +75,7 @@ def test_a_side_that_outgrows_its_estimate_is_not_broadcast(spark):
     side = spark.range(1).selectExpr("explode(sequence(1, 100000)) key", "repeat('x', 1000) text")
     assert stored_bytes(side) < 1000
     assert not JoinSide.stored(side).fits_broadcast
+    assert "Broadcast" not in physical_plan(join(spark.range(9).toDF("key"), side, ["key"], "left"))
 
 
 def test_long_values_count_towards_the_broadcast_limit(spark):
