@@ -140,7 +140,8 @@ def test_a_finished_application_leaves_no_intermediate_results(tmp_path):
     """
     root = Path(scratch.__file__).parents[1]
     # Capturing the output also waits for the JVM, which shares it.
-    subprocess.run([sys.executable, "-c", program], cwd=root, check=True, capture_output=True)
+    command = [sys.executable, "-c", program]
+    subprocess.run(command, cwd=root, check=True, capture_output=True, timeout=120)
     assert list(tmp_path.glob("*")) and not list(tmp_path.glob("*/*"))
 
 
