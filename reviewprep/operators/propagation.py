@@ -9,13 +9,14 @@ gaps still open and of those filled last, and the table itself is joined once, a
 import logging
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewprep.functions.names import named
 from reviewprep.operators.frequencies import N_ROWS, mode_of
 from reviewprep.operators.joins import JoinSide, attach, join
 from reviewprep.scratch import Relay, stage, temporary_folder
+from reviewprep.session import session_settings
 from reviewprep.storage import literal_path
 
 _log = logging.getLogger(__name__)
@@ -28,6 +29,12 @@ _STEP = "_step"
 _GAPS_PER_TASK = 200_000
 _MOST_STEPS_PER_JOB = 16
 
+# Such a job has a long plan and few rows, so these optimisations would cost more than they save.
+_LONG_PLAN = {
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
 
 def fill_until_stable(
     frame: DataFrame, column: str, first_key: str, second_key: str, marker: str
@@ -63,7 +70,8 @@ def _fill_cells(cells: DataFrame) -> DataFrame:
     spark, relay = cells.sparkSession, Relay("gaps")
     filled_path, saved, done = f"{temporary_folder(spark, 'fills')}/table", 0, 2
     while True:
-        gaps = relay.stage(gaps)
+        with session_settings(spark, _LONG_PLAN if done - saved > 2 else {}):
+            gaps = relay.stage(gaps)
         gaps.where(F.col(_STEP) > saved).write.parquet(filled_path, mode="append")
         gaps = gaps.where(F.isnull(_STEP) | (F.col(_STEP) == done))
         n_cells, n_newest = gaps.agg(F.count("*"), F.count(_STEP)).first()
@@ -92,9 +100,8 @@ def _vote(cells: DataFrame, key: str) -> JoinSide:
 
 
 def _step_by_join(cells: DataFrame, modes: JoinSide, step: int) -> DataFrame:
-    mode = F.col("_mode")
     offered = join(cells, modes, [_key_of(step)], "left")
-    return _accept(offered, mode, F.when(mode.isNotNull(), step))
+    return _accept(offered, "_mode", f"if(_mode IS NULL, NULL, {step})")
 
 
 def _step_in_one_task(cells: DataFrame, step: int) -> DataFrame:
@@ -102,18 +109,18 @@ def _step_in_one_task(cells: DataFrame, step: int) -> DataFrame:
 
     Counting on from the voters' step keeps constants out, so all jobs share their compiled code.
     """
-    key, value = F.col(_key_of(step)), F.col(_VALUE)
-    votes = F.sum(N_ROWS).over(Window.partitionBy(key, value))
-    standing = F.when(key.isNotNull() & value.isNotNull(), F.struct(-votes, _VALUE, _STEP))
-    leader = F.min("_standing").over(Window.partitionBy(key))
-    offered = cells.withColumn("_standing", standing).withColumn("_leader", leader)
-    return _accept(offered, F.col("_leader")[_VALUE], F.col("_leader")[_STEP] + 1)
-
-
-def _accept(cells: DataFrame, value: Column, step: Column) -> DataFrame:
-    """Fill the gaps that are offered a value."""
-    filled = cells.withColumns({_VALUE: F.coalesce(_VALUE, value), _STEP: F.coalesce(_STEP, step)})
-    return filled.select(*_KEYS, _VALUE, N_ROWS, _STEP)
+    key = _key_of(step)
+    votes = f"sum({N_ROWS}) OVER (PARTITION BY {key}, {_VALUE})"
+    standing = f"if({key} IS NULL OR {_VALUE} IS NULL, NULL, struct(-_votes, {_VALUE}, {_STEP}))"
+    leader = f"(min({standing}) OVER (PARTITION BY {key}))"
+    counted = cells.selectExpr("*", f"{votes} AS _votes")
+    return _accept(counted, f"{leader}.{_VALUE}", f"{leader}.{_STEP} + 1")
+
+
+def _accept(cells: DataFrame, value: str, step: str) -> DataFrame:
+    """Fill the gaps that are offered a value. SQL text keeps hundreds of steps cheap to build."""
+    value, step = f"coalesce({_VALUE}, {value}) {_VALUE}", f"coalesce({_STEP}, {step}) {_STEP}"
+    return cells.selectExpr(*_KEYS, value, N_ROWS, step)
 
 
 def _key_of(step: int) -> str:

@@ -17,9 +17,8 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
-            # Tiny tables gain nothing from large memory pages or the optimising compiler.
+            # Tiny tables gain nothing from large memory pages.
             "spark.buffer.pageSize": "2m",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
