@@ -250,7 +250,7 @@ def _salted_join(
         marked = (
             frame.withColumn(key_hash, _key_hash(frame, keys))
             .join(F.broadcast(hot), key_hash, "left")
-            .withColumn(content, F.when(cuts > 1, _content_hash(frame)).otherwise(0))
+            .withColumn(content, F.when(cuts > 1, content_hash(frame)).otherwise(0))
         )
         # Both salts are the same when a lost task runs again. The first leaves the exact copies in
         # one input partition together, which is harmless unless they multiply. Then rows take
@@ -273,7 +273,7 @@ def _salted_join(
     return _equi_join(left, right.hint("merge"), [*keys, *salts], how, tasks).drop(*salts)
 
 
-def _content_hash(frame: DataFrame) -> Column:
+def content_hash(frame: DataFrame) -> Column:
     """A hash of the whole row. Spark's own skips nulls and refuses maps, so both are spelt out."""
     nested = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
     values = [
