@@ -21,11 +21,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewprep.functions.names import named, unused_name
+from reviewprep.functions.names import all_named, named, unused_name
 from reviewprep.llm.arrays import ranges, slices_within
 from reviewprep.llm.columns import document_key, utf8
 from reviewprep.llm.linking import Forest, least_in_component
 from reviewprep.llm.tiles import tiled
+from reviewprep.operators.joins import content_hash
 from reviewprep.scratch import stage
 
 HASH_SEED = 42
@@ -85,14 +86,16 @@ def drop_near_copies(
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group that ``near_copy_groups`` finds.
 
-    It is the one with the smallest id, nulls last; a hash of the text breaks ties.
+    It is the one with the smallest id, nulls last. A hash of the text breaks ties, and then a hash
+    of the whole row, so the same row stays however the documents are ordered or partitioned.
     """
     grouped = _grouped(documents, shingle_length, max_distance, id_column, text_column)
     key = document_key(named(id_column), named(text_column))
     names = [unused_name(documents, name) for name in key]
     kept = grouped.where(F.col("member") == F.col("least")).select("member.doc", "member.variant")
-    distinct = documents.withColumns(dict(zip(names, key.values()))).dropDuplicates(names)
-    return distinct.join(kept.toDF(*names).distinct(), names, "left_semi").drop(*names)
+    row = F.min_by(F.struct(all_named(documents.columns)), content_hash(documents)).alias("row")
+    distinct = documents.withColumns(dict(zip(names, key.values()))).groupBy(names).agg(row)
+    return distinct.join(kept.toDF(*names).distinct(), names, "left_semi").select("row.*")
 
 
 def spanning_links(

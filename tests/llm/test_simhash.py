@@ -65,6 +65,18 @@ def test_odd_rows_are_grouped_and_exactly_one_of_each_group_stays(spark):
     assert_same_rows(kept.drop("text"), [(doc_id, 1, 2, 3) for doc_id in (5, 3, 6, None)])
 
 
+def test_the_same_row_stays_in_whatever_order_rows_with_one_id_and_text_come(spark):
+    rows = [(1, prose(1, 50), source) for source in ("web", None, "books")]
+    kept = []
+    for ordered in (rows, rows[::-1]):
+        documents = frame(spark, f"{DOCUMENTS}, row string", ordered).coalesce(1)
+        documents = documents.withColumn("by.id", F.create_map("doc_id", "row"))
+        kept.append(drop_near_copies(documents))
+        assert kept[-1].dtypes == documents.dtypes
+    assert kept[0].count() == 1
+    assert_same_rows(*kept)
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_near_copies(frame(spark, DOCUMENTS, [])).count() == 0
 
