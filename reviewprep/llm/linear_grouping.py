@@ -4,6 +4,7 @@
 2. With so few sizes left, a linear programme says how often to use each configuration of a bin.
 3. Put actual items into the configurations' slots.
 4. Place the small items, and the few that the programme's fractions left over, by best fit.
+5. Win back the bins that rounding and scattered gaps have cost (see ``spare_bins``).
 """
 
 from bisect import bisect_left, bisect_right, insort
@@ -12,6 +13,8 @@ from collections.abc import Iterable
 
 import numpy as np
 
+from reviewprep.llm.spare_bins import close_spare_bins
+
 # An item is large if no more than this many of its size fit into a bin.
 _MAX_SLOTS = 3
 _PIVOTS_PER_SIZE = 30
@@ -48,13 +51,23 @@ class _Shelves:
 
 def assign_bins(lengths: np.ndarray, capacity: int, groups: int) -> tuple[np.ndarray, np.ndarray]:
     """Each item's bin, numbered from zero, and its offset there. No item may exceed a bin."""
+    bins = close_spare_bins(lengths, _fill_bins(lengths, capacity, groups), capacity)
+    order, offsets = np.argsort(bins, kind="stable"), np.empty_like(bins)
+    _, firsts, numbers = np.unique(bins[order], return_index=True, return_inverse=True)
+    before = np.cumsum(lengths[order]) - lengths[order]
+    bins[order], offsets[order] = numbers, before - before[firsts][numbers]
+    return bins, offsets
+
+
+def _fill_bins(lengths: np.ndarray, capacity: int, groups: int) -> np.ndarray:
+    """Each item's bin, by configurations for the large ones and by best fit for the rest."""
     sizes, loads = lengths.tolist(), []
-    bins, offsets = np.full((2, len(sizes)), -1, np.int64)
+    bins = np.full(len(sizes), -1, np.int64)
 
     def place(item: int, number: int) -> None:
         if number == len(loads):
             loads.append(0)
-        bins[item], offsets[item] = number, loads[number]
+        bins[item] = number
         loads[number] += sizes[item]
 
     large = np.flatnonzero((lengths > capacity // (_MAX_SLOTS + 1)) & (lengths < capacity))
@@ -77,7 +90,7 @@ def assign_bins(lengths: np.ndarray, capacity: int, groups: int) -> tuple[np.nda
         number = len(loads) if number is None else number
         place(item, number)
         gaps.put(capacity - loads[number], number)
-    return bins, offsets
+    return bins
 
 
 def round_up(lengths: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:

@@ -8,6 +8,7 @@ from reviewprep.llm import queries
 from reviewprep.llm.encoders import Vocabulary
 from reviewprep.llm.linear_grouping import assign_bins, round_up
 from reviewprep.llm.packing import assemble_sequences, cut_into_pieces, pack
+from reviewprep.llm.spare_bins import close_spare_bins
 from tests.llm.support import DOCUMENTS, assert_gapless, library_encoder, prose
 from tests.support import assert_same_rows, data_dir, frame, read_rows, tuples
 
@@ -44,6 +45,23 @@ def test_lengths_like_those_of_documents_leave_almost_no_room():
     assert _bins_used(lengths.tolist(), 2048) < 1.002 * lengths.sum() / 2048
 
 
+def test_trades_win_back_what_rounding_costs_when_most_items_are_large():
+    lengths = np.random.default_rng(0).integers(1, 2049, 30_000)
+    assert _bins_used(lengths.tolist(), 2048) < 1.005 * lengths.sum() / 2048
+
+
+def test_gaps_too_small_for_the_last_item_are_pooled_until_it_fits():
+    lengths, bins = np.array([60, 39, 61, 38, 2]), np.array([0, 0, 1, 1, 2])
+    assert np.bincount(close_spare_bins(lengths, bins, 100), lengths).tolist() == [100, 100]
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 64), min_size=1, max_size=60))
+def test_tightening_opens_no_bin_and_overfills_none(lengths):
+    bins = close_spare_bins(np.array(lengths), np.arange(len(lengths)), 64)
+    assert bins.max() < len(lengths) and np.bincount(bins, lengths).max() <= 64
+
+
 def test_sequences_hold_exactly_the_ids_of_all_rows(spark):
     rows = [(1, None), (2, ""), (3, "a " * 63), (4, "a " * 64), (None, "b"), (5, prose(0, 45_000))]
     rows += [(6, prose(1, 9))] * 40 + [(n, prose(n, n % 40)) for n in range(10, 200)]
