@@ -1,9 +1,9 @@
 """Group near-duplicate embeddings by an exact metric range join.
 
 On unit vectors a cosine threshold is a Euclidean radius r. Pivots cut each label's vectors into
-cells, and a vector is at home with its nearest pivot. By the triangle inequality it can have a
-neighbour in another cell only if that cell's pivot is at most 2r farther away than its own, so it
-is copied to just those cells. The cells then join independently.
+cells, and a vector is at home with its nearest pivot. The triangle inequality says in which other
+cells it may have a neighbour (see ``pivot_cells``), and it is copied to just those. The cells then
+join independently.
 
 The bound prunes well where vectors cluster. Where they fill many dimensions evenly it prunes
 little, and the join costs what comparing all pairs of a label in blocks does.
@@ -11,10 +11,10 @@ little, and the join costs what comparing all pairs of a label in blocks does.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +22,12 @@ from reviewprep.functions.names import named
 from reviewprep.llm.arrays import matrix
 from reviewprep.llm.columns import is_finite_vector
 from reviewprep.llm.linking import Forest, least_in_component
+from reviewprep.llm.pivot_cells import Cells
 from reviewprep.llm.tiles import homes_and_guests, tiled
 from reviewprep.scratch import stage
 
 _MIN_PIVOTS = 32
 _MAX_PIVOT_BYTES = 32 * 1024 * 1024
-# A distance near zero is the root of a rounding error, so bounds are loosened by this much.
-_SLACK = 1e-6
 _PAIRS_AT_ONCE = 1 << 20
 
 
@@ -66,13 +65,15 @@ def near_duplicate_vectors(
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("least"))
         .withColumns({"node": F.monotonically_increasing_id(), "length": F.size("vector")})
     )
-    nodes = stage(distinct, "vectors")
+    nodes = stage(distinct.withColumn("space_hash", F.xxhash64("label", "length")), "vectors")
+    radius, pivots = math.sqrt(2 - 2 * min_cosine), _draw_pivots(nodes, cell_size)
+    cells = {space: Cells.around(own, radius) for space, own in pivots.items()}
+    cells = nodes.sparkSession.sparkContext.broadcast(cells)
 
     def join_cell(tile: pa.Table) -> pa.Table:
-        return _join_cell(tile, min_cosine)
+        return _join_cell(tile, cells.value.get(tile["space_hash"][0].as_py()), min_cosine)
 
-    visits = _visits(nodes, math.sqrt(2 - 2 * min_cosine), cell_size)
-    tiles = tiled(visits, ["space", "cell"], "node", 2 * cell_size, 2 * cell_size)
+    tiles = tiled(_visits(nodes, cells), ["space", "cell"], "node", 2 * cell_size, 2 * cell_size)
     found = stage(tiles.applyInArrow(join_cell, "node long, root long, links long"), "neighbours")
     linked = least_in_component(nodes.select("node", "least"), found.select("node", "root"))
     outcomes = (
@@ -94,32 +95,29 @@ def near_duplicate_vectors(
     )
 
 
-def _visits(nodes: DataFrame, radius: float, cell_size: int) -> DataFrame:
+def _visits(nodes: DataFrame, cells: Broadcast) -> DataFrame:
     """Each vector at home in one ``cell`` of its ``space``, and as a guest wherever it may link."""
-    nodes = nodes.withColumn("space_hash", F.xxhash64("label", "length"))
-    pivots = nodes.sparkSession.sparkContext.broadcast(_draw_pivots(nodes, cell_size))
 
     @F.arrow_udf("array<int>")
-    def cells_in_reach(spaces: pa.Array, vectors: pa.Array) -> pa.Array:
-        spaces, cells = spaces.to_numpy(), [[0]] * len(spaces)
-        for space in pivots.value.keys() & set(spaces.tolist()):
+    def route(spaces: pa.Array, vectors: pa.Array) -> pa.Array:
+        spaces, routes = spaces.to_numpy(), [[0, 0]] * len(spaces)
+        for space in cells.value.keys() & set(spaces.tolist()):
             rows = np.flatnonzero(spaces == space)
-            points = _unit(matrix(vectors.take(rows)))
-            for row, own in zip(rows, _cells_in_reach(points, pivots.value[space], radius)):
-                cells[row] = own
-        return pa.array(cells, pa.list_(pa.int32()))
+            for row, own in zip(rows, cells.value[space].routes(_unit(matrix(vectors.take(rows))))):
+                routes[row] = own
+        return pa.array(routes, pa.list_(pa.int32()))
 
     placed = nodes.select(
         F.struct("label", "length").alias("space"),
+        "space_hash",
         "node",
         "copies",
         "vector",
-        cells_in_reach("space_hash", "vector").alias("cells"),
+        route("space_hash", "vector").alias("route"),
     )
-    placed = stage(placed, "cells").withColumn("home", F.col("cells")[0])
-    turns = F.posexplode(F.array_prepend("cells", F.col("home"))).alias("turn", "cell")
-    visits = placed.select("space", "node", "copies", "vector", "home", turns)
-    return visits.withColumn("is_home", F.col("turn") == 0).drop("turn")
+    placed = stage(placed, "routes").withColumn("home", F.col("route")[0])
+    visits = placed.select("*", F.posexplode("route").alias("turn", "cell"))
+    return visits.withColumn("is_home", F.col("turn") == 0).drop("route", "turn")
 
 
 def _draw_pivots(nodes: DataFrame, cell_size: int) -> dict[int, np.ndarray]:
@@ -134,34 +132,24 @@ def _draw_pivots(nodes: DataFrame, cell_size: int) -> dict[int, np.ndarray]:
     return {space: _unit(matrix(drawn["vector"].take(own))) for space, own in rows.items()}
 
 
-def _cells_in_reach(points: np.ndarray, pivots: np.ndarray, radius: float) -> Iterator[np.ndarray]:
-    """For each point, its own cell and then the later cells that may hold a neighbour.
-
-    Earlier cells are left out because their points come to visit instead.
-    """
-    step = max(1, _PAIRS_AT_ONCE // len(pivots))
-    for first in range(0, len(points), step):
-        distances = np.sqrt(np.maximum(2 - 2 * points[first : first + step] @ pivots.T, 0))
-        in_reach = distances <= distances.min(axis=1, keepdims=True) + 2 * radius + _SLACK
-        in_reach &= np.arange(len(pivots)) >= distances.argmin(axis=1, keepdims=True)
-        yield from (np.flatnonzero(own).astype(np.int32) for own in in_reach)
-
-
-def _join_cell(tile: pa.Table, min_cosine: float) -> pa.Table:
+def _join_cell(tile: pa.Table, cells: Cells | None, min_cosine: float) -> pa.Table:
     """For each linked vector of a tile, the rows that it links with and its group's root."""
     homes, guests = homes_and_guests(tile)
     both = pa.concat_tables([homes, guests])
-    node, copies = both["node"].to_numpy(), both["copies"].to_numpy()
-    is_stranger = both["home"].to_numpy() != both["cell"].to_numpy()
-    points, n_homes = _unit(matrix(both["vector"])), len(homes)
+    node, copies, origin = (both[name].to_numpy() for name in ("node", "copies", "home"))
+    points, n_homes, cell = _unit(matrix(both["vector"])), len(homes), tile["cell"][0].as_py()
     links, forest = np.zeros(len(node), np.int64), Forest(len(node))
     step = max(1, _PAIRS_AT_ONCE // max(n_homes, 1))
     for first in range(n_homes, len(node), step):
-        guest, home = np.nonzero(points[first : first + step] @ points[:n_homes].T >= min_cosine)
-        guest = guest + first
-        # Two vectors of one cell visit each other, and count only once.
-        once = is_stranger[guest] | (node[home] < node[guest])
-        guest, home = guest[once], home[once]
+        close = points[:n_homes] @ points[first : first + step].T >= min_cosine
+        hosts, callers = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
+        close, callers = close[hosts][:, callers], callers + first
+        # Two vectors that visit each other's cells meet twice, and count only once.
+        counts = node[hosts, None] < node[callers]
+        if (strangers := origin[callers] != cell).any():
+            counts[:, strangers] |= ~cells.visits(points[hosts], cell, origin[callers[strangers]])
+        host, caller = np.nonzero(close & counts)
+        home, guest = hosts[host], callers[caller]
         np.add.at(links, guest, copies[home])
         np.add.at(links, home, copies[guest])
         forest.link(guest, home)

@@ -3,7 +3,8 @@ import math
 import numpy as np
 import pytest
 
-from reviewprep.llm import queries, queries_sql, range_join
+from reviewprep.llm import queries, queries_sql
+from reviewprep.llm.pivot_cells import Cells
 from reviewprep.llm.range_join import near_duplicate_vectors
 from reviewprep.llm.top_k import Columns, branch_and_bound, top_inner_products
 from tests.llm.support import smallest_reachable
@@ -21,6 +22,10 @@ def _rows(vectors, labels):
     return list(zip(range(len(vectors)), vectors, labels))
 
 
+def _on_sphere(vectors):
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _groups(rows, min_cosine):
     usable = [
         (n, np.array(vector), label)
@@ -69,8 +74,41 @@ def test_range_join_matches_brute_force(spark, min_cosine, cell_size):
 def test_only_vectors_near_a_boundary_are_copied():
     pivots = np.array([[1.0, 0.0], [0.0, 1.0], [-1.0, 0.0]])
     points = np.array([[math.cos(angle), math.sin(angle)] for angle in (0.1, 0.77, 0.8)])
-    cells = range_join._cells_in_reach(points, pivots, 0.05)
-    assert [own.tolist() for own in cells] == [[0], [0, 1], [1]]
+    one_way, both_ways = (Cells(pivots, 0.05, rule).routes(points) for rule in (False, True))
+    assert [route[1:].tolist() for route in one_way] == [[0], [0, 1], [1]]
+    assert [route[1:].tolist() for route in both_ways] == [[0], [0, 1], [0, 1]]
+
+
+@pytest.mark.parametrize("both_ways", [False, True])
+def test_under_either_rule_one_of_two_neighbours_visits_the_other(both_ways):
+    points = _on_sphere(np.random.default_rng(3).normal(size=(1500, 4)))
+    cells = Cells(points[:40], 0.3, both_ways)
+    routes = list(cells.routes(points))
+    homes = np.array([route[0] for route in routes])
+    visits = np.array([np.isin(homes, route[1:]) for route in routes])
+    assert (visits | visits.T)[2 - 2 * points @ points.T <= 0.3**2].all()
+    assert np.array_equal(cells.visits(points[homes == 7], 7, homes), visits[homes == 7])
+
+
+@pytest.mark.parametrize("both_ways", [False, True])
+def test_under_either_rule_each_link_counts_once(spark, monkeypatch, both_ways):
+    def with_fixed_rule(cls, pivots, radius):
+        return cls(pivots, radius, both_ways)
+
+    monkeypatch.setattr(Cells, "around", classmethod(with_fixed_rule))
+    vectors = np.random.default_rng(4).integers(-4, 5, (400, 3)).astype(float).tolist()
+    rows = _rows(vectors, [0] * len(vectors))
+    found = near_duplicate_vectors(frame(spark, EMBEDDINGS, rows), 0.97, cell_size=6)
+    assert_same_rows(found, _groups(rows, 0.97))
+
+
+def test_the_rule_that_makes_fewer_copies_is_chosen():
+    random = np.random.default_rng(5)
+    topics, noise = random.normal(size=(20, 64)), random.normal(size=(2000, 64))
+    clustered = _on_sphere(topics[random.integers(20, size=2000)] + 0.7 * noise)
+    chosen, one_way = Cells.around(clustered[:100], 0.37), Cells(clustered[:100], 0.37, False)
+    assert 3 * sum(map(len, chosen.routes(clustered))) < sum(map(len, one_way.routes(clustered)))
+    assert not Cells.around(_on_sphere(noise)[:100], 0.37).both_ways
 
 
 def test_repeated_rows_and_null_ids_link(spark):
