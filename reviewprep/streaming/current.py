@@ -1,6 +1,6 @@
 """Keep the current, cleaned version of every review while deliveries resend and correct them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewprep.operators.cleaning import clean_columns
@@ -31,7 +31,8 @@ def set_aside_path(folder: str) -> str:
 def current_reviews(reviews: DataFrame, folder: str) -> StreamJob:
     """One row per split and ``_c0``, with all values taken from its winning version.
 
-    The table also stores each row's raw ``version``, so an older one that comes later never wins.
+    Where cleaning changed a text, the table also stores the ``raw`` one, since that breaks ties
+    with versions that come later.
     """
     spark = reviews.sparkSession
     table = KeyedTable(spark, table_path(folder), _KEYS, _winners)
@@ -42,13 +43,31 @@ def current_reviews(reviews: DataFrame, folder: str) -> StreamJob:
         without_id.write.parquet(f"{set_aside_path(folder)}/batch={number}", mode="overwrite")
 
         newest = greatest_per_key(batch.where(has_id), _KEYS, _PRECEDENCE)
-        versioned = newest.select(*_KEYS, *_VALUES, F.struct(*_PRECEDENCE).alias("version"))
-        table.upsert(clean_columns(versioned, TEXT_COLUMNS), number)
+        table.upsert(_cleaned(newest), number)
         table.compact()
 
     writer = reviews.writeStream.foreachBatch(write)
-    return StreamJob(spark, folder, writer, lambda: table.read().drop("version"))
+    return StreamJob(spark, folder, writer, lambda: table.read().drop("raw"))
+
+
+def _cleaned(reviews: DataFrame) -> DataFrame:
+    """The rows as they are stored. A raw text is wrapped, to tell a null one from one not kept."""
+
+    def if_changed(name: str) -> Column:
+        raw = F.col("raw")[name]
+        return F.when(~raw.eqNullSafe(F.col(name)), F.struct(raw.alias("text"))).alias(name)
+
+    both = reviews.select(*_KEYS, *_VALUES, F.struct(*TEXT_COLUMNS).alias("raw"))
+    changed = F.struct(*map(if_changed, TEXT_COLUMNS))
+    return clean_columns(both, TEXT_COLUMNS).withColumn("raw", changed)
 
 
 def _winners(stored: DataFrame) -> DataFrame:
-    return greatest_per_key(stored, _KEYS, ["version"])
+    def as_delivered(name: str) -> Column:
+        if name not in TEXT_COLUMNS:
+            return F.col(name)
+        raw = F.col("raw")[name]
+        return F.when(raw.isNull(), F.col(name)).otherwise(raw["text"])
+
+    versioned = stored.withColumn("version", F.struct(*map(as_delivered, _PRECEDENCE)))
+    return greatest_per_key(versioned, _KEYS, ["version"]).drop("version")

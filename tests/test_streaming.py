@@ -112,6 +112,18 @@ def test_raw_texts_break_ties_and_rows_without_id_are_set_aside(spark, deliverie
     assert spark.read.parquet(current.set_aside_path(deliveries.folder)).count() == 2
 
 
+def test_a_raw_text_is_stored_only_where_cleaning_changed_it(spark, deliveries, tmp_path):
+    deliveries.deliver([review(_c0=1, review_body="b"), review(_c0=2, review_body="<i>b")])
+    current.current_reviews(deliveries.stream(), deliveries.folder).catch_up()
+    files = [str(path) for path in (tmp_path / "job" / "table").rglob("*.parquet")]
+    stored = spark.read.parquet(*files).select("_c0", "raw.review_body.text")
+    assert_same_rows(stored, [(1, None), (2, "<i>b")])
+
+    deliveries.deliver([review(_c0=1, review_body="a"), review(_c0=2, review_body="a")])
+    table = current.current_reviews(deliveries.stream(), deliveries.folder).catch_up()
+    assert_same_rows(table.select("_c0", "review_body"), [(1, "b"), (2, "a")])
+
+
 def test_a_restart_keeps_the_saved_model_and_statistics(spark, deliveries):
     first = [review(review_body="long " * 9), review(review_body="no", helpful=False)]
     for rows in (first, [review(review_body="changed since")]):
