@@ -32,8 +32,8 @@ class BlockedBloomFilter:
         words = F.array([F.bit_or(bit) for bit in _bits(hashed)]).alias("words")
         return cls(rows.groupBy(_block(hashed, n_blocks).alias("block")).agg(words), n_blocks)
 
-    def split(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
-        """The rows whose key may be a member, and those whose key is certainly none."""
+    def probe(self, rows: DataFrame, key: Column, output_column: str) -> DataFrame:
+        """Add a column that is true if a row's key may be a member, and false if it is none."""
         hashed, block, words = (unused_name(rows, name) for name in ("hash", "block", "words"))
         probed = (
             rows.withColumn(hashed, F.xxhash64(key))
@@ -43,8 +43,13 @@ class BlockedBloomFilter:
         bits = _bits(F.col(hashed))
         is_set = [F.col(words)[n].bitwiseAND(bit) != 0 for n, bit in enumerate(bits)]
         passes = F.coalesce(reduce(and_, is_set), F.lit(False))
-        possible, impossible = probed.where(passes), probed.where(~passes)
-        return possible.drop(hashed, block, words), impossible.drop(hashed, block, words)
+        return probed.withColumn(output_column, passes).drop(hashed, block, words)
+
+    def split(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key may be a member, and those whose key is certainly none."""
+        passes = unused_name(rows, "passes")
+        probed = self.probe(rows, key, passes)
+        return probed.where(F.col(passes)).drop(passes), probed.where(~F.col(passes)).drop(passes)
 
 
 def _block(hashed: Column, n_blocks: int) -> Column:

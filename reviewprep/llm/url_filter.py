@@ -3,6 +3,9 @@
 Rules and listed URLs are written in a canonical form and put into a blocked Bloom filter. A page
 probes the filter with every form that could match it. Only the possible hits go on to an exact hash
 join, which removes the false ones, so a list too large to broadcast costs no shuffle of the rest.
+
+Rules are looked up once per address: the part of a host, and of a path, that a rule could name. All
+hosts under a rule for ``com`` thus share their addresses, however many hosts a crawl has.
 """
 
 import string
@@ -86,17 +89,18 @@ def judge_urls(
     entries = _rule_entries(rules)
     # Each list is no longer than the longest rule.
     depths, lengths = entries.frame.agg(F.collect_set("depth"), F.collect_set("length")).first()
-    # Pages that agree in the host and in as much of the path as any rule has are judged alike.
     reach = F.lit(max(lengths, default=0))
-    place = F.struct(F.col(host).alias("host"), F.left(F.col(path), reach).alias("path"))
+    ruled_hosts = BlockedBloomFilter.of(entries.frame, F.col("host"), bits_per_key)
 
     def located(frame: DataFrame) -> DataFrame:
         parted = frame.withColumns({host: host_of(url), path: path_of(url)})
-        return parted.withColumn(address, place)
+        known = _longest_domain_among(ruled_hosts, depths, parted, F.col(host), address)
+        place = F.struct(F.col(address).alias("host"), F.left(F.col(path), reach).alias("path"))
+        return known.withColumn(address, F.when(F.isnotnull(address), place))
 
     addresses = located(pages).select(F.col(address).alias("address")).distinct()
     winners = _best_rules(addresses, entries, depths, lengths, bits_per_key)
-    judged = attach(located(judged), winners.toDF(address, best), [address])
+    judged = attach(located(judged), winners.toDF(address, best), [address], F.isnotnull(address))
     verdict = F.coalesce(F.col(best).verdict, F.when(F.col(listed), BLOCK), F.lit(ALLOW))
     added = {"host": F.col(host), "path": F.col(path), "rule": F.col(best).rule, "verdict": verdict}
     return judged.withColumns(added).drop(host, path, address, best, listed)
@@ -115,7 +119,7 @@ def _rule_key(host: Column, path: Column) -> Column:
 
 
 def _rule_entries(rules: DataFrame) -> JoinSide:
-    """One row per rule: its ``key``, its labels and path length, and what it ``claims``."""
+    """One row per rule: its ``key``, ``host``, labels and path length, and what it ``claims``."""
     host, path = F.col("host"), F.col("path")
     distinct = (
         rules.select(_lower(host), F.coalesce(path, F.lit("")), "verdict")
@@ -127,6 +131,7 @@ def _rule_entries(rules: DataFrame) -> JoinSide:
     rule = F.concat(host, path)
     entries = distinct.select(
         _rule_key(host, path).alias("key"),
+        host,
         F.size(F.split(host, r"\.")).alias("depth"),
         F.length(path).alias("length"),
         F.struct(F.length(rule), F.length(host), rule.alias("rule"), "verdict").alias("claims"),
@@ -134,6 +139,22 @@ def _rule_entries(rules: DataFrame) -> JoinSide:
     return JoinSide.computed(entries)
 
 
+def _longest_domain_among(
+    hosts: BlockedBloomFilter, depths: list[int], pages: DataFrame, host: Column, output_column: str
+) -> DataFrame:
+    """Add the longest domain of ``host`` that passes the filter, or null if none does.
+
+    Every rule that fits the host fits that domain too, so a false positive changes no verdict.
+    """
+    passes = unused_name(pages, "_passes")
+    pages = pages.withColumn(output_column, F.lit(None).cast("string"))
+    for depth in sorted(depths):
+        domain = F.substring_index(host, ".", -depth)
+        longest = F.when(F.col(passes), domain).otherwise(F.col(output_column))
+        pages = hosts.probe(pages, domain, passes).withColumn(output_column, longest).drop(passes)
+    return pages
+
+
 def _best_rules(
     addresses: DataFrame,
     entries: JoinSide,

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from reviewprep.llm import queries, queries_sql, recipe
 from reviewprep.llm.bloom import BlockedBloomFilter
 from reviewprep.llm.url_filter import canonical_url, judge_urls
+from reviewprep.operators.joins import BROADCAST_LIMIT_SETTING
+from reviewprep.session import session_settings
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -53,6 +55,24 @@ def test_odd_urls_are_judged_by_the_longest_rule(spark, either_join):
     assert_same_rows(judged.select("url", "_best", "host", "path", "rule", "verdict"), expected)
 
 
+def test_a_rule_for_very_many_hosts_shuffles_no_page(spark):
+    pages = spark.range(20_000).selectExpr("concat('https://site', id, '.com/en/') AS url")
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "10000"}):
+        judged = judge_urls(pages, frame(spark, RULES, recipe.URL_RULES))
+    assert "SortMergeJoin" not in physical_plan(judged)
+    assert tuples(judged.groupBy("rule", "verdict").count()) == [("com/", "allow", 20_000)]
+
+
+@pytest.mark.parametrize("bits_per_key", [12, 0.01])
+def test_hosts_that_pass_the_filter_by_chance_keep_their_verdict(spark, bits_per_key):
+    rules = [(f"{n}.org", "/", "block") for n in range(0, 900, 2)] + [("org", "/a", "allow")]
+    rules += [(f"www.{n}.org", "/", "allow") for n in range(0, 900, 3)]
+    urls = [f"http://{sub}{n}.org/{'ab'[n % 5 > 2]}" for n in range(90) for sub in ("", "x.www.")]
+    pages = frame(spark, "url string", zip(urls))
+    judged = judge_urls(pages, frame(spark, RULES, rules), bits_per_key=bits_per_key)
+    assert_same_rows(judged, [(url, *_judged(url, rules)) for url in urls])
+
+
 def test_canonical_urls_drop_only_what_does_not_change_the_page(spark):
     # The credentials are made up for the test.
     spellings = {
