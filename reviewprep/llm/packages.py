@@ -175,13 +175,15 @@ def _index_lines(file: pa.NativeFile, part: IndexRange) -> Iterator[bytes]:
 
 
 def _inflated(blocks: Iterable[bytes], window_bits: int) -> Iterator[bytes]:
-    """Decompress a stream of one or more members."""
+    """Decompress a stream of one or more members, in parts of bounded size."""
     inflater = None
     for block in blocks:
         while block:
             if inflater is None or inflater.eof:
                 inflater = zlib.decompressobj(window_bits)
-            yield inflater.decompress(block)
+            while not inflater.eof and (part := inflater.decompress(block, _REQUEST_BYTES)):
+                yield part
+                block = inflater.unconsumed_tail
             block = inflater.unused_data
     if inflater and not inflater.eof:
         raise EOFError("The index is cut short")

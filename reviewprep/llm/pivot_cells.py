@@ -34,7 +34,7 @@ class Cells:
 
     @classmethod
     def around(cls, pivots: np.ndarray, radius: float) -> "Cells":
-        """Cells with the rule that copies the pivots themselves least, each to the others' cells."""
+        """Cells with the rule that makes fewer copies when the pivots stand in for the vectors."""
         distances = _distances(pivots[: _rows_at_once(pivots)], pivots)
         np.fill_diagonal(distances, _OUT_OF_REACH)
         choices = [cls(pivots, radius, both_ways) for both_ways in (False, True)]

@@ -8,7 +8,7 @@ import zipfile
 import pyarrow as pa
 import pytest
 
-from reviewprep.llm import queries
+from reviewprep.llm import packages, queries
 from reviewprep.llm.packages import index_entries, index_ranges, opened, read_ranges, write_package
 from reviewprep.llm.warc_records import Capture, Record, describe
 from reviewprep.llm.web_archives import (
@@ -79,6 +79,16 @@ def test_packages_of_other_writers_are_listed_and_read(spark, tmp_path):
     assert tuples(found) == [("resource", "http://a.org/", None, b"hello")] * 2
 
 
+@pytest.mark.parametrize("block_bytes", [1, 50, 1 << 20])
+def test_a_compressed_index_is_inflated_in_bounded_parts(monkeypatch, block_bytes):
+    monkeypatch.setattr(packages, "_REQUEST_BYTES", 100)
+    members = [b"a line\n" * 50_000, b"", b"the last line\n" * 50]
+    data = b"".join(map(gzip.compress, members))
+    blocks = (data[n : n + block_bytes] for n in range(0, len(data), block_bytes))
+    parts = list(packages._inflated(blocks, packages._GZIP))
+    assert b"".join(parts) == b"".join(members) and max(map(len, parts)) == 100
+
+
 @pytest.mark.parametrize(
     "fault, message",
     [
