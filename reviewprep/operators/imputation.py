Fill small products in one shuffle in product_fill_rules

Symptom: product_fill_rules wrote and read 101 MB of shuffle for 54 MB of reviews, and its broadcast grew from 2 to 21 MB with ten times the input.
Evidence: Small products barely pre-aggregate, so tallying seven columns turned 600,000 reviews into 2,607,687 shuffled counts (68 MB), and gathering them by product shuffled 33 MB more.
Fix: With many_groups=True, fill_with_mode sends the rows of small groups through one shuffle, ordered by group so that they compress, and fills them in a window; large groups keep the tally, so no hot product lands on one task.
Effect: at 1 GB of input CPU 544 -> 380 s, shuffle 1.29 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.44 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 503 -> 117 MB; at 6 GB of input CPU 1944 -> 871 s, shuffle 8.24 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 2.65 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 738 -> 235 MB; with hot keys, at 1 GB of input CPU 517 -> 353 s, shuffle 1.20 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.43 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 470 -> 84 MB.

@@ -6,16 +6,21 @@ is null, or whose group has no value, stays unfilled.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewprep.functions.gaps import empty_as_null, is_floating, is_text, nan_as_null
-from reviewprep.functions.names import all_named, named
+from reviewprep.functions.names import all_named, named, unused_name
 from reviewprep.operators.frequencies import N_ROWS, counts_a_value, mode_of, tally
+from reviewprep.operators.groups import mark_small_groups
 from reviewprep.operators.joins import attach
 
 _N_GAPS = "_n_gaps"
 
+# Spark's ``mode`` keeps a counter per value and cannot spill, so larger groups are tallied.
+_MOST_ROWS_IN_A_WINDOW = 50_000
+
 
 def empty_to_null(frame: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Turn '' into null in the text columns among ``columns``, by default in all of them."""
@@ -44,9 +49,19 @@ def fill_with_constants(frame: DataFrame, placeholders: Mapping[str, object]) ->
     )
 
 
-def fill_with_mode(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Replace null with the group's most frequent value, the lowest on ties. '' is a value."""
-    return _fill(frame, _mode_fills(frame, columns, by), columns, by) if columns else frame
+def fill_with_mode(
+    frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (), many_groups: bool = False
+) -> DataFrame:
+    """Replace null with the group's most frequent value, the lowest on ties. '' is a value.
+
+    ``many_groups`` changes only the cost. Set it to fill several columns by a key such as the
+    product: the tally of a small group is larger than its rows, so the rows are shuffled instead.
+    """
+    if not columns:
+        return frame
+    if many_groups and by and all(_suits_a_window(frame, name) for name in (*by, *columns)):
+        return _fill_by_group_size(frame, columns, by)
+    return _fill(frame, _mode_fills(frame, columns, by), columns, by)
 
 
 def fill_with_mean(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -76,6 +91,39 @@ def _has_gap(columns: Sequence[str]) -> Column:
     return F.greatest(F.lit(False), *[value.isNull() for value in all_named(columns)])
 
 
+def _suits_a_window(frame: DataFrame, column: str) -> bool:
+    """Whether hashes and ``mode`` tell this column's values apart just as a tally does."""
+    own = frame.schema[column].dataType
+    return own == T.StringType() or isinstance(own, (T.IntegralType, T.DateType, T.BooleanType))
+
+
+def _fill_by_group_size(frame: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Fill small groups in a window, and large ones from a tally, which keeps them spread out."""
+    flag = unused_name(frame, "_is_small")
+    rows, is_small = mark_small_groups(frame, by, flag, _MOST_ROWS_IN_A_WINDOW), named(flag)
+    windowed = _filled_in_window(rows.where(is_small).drop(flag), columns, by)
+    others = rows.where(~(is_small & _has_gap(columns)).eqNullSafe(True))
+    fills = _mode_fills(rows.where(~is_small), columns, by)
+    return _fill(others, fills, columns, by, among=~is_small).drop(flag).unionByName(windowed)
+
+
+def _filled_in_window(frame: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Only the rows that have a gap, filled with their group's modes after a single shuffle."""
+    gap, group = unused_name(frame, "_has_gap"), Window.partitionBy(*all_named(by))
+    # Complete rows come along just to be counted, so they leave their other columns behind.
+    carried = [name for name in frame.columns if name not in (*by, *columns)]
+    modes = {name: F.mode(named(name), deterministic=True).over(group) for name in columns}
+    return (
+        frame.withColumn(gap, _has_gap(columns))
+        .withColumns({name: F.when(named(gap), named(name)) for name in carried})
+        # A group's rows repeat most of their values, which compress well when sent side by side.
+        .sortWithinPartitions(all_named(by))
+        .withColumns({name: F.coalesce(named(name), modes[name]) for name in columns})
+        .where(named(gap))
+        .drop(gap)
+    )
+
+
 def _mode_fills(frame: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """The modes of the groups that have a gap; the others would only enlarge the join."""
     gaps = F.sum(F.when(~counts_a_value(columns), F.col(N_ROWS)))
@@ -88,10 +136,16 @@ def _mode_fills(frame: DataFrame, columns: Sequence[str], by: Sequence[str]) ->
 
 
 def _fill(
-    frame: DataFrame, fills: DataFrame, columns: Sequence[str], by: Sequence[str]
+    frame: DataFrame,
+    fills: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str],
+    among: Column | None = None,
 ) -> DataFrame:
+    """Apply ``fills``. If they cover only some rows, ``among`` spares the others a shuffle."""
+    needed = _has_gap(columns) if among is None else among & _has_gap(columns)
     return (
-        attach(frame, fills, by, needed=_has_gap(columns), n_needed=_N_GAPS)
+        attach(frame, fills, by, needed=needed, n_needed=_N_GAPS)
         .withColumns({name: F.coalesce(named(name), named(_fill_name(name))) for name in columns})
         .drop(*map(_fill_name, columns))
     )

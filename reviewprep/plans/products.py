@@ -35,7 +35,9 @@ def repair_from_product(reviews: DataFrame) -> DataFrame:
     is dropped. Texts are not cleaned, but '' counts as missing.
     """
     borrowed = [PARENT, TITLE, "review_date", *FLAG_COLUMNS, *KEY_COLUMNS]
-    filled = fill_with_mode(empty_to_null(reviews, RAW_COLUMNS), borrowed, [SPLIT, PRODUCT])
+    filled = fill_with_mode(
+        empty_to_null(reviews, RAW_COLUMNS), borrowed, [SPLIT, PRODUCT], many_groups=True
+    )
     return drop_missing(fill_with_constants(filled, PLACEHOLDERS), ["review_date"])
 
 
